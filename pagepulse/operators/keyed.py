@@ -1,0 +1,76 @@
+"""Rows identified by a key: last-write-wins merging, and where a batch's keys can be found."""
+
+import operator
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pagepulse.functions.clock import utc_day
+from pagepulse.tables import Table
+
+# The column in which a store tells ``Table.combine`` which write a row came from.
+WRITE_ORDER = "_write"
+
+_MAX_OFFSET_RANGES = 64
+
+
+def last_write(rows: DataFrame, key: Sequence[str], order: str = WRITE_ORDER) -> DataFrame:
+    """Keep, of each key, the whole row with the greatest ``order``. Null keys match each other."""
+    values = [name for name in rows.columns if name not in key]
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_row"))
+    return newest.select(*key, "_row.*")
+
+
+def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Write ``updates`` over ``current`` by key, whole rows at a time.
+
+    The added column ``origin`` says whether a row was 'kept', 'inserted' or 'replaced'.
+    """
+    values = [name for name in updates.columns if name not in key]
+    both = current.select(*key, *values, F.lit(False).alias("_update")).unionByName(
+        updates.withColumn("_update", F.lit(True))
+    )
+    origin = (
+        F.when(F.bool_and("_update"), "inserted")
+        .when(F.bool_or("_update"), "replaced")
+        .otherwise("kept")
+    )
+    merged = both.groupBy(*key).agg(
+        F.max_by(F.struct(*values), "_update").alias("_row"), origin.alias("origin")
+    )
+    return merged.select(*key, "_row.*", "origin")
+
+
+class Extent(NamedTuple):
+    """The UTC days of some rows, and a predicate that covers all their log positions."""
+
+    days: list[date]
+    offsets: Column
+
+
+def extent_of(rows: DataFrame, table: Table) -> Extent:
+    """Summarise rows keyed by (partition, offset), so that a search for them can skip the rest.
+
+    The predicate holds one offset range per log partition, shared when there are very many.
+    """
+    partition, offset = table.key
+    ranges = (
+        rows.groupBy(F.pmod(partition, F.lit(_MAX_OFFSET_RANGES)))
+        .agg(
+            F.collect_set(partition).alias("partitions"),
+            F.min(offset).alias("low"),
+            F.max(offset).alias("high"),
+            F.collect_set(utc_day(table.time_column)).alias("days"),
+        )
+        .collect()
+    )
+    covered = (
+        F.col(partition).isin(span.partitions) & F.col(offset).between(span.low, span.high)
+        for span in ranges
+    )
+    days = sorted({day for span in ranges for day in span.days})
+    return Extent(days, reduce(operator.or_, covered, F.lit(False)))
