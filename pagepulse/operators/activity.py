@@ -19,7 +19,7 @@ def wiki_counts(events: DataFrame) -> DataFrame:
 
 def human_events(events: DataFrame) -> DataFrame:
     """The events marked as not automated; an unknown flag does not qualify."""
-    return events.where(F.col("bot") == F.lit(False))
+    return events.where(~F.col("bot"))
 
 
 def human_edits(events: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def heavy_titles(events: DataFrame, share: float = 0.0001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(title, {tracked})").alias("summary"),
         )
     )
-    merged = lanes.agg(
+    # A constant key yields no row for empty input, where there would be no summary to merge.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("events").alias("total_events"),
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
     )

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pagepulse.jobs.summaries import USER_SKETCHES, store_user_sketches
 from pagepulse.operators import sketches
 from pagepulse.plans.inputs import read, scratch_store
-from pagepulse.sources.export import ParquetExport
+from pagepulse.sources.locations import open_source
 from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a user sketch per wiki and day, and estimate distinct users at every level from them."""
     store = scratch_store(spark)
-    store_user_sketches(ParquetExport(spark, data_dir), store)
+    store_user_sketches(open_source(spark, data_dir), store)
     return sketches.distinct_user_estimates(store.read(USER_SKETCHES))
 
 

@@ -11,7 +11,7 @@ from pagepulse.plans.inputs import progress_in, read, scratch_store, stream
 from pagepulse.plans.shared_sql import DELIVERIES, DISTINCT_MESSAGES, FEED_PAYLOADS, UTC_DAY, parsed
 from pagepulse.runtime import concurrently
 from pagepulse.settings import midnight
-from pagepulse.sources.export import ParquetExport
+from pagepulse.sources.locations import open_source
 from pagepulse.sources.message_log import FileLog
 from pagepulse.streaming.capture import REJECTED_PAYLOADS, start_capture
 from pagepulse.streaming.ingest import skip_backlog, start_ingest, start_tap, tapped_events
@@ -119,7 +119,7 @@ FROM {DELIVERIES}
 def republish_stored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored edits as messages, and return those parsed again."""
     log = FileLog(scratch_store(spark))
-    event_store.republish_edits(ParquetExport(spark, data_dir), log)
+    event_store.republish_edits(open_source(spark, data_dir), log)
     fields = ["type", "title", "user", "wiki", *EDIT_FIELDS]
     events = parse_events(decode_messages(log.read()), fields)
     return events.select("id", "event_time", F.col("raw_json").alias("payload"), *fields)
@@ -128,7 +128,7 @@ def republish_stored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the message log over a stored copy of the base table, and return the outcome."""
     store = scratch_store(spark)
-    event_store.load_events(ParquetExport(spark, data_dir), store, [EVENTS_BASE])
+    event_store.load_events(open_source(spark, data_dir), store, [EVENTS_BASE])
     event_store.upsert_base_events(read(spark, data_dir, MESSAGES), store)
     return event_store.read_merged_base(store)
 
@@ -149,7 +149,7 @@ WHERE id NOT IN (SELECT id FROM updates WHERE "partition" = 0)
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair stored copies of the event tables from the archive, and return the rows added."""
     store = scratch_store(spark)
-    event_store.load_events(ParquetExport(spark, data_dir), store)
+    event_store.load_events(open_source(spark, data_dir), store)
     added = event_store.backfill(read(spark, data_dir, RAW_EVENTS), store)
     rows = union_labelled({table.name: rows for table, rows in added.items()}, "table_name")
     return rows.select("table_name", "id", "event_time", *STORED_FIELDS, "length")
@@ -168,7 +168,7 @@ SELECT * EXCLUDE ("partition") FROM ({_ROUTED_SQL}) ANTI JOIN present USING (tab
 
 def event_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event tables by day, reload each one's latest day, and summarise every day."""
-    source, store = ParquetExport(spark, data_dir), scratch_store(spark)
+    source, store = open_source(spark, data_dir), scratch_store(spark)
 
     def reload_latest_day(table: Table) -> None:
         for day in store.days(table)[-1:]:

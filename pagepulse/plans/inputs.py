@@ -1,22 +1,22 @@
-"""The exported tables that the queries start from, and a scratch place for the jobs they run."""
+"""The tables that the queries start from, and a scratch place for the jobs they run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.runtime import scratch_folder
-from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import FileStore
+from pagepulse.sources.locations import open_source
 from pagepulse.streaming.runner import Progress
 from pagepulse.tables import Table
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A whole exported table."""
-    return ParquetExport(spark, data_dir).read(table)
+    """A whole table of an export or store."""
+    return open_source(spark, data_dir).read(table)
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A whole exported table, as a stream."""
-    return ParquetExport(spark, data_dir).stream(table)
+    """A whole table of an export or store, as a stream."""
+    return open_source(spark, data_dir).stream(table)
 
 
 def scratch_store(spark: SparkSession) -> FileStore:

@@ -19,7 +19,7 @@ from pagepulse.plans.shared_sql import (
     parsed,
 )
 from pagepulse.settings import NO_TIME
-from pagepulse.sources.export import ParquetExport
+from pagepulse.sources.locations import open_source
 from pagepulse.sources.message_log import FileLog
 from pagepulse.sources.store import Store
 from pagepulse.streaming.capture import REJECTED_PAYLOADS
@@ -67,7 +67,7 @@ def _stored_results(store: Store) -> dict[str, DataFrame]:
 def analytics_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight analyses on the whole history, and return the stored results in one shape."""
     store = scratch_store(spark)
-    analytics.run_analytics(ParquetExport(spark, data_dir), store)
+    analytics.run_analytics(open_source(spark, data_dir), store)
     return _RESULT_ROWS.conform(union_labelled(_stored_results(store), "result"))
 
 
@@ -95,7 +95,7 @@ FROM ({users.USER_EDIT_FEATURES_SQL})
 
 def analytics_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analyses on the last seven full days; return each result's size and total."""
-    source, store = ParquetExport(spark, data_dir), scratch_store(spark)
+    source, store = open_source(spark, data_dir), scratch_store(spark)
     period = analytics.last_full_days(source)
     analytics.run_analytics(source, store, period=period or NO_TIME)
     summary = (
@@ -131,7 +131,7 @@ FROM expected LEFT JOIN results USING (result) GROUP BY ALL
 
 def dashboard_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results and the dashboard built from them; return one row per panel and rank."""
-    source, store = ParquetExport(spark, data_dir), scratch_store(spark)
+    source, store = open_source(spark, data_dir), scratch_store(spark)
     analytics.run_analytics(source, store, results=dashboard.DASHBOARD_INPUTS)
     dashboard.run_dashboard(store)
     figures = store.read(dashboard.OVERVIEW).withColumn("rank", F.lit(1))
@@ -250,7 +250,7 @@ FROM scored WHERE score > 3 GROUP BY ALL
 
 def trending_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trending table, then bring it up to date with the message log."""
-    source, store = ParquetExport(spark, data_dir), scratch_store(spark)
+    source, store = open_source(spark, data_dir), scratch_store(spark)
     analytics.run_analytics(source, store, results=[analytics.TRENDING])
     incremental.refresh_trending(source, source.read(MESSAGES), store)
     return incremental.read_refreshed_trending(store)

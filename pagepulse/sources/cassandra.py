@@ -28,6 +28,10 @@ class CassandraStore:
         rows = self.spark.read.format(self.format).options(**self._options(table)).load()
         return checked_rows(rows, table, period)
 
+    def stream(self, table: Table, **options: str) -> DataFrame:
+        """Fail: the connector has no streaming source."""
+        raise ValueError(f"{table.name} cannot be streamed from Cassandra")
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Readers see it fill up again."""
         self._writer(table, rows).option("confirm.truncate", "true").mode("overwrite").save()

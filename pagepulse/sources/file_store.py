@@ -11,8 +11,9 @@ never disturbed. The file system must rename atomically, as it must for streamin
 and a table must have one writer at a time.
 """
 
+import re
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ from pagepulse.tables import Table
 # Writes that may pile up in one day of a table before they are worth compacting.
 COMPACT_AFTER = 16
 
+_WRITE_NAME = re.compile(r"write=(\d+)-(part|full)")
+
 
 class _Folder(NamedTuple):
     day: date | None
@@ -125,11 +128,14 @@ class FileStore:
         if crowded:
             self._supersede(table, crowded, self._scan(table, crowded), _next_number(crowded) - 1)
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that later writes have replaced, for a retention policy to remove."""
-        folders = self._folders(table)
-        current = set(_current(folders))
-        return [folder.path for folder in folders if folder not in current]
+    def superseded(self) -> Iterator[str]:
+        """The folders of all tables that later writes have replaced, and nothing reads any more."""
+        for name in self._files.names_in(self.root):
+            path = f"{self.root}/{name}"
+            days = [day for day in self._files.names_in(path) if day.startswith("day=")]
+            for parent in [path, *(f"{path}/{day}" for day in days)]:
+                folders = self._writes_in(parent, None)
+                yield from sorted(f.path for f in set(folders) - set(_current(folders)))
 
     def _path(self, table: Table, day: date | None = None) -> str:
         return f"{self.root}/{table.name}" + (f"/day={day}" if day else "")
@@ -141,14 +147,12 @@ class FileStore:
             days = [None]
         elif days is None:
             days = self.days(table)
-        folders = []
-        for day in days:
-            parent = self._path(table, day)
-            for name in self._files.names_in(parent):
-                number, kind = name.removeprefix("write=").split("-")
-                if before is None or int(number) < before:
-                    folders.append(_Folder(day, int(number), kind == "full", f"{parent}/{name}"))
-        return folders
+        folders = (f for day in days for f in self._writes_in(self._path(table, day), day))
+        return [folder for folder in folders if before is None or folder.number < before]
+
+    def _writes_in(self, parent: str, day: date | None) -> list[_Folder]:
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self._files.names_in(parent)))
+        return [_Folder(day, int(m[1]), m[2] == "full", f"{parent}/{m[0]}") for m in matches]
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         if not folders:
@@ -156,7 +160,7 @@ class FileStore:
         rows = self.spark.read.schema(table.schema).parquet(*(f.path for f in folders))
         if table.combine is None or len({folder.day for folder in folders}) == len(folders):
             return rows
-        number = F.regexp_extract("_metadata.file_path", r"write=(\d+)-\w+/[^/]+$", 1)
+        number = F.regexp_extract("_metadata.file_path", f"{_WRITE_NAME.pattern}/[^/]+$", 1)
         ordered = rows.withColumn(WRITE_ORDER, number.cast("bigint"))
         return table.conform(table.combine(ordered, table.key))
 
@@ -164,8 +168,8 @@ class FileStore:
         self, table: Table, folders: Iterable[_Folder], rows: DataFrame, number: int
     ) -> None:
         self._write(table, rows, number, full=True)
-        # Spark makes no folder for a day without rows, but its old rows must be hidden too.
-        for day in {folder.day for folder in folders}:
+        # Spark makes no folder where there are no rows, but being empty must be recorded too.
+        for day in {folder.day for folder in folders} if table.time_column else [None]:
             self._files.make_folder(f"{self._path(table, day)}/write={_label(number, True)}")
 
     def _write(self, table: Table, rows: DataFrame, number: int, full: bool) -> None:

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import FileStore
 from pagepulse.tables import MESSAGES
 
@@ -27,10 +28,11 @@ class MessageLog(Protocol):
 class FileLog:
     """A log kept as a table. The publisher chooses the positions, and each is stored once.
 
-    ``options`` go to the file stream, for example ``maxBytesPerTrigger``.
+    An exported log can be consumed but not published to. ``options`` go to the file stream, for
+    example ``maxBytesPerTrigger``.
     """
 
-    store: FileStore
+    store: FileStore | ParquetExport
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:

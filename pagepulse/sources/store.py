@@ -16,6 +16,9 @@ class TableSource(Protocol):
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """The table's rows whose time column lies in ``period``, with its declared columns."""
 
+    def stream(self, table: Table, **options: str) -> DataFrame:
+        """The rows added to the table, as a stream that starts with those it already holds."""
+
 
 class Store(TableSource, Protocol):
     """Somewhere tables can also be written to."""
