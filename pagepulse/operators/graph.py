@@ -12,6 +12,8 @@ from pagepulse.functions.frames import union_all
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Follow parent links to their end, by pointer jumping.
@@ -27,20 +29,10 @@ def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     settled: list[DataFrame] = []
     climbing = materialize(links.withColumn("at_root", F.lit(False)))
     while True:
-        onward = union_all([*settled, climbing]).select(
-            *scope,
-            F.col("node").alias("parent"),
-            F.struct("parent", "steps", "at_root").alias("onward"),
-        )
-        jumped = materialize(
-            join_lookup(climbing, onward, [*scope, "parent"], "left").select(
-                *scope,
-                "node",
-                F.coalesce("onward.parent", "parent").alias("parent"),
-                (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
-                F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
-            )
-        )
+        pointers = union_all([*settled, climbing])
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = _jump(climbing, pointers, scope)
+        jumped = materialize(climbing)
         settled.append(jumped.where("at_root"))
         climbing = jumped.where(~F.col("at_root"))
         if climbing.isEmpty():
@@ -58,15 +50,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_descending(edges))
     contractions = []
-    while True:
+    while not contractions or not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(hooks.withColumn("steps", F.lit(0)))
-        contractions.append(roots.withColumnRenamed("root", "parent"))
+        contractions.append(roots)
         edges = materialize(_descending(_relabel(_relabel(edges, "a", roots), "b", roots)))
-        if edges.isEmpty():
-            return find_roots(union_all(contractions)).select(
-                "node", F.col("root").alias("component")
-            )
+
+    labels = union_all(contractions).select("node", F.col("root").alias("component"))
+    for roots in contractions[1:]:
+        labels = _relabel(labels, "component", roots)
+    return materialize(labels)
+
+
+def _jump(climbing: DataFrame, pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Point each node at what its parent points at; a parent that points nowhere is a root."""
+    onward = pointers.select(
+        *scope,
+        F.col("node").alias("parent"),
+        F.struct("parent", "steps", "at_root").alias("onward"),
+    )
+    return join_lookup(climbing, onward, [*scope, "parent"], "left").selectExpr(
+        *scope,
+        "node",
+        "coalesce(onward.parent, parent) AS parent",
+        "steps + coalesce(onward.steps, 0) AS steps",
+        "coalesce(onward.at_root, true) AS at_root",
+    )
 
 
 def _descending(edges: DataFrame) -> DataFrame:

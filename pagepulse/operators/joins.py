@@ -19,11 +19,16 @@ def join_lookup(
 
     Adaptive execution splits a hot key over several tasks only if both sides come straight from
     a shuffle and nothing after the join relies on its partitioning. That fails when ``lookup``
-    was aggregated by the same keys, so the join is made on the keys packed into one value.
+    was aggregated by the same keys, so a hash of the keys joins in. It also makes for a far
+    quicker sort than text keys with common beginnings do.
     """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = lookup.select(F.struct(*keys).alias("_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    mistyped = [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]
+    if mistyped:
+        raise ValueError(f"the two sides of a lookup differ in the type of {', '.join(mistyped)}")
+    renamed = {name: f"_lookup_{name}" for name in ("_hash", *keys)}
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    equal = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop("_hash", *renamed.values())
 
 
 def join_next_event(

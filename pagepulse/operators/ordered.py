@@ -1,70 +1,102 @@
 """Ordered work within a key that stays parallel when one key holds most of the rows.
 
 A window sends all rows of a key to one task. Here a hot key is cut into slices of consecutive
-rows, the window runs per slice, and a small table carries each slice's outcome into the next.
-The cuts are read off the data, so they also divide a key whose rows all share one instant. They
-decide only how work is shared out, never the result.
+rows, the window runs per slice, and what a slice must know of those before it is handed over.
 
-The input is scanned up to four times: pass a table scan, or materialize it first.
+As in Spark's range partitioning, the cuts are estimated from probes of the data, so they also
+divide a key whose rows all share one instant. They decide only how the work is shared out: every
+row is processed, and the result is the same wherever they fall.
+
+The input is scanned more than once: pass a table scan, or materialize it first.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.pagepulse.sliceRows"
 
-_DEFAULT_SLICE_ROWS = 100_000
+_DEFAULT_SLICE_ROWS = 25_000
+_MIN_SLICES = 4
 _MAX_SLICES = 16_384
 _PROBES_PER_SLICE = 16
+# A slice's name holds its number in the low bits, under a hash of its key that is quick to sort by.
+_NUMBER_BITS = 20
+
 
+@dataclass(frozen=True)
+class Slices:
+    """Rows whose keys have been cut into slices.
 
-class Slices(NamedTuple):
-    """``rows`` with a ``SLICE`` column, and a predicate for the keys that were cut, if any."""
+    Attributes:
+        rows: The input with a ``SLICE`` column, which rises with the order within a key.
+        window: The rows of one slice, in order.
+        is_cut: Whether a row's key has several slices; ``None`` if no key has.
+        ends_slice: Whether a cut follows directly on a row; ``None`` if there are no cuts.
+    """
 
     rows: DataFrame
-    is_cut: Column | None
+    window: WindowSpec
+    is_cut: Column | None = None
+    ends_slice: Column | None = None
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slices:
-    """Number each key's rows into slices that rise with ``order``, non-null numeric columns.
+    """Cut each key's rows into slices along ``order``, which are non-null numeric columns.
 
     Slices hold about ``spark.pagepulse.sliceRows`` rows, or as many more as keep their number
     bounded. Rows that tie in ``order`` share a slice.
     """
-    uncut = Slices(rows.withColumn(SLICE, F.lit(0)), None)
-    total = rows.count()
-    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, total // _MAX_SLICES)
-    if total <= slice_rows:
-        return uncut
-
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    first_slice = F.shiftleft(key_hash, _NUMBER_BITS)
+    window = Window.partitionBy(SLICE, *keys).orderBy(*order)
     position = F.struct(key_hash.alias("key"), *(c.alias(f"o{i}") for i, c in enumerate(order)))
-    stride = min(_PROBES_PER_SLICE, slice_rows)
-    probes = rows.select(position.alias("position")).sample(stride / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
-    cuts = (
-        probes.withColumn("rank", rank)
-        .where(F.col("rank") % stride == 0)
-        .agg(
-            F.count("*").alias("total"),
-            F.to_json(F.sort_array(F.collect_list("position"))).alias("positions"),
-            F.collect_set("position.key").alias("key_hashes"),
-        )
-        .first()
+    placed = rows.withColumn("_position", position)
+    positions = placed.select("_position.*")
+    cuts = _choose_cuts(positions)
+    if not cuts:
+        return Slices(rows.withColumn(SLICE, first_slice), window)
+
+    numbered = _with_cuts_passed(placed, cuts, positions.schema)
+    number = F.col(SLICE).bitwiseAND((1 << _NUMBER_BITS) - 1)
+    return Slices(
+        numbered.select(*rows.columns, (first_slice + F.col("_passed")).alias(SLICE)),
+        window,
+        is_cut=key_hash.isin(sorted({cut.key for cut in cuts})),
+        ends_slice=F.get(_literal(cuts, positions.schema), number).eqNullSafe(position),
     )
-    if not cuts.total:
-        return uncut
 
-    bounds = F.from_json(F.lit(cuts.positions), ArrayType(probes.schema["position"].dataType))
-    is_cut = key_hash.isin(cuts.key_hashes)
-    number = F.when(is_cut, _count_at_most(bounds, cuts.total, position)).otherwise(0)
-    return Slices(rows.withColumn(SLICE, number), is_cut)
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Mapping[str, str]
+) -> DataFrame:
+    """Add columns from the row just before each row within its key: ``lag`` for hot keys.
+
+    The last row of a slice is repeated at the start of the next, so one shuffle does it all.
+
+    Args:
+        rows: The input. Null is a key like any other.
+        keys: The columns to group by.
+        order: Non-null numeric columns, ascending, that tell a key's rows apart.
+        values: For each new column, the column to copy; it is null in a key's first row.
+    """
+    slices = slice_hot_keys(rows, keys, order)
+    previous = [F.lag(column).over(slices.window).alias(name) for name, column in values.items()]
+    if slices.ends_slice is None:
+        return slices.rows.select(*rows.columns, *previous)
+    shifts = F.when(slices.ends_slice, F.lit([0, 1])).otherwise(F.lit([0]))
+    return (
+        slices.rows.withColumn("_shift", F.explode(shifts))
+        .withColumn(SLICE, F.col(SLICE) + F.col("_shift"))
+        .select(*rows.columns, *previous, "_shift")
+        .where(F.col("_shift") == 0)
+        .drop("_shift")
+    )
 
 
 def with_earlier(
@@ -75,7 +107,7 @@ def with_earlier(
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add columns that describe the rows before each row within its key.
+    """Add columns that describe all the rows before each row within its key.
 
     Args:
         rows: The input. Null is a key like any other.
@@ -85,15 +117,14 @@ def with_earlier(
         lasts: For each new column, a value to take from the nearest earlier row that has one.
     """
     sums, lasts = sums or {}, lasts or {}
-    sliced, is_cut = slice_hot_keys(rows, keys, order)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = sliced.withColumns(_over_earlier(in_slice, sums, lasts))
-    if is_cut is None:
+    slices = slice_hot_keys(rows, keys, order)
+    local = slices.rows.withColumns(_over_earlier(slices.window, sums, lasts))
+    if slices.is_cut is None:
         return local.drop(SLICE)
 
     outcomes = (
-        sliced.where(is_cut)
-        .groupBy(*keys, SLICE)
+        slices.rows.where(slices.is_cut)
+        .groupBy(SLICE, *keys)
         .agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(
@@ -108,17 +139,50 @@ def with_earlier(
         {name: F.col(name) for name in lasts},
     )
     carry = outcomes.select(
-        F.struct(*keys, SLICE).alias("_into"),
+        F.struct(SLICE, *keys).alias("_into"),
         F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry"),
     )
-    # One row per slice of a cut key, so about 2 * _MAX_SLICES rows at the very most.
-    joined = local.join(F.broadcast(carry), F.struct(*keys, SLICE) == F.col("_into"), "left")
+    # At most two rows per cut, and the number of cuts does not grow beyond about _MAX_SLICES.
+    joined = local.join(F.broadcast(carry), F.struct(SLICE, *keys) == F.col("_into"), "left")
     return joined.withColumns(
         {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
         | {name: F.coalesce(name, f"_carry.{name}") for name in lasts}
     ).drop(SLICE, "_into", "_carry")
 
 
+def _choose_cuts(positions: DataFrame) -> list[Row]:
+    """The positions at which slices end, in order; none if no key is large enough to need any."""
+    total = positions.count()
+    wanted = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    slice_rows = max(wanted, total // _MAX_SLICES + 1)
+    if total <= _MIN_SLICES * slice_rows:
+        return []
+    stride = min(_PROBES_PER_SLICE, slice_rows)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(*positions.columns))
+    probes = positions.sample(stride / slice_rows, seed=0).withColumn("rank", rank)
+    return sorted(set(probes.where(F.col("rank") % stride == 0).drop("rank").collect()))
+
+
+def _with_cuts_passed(placed: DataFrame, cuts: list[Row], schema: StructType) -> DataFrame:
+    """Add ``_passed``: how many of the sorted ``cuts`` lie below each row's ``_position``.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    passed = F.col("_passed")
+    placed = placed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        midpoint = F.get(_literal(cuts[step - 1 :: 2 * step], schema), passed)
+        is_past = F.when(midpoint < F.col("_position"), 1).otherwise(0)
+        placed = placed.withColumn("_passed", passed * 2 + is_past)
+    return placed
+
+
+def _literal(rows: list[Row], schema: StructType) -> Column:
+    """Rows of numbers as one constant array."""
+    return F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), ArrayType(schema))
+
+
 def _over_earlier(
     window: WindowSpec, sums: Mapping[str, Column], lasts: Mapping[str, Column]
 ) -> dict[str, Column]:
@@ -126,13 +190,3 @@ def _over_earlier(
     return {
         name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()
     } | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in lasts.items()}
-
-
-def _count_at_most(bounds: Column, size: int, value: Column) -> Column:
-    """How many of ``size`` sorted ``bounds`` are at most ``value``, by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -13,7 +13,7 @@ from pagepulse.functions.frames import require_columns, union_all
 from pagepulse.operators.graph import find_roots
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.moderation import logged_actions
-from pagepulse.operators.ordered import SLICE, slice_hot_keys, with_earlier
+from pagepulse.operators.ordered import slice_hot_keys, with_earlier
 from pagepulse.runtime import materialize
 from pagepulse.tables import PAGE
 
@@ -53,16 +53,16 @@ def creation_outcomes(
     """
     require_columns(creations, "id", "user", *PAGE)
     require_columns(edits, "user", *PAGE)
-    created = creations.select(*PAGE).dropna().distinct()
     at, reach = F.unix_micros("event_time"), micros(within)
-    followed = materialize(
-        join_lookup(edits, created, PAGE, "left_semi").select(*PAGE, "user", "event_time")
-    )
+    slot = window_number("event_time", within)
+    watched = creations.dropna(subset=PAGE).select(*PAGE, _this_and_next(slot)).distinct()
+    slotted = edits.select(*PAGE, slot.alias("slot"), "user", "event_time")
+    followed = materialize(join_lookup(slotted, watched, watched.columns, "left_semi"))
 
     # An editor's spans are merged per slot and clipped to the slot before, so they never overlap.
     visits = (
         followed.dropna(subset="user")
-        .groupBy(*PAGE, "user", window_number("event_time", within).alias("slot"))
+        .groupBy(*PAGE, "user", "slot")
         .agg(F.min(at).alias("first"), F.max(at).alias("last"))
     )
     counted_until = F.lag("last").over(Window.partitionBy(*PAGE, "user").orderBy("slot"))
@@ -97,6 +97,11 @@ def creation_outcomes(
     )
 
 
+def _this_and_next(slot: Column) -> Column:
+    """Two rows, for the time slots in which something at most one slot's width later can fall."""
+    return F.explode(F.array(slot, slot + 1)).alias("slot")
+
+
 def _span_ends(since: Column, until: Column, step: str) -> Column:
     """Two timeline rows that raise a backward running sum from ``until`` down to ``since``."""
     enter = F.struct(until.alias("at"), F.lit(1).alias(step))
@@ -115,7 +120,7 @@ def quick_deletions(
     slot = window_number("event_time", within)
     created = require_columns(creations, "user").select(
         *PAGE,
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        _this_and_next(slot),
         F.col("id").alias("creation_id"),
         F.col("user").alias("creator"),
         F.col("event_time").alias("created_at"),
@@ -170,10 +175,10 @@ def revision_chains(edits: DataFrame) -> DataFrame:
 
 def _collapse_runs(revisions: DataFrame) -> DataFrame:
     """Add the ``head`` of each revision's run of direct successors, and its ``place`` in it."""
-    sliced = slice_hot_keys(revisions, PAGE, [F.col("revision")]).rows
-    in_order = Window.partitionBy(*PAGE, SLICE).orderBy("revision")
+    slices = slice_hot_keys(revisions, PAGE, [F.col("revision")])
+    in_order = slices.window
     continues = F.coalesce(F.col("parent") == F.lag("revision").over(in_order), F.lit(False))
-    marked = sliced.withColumns({"row": F.row_number().over(in_order), "opens": ~continues})
+    marked = slices.rows.withColumns({"row": F.row_number().over(in_order), "opens": ~continues})
 
     def at_head(name: str) -> Column:
         return F.max(F.when(F.col("opens"), F.col(name))).over(in_order)

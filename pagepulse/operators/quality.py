@@ -1,4 +1,4 @@
-"""Audits of the message log and the event tables: what is malformed, late, lost or inconsistent."""
+"""Audits of the message log and the event tables: what is malformed, late, lost or at odds."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -19,7 +19,7 @@ from pagepulse.functions.payload import (
 )
 from pagepulse.functions.sizes import length_change, sum_or_zero
 from pagepulse.operators.events import BASE_FIELDS, decode_messages, distinct_events, parse_events
-from pagepulse.operators.ordered import with_earlier
+from pagepulse.operators.ordered import with_earlier, with_previous
 from pagepulse.runtime import materialize
 from pagepulse.tables import POSITION, TYPED_TABLES
 
@@ -94,15 +94,15 @@ def namespace_activity(archived: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between a partition's messages, without listing their members."""
     positions = materialize(messages.select("partition", "offset", "timestamp").distinct())
-    before = {"before": F.struct("offset", "timestamp")}
-    linked = with_earlier(positions, ["partition"], [F.col("offset")], lasts=before)
-    missing = F.col("offset") - F.col("before.offset") - 1
+    before = {"offset_before": "offset", "time_before": "timestamp"}
+    linked = with_previous(positions, ["partition"], [F.col("offset")], before)
+    missing = F.col("offset") - F.col("offset_before") - 1
     return linked.where(missing > 0).select(
         "partition",
-        (F.col("before.offset") + 1).alias("first_missing"),
+        (F.col("offset_before") + 1).alias("first_missing"),
         (F.col("offset") - 1).alias("last_missing"),
         missing.alias("missing"),
-        F.col("before.timestamp").alias("time_before"),
+        "time_before",
         F.col("timestamp").alias("time_after"),
     )
 
@@ -146,7 +146,8 @@ def capture_lag(messages: DataFrame, late_after: timedelta = timedelta(minutes=1
 def reconcile(base: DataFrame, typed: Mapping[str, DataFrame]) -> DataFrame:
     """Where the base table and the typed tables, given by event type, disagree about a message.
 
-    Each side is shuffled once, by position, however many typed tables there are.
+    Each side is shuffled once, by position, however many typed tables there are. No table holds a
+    position twice, so there is nothing to combine before that shuffle.
     """
     shared = ["event_time", "title", "user", "wiki"]
     row = F.struct(*shared)
@@ -157,7 +158,8 @@ def reconcile(base: DataFrame, typed: Mapping[str, DataFrame]) -> DataFrame:
     ]
     messages = (
         union_all(sides)
-        .groupBy(*POSITION)
+        .repartition(*POSITION)
+        .groupBy("id", "partition")
         .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ["type", "base", *typed]))
     )
     findings = messages.select(*POSITION, F.inline(F.array(*map(_finding, typed))))

@@ -9,12 +9,14 @@ from pagepulse.functions.frames import require_columns
 from pagepulse.functions.sizes import length_change
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.ordered import with_earlier
+from pagepulse.operators.ordered import with_previous
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.tables import PAGE
 
 # An edit undoes another if it replaces that edit's revision and restores the length before it.
-UNDO_KEY = (*PAGE, "revision_old", "new_length")
+# So the first of these keys, taken from the one, equals the second, taken from the other.
+UNDO_KEY = ("revision_old", "new_length", *PAGE)
+UNDONE_KEY = ("revision_new", "old_length", *PAGE)
 
 
 def edit_order(edits: DataFrame) -> list[Column]:
@@ -25,9 +27,7 @@ def edit_order(edits: DataFrame) -> list[Column]:
 
 def with_previous_size(sized: DataFrame, page_key: Sequence[str] = ("title",)) -> DataFrame:
     """Add ``prev_diff``: the ``size_diff`` of the page's edit just before, even if that is null."""
-    previous = {"prev_diff": F.struct("size_diff")}
-    linked = with_earlier(sized, page_key, edit_order(sized), lasts=previous)
-    return linked.withColumn("prev_diff", F.col("prev_diff.size_diff"))
+    return with_previous(sized, page_key, edit_order(sized), {"prev_diff": "size_diff"})
 
 
 def resembles_previous(thresholds: Thresholds, previous: str = "prev_diff") -> Column:
@@ -57,8 +57,8 @@ def with_undone_edit(edits: DataFrame, history: DataFrame, how: str = "left") ->
     require_columns(history, "id", "user", *PAGE)
     undoable = (
         history.where(length_change() != 0)
-        .dropna(subset=[*PAGE, "revision_new"])
-        .groupBy(*PAGE, "revision_new", "old_length")
+        .dropna(subset=UNDONE_KEY)
+        .groupBy(*UNDONE_KEY)
         .agg(F.min(F.struct("id", "user", length_change().alias("change"))))
         .toDF(*UNDO_KEY, "undone")
     )
@@ -67,7 +67,7 @@ def with_undone_edit(edits: DataFrame, history: DataFrame, how: str = "left") ->
 
 def confirmed_reverts(edits: DataFrame) -> DataFrame:
     """The edits that undo the revision they replace, and whose work they undid."""
-    return with_undone_edit(edits, edits, "inner").select(
+    return with_undone_edit(edits.dropna(subset=UNDO_KEY), edits, "inner").select(
         "id",
         *PAGE,
         "event_time",

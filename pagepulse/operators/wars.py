@@ -15,7 +15,7 @@ from pagepulse.functions.frames import require_columns
 from pagepulse.operators.activity import window_counts
 from pagepulse.operators.graph import connected_components
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.reverts import with_undone_edit
+from pagepulse.operators.reverts import UNDO_KEY, with_undone_edit
 from pagepulse.runtime import materialize
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.tables import PAGE
@@ -58,11 +58,16 @@ def edit_wars(
 def sliding_edit_wars(
     events: DataFrame, thresholds: Thresholds = DEFAULTS, slide: timedelta = MINUTE
 ) -> DataFrame:
-    """Wars in windows that start every ``slide``, which catches those that straddle a boundary."""
+    """Wars in windows that start every ``slide``, which catches those that straddle a boundary.
+
+    Such a war overlaps two tumbling windows, and one of them holds at least half of its events.
+    So only the events in and next to those few windows are spread over the sliding ones.
+    """
     width = thresholds.war_window
     if width % slide:
         raise ValueError(f"a slide of {slide} does not divide a window of {width}")
-    steps = participation(events, slide).withColumnRenamed("window_start", "step_start")
+    nearby = _in_busy_windows(events, width, thresholds.war_edits // 2, neighbours=1)
+    steps = participation(nearby, slide).withColumnRenamed("window_start", "step_start")
     window = F.window("step_start", interval(width), interval(slide))["start"]
     counts = steps.groupBy("title", "user", window.alias("window_start")).agg(
         F.sum("edit_count").alias("edit_count")
@@ -72,7 +77,7 @@ def sliding_edit_wars(
 
 def war_participants(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """The ``participation`` rows of the wars on titles, with each war's ``lowest_user``."""
-    counts = participation(events, thresholds.war_window)
+    counts = _busy_participation(events, thresholds)
     wars = wars_among(counts, thresholds, TITLE_WINDOW, F.min("user").alias("lowest_user"))
     return join_lookup(counts, wars.select(*TITLE_WINDOW, "lowest_user"), TITLE_WINDOW)
 
@@ -83,15 +88,15 @@ def war_episodes(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFr
     Only the wars themselves, one row per title and window, are put in order.
     """
     width = thresholds.war_window
+    counts = _busy_participation(events, thresholds)
     in_time = Window.partitionBy("title").orderBy("window_start")
     episode = window_number("window_start", width) - F.row_number().over(in_time)
-    wars = materialize(edit_wars(events, thresholds).select(*TITLE_WINDOW, episode.alias("episode")))
-    windowed = events.withColumn("window_start", window_start("event_time", width))
+    wars = wars_among(counts, thresholds).select(*TITLE_WINDOW, episode.alias("episode"))
     per_user = (
-        join_lookup(windowed, wars, TITLE_WINDOW)
+        join_lookup(counts, wars, TITLE_WINDOW)
         .groupBy("title", "episode", "user")
         .agg(
-            F.count("*").alias("edits"),
+            F.sum("edit_count").alias("edits"),
             F.min("window_start").alias("first_window"),
             F.max("window_start").alias("last_window"),
         )
@@ -113,19 +118,23 @@ def war_episodes(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFr
 def wars_with_reverts(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Wars among the edits of each wiki's pages, with the confirmed reverts made during them.
 
-    Wars are rare, so they are found first and only their pages' edits are searched for reverts.
+    Wars are rare, so the busy windows are found first, and only the edits of their pages are
+    searched for the ones that were undone.
     """
-    key = [*PAGE, "window_start"]
-    edits = edits.dropna(subset=PAGE)
-    wars = materialize(edit_wars(edits, thresholds, PAGE))
-    windowed = edits.withColumn("window_start", window_start("event_time", thresholds.war_window))
-    history = join_lookup(edits, wars.select(*PAGE).distinct(), PAGE, "left_semi")
-    fought = with_undone_edit(join_lookup(windowed, wars, key), history)
-    reverts = F.col("undone").isNotNull()
-    return fought.groupBy(*wars.columns).agg(
-        F.count_if(reverts).alias("reverts"),
-        F.count_distinct(F.when(reverts, F.col("user"))).alias("reverting_users"),
+    key, width = [*PAGE, "window_start"], thresholds.war_window
+    edits = require_columns(edits, "user").dropna(subset=PAGE)
+    busy = _in_busy_windows(edits, width, thresholds.war_edits, PAGE)
+    window = window_start("event_time", width).alias("window_start")
+    contested = materialize(busy.select(*UNDO_KEY, window, "user"))
+    history = join_lookup(edits, materialize(contested.select(*PAGE).distinct()), PAGE, "left_semi")
+    counts = (
+        with_undone_edit(contested, history)
+        .groupBy(*key, "user")
+        .agg(F.count("*").alias("edit_count"), F.count("undone").alias("reverts"))
     )
+    reverts = F.sum("reverts").alias("reverts")
+    reverting_users = F.count(F.when(F.col("reverts") > 0, F.col("user"))).alias("reverting_users")
+    return wars_among(counts, thresholds, key, reverts, reverting_users)
 
 
 def war_groups(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -150,3 +159,30 @@ def war_groups(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFram
     return join_lookup(members, sizes, ["group_id"], "left").select(
         "user", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"), "wars"
     )
+
+
+def _busy_participation(events: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The stored ``participation`` in those windows of titles that have enough events for a war."""
+    width = thresholds.war_window
+    return materialize(participation(_in_busy_windows(events, width, thresholds.war_edits), width))
+
+
+def _in_busy_windows(
+    events: DataFrame,
+    width: timedelta,
+    events_above: int,
+    page_key: Sequence[str] = ("title",),
+    neighbours: int = 0,
+) -> DataFrame:
+    """The events in a page's windows of more than ``events_above``, or in ``neighbours`` of them.
+
+    The busy windows are stored first, so Spark decides from their real size whether to broadcast
+    them or to shuffle the events.
+    """
+    key = [*page_key, "slot"]
+    slotted = events.withColumn("slot", window_number("event_time", width))
+    busy = slotted.groupBy(*key).count().where(F.col("count") > events_above).select(*key)
+    if neighbours:
+        around = F.sequence(F.col("slot") - neighbours, F.col("slot") + neighbours)
+        busy = busy.withColumn("slot", F.explode(around)).distinct()
+    return join_lookup(slotted, materialize(busy), key, "left_semi").drop("slot")
