@@ -12,7 +12,7 @@ from pagepulse.functions.frames import require_columns
 from pagepulse.functions.sizes import edit_size, length_change
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.ordered import with_earlier
-from pagepulse.operators.reverts import UNDO_KEY, edit_order
+from pagepulse.operators.reverts import UNDO_KEY, UNDONE_KEY, edit_order
 from pagepulse.runtime import materialize
 from pagepulse.tables import PAGE
 
@@ -74,9 +74,9 @@ def revert_scores(edits: DataFrame, scored_days: int = 7) -> DataFrame:
         edits.dropna(subset=UNDO_KEY)
         .groupBy(*UNDO_KEY)
         .agg(F.min("event_time"))
-        .toDF(*PAGE, "revision_new", "old_length", "undone_at")
+        .toDF(*UNDONE_KEY, "undone_at")
     )
-    outcomes = join_lookup(_with_edit_predictors(edits), undoing, undoing.columns[:-1], "left")
+    outcomes = join_lookup(_with_edit_predictors(edits), undoing, UNDONE_KEY, "left")
     last_day = edits.agg(window_number(F.max("event_time"), DAY)).scalar()
 
     def is_past(time: str) -> Column:
