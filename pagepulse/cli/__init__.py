@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one subcommand. A streaming job runs until its input is used up, it fails or is stopped."""
+    """Run one subcommand. A stream runs until its input is used up, or it fails or is stopped."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pagepulse").setLevel(logging.INFO)
     spark = spark or build_session(f"pagepulse {arguments.command}")
     stream = COMMANDS[arguments.command].action(Run(spark, arguments))
     if stream is not None:

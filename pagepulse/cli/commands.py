@@ -1,5 +1,6 @@
 """The subcommands. Each hands its options to one job."""
 
+import inspect
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
@@ -273,6 +274,14 @@ def _live_quick_deletions(run: Run) -> StreamingQuery:
     return pages.start_quick_deletions(creations, logs, run.file_store, run.progress)
 
 
+@_command("queries")
+def _queries(_run: Run) -> None:
+    """List the ready-made queries and what each returns."""
+    width = max(map(len, QUERIES))
+    for name, query in QUERIES.items():
+        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
+
+
 @_command("query", "query", "--source", *OUTPUT)
 def _query(run: Run) -> None:
     """Run a ready-made query."""

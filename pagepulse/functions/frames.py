@@ -1,9 +1,9 @@
-"""Checks and unions of whole DataFrames."""
+"""Checks, checksums and unions of whole rows and DataFrames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def require_columns(rows: DataFrame, *names: str, what: str = "input") -> DataFr
     return rows
 
 
+def checksum(*names: str) -> Column:
+    """A 64-bit hash of some columns. Unlike a plain hash, it knows which of them are null."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -78,8 +78,10 @@ def with_payload_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFra
     # read of either. Only those few rows are parsed again, to tell the two apart.
     readable = F.col("_payload._flawed").isNull() | is_json("raw_json")
     checked = parsed.withColumn("_readable", readable)
-    values = (f"IF(_readable, {_value_of(field)}, NULL) AS `{name}`" for name, field in fields.items())
-    return checked.selectExpr(*(f"`{name}`" for name in rows.columns), *values)
+    return checked.selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        *(f"IF(_readable, {_value_of(field)}, NULL) AS `{name}`" for name, field in fields.items()),
+    )
 
 
 def _schema_of(fields: Iterable[Field]) -> str:

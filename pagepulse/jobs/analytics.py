@@ -9,7 +9,7 @@ from pagepulse.functions.clock import DAY, utc_day
 from pagepulse.functions.frames import require_columns
 from pagepulse.operators.activity import trending_pages, user_activity, wiki_counts
 from pagepulse.operators.clustering import cluster_by_size
-from pagepulse.operators.edits import size_anomalies, suspicious_edits
+from pagepulse.operators.edits import anomalous_edits, oversized_edits
 from pagepulse.operators.keyed import last_write
 from pagepulse.operators.reverts import revert_candidates
 from pagepulse.operators.users import mean_edit_sizes
@@ -20,6 +20,7 @@ from pagepulse.sources.store import Store, TableSource
 from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, POSITION, Table
 
 _EDIT_LABELS = "wiki string, event_time timestamp, title string, user string"
+_POSITION = "partition int, id bigint"
 
 
 def _result(name: str, schema: str, *key: str) -> Table:
@@ -28,8 +29,10 @@ def _result(name: str, schema: str, *key: str) -> Table:
 
 WIKI_COUNTS = _result("wiki_counts", "wiki string, event_count bigint", "wiki")
 USER_ACTIVITY = _result("user_activity", "user string, activity_count bigint", "user")
-SUSPICIOUS_EDITS = _result("suspicious_edits", f"{_EDIT_LABELS}, size_diff bigint")
-ANOMALIES = _result("anomalies", f"{_EDIT_LABELS}, z_score double")
+SUSPICIOUS_EDITS = _result(
+    "suspicious_edits", f"{_EDIT_LABELS}, size_diff bigint, {_POSITION}", *POSITION
+)
+ANOMALIES = _result("anomalies", f"{_EDIT_LABELS}, z_score double, {_POSITION}", *POSITION)
 TRENDING = _result(
     "trending", "title string, window_start timestamp, edit_count bigint", *TITLE_WINDOW
 )
@@ -72,8 +75,8 @@ def run_analytics(
     analyses: dict[Table, Callable[[], DataFrame]] = {
         WIKI_COUNTS: lambda: wiki_counts(events),
         USER_ACTIVITY: lambda: user_activity(events),
-        SUSPICIOUS_EDITS: lambda: suspicious_edits(edits, thresholds),
-        ANOMALIES: lambda: size_anomalies(edits, thresholds),
+        SUSPICIOUS_EDITS: lambda: oversized_edits(edits, thresholds),
+        ANOMALIES: lambda: anomalous_edits(edits, thresholds),
         TRENDING: lambda: trending_pages(events, thresholds),
         EDIT_WARS: lambda: edit_wars(events, thresholds),
         REVERTS: lambda: revert_candidates(edits, thresholds),

@@ -16,7 +16,9 @@ TOP_WIKIS = _ranking("events_per_wiki", WIKI_COUNTS.schema)
 TOP_TITLES = _ranking("trending_titles", "title string, edit_count bigint, trending_windows bigint")
 TOP_WINDOWS = _ranking("trending_windows", TRENDING.schema)
 TOP_WARS = _ranking("edit_wars", EDIT_WARS.schema)
-TOP_ANOMALIES = _ranking("anomalies", ANOMALIES.schema)
+TOP_ANOMALIES = _ranking(
+    "anomalies", "wiki string, event_time timestamp, title string, user string, z_score double"
+)
 
 RANKINGS = (TOP_WIKIS, TOP_TITLES, TOP_WINDOWS, TOP_WARS, TOP_ANOMALIES)
 DASHBOARD_INPUTS = (WIKI_COUNTS, USER_ACTIVITY, TRENDING, EDIT_WARS, ANOMALIES)

@@ -1,5 +1,6 @@
 """Bringing result tables up to date by key, instead of recomputing them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -100,10 +101,17 @@ def record_anomalies(
 def record_weekly_anomalies(
     edits: DataFrame, store: FileStore, thresholds: Thresholds = DEFAULTS, since: date = date.min
 ) -> None:
-    """Carry out, in order, every weekly run dated ``since`` or later."""
-    for run in weekly_anomaly_runs(edits):
-        if run.day >= since:
-            record_anomalies(edits, store, run, thresholds)
+    """Carry out, in order, every weekly run dated ``since`` or later.
+
+    One scan finds the few edits that are large enough for any run, and the runs share those.
+    """
+    runs = [run for run in weekly_anomaly_runs(edits) if run.day >= since]
+    if not runs:
+        return
+    lowest_bar = min(run.mean + thresholds.anomaly_z * run.std for run in runs)
+    large = materialize(edits.where(edit_size() >= math.floor(lowest_bar)))
+    for run in runs:
+        record_anomalies(large, store, run, thresholds)
 
 
 def refresh_trending(

@@ -6,11 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.functions.clock import HOUR, utc_day, window_number, window_start
-from pagepulse.functions.frames import require_columns
-from pagepulse.functions.sizes import z_score
+from pagepulse.functions.clock import DAY, HOUR, micros, utc_day, window_number, window_start
+from pagepulse.functions.frames import require_columns, union_all
+from pagepulse.functions.sizes import sum_or_zero, z_score
 from pagepulse.settings import DEFAULTS, Thresholds
 
+# Scores are compared to this many decimals, so that rounding cannot lift one over its threshold.
+_SCORE_DIGITS = 12
+
 
 def wiki_counts(events: DataFrame) -> DataFrame:
     """Events of every type per wiki, bots included."""
@@ -109,24 +112,55 @@ def activity_spikes(
     exact = count.cast("decimal(13, 0)")
     total = F.coalesce(F.sum(exact).over(baseline), F.lit(0))
     squares = F.coalesce(F.sum(exact * exact).over(baseline), F.lit(0))
-    moments = hourly.withColumns(
-        {
-            "total": total.cast("double"),
-            "spread": (squares * baseline_hours - total * total).cast("double"),
-        }
+    mean, score = _against_baseline(count, F.lit(baseline_hours), total, squares)
+    scored = hourly.withColumns({"baseline_mean": mean, "z_score": score})
+    return scored.where(
+        (count > events_above)
+        & (F.round("z_score", _SCORE_DIGITS) > z_above)
+        & (hour >= first_hour + baseline_hours)
+    )
+
+
+def rhythm_breaks(events: DataFrame, events_above: int = 5, z_beyond: float = 3.0) -> DataFrame:
+    """The hours in which a wiki is far busier or quieter than at that time on all other days.
+
+    Comparing like hours leaves out the daily rhythm, and so also finds outages and busy nights.
+    Every hour between the first and the last event of any wiki counts, a silent one as 0. An hour
+    is judged only if it, or its ``usual_count``, has more than ``events_above`` events.
+    """
+    hour, count = window_number("event_time", HOUR), F.col("event_count")
+    span = events.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
+    hourly = events.groupBy("wiki", hour.alias("hour")).agg(F.count("*").alias("event_count"))
+    busy_wikis = hourly.where(count > events_above).select("wiki").distinct()
+    all_hours = busy_wikis.select("wiki", F.sequence(span["first"], span["last"]).alias("hour"))
+    filled = (
+        union_all([hourly, all_hours.withColumn("hour", F.explode("hour"))])
+        .groupBy("wiki", "hour")
+        .agg(sum_or_zero(count).alias("event_count"))
     )
 
-    # With n baseline hours the variance is spread / (n (n - 1)). The z-score is tested in a form
-    # without roots or quotients, so that one exactly on the threshold is never rounded over it.
-    pairs = baseline_hours * (baseline_hours - 1)
-    excess = count * baseline_hours - F.col("total")
-    scale = F.when(F.col("spread") == 0, pairs).otherwise(F.col("spread"))
-    stands_out = (excess > 0) & (excess * excess * pairs > scale * (z_above * baseline_hours) ** 2)
-    mean = F.col("total") / baseline_hours
-    return moments.where(
-        (count > events_above) & stands_out & (hour >= first_hour + baseline_hours)
-    ).select(
-        *hourly.columns,
-        mean.alias("baseline_mean"),
-        z_score(count, mean, F.sqrt(F.col("spread") / pairs)).alias("z_score"),
+    # The window sees one row per day. The judged hour is taken out of its sums again.
+    same_time = Window.partitionBy("wiki", F.pmod("hour", F.lit(DAY // HOUR)))
+    exact = count.cast("decimal(13, 0)")
+    days = F.count("*").over(same_time) - 1
+    total = F.sum(exact).over(same_time) - exact
+    squares = F.sum(exact * exact).over(same_time) - exact * exact
+    usual, score = _against_baseline(count, days, total, squares)
+    scored = filled.select(
+        "wiki",
+        F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
+        "event_count",
+        usual.alias("usual_count"),
+        score.alias("z_score"),
     )
+    stands_out = F.round(F.abs("z_score"), _SCORE_DIGITS) > z_beyond
+    return scored.where((F.greatest(count, "usual_count") > events_above) & stands_out)
+
+
+def _against_baseline(
+    count: Column, size: Column, total: Column, squares: Column
+) -> tuple[Column, Column]:
+    """From a baseline's size and exact sums: its mean, and a count's z-score against it."""
+    mean = F.try_divide(total.cast("double"), size)
+    variance = F.try_divide((squares * size - total * total).cast("double"), size * (size - 1))
+    return mean, z_score(count, mean, F.sqrt(variance))

@@ -1,6 +1,6 @@
 """Learned scores: which accounts behave like bots, and which edits are likely to be undone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, MINUTE, window_number
 from pagepulse.functions.frames import require_columns
-from pagepulse.functions.sizes import edit_size, length_change
+from pagepulse.functions.sizes import length_change
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.ordered import with_earlier
+from pagepulse.operators.ordered import with_earlier, with_previous
 from pagepulse.operators.reverts import UNDO_KEY, UNDONE_KEY, edit_order
-from pagepulse.runtime import materialize
+from pagepulse.runtime import cached, materialize
 from pagepulse.tables import PAGE
 
 _EVENT_TYPES = ("edit", "categorize", "log", "new")
@@ -33,22 +33,23 @@ def bot_scores(events: DataFrame, held_out_every: int = 5) -> DataFrame:
     require_columns(events, "event_time", "type", "title", "user", "wiki", "bot")
     per_minute = (
         events.dropna(subset="user")
-        .groupBy("user", window_number("event_time", MINUTE).alias("minute"), "wiki")
+        .groupBy("user", window_number("event_time", MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("events"),
-            F.count_distinct("title").alias("titles"),
+            F.bit_or(_mark("title")).alias("titles"),
+            F.bit_or(_mark("wiki")).alias("wikis"),
             F.sum(F.col("bot").cast("int") * 2 - 1).alias("bot_votes"),
             *(F.count_if(F.col("type") == name).alias(name) for name in _EVENT_TYPES),
         )
     )
-    total = F.sum("events")
+    total, titles = F.sum("events"), F.bit_count("titles")
     predictors = [
         total,
         F.avg("events"),
         F.max("events"),
-        F.avg("titles"),
-        F.sum("titles") / total,
-        F.approx_count_distinct("wiki", rsd=0.15) / total,
+        F.avg(titles),
+        F.sum(titles) / total,
+        F.bit_count(F.bit_or("wikis")) / total,
         (F.max("minute") - F.min("minute")) / total,
         *(F.sum(name) / total for name in _EVENT_TYPES),
     ]
@@ -70,23 +71,28 @@ def revert_scores(edits: DataFrame, scored_days: int = 7) -> DataFrame:
     began. Predictors use an edit itself and rows before it. ``reverted`` is what really happened.
     """
     require_columns(edits, "id", "event_time", "user", *PAGE)
-    undoing = (
-        edits.dropna(subset=UNDO_KEY)
-        .groupBy(*UNDO_KEY)
-        .agg(F.min("event_time"))
-        .toDF(*UNDONE_KEY, "undone_at")
-    )
-    outcomes = join_lookup(_with_edit_predictors(edits), undoing, UNDONE_KEY, "left")
+    described = materialize(_in_page_context(edits))
+    earlier_edits = {"experience": F.lit(1)}
+    described = with_earlier(described, ["user"], edit_order(described), sums=earlier_edits)
+    change = F.col("change")
+    amounts = [
+        change,
+        F.abs(change),
+        F.try_divide(change * 10, F.col("old_length")),
+        F.col("experience"),
+        F.col("quiet_minutes"),
+    ]
+    flags = [F.col("user").rlike(_IP_ADDRESS), F.col("restores_length"), F.col("follows_self")]
     last_day = edits.agg(window_number(F.max("event_time"), DAY)).scalar()
 
     def is_past(time: str) -> Column:
         return window_number(time, DAY) <= last_day - scored_days
 
-    reverted = F.col("undone_at").isNotNull() & F.coalesce(length_change() != 0, F.lit(False))
+    reverted = F.col("undone_at").isNotNull()
     examples = materialize(
-        outcomes.select(
+        described.select(
             "id",
-            "predictors",
+            _packed([*map(_magnitude, amounts), *flags]),
             reverted.alias("reverted"),
             (reverted & is_past("undone_at")).alias("label"),
             is_past("event_time").alias("past"),
@@ -96,40 +102,55 @@ def revert_scores(edits: DataFrame, scored_days: int = 7) -> DataFrame:
     return scored.select("id", "reverted", "score")
 
 
-def _with_edit_predictors(edits: DataFrame) -> DataFrame:
-    """Add ``predictors``: the edit's shape, its author's experience and the page's last edit."""
-    order = edit_order(edits)
-    previous = {"previous": F.struct("event_time", "user", "old_length")}
-    on_page = with_earlier(edits, PAGE, order, lasts=previous).select(
-        *edits.columns,
-        (F.unix_millis("event_time") - F.unix_millis("previous.event_time")).alias("quiet_ms"),
-        (F.col("new_length") == F.col("previous.old_length")).alias("restores_length"),
-        (F.col("user") == F.col("previous.user")).alias("follows_self"),
+def _in_page_context(edits: DataFrame) -> DataFrame:
+    """Each edit, how it relates to its page's previous edit, and when it was first undone."""
+    previous = {f"previous_{name}": name for name in ("event_time", "user", "old_length")}
+    linked = with_previous(edits, PAGE, edit_order(edits), previous)
+    undoing = (
+        edits.dropna(subset=UNDO_KEY)
+        .groupBy(*UNDO_KEY)
+        .agg(F.min("event_time"))
+        .toDF(*UNDONE_KEY, "undone_at")
     )
-    described = with_earlier(materialize(on_page), ["user"], order, sums={"experience": F.lit(1)})
-    predictors = [
-        length_change(),
-        edit_size(),
-        F.try_divide(length_change(), F.col("old_length")),
-        F.col("user").rlike(_IP_ADDRESS),
-        *map(F.col, ("experience", "quiet_ms", "restores_length", "follows_self")),
-    ]
-    return described.select(*edits.columns, _packed(predictors))
+    quiet_seconds = F.unix_seconds("event_time") - F.unix_seconds("previous_event_time")
+    context = {
+        "change": length_change(),
+        "quiet_minutes": quiet_seconds / 60,
+        "restores_length": F.col("new_length") == F.col("previous_old_length"),
+        "follows_self": F.col("user") == F.col("previous_user"),
+        "undone_at": F.when(length_change() != 0, F.col("undone_at")),
+    }
+    outcomes = join_lookup(linked, undoing, UNDONE_KEY, "left")
+    return outcomes.withColumns(context).drop(*UNDO_KEY, "revision_new", *previous)
+
 
+def _mark(column: str) -> Column:
+    """One of 64 bits, chosen by a value. The bits set in a group tell how varied its values are."""
+    return F.expr(f"shiftleft(1L, hash(`{column}`) & 63)")
 
-def _packed(predictors: Sequence[Column]) -> Column:
+
+def _magnitude(amount: Column) -> Column:
+    """An amount's signed number of binary digits, which makes most examples alike."""
+    return F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1))
+
+
+def _packed(predictors: Iterable[Column]) -> Column:
     known = (F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in predictors)
     return F.array(*known).alias("predictors")
 
 
 def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add a random forest's ``score`` to ``rows``; a constant if ``training`` lacks a class."""
-    label = F.col("label").cast("double")
-    prior = training.agg(F.coalesce(F.avg(label), F.lit(0.0))).first()[0]
-    if prior in (0.0, 1.0):
-        return rows.withColumn("score", F.lit(prior))
+    """Add a random forest's ``score`` to ``rows``; a constant if ``training`` lacks a class.
+
+    Equal examples are merged into one with a weight, so the forest's many passes see few rows.
+    """
     features = array_to_vector(F.col("predictors"))
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, minInstancesPerNode=3, seed=1)
-    model = forest.fit(training.select(features.alias("features"), label.alias("label")))
+    merged = training.groupBy("predictors", F.col("label").cast("double").alias("label")).count()
+    with cached(merged.withColumn("features", features).drop("predictors")) as examples:
+        weights = dict(examples.groupBy("label").sum("count").collect())
+        if len(weights) < 2:
+            return rows.withColumn("score", F.lit(max(weights, default=0.0)))
+        forest = RandomForestClassifier(numTrees=24, maxDepth=6, weightCol="count", seed=1)
+        model = forest.setMinInstancesPerNode(3).fit(examples)
     scored = model.transform(rows.withColumn("features", features))
     return scored.withColumn("score", vector_to_array(F.col("probability"))[1])

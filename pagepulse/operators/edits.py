@@ -47,13 +47,17 @@ def size_score(history: DataFrame) -> Column:
     return z_score(edit_size(), baseline["mean"], baseline["std"])
 
 
-def size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """The edits that are far larger than the mean of all edits. No edit is shuffled."""
-    require_columns(edits, *EDIT_LABELS)
-    scored = edits.select(*EDIT_LABELS, size_score(edits).alias("z_score"))
+def anomalous_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """The edits far larger than the mean of all edits, with a ``z_score``. None is shuffled."""
+    scored = require_columns(edits, *EDIT_LABELS).withColumn("z_score", size_score(edits))
     return scored.where(F.col("z_score") > thresholds.anomaly_z)
 
 
+def size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Where, when and by whom each anomalous edit was made, and its score."""
+    return anomalous_edits(edits, thresholds).select(*EDIT_LABELS, "z_score")
+
+
 def wiki_size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """The edits that are far larger than is usual on their own wiki.
 

@@ -44,7 +44,7 @@ def distinct_events(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 
 def at_change_time(events: DataFrame) -> DataFrame:
-    """Date events by their ``change_time`` field where it is valid, not by when they were logged."""
+    """Date events by their ``change_time`` where it is valid, not by when they were logged."""
     changed_at = F.coalesce(parse_instant(F.col("change_time")), F.col("event_time"))
     return events.withColumn("event_time", changed_at).drop("change_time")
 

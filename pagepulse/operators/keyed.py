@@ -4,9 +4,10 @@ import operator
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import utc_day
@@ -58,19 +59,14 @@ def extent_of(rows: DataFrame, table: Table) -> Extent:
     The predicate holds one offset range per log partition, shared when there are very many.
     """
     partition, offset = table.key
-    ranges = (
-        rows.groupBy(F.pmod(partition, F.lit(_MAX_OFFSET_RANGES)))
-        .agg(
-            F.collect_set(partition).alias("partitions"),
-            F.min(offset).alias("low"),
-            F.max(offset).alias("high"),
-            F.collect_set(utc_day(table.time_column)).alias("days"),
-        )
-        .collect()
-    )
-    covered = (
-        F.col(partition).isin(span.partitions) & F.col(offset).between(span.low, span.high)
-        for span in ranges
-    )
-    days = sorted({day for span in ranges for day in span.days})
-    return Extent(days, reduce(operator.or_, covered, F.lit(False)))
+    lane = F.pmod(partition, F.lit(_MAX_OFFSET_RANGES)).alias("lane")
+    bounds = [F.array(F.min(name), F.max(name)).alias(name) for name in table.key]
+    spans = rows.groupBy(lane, utc_day(table.time_column).alias("day")).agg(*bounds).collect()
+    lanes = [list(group) for _, group in groupby(sorted(spans), operator.attrgetter("lane"))]
+    covered = (_spanned(partition, group) & _spanned(offset, group) for group in lanes)
+    return Extent(sorted({span.day for span in spans}), reduce(operator.or_, covered, F.lit(False)))
+
+
+def _spanned(name: str, spans: list[Row]) -> Column:
+    bounds = [bound for span in spans for bound in span[name]]
+    return F.col(name).between(min(bounds), max(bounds))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pagepulse.functions.frames import checksum
+
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.pagepulse.sliceRows"
 
@@ -52,7 +54,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     Slices hold about ``spark.pagepulse.sliceRows`` rows, or as many more as keep their number
     bounded. Rows that tie in ``order`` share a slice.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    key_hash = checksum(*keys) if keys else F.lit(0).cast("bigint")
     first_slice = F.shiftleft(key_hash, _NUMBER_BITS)
     window = Window.partitionBy(SLICE, *keys).orderBy(*order)
     position = F.struct(key_hash.alias("key"), *(c.alias(f"o{i}") for i, c in enumerate(order)))
@@ -169,7 +171,9 @@ def _with_cuts_passed(placed: DataFrame, cuts: list[Row], schema: StructType) ->
     This is a binary search with one projection per step, which keeps it in generated code.
     """
     passed = F.col("_passed")
-    placed = placed.withColumn("_passed", F.lit(0))
+    # Giving the position the exact type of the cuts saves a conversion in every step.
+    comparable = F.col("_position").cast(schema.toNullable())
+    placed = placed.withColumns({"_position": comparable, "_passed": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
         midpoint = F.get(_literal(cuts[step - 1 :: 2 * step], schema), passed)

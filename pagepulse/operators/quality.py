@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import micros
-from pagepulse.functions.frames import require_columns, union_all
+from pagepulse.functions.frames import checksum, require_columns, union_all, union_labelled
 from pagepulse.functions.payload import (
     DECLARED_KEYS,
     EVENT_FIELDS,
@@ -19,7 +19,8 @@ from pagepulse.functions.payload import (
 )
 from pagepulse.functions.sizes import length_change, sum_or_zero
 from pagepulse.operators.events import BASE_FIELDS, decode_messages, distinct_events, parse_events
-from pagepulse.operators.ordered import with_earlier, with_previous
+from pagepulse.operators.ordered import with_previous
+from pagepulse.operators.percentiles import exact_percentiles
 from pagepulse.runtime import materialize
 from pagepulse.tables import POSITION, TYPED_TABLES
 
@@ -68,8 +69,10 @@ def payload_fields(messages: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_seen"),
         )
     )
+    # From an inner ``inline`` Spark would derive a filter that parses every payload twice more.
     return (
-        shapes.select("*", F.inline("shape").alias("field", "kind"))
+        shapes.select("*", F.inline_outer("shape").alias("field", "kind"))
+        .dropna(subset="field")
         .groupBy("field", "kind", F.col("field").isin(DECLARED_KEYS).alias("declared"))
         .agg(
             F.sum("messages").alias("messages"),
@@ -108,75 +111,54 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def capture_lag(messages: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Per wiki, how many milliseconds after a change its message was recorded.
+    """Per wiki, exact percentiles of the milliseconds from a change to its message's record time.
 
-    The percentiles are exact. They come from running totals over a histogram of the lags, so no
-    task has to hold the lags of a whole wiki.
+    A message is ``timed`` if its payload tells when the change was made.
     """
-    lag = F.unix_millis("event_time") - F.unix_millis(parse_instant(F.col("change_time")))
     events = distinct_events(messages, ["wiki", "change_time"])
-    histogram = materialize(events.groupBy("wiki", lag.alias("lag")).count())
-    lag, count = F.col("lag"), F.col("count")
-    totals = histogram.groupBy("wiki").agg(
-        F.sum(count).alias("messages"),
-        sum_or_zero(F.when(lag.isNotNull(), count)).alias("timed"),
-        sum_or_zero(F.when(lag * 1000 > micros(late_after), count)).alias("late"),
-    )
-
-    # Each wiki's totals lead its lags through the ordered pass, which hands them to every row.
-    ranked = with_earlier(
-        union_all([totals, histogram.dropna(subset="lag")]),
-        ["wiki"],
-        [lag.isNotNull().cast("int"), F.coalesce(lag, F.lit(0))],
-        sums={"below": count},
-        lasts={"of": F.col("timed")},
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when((F.col("below") + count) * 100 >= F.col("of") * percent, lag))
-
-    return ranked.groupBy("wiki").agg(
-        *(F.max(name).alias(name) for name in ("messages", "timed", "late")),
-        percentile(50).alias("median_ms"),
-        percentile(95).alias("p95_ms"),
-        F.max(lag).alias("max_ms"),
-    )
+    lag = F.unix_millis("event_time") - F.unix_millis(parse_instant(F.col("change_time")))
+    counts = {
+        "messages": F.lit(True),
+        "timed": F.col("lag").isNotNull(),
+        "late": F.col("lag") * 1000 > micros(late_after),
+    }
+    percents = {"median_ms": 50, "p95_ms": 95, "max_ms": 100}
+    return exact_percentiles(events.withColumn("lag", lag), ["wiki"], "lag", percents, counts)
 
 
 def reconcile(base: DataFrame, typed: Mapping[str, DataFrame]) -> DataFrame:
     """Where the base table and the typed tables, given by event type, disagree about a message.
 
-    Each side is shuffled once, by position, however many typed tables there are. No table holds a
-    position twice, so there is nothing to combine before that shuffle.
+    Rows are compared by checksum, so their text is never shuffled.
     """
     shared = ["event_time", "title", "user", "wiki"]
-    row = F.struct(*shared)
-    sides = [require_columns(base, *shared).select(*POSITION, "type", row.alias("base"))]
-    sides += [
-        require_columns(rows, *shared).select(*POSITION, row.alias(event_type))
-        for event_type, rows in typed.items()
-    ]
-    messages = (
-        union_all(sides)
-        .repartition(*POSITION)
-        .groupBy("id", "partition")
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ["type", "base", *typed]))
+    # The id leads because a join sorts fastest when its first key tells the rows apart.
+    position = ["id", "partition"]
+
+    def summarised(rows: DataFrame, *kept: str) -> DataFrame:
+        content = checksum(*shared).alias("content")
+        return require_columns(rows, *shared).select(*position, *kept, "event_time", content)
+
+    base_rows = summarised(base, "type")
+    typed_rows = union_labelled({name: summarised(rows) for name, rows in typed.items()}, "type")
+    lacking = (
+        base_rows.where(F.col("type").isin(*typed))
+        .join(typed_rows, [*position, "type"], "left_anti")
+        .withColumn("issue", F.lit("missing_typed"))
     )
-    findings = messages.select(*POSITION, F.inline(F.array(*map(_finding, typed))))
-    return findings.dropna(subset="issue").select("table_name", *POSITION, "issue", "event_time")
-
-
-def _finding(event_type: str) -> Column:
-    base, typed = F.col("base"), F.col(event_type)
-    belongs = F.col("type").eqNullSafe(event_type)
     issue = (
-        F.when(typed.isNull(), F.when(belongs, "missing_typed"))
-        .when(base.isNull(), "missing_base")
-        .when(~belongs, "wrong_type")
-        .when(base != typed, "differs")
+        F.when(F.col("base_content").isNull(), "missing_base")
+        .when(~F.col("base_type").eqNullSafe(F.col("type")), "wrong_type")
+        .when(F.col("base_content") != F.col("content"), "differs")
+    )
+    in_base = base_rows.toDF(*position, "base_type", "base_time", "base_content")
+    at_odds = (
+        typed_rows.join(in_base, position, "left")
+        .withColumns({"issue": issue, "event_time": F.coalesce("base_time", "event_time")})
+        .dropna(subset="issue")
     )
-    return F.struct(
-        F.lit(TYPED_TABLES[event_type].name).alias("table_name"),
-        issue.alias("issue"),
-        F.coalesce(base["event_time"], typed["event_time"]).alias("event_time"),
+    return (
+        union_all([lacking, at_odds])
+        .select(F.col("type").alias("table_name"), *POSITION, "issue", "event_time")
+        .replace({name: TYPED_TABLES[name].name for name in typed}, subset="table_name")
     )

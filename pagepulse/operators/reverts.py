@@ -1,15 +1,19 @@
 """Edits that undo other edits: suspected from their sizes, or confirmed by their revisions."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.clock import DAY, micros
 from pagepulse.functions.frames import require_columns
 from pagepulse.functions.sizes import length_change
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.ordered import with_previous
+from pagepulse.operators.ordered import with_earlier, with_previous
+from pagepulse.operators.percentiles import exact_percentiles
+from pagepulse.runtime import materialize
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.tables import PAGE
 
@@ -49,17 +53,17 @@ def revert_candidates(
 
 
 def with_undone_edit(edits: DataFrame, history: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``undone``: the ``id``, ``user`` and signed ``change`` of the edit that each one undoes.
+    """Add ``undone``: the id, user, time and signed ``change`` of the edit that each one undoes.
 
     Several rows of ``history`` may qualify when a change was stored twice. They are reduced to
     the lowest id before the join, so copies never multiply.
     """
-    require_columns(history, "id", "user", *PAGE)
+    require_columns(history, "id", "event_time", "user", *PAGE)
     undoable = (
         history.where(length_change() != 0)
         .dropna(subset=UNDONE_KEY)
         .groupBy(*UNDONE_KEY)
-        .agg(F.min(F.struct("id", "user", length_change().alias("change"))))
+        .agg(F.min(F.struct("id", "user", "event_time", length_change().alias("change"))))
         .toDF(*UNDO_KEY, "undone")
     )
     return join_lookup(edits, undoable, UNDO_KEY, how)
@@ -91,3 +95,45 @@ def mutual_revert_pairs(edits: DataFrame) -> DataFrame:
         F.count_distinct(*PAGE).alias("pages"),
     )
     return pairs.where((F.col("a_reverts_b") > 0) & (F.col("b_reverts_a") > 0))
+
+
+def revert_delays(edits: DataFrame) -> DataFrame:
+    """Per wiki, exact percentiles of the milliseconds for which an undone edit stood.
+
+    Delays are taken between record times, so one is negative if the undone edit was logged late.
+    """
+    reverts = with_undone_edit(edits.dropna(subset=UNDO_KEY), edits, "inner")
+    delay = F.unix_millis("event_time") - F.unix_millis("undone.event_time")
+    return exact_percentiles(
+        reverts.withColumn("delay", delay),
+        ["wiki"],
+        "delay",
+        percents={"median_ms": 50, "p95_ms": 95},
+        counts={"reverts": F.lit(True)},
+    )
+
+
+def revert_limit_breaches(edits: DataFrame, limit: int = 3, within: timedelta = DAY) -> DataFrame:
+    """The reverts with which a named user exceeds ``limit`` reverts of one page ``within`` a time.
+
+    Undoing one's own edit does not count. ``recent_reverts`` includes the revert itself. It is a
+    running sum, which each revert raises when it is made and lowers again ``within`` later.
+    """
+    user, made = F.col("user"), F.unix_micros("event_time")
+    reverts = materialize(
+        confirmed_reverts(edits)
+        .where(user.isNotNull() & ~user.eqNullSafe(F.col("reverted_user")))
+        .select("id", *PAGE, "event_time", "user")
+    )
+    steps = F.array(
+        F.struct(made.alias("at"), F.lit(1).alias("step")),
+        F.struct((made + micros(within)).alias("at"), F.lit(-1).alias("step")),
+    )
+    walked = with_earlier(
+        reverts.select("*", F.inline(steps)),
+        [*PAGE, "user"],
+        [F.col("at"), F.col("step"), F.col("id")],
+        sums={"earlier": F.col("step")},
+    )
+    breaches = walked.where((F.col("step") == 1) & (F.col("earlier") >= limit))
+    return breaches.select(*reverts.columns, (F.col("earlier") + 1).alias("recent_reverts"))

@@ -14,7 +14,7 @@ from pagepulse.operators.edits import with_edit_size
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
 _REGISTER_BITS = 14
 # Tasks that merge the scan's frequent-item summaries before the final merge.
-_MERGE_LANES = 32
+_MERGE_LANES = 256
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How users edit: typical size, style, working sessions and streaks of large edits."""
+"""How users edit: typical size, style, working sessions, streaks of large edits, retention."""
 
 from datetime import timedelta
 
@@ -48,7 +48,7 @@ def edit_sessions(edits: DataFrame, gap: timedelta = timedelta(minutes=30)) -> D
         "opening", F.when(pause.isNull() | (pause >= micros(gap)), F.col("first"))
     ).select("user", "slot", F.max("opening").over(in_time).alias("session_start"))
     return (
-        join_lookup(slotted, sessions, ["user", "slot"])
+        join_lookup(slotted, sessions, ["user", "slot"], "left")
         .groupBy("user", "session_start")
         .agg(
             F.max("event_time").alias("session_end"),
@@ -83,6 +83,22 @@ def large_edit_streaks(
     return streaks.where(F.col("weeks") >= min_weeks).drop("streak")
 
 
+def weekly_retention(edits: DataFrame) -> DataFrame:
+    """How many of the named users first seen in each week edit again some ``weeks_later``.
+
+    Weeks in which nobody of a cohort edits give no row. The windows see one row per week.
+    """
+    active = _by_named_users(edits).select("user", utc_week("event_time").alias("week")).distinct()
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int")
+    cohorts = (
+        active.withColumn("first_week", F.min("week").over(Window.partitionBy("user")))
+        .groupBy("first_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("users"))
+    )
+    cohort_size = F.max("users").over(Window.partitionBy("first_week"))
+    return cohorts.withColumn("share", F.col("users") / cohort_size)
+
+
 def _by_named_users(edits: DataFrame) -> DataFrame:
     return require_columns(edits, "user").where(F.col("user").isNotNull())
 

@@ -101,3 +101,33 @@ WITH hourly AS (
 SELECT * EXCLUDE (std), (event_count - baseline_mean) / coalesce(nullif(std, 0), 1) AS z_score
 FROM baselines WHERE round(z_score, 12) > 3
 """
+
+
+def daily_rhythm_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a wiki is far busier or quieter than is usual at that time of day."""
+    return activity.rhythm_breaks(read(spark, data_dir, EVENTS_BASE))
+
+
+DAILY_RHYTHM_BREAKS_SQL = """
+WITH hourly AS (
+    SELECT wiki, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS event_count
+    FROM events_base GROUP BY ALL
+), calendar AS (
+    SELECT wiki, unnest((
+        SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM hourly
+    )) AS hour_start, 0 AS event_count
+    FROM (SELECT DISTINCT wiki FROM hourly)
+), filled AS (
+    SELECT wiki, hour_start, max(event_count) AS event_count
+    FROM (FROM hourly UNION ALL FROM calendar) GROUP BY ALL
+)
+SELECT *, avg(event_count) OVER other_days AS usual_count,
+    (event_count - usual_count) / CASE WHEN stddev_samp(event_count) OVER other_days = 0 THEN 1
+        ELSE stddev_samp(event_count) OVER other_days END AS z_score
+FROM filled
+WINDOW other_days AS (
+    PARTITION BY wiki, hour(hour_start AT TIME ZONE 'UTC') ORDER BY hour_start
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+)
+QUALIFY greatest(event_count, usual_count) > 5 AND round(abs(z_score), 12) > 3
+"""

@@ -96,3 +96,37 @@ SELECT least("user", reverted_user) AS user_a, greatest("user", reverted_user) A
 FROM ({CONFIRMED_REVERTS_SQL}) WHERE "user" <> reverted_user
 GROUP BY ALL HAVING a_reverts_b > 0 AND b_reverts_a > 0
 """
+
+
+def revert_delay_by_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each wiki undoes the edits that it does undo."""
+    return reverts.revert_delays(read(spark, data_dir, EVENTS_EDIT))
+
+
+REVERT_DELAY_BY_WIKI_SQL = f"""
+WITH delays AS (
+    SELECT r.wiki, epoch_ms(r.event_time) - epoch_ms(undone.event_time) AS delay
+    FROM ({CONFIRMED_REVERTS_SQL}) r JOIN events_edit undone ON undone.id = r.reverted_id
+)
+SELECT wiki, count(*) AS reverts, list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_ms,
+    list(delay ORDER BY delay)[(95 * count(*) + 99) // 100] AS p95_ms
+FROM delays GROUP BY wiki
+"""
+
+
+def revert_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reverts that are a user's fourth or later on one page within 24 hours."""
+    return reverts.revert_limit_breaches(read(spark, data_dir, EVENTS_EDIT))
+
+
+REVERT_LIMIT_BREACHES_SQL = f"""
+WITH reverts AS (
+    SELECT id, wiki, title, event_time, "user" FROM ({CONFIRMED_REVERTS_SQL})
+    WHERE "user" IS DISTINCT FROM reverted_user
+)
+SELECT r.*, count(*) AS recent_reverts
+FROM reverts r JOIN reverts earlier USING (wiki, title, "user")
+WHERE earlier.event_time > r.event_time - INTERVAL 24 HOUR
+    AND (earlier.event_time, earlier.id) <= (r.event_time, r.id)
+GROUP BY ALL HAVING count(*) > 3
+"""

@@ -10,7 +10,7 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a user sketch per wiki and day, and estimate distinct users at every level from them."""
+    """Store a user sketch per wiki and day, and estimate distinct users at every level."""
     store = scratch_store(spark)
     store_user_sketches(open_source(spark, data_dir), store)
     return sketches.distinct_user_estimates(store.read(USER_SKETCHES))

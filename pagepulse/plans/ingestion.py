@@ -68,8 +68,8 @@ def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the message log, and return the rows of all five event tables."""
     store = scratch_store(spark)
     start_ingest(stream(spark, data_dir, MESSAGES), store, progress_in(store)).awaitTermination()
-    stored = union_labelled({table.name: store.read(table) for table in EVENT_TABLES}, "table_name")
-    return stored.select("table_name", *POSITION, "event_time", *STORED_FIELDS, "length", "raw_json")
+    rows = union_labelled({table.name: store.read(table) for table in EVENT_TABLES}, "table_name")
+    return rows.select("table_name", *POSITION, "event_time", *STORED_FIELDS, "length", "raw_json")
 
 
 EVENT_INGEST_JOB_SQL = f"""

@@ -62,7 +62,7 @@ STREAM_EDIT_WARS_SQL = f"SELECT * FROM {wars_in(DISTINCT_MESSAGES)}"
 
 
 def stream_alerts_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trending and edit-war alerts raised so far, each once, as the watermark closed windows."""
+    """The trending and edit-war alerts raised so far, each once, as their windows closed."""
     messages = stream(spark, data_dir, MESSAGES)
     return _run(alerts.start_window_alerts, alerts.WINDOW_ALERTS, messages)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators import users
+from pagepulse.operators.activity import human_edits
 from pagepulse.plans.inputs import read
 from pagepulse.plans.shared_sql import SIZED_EDITS, UTC_DAY
-from pagepulse.tables import EVENTS_EDIT
+from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def user_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,22 @@ SELECT "user", min(week) AS first_week, max(week) AS last_week, count(DISTINCT w
     count(*) AS large_edits, sum(size_diff)::BIGINT AS bytes_changed
 FROM streaks GROUP BY "user", streak HAVING weeks >= 3
 """
+
+
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's first-time human editors who still edit in each later week."""
+    return users.weekly_retention(human_edits(read(spark, data_dir, EVENTS_BASE)))
+
+
+EDITOR_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT "user", date_trunc('week', {UTC_DAY})::DATE AS week FROM events_base
+    WHERE type = 'edit' AND NOT bot AND "user" IS NOT NULL
+), joined AS (
+    SELECT "user", min(week) AS first_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    FROM active GROUP BY "user"
+)
+SELECT first_week, ((week - first_week) // 7)::INT AS weeks_later, count(*) AS users,
+    count(*) / any_value(cohort_size) AS share
+FROM active JOIN joined USING ("user") GROUP BY ALL
+"""

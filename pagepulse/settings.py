@@ -35,6 +35,12 @@ class Thresholds:
     revert_tolerance: int = 50
     user_clusters: int = 2
 
+    def __post_init__(self) -> None:
+        if min(self.trending_window, self.war_window) <= timedelta(0):
+            raise ValueError("windows must have a positive width")
+        if self.user_clusters < 2:
+            raise ValueError("k-means needs at least two clusters")
+
 
 DEFAULTS = Thresholds()
 

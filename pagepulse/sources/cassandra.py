@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pagepulse.operators.keyed import last_write
+from pagepulse.operators.keyed import Extent, last_write
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.export import checked_rows
 from pagepulse.tables import Table
@@ -42,7 +42,7 @@ class CassandraStore:
             raise ValueError(f"{table.name} needs more than the last write of each key")
         self._writer(table, rows).mode("append").save()
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+    def insert_missing(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add one row per message; a copy lands on the row of its original."""
         self._writer(table, rows).mode("append").save()
 

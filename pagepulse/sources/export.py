@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.settings import ALL_TIME, Period
+from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import as_pattern
 from pagepulse.tables import Table
 
@@ -26,7 +27,7 @@ class ParquetExport:
 
     def stream(self, table: Table, **options: str) -> DataFrame:
         """The table as a stream with its declared schema, picking up files as they are added."""
-        reader = self.spark.readStream.schema(table.schema).options(**options)
+        reader = file_stream_reader(self.spark, options).schema(table.schema)
         rows = reader.parquet(as_pattern(self._path(table))).select(*table.columns)
         return rows.fillna({"partition": 0}) if "partition" in table.columns else rows
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.payload import parse_instant
 from pagepulse.operators.feed import line_payload
+from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import as_pattern
 
 
@@ -12,13 +13,14 @@ def stream_text_feed(spark: SparkSession, path: str, **options: str) -> DataFram
     """Stream a text file, or a folder of them, in the shape of ``tables.FEED_LINES``.
 
     Plain text has no line numbers or arrival times, and their stand-ins must come out the same
-    when a batch is replayed. So a line is numbered by a hash of its text, which makes identical
-    lines one message, and dated by its payload's own time, or else by its file's.
+    when a batch is replayed. So a line is dated by its payload's own time, or else by its file's,
+    and numbered by a hash of its text and time. Identical lines become copies of one message.
     """
-    lines = spark.readStream.options(**options).text(as_pattern(path))
+    lines = file_stream_reader(spark, options).text(as_pattern(path))
     changed_at = parse_instant(F.get_json_object(line_payload(), "$.meta.dt"))
+    received_at = F.coalesce(changed_at, F.col("_metadata.file_modification_time"))
     return lines.select(
-        F.shiftrightunsigned(F.xxhash64("value"), 1).alias("line_no"),
-        F.coalesce(changed_at, F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.shiftrightunsigned(F.xxhash64("value", received_at), 1).alias("line_no"),
+        received_at.alias("received_at"),
         "value",
     )

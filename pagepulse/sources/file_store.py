@@ -1,9 +1,10 @@
 """Tables kept as Parquet folders on a shared file system.
 
-Every write adds new folders and changes no existing one::
+Spark's own reader and writer do the work; this module only names the folders. Writes are numbered,
+and each one adds new folders beside the existing ones::
 
-    <root>/<table>/[day=2025-03-30/]write=0000000007-part/   rows added to what came before
-    <root>/<table>/[day=2025-03-30/]write=0000000008-full/   rows replacing what came before
+    <root>/<table>/[day=2025-03-30/]write=0000000007/              rows added by write 7
+    <root>/<table>/[day=2025-03-30/]write=0000000000-0000000008/   rows replacing writes 0 to 8
 
 Spark stages a write and renames each folder into place once all tasks have succeeded. So a
 failed write leaves the table as it was, a job may rewrite the table it reads, and readers are
@@ -11,9 +12,10 @@ never disturbed. The file system must rename atomically, as it must for streamin
 and a table must have one writer at a time.
 """
 
+import logging
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -21,22 +23,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import utc_day
-from pagepulse.operators.keyed import WRITE_ORDER, extent_of
+from pagepulse.operators.keyed import WRITE_ORDER, Extent, extent_of
 from pagepulse.settings import ALL_TIME, Period
+from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import FileSystem, as_pattern
 from pagepulse.tables import Table
 
-# Writes that may pile up in one day of a table before they are worth compacting.
+# This many folders are merged into one, as many of those into a larger one, and so on.
 COMPACT_AFTER = 16
 
-_WRITE_NAME = re.compile(r"write=(\d+)-(part|full)")
+_DIGITS = 10
+_WRITE_NAME = re.compile(r"write=(?:(\d+)-)?(\d+)")
+
+_log = logging.getLogger(__name__)
 
 
 class _Folder(NamedTuple):
-    day: date | None
-    number: int
-    full: bool
-    path: str
+    """A folder that stands for the writes ``first`` to ``last`` of a table, or of one day of it."""
+
+    parent: str
+    first: int
+    last: int
+
+    @property
+    def path(self) -> str:
+        return f"{self.parent}/write={_label(self.first, self.last)}"
 
 
 class FileStore:
@@ -67,135 +78,143 @@ class FileStore:
         self, table: Table, days: Collection[date] | None, before: int | None = None
     ) -> DataFrame:
         """The rows of some days (all for ``None``), as they stood before write ``before``."""
-        return self._scan(table, _current(self._folders(table, days, before)))
+        folders = (f for f in self._folders(table, days) if before is None or f.last < before)
+        rows = self._scan(table, _current(folders))
+        return rows.where(table.standing) if table.standing else rows
 
     def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows appended to a table, as a stream. Replacements are not part of it."""
-        days = "day=*/" if table.time_column else ""
-        reader = self.spark.readStream.schema(table.schema).options(**options)
-        return reader.parquet(f"{as_pattern(self._path(table))}/{days}write=*-part")
+        """The rows added to a table, as a stream. Rows that replace others are not part of it."""
+        reader = file_stream_reader(self.spark, options).schema(table.schema)
+        return reader.parquet(f"{self._parents(table, None)}/write={'?' * _DIGITS}")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return a scan of just those rows."""
         number = _next_number(self._folders(table))
-        self._write(table, rows, number, full=False)
-        return self._scan(table, [f for f in self._folders(table) if f.number == number])
+        self._add(table, rows, number)
+        return self._scan(table, [f for f in self._folders(table) if f.last == number])
 
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
         """Add a micro-batch's rows as write ``number``; a replay lands in the same folders."""
-        self._write(table, rows, number, full=False)
+        self._add(table, rows, number)
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+    def insert_missing(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add the rows whose log position the table lacks. Repeating it changes nothing.
 
         Copies of a message share its time, so only the days and offsets of ``rows`` are searched.
+        Pass an ``extent`` that covers them to save a pass over the rows.
         """
         folders = []
         if self.exists(table):
-            extent = extent_of(rows, table)
+            extent = extent or extent_of(rows, table)
             folders = self._folders(table, extent.days)
             stored = self._scan(table, _current(folders)).where(extent.offsets)
             rows = rows.join(stored, list(table.key), "left_anti")
-        self._write(table, rows, _next_number(folders), full=False)
+        self._add(table, rows, _next_number(folders))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write one row per key over the table. Only ``rows`` is written; reads combine them."""
         if table.combine is None:
             raise ValueError(f"{table.name} does not say how to combine the rows of one key")
-        self.compact(table, min_writes=COMPACT_AFTER)
-        self._write(table, rows, _next_number(self._folders(table)), full=False)
+        self._add(table, rows, _next_number(self._folders(table)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        folders = self._folders(table)
-        self._supersede(table, folders, rows, _next_number(folders))
+        self._replace(table, rows, self._folders(table))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of the given days, and leave all other days untouched."""
-        folders = self._folders(table, days)
         rows = rows.where(utc_day(table.time_column).isin(list(days)))
-        self._supersede(table, folders, rows, _next_number(folders))
+        self._replace(table, rows, self._folders(table, days))
 
-    def compact(self, table: Table, min_writes: int = 2, before: int | None = None) -> None:
-        """Rewrite as one folder each day made up of at least ``min_writes`` writes.
+    def compact(self, table: Table) -> None:
+        """Rewrite as one folder each day that is made up of several."""
+        self._merge(table, 0, _next_number(self._folders(table)) - 1)
 
-        The folder takes the number of the latest write, so the numbers of later micro-batches
-        stay free. ``before`` leaves out writes that may still be replayed.
-        """
-        current = _current(self._folders(table, before=before))
-        writes = Counter(folder.day for folder in current)
-        crowded = [folder for folder in current if writes[folder.day] >= max(min_writes, 2)]
-        if crowded:
-            self._supersede(table, crowded, self._scan(table, crowded), _next_number(crowded) - 1)
-
-    def superseded(self) -> Iterator[str]:
-        """The folders of all tables that later writes have replaced, and nothing reads any more."""
-        for name in self._files.names_in(self.root):
-            path = f"{self.root}/{name}"
-            days = [day for day in self._files.names_in(path) if day.startswith("day=")]
-            for parent in [path, *(f"{path}/{day}" for day in days)]:
-                folders = self._writes_in(parent, None)
-                yield from sorted(f.path for f in set(folders) - set(_current(folders)))
-
-    def _path(self, table: Table, day: date | None = None) -> str:
-        return f"{self.root}/{table.name}" + (f"/day={day}" if day else "")
-
-    def _folders(
-        self, table: Table, days: Collection[date] | None = None, before: int | None = None
-    ) -> list[_Folder]:
+    def superseded(self) -> list[str]:
+        """The folders of all tables that later ones have replaced. Only streams still read them."""
+        tables = f"{as_pattern(self.root)}/*"
+        folders = {*self._folders_in(tables), *self._folders_in(f"{tables}/day=*")}
+        return sorted(folder.path for folder in folders.difference(_current(folders)))
+
+    def _path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def _parents(self, table: Table, days: Collection[date] | None) -> str:
+        """A glob for the folders that hold the writes to some days, or to all for ``None``."""
+        pattern = as_pattern(self._path(table))
         if not table.time_column:
-            days = [None]
-        elif days is None:
-            days = self.days(table)
-        folders = (f for day in days for f in self._writes_in(self._path(table, day), day))
-        return [folder for folder in folders if before is None or folder.number < before]
+            return pattern
+        choices = "*" if days is None else ",".join(map(str, days))
+        return f"{pattern}/day={{{choices}}}"
+
+    def _folders(self, table: Table, days: Collection[date] | None = None) -> list[_Folder]:
+        return self._folders_in(self._parents(table, days))
 
-    def _writes_in(self, parent: str, day: date | None) -> list[_Folder]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self._files.names_in(parent)))
-        return [_Folder(day, int(m[1]), m[2] == "full", f"{parent}/{m[0]}") for m in matches]
+    def _folders_in(self, parents: str) -> list[_Folder]:
+        paths = (path.rpartition("/") for path in self._files.matching(f"{parents}/write=*"))
+        return [
+            _Folder(parent, int(writes[1] or writes[2]), int(writes[2]))
+            for parent, _, name in paths
+            if (writes := _WRITE_NAME.fullmatch(name))
+        ]
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         rows = self.spark.read.schema(table.schema).parquet(*(f.path for f in folders))
-        if table.combine is None or len({folder.day for folder in folders}) == len(folders):
+        if table.combine is None or len({folder.parent for folder in folders}) == len(folders):
             return rows
-        number = F.regexp_extract("_metadata.file_path", f"{_WRITE_NAME.pattern}/[^/]+$", 1)
+        number = F.regexp_extract("_metadata.file_path", f"{_WRITE_NAME.pattern}/[^/]+$", 2)
         ordered = rows.withColumn(WRITE_ORDER, number.cast("bigint"))
         return table.conform(table.combine(ordered, table.key))
 
-    def _supersede(
-        self, table: Table, folders: Iterable[_Folder], rows: DataFrame, number: int
-    ) -> None:
-        self._write(table, rows, number, full=True)
+    def _add(self, table: Table, rows: DataFrame, number: int) -> None:
+        # Merging in tiers keeps the folders few, yet rewrites a row only once per tier.
+        span = 1
+        while number and number % (span * COMPACT_AFTER) == 0:
+            span *= COMPACT_AFTER
+        if span > 1:
+            self._merge(table, number - span, number - 1)
+        self._write(table, rows, number, number)
+
+    def _merge(self, table: Table, first: int, last: int) -> None:
+        inside = [f for f in _current(self._folders(table)) if first <= f.first and f.last <= last]
+        siblings = Counter(folder.parent for folder in inside)
+        crowded = [folder for folder in inside if siblings[folder.parent] > 1]
+        if crowded:
+            self._write(table, self._scan(table, crowded), first, last)
+
+    def _replace(self, table: Table, rows: DataFrame, folders: list[_Folder]) -> None:
+        number = _next_number(folders)
+        self._write(table, rows, 0, number)
         # Spark makes no folder where there are no rows, but being empty must be recorded too.
-        for day in {folder.day for folder in folders} if table.time_column else [None]:
-            self._files.make_folder(f"{self._path(table, day)}/write={_label(number, True)}")
+        for parent in {f.parent for f in folders} if table.time_column else [self._path(table)]:
+            self._files.make_folder(_Folder(parent, 0, number).path)
 
-    def _write(self, table: Table, rows: DataFrame, number: int, full: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, first: int, last: int) -> None:
         rows, layout = table.conform(rows), ["write"]
         if table.time_column:
             # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
             rows = rows.withColumn("day", utc_day(table.time_column)).hint("rebalance", "day")
             layout = ["day", "write"]
-        writer = rows.withColumn("write", F.lit(_label(number, full))).write.partitionBy(*layout)
+        writer = rows.withColumn("write", F.lit(_label(first, last))).write.partitionBy(*layout)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table))
+        _log.info("stored write %s of %s", _label(first, last), self._path(table))
 
 
-def _label(number: int, full: bool) -> str:
-    return f"{number:010d}-{'full' if full else 'part'}"
+def _label(first: int, last: int) -> str:
+    return "-".join(f"{number:0{_DIGITS}d}" for number in sorted({first, last}))
 
 
 def _next_number(folders: Iterable[_Folder]) -> int:
-    return max((folder.number for folder in folders), default=-1) + 1
+    return max((folder.last for folder in folders), default=-1) + 1
 
 
 def _current(folders: Iterable[_Folder]) -> list[_Folder]:
-    """Of each day, the latest full write and the partial ones after it."""
-    by_day: dict[date | None, list[_Folder]] = {}
-    for folder in sorted(folders, key=lambda f: (f.number, f.full)):
-        if folder.full:
-            by_day[folder.day] = []
-        by_day.setdefault(folder.day, []).append(folder)
-    return [folder for day in by_day.values() for folder in day]
+    """The folders whose writes no other folder of the same parent covers."""
+    current: list[_Folder] = []
+    for folder in sorted(folders, key=lambda f: (f.parent, f.first, -f.last)):
+        if not current or folder.parent != current[-1].parent or folder.last > current[-1].last:
+            current.append(folder)
+    return current

@@ -20,6 +20,11 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a glob."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(folder))

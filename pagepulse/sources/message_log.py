@@ -26,7 +26,7 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FileLog:
-    """A log kept as a table. The publisher chooses the positions, and each is stored once.
+    """A log kept as a table. The publisher chooses the positions, so a replay adds nothing.
 
     An exported log can be consumed but not published to. ``options`` go to the file stream, for
     example ``maxBytesPerTrigger``.

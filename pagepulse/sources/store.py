@@ -4,6 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagepulse.operators.keyed import Extent
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.tables import Table
 
@@ -29,5 +30,8 @@ class Store(TableSource, Protocol):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write one row per key over the table, keeping the keys that ``rows`` lacks."""
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Add one row per message, such that a message already stored is not doubled."""
+    def insert_missing(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
+        """Add one row per message, such that a message already stored is not doubled.
+
+        A known ``extent`` of the rows tells the store where their copies can be.
+        """

@@ -17,6 +17,7 @@ from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.operators.activity import trending_pages
 from pagepulse.operators.events import delivered_events
 from pagepulse.operators.wars import edit_wars
+from pagepulse.runtime import cached
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, start_folding
@@ -101,7 +102,8 @@ def start_window_alerts(
             _CLOCK: _latest_time(arrived, _CLOCK.key),
         }
 
-    return start_folding(stream, step, [WINDOW_ALERTS, LATE_MESSAGES, _CLOCK], store, progress)
+    tables = [WINDOW_ALERTS, LATE_MESSAGES, _CLOCK]
+    return start_folding(stream, step, tables, store, progress, prepare=cached)
 
 
 def _closed_until(batch: Batch, lateness: timedelta) -> Column:

@@ -24,7 +24,7 @@ def start_capture(
     """
 
     def capture(payloads: DataFrame, _number: int) -> None:
-        with cached(payloads.dropDuplicates(["line_no"])) as payloads:
+        with cached(payloads):
             messages, rejected = split_payloads(payloads)
             quarantine.insert_missing(REJECTED_PAYLOADS, rejected)
             log.publish(messages)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators.events import STORED_FIELDS, decode_messages, parse_events, route_events
+from pagepulse.operators.keyed import extent_of
 from pagepulse.runtime import cached, concurrently
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store
 from pagepulse.streaming.runner import Progress
-from pagepulse.tables import EVENT_TABLES, POSITION, Table
+from pagepulse.tables import EVENT_TABLES, POSITION, RAW_EVENTS, Table
 
 STARTING_OFFSETS = Table("starting_offsets", "partition int, first_offset bigint")
 
@@ -32,9 +33,13 @@ def start_ingest(
 
     def ingest(deliveries: DataFrame, _number: int) -> None:
         with cached(parse_events(deliveries.distinct())) as events:
-            if events.count():
-                routed = route_events(events, tables)
-                concurrently(store.spark, lambda t: store.insert_missing(t, routed[t]), tables)
+            routed, extent = route_events(events, tables), extent_of(events, RAW_EVENTS)
+
+            def insert(table: Table) -> None:
+                store.insert_missing(table, routed[table], extent)
+
+            if extent.days:
+                concurrently(store.spark, insert, tables)
 
     return progress.start(decode_messages(messages).writeStream.foreachBatch(ingest))
 

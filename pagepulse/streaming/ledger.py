@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.clock import DAY, window_start
 from pagepulse.operators.events import delivered_events
+from pagepulse.runtime import cached
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, Step, start_folding
 from pagepulse.tables import Table
@@ -48,9 +49,13 @@ def start_folding_messages(
         added = step(replace(batch, rows=unseen.select(*batch.rows.columns)))
         return {**added, ledger: _merge_words(marked.withColumnRenamed("bit", "seen"), _WORD)}
 
-    events = delivered_events(messages, fields)
     return start_folding(
-        events, step_once, [*tables, ledger], store, progress, prepare=lambda rows: rows.distinct()
+        delivered_events(messages, fields),
+        step_once,
+        [*tables, ledger],
+        store,
+        progress,
+        prepare=lambda deliveries: cached(deliveries.distinct()),
     )
 
 

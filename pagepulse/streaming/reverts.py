@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.functions.frames import union_all
+from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.keyed import last_write
@@ -27,17 +27,15 @@ _ORDER = ("event_time", "id", "partition")
 _EDIT_SCHEMA = "title string, user string, wiki string, size_diff bigint, prev_diff bigint"
 
 
-def _standing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A candidate is withdrawn by writing it again without a ``prev_diff``."""
-    return last_write(rows, key).dropna(subset="prev_diff")
-
-
 def _latest_edits(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     latest = rows.groupBy(*key).agg(F.max(F.struct(*_ORDER, "size_diff")).alias("latest"))
     return latest.select(*key, "latest.*")
 
 
-LIVE_REVERTS = replace(event_table("live_reverts", _EDIT_SCHEMA), combine=_standing)
+# A candidate is withdrawn by writing it again without a ``prev_diff``.
+LIVE_REVERTS = replace(
+    event_table("live_reverts", _EDIT_SCHEMA), combine=last_write, standing="prev_diff IS NOT NULL"
+)
 
 _EDITS = replace(event_table("live_reverts_edits", _EDIT_SCHEMA), combine=last_write)
 _LATEST = Table(
@@ -74,17 +72,14 @@ def _relinked(batch: Batch) -> DataFrame:
     titles = batch.rows.select("title").distinct()
     stored = join_lookup(batch.earlier(_EDITS, days), titles, ["title"], "left_semi")
     latest = join_lookup(batch.earlier(_LATEST), titles, ["title"], "left_semi")
-    timeline = union_all(
-        [
-            batch.rows.withColumn("source", F.lit("batch")),
-            stored.withColumnRenamed("prev_diff", "stored_prev_diff").withColumn(
-                "source", F.lit("stored")
-            ),
-            _lead_ins(stored, latest, first_day).withColumn("source", F.lit("lead-in")),
-        ]
-    )
+    context = {
+        "stored": stored.withColumnRenamed("prev_diff", "stored_prev_diff"),
+        "lead-in": _lead_ins(stored, latest, first_day),
+    }
+    arrived = batch.rows.withColumn("source", F.lit("batch"))
+    timeline = union_all([arrived, batch.keep(union_labelled(context, "source"))])
     moved = ~F.col("prev_diff").eqNullSafe(F.col("stored_prev_diff"))
-    return with_previous_size(batch.keep(timeline)).where(
+    return with_previous_size(timeline).where(
         (F.col("source") == "batch") | ((F.col("source") == "stored") & moved)
     )
 
@@ -93,8 +88,8 @@ def _lead_ins(stored: DataFrame, latest: DataFrame, first_day: date) -> DataFram
     """Per title, a stand-in edit just before ``first_day`` with the size of the last real one."""
     witnesses = union_all(
         [
-            stored.select("title", F.lit(0).alias("rank"), *_ORDER, F.col("prev_diff").alias("size")),
-            latest.select("title", F.lit(1).alias("rank"), *_ORDER, F.col("size_diff").alias("size")),
+            stored.withColumns({"rank": F.lit(0), "size": F.col("prev_diff")}),
+            latest.withColumns({"rank": F.lit(1), "size": F.col("size_diff")}),
         ]
     )
     return witnesses.groupBy("title").agg(

@@ -6,17 +6,16 @@ a batch reads only the days it touches, and it writes only its own rows.
 """
 
 from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagepulse.functions.clock import DAY, interval, utc_day
 from pagepulse.runtime import cached, concurrently
-from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
+from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.filesystem import FileSystem
 from pagepulse.tables import Table
 
@@ -41,7 +40,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch's cached ``rows``, their UTC ``days``, and the tables as they were before it."""
+    """A micro-batch's ``rows``, their UTC ``days``, and the tables as they were before it."""
 
     rows: DataFrame
     days: Collection[date]
@@ -76,12 +75,13 @@ def start_folding(
     tables: Collection[Table],
     store: FileStore,
     progress: Progress,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> StreamingQuery:
     """Pass each micro-batch through ``prepare`` and ``step``, and add the outcome to ``tables``.
 
     A step sees only what earlier batches wrote, and its rows are stored under the batch's number.
-    So a batch that is replayed after a crash gives the same rows in the same place.
+    So a batch that is replayed after a crash gives the same rows in the same place. The batch is
+    read more than once: unless it is a plain scan, ``prepare`` should cache it.
 
     New progress would number its batches from 0 again, and is therefore refused over tables that
     already hold rows.
@@ -96,11 +96,9 @@ def start_folding(
         )
 
     def fold(rows: DataFrame, number: int) -> None:
-        if number and number % COMPACT_AFTER == 0:
-            concurrently(spark, lambda table: store.compact(table, COMPACT_AFTER, number), tables)
         with ExitStack() as caches:
-            rows = caches.enter_context(cached(prepare(rows)))
-            days = rows.agg(F.collect_set(utc_day("event_time"))).first()[0]
+            rows = caches.enter_context(prepare(rows))
+            days = [day for (day,) in rows.select(utc_day("event_time")).distinct().collect()]
             if days:
                 added = step(Batch(rows, days, number, store, caches))
                 concurrently(spark, lambda t: store.append_batch(t, added[t], number), added)

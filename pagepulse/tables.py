@@ -19,6 +19,8 @@ class Table:
         time_column: The timestamp by whose UTC day the table is laid out, if it is.
         combine: Reduces the rows that different writes gave one key to a single row. Tables
             without it keep every row that is written.
+        standing: A condition that the rows of the table meet. Writing a row that fails it
+            withdraws the earlier row of its key.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    standing: str | None = None
 
     @property
     def types(self) -> dict[str, str]:

@@ -20,7 +20,8 @@ from pagepulse.tables import (
 from tests.support import at, message
 
 _USERS = ["Ada", "ada", "Ada ", "Bo", "Cy", "Dee", "Élan", "￮", "😀", "", "2001:DB8::1", None]
-_TITLES = ["Hot"] * 8 + ["hot", "Oak", 'Say "\\"', "7", "", "User:Ada", "User:Bo", "true", None, None]
+_COLD_TITLES = ["hot", "Oak", 'Say "\\"', "7", "", "User:Ada", "User:Bo", "true", None, None]
+_TITLES = ["Hot"] * 8 + _COLD_TITLES
 _WIKIS = ["big"] * 8 + ["small", "Big", None]
 _TYPES = ["edit"] * 8 + ["log"] * 3 + ["new"] * 2 + ["categorize", "Edit", "edit ", None]
 _LENGTHS = [0, 100, 100, 149, 150, 150, 5100, 5101, None]
@@ -76,6 +77,7 @@ def _instant(rng: random.Random) -> datetime:
 
 def _change(rng: random.Random, number: int) -> dict:
     revision = rng.randrange(60)
+    parents = [revision - 1] * 6 + [revision - 3, revision, revision + 1, None]
     log_type, log_action = rng.choice(_ACTIONS)
     new_length = rng.choice([40_000, 90_000]) if rng.random() < 0.02 else rng.choice(_LENGTHS)
     return {
@@ -89,7 +91,7 @@ def _change(rng: random.Random, number: int) -> dict:
         "old_length": rng.choice(_LENGTHS),
         "new_length": new_length,
         "length": new_length,
-        "revision_old": rng.choice([revision - 1] * 6 + [revision - 3, revision, revision + 1, None]),
+        "revision_old": rng.choice(parents),
         "revision_new": rng.choice([revision] * 12 + [None]),
         "log_type": log_type,
         "log_action": log_action,

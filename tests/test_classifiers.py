@@ -19,7 +19,8 @@ def area_under_roc(scores, outcomes):
 def test_every_named_user_gets_a_label_and_a_bot_score(spark, any_dir):
     labels = """
     SELECT "user",
-        CASE WHEN count(bot) > 0 THEN count(*) FILTER (bot) > count(*) FILTER (NOT bot) END AS label,
+        CASE WHEN count(bot) > 0 THEN count(*) FILTER (bot) > count(*) FILTER (NOT bot) END
+            AS label,
         minute(min(event_time) AT TIME ZONE 'UTC') % 5 = 0 AS held_out
     FROM events_base WHERE "user" IS NOT NULL GROUP BY ALL
     """
@@ -67,7 +68,9 @@ def test_a_risk_does_not_depend_on_later_edits(spark, sample_dir):
         {name: F.when(~is_later, F.col(name)) for name in ("user", "title", "new_length")}
     )
     earlier = history.where(~is_later).select("id")
-    scores = [revert_scores(rows).join(earlier, "id").drop("reverted") for rows in (history, rewritten)]
+    scores = [
+        revert_scores(rows).join(earlier, "id").drop("reverted") for rows in (history, rewritten)
+    ]
     assert not scores[0].isEmpty()
     assert_same_rows(*scores)
 

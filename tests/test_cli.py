@@ -6,6 +6,7 @@ from pagepulse.cli import main
 from pagepulse.cli.commands import COMMANDS
 from pagepulse.cli.tables import STORED_TABLES
 from pagepulse.jobs.analytics import SUSPICIOUS_EDITS
+from pagepulse.plans.catalog import QUERIES
 from pagepulse.tables import EVENTS_BASE
 from tests.support import assert_same_rows, at, run_sql
 
@@ -31,7 +32,10 @@ WRITERS = {
     "live-edit-wars": ("--log {data} " + _STREAM, "live_edit_wars"),
     "live-alerts": ("--log {data} --lateness 60 " + _STREAM, "window_alerts"),
     "live-edit-alerts": ("--log {data} --source {data} " + _STREAM, "edit_alerts"),
-    "live-changes": ("--log {data} --read-option maxFilesPerTrigger=1 " + _STREAM, "distinct_changes"),
+    "live-changes": (
+        "--log {data} --read-option maxFilesPerTrigger=1 " + _STREAM,
+        "distinct_changes",
+    ),
     "live-reverts": ("--source {data} " + _STREAM, "live_reverts"),
     "live-page-state": ("--source {data} " + _STREAM, "page_state"),
     "live-quick-deletions": ("--source {data} " + _STREAM, "quick_deletions"),
@@ -61,7 +65,8 @@ def test_command_fills_its_table(run, store, command):
 def test_analyze_takes_a_period_and_thresholds(run, store, odd_dir):
     run("analyze --source {data} --store {store} --since 2025-03-10 --suspicious-bytes 100")
     expected = """
-    SELECT wiki, event_time, title, "user", abs(new_length::BIGINT - old_length) AS size_diff
+    SELECT wiki, event_time, title, "user", abs(new_length::BIGINT - old_length) AS size_diff,
+        0 AS "partition", id
     FROM events_edit WHERE size_diff > 100 AND event_time >= '2025-03-10 00:00:00+00'
     """
     assert_same_rows(store.read(SUSPICIOUS_EDITS), run_sql(odd_dir, expected))
@@ -99,3 +104,9 @@ def test_the_tap_writes_files(run, spark, tmp_path):
 def test_jobs_that_need_folders_say_so(run):
     with pytest.raises(SystemExit, match="needs a folder"):
         run("compact events_base --store cassandra://db/wiki")
+
+
+def test_every_query_is_listed_with_its_purpose(run, capsys):
+    run("queries")
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(QUERIES)

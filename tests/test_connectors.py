@@ -81,7 +81,8 @@ def test_cassandra_is_truncated_only_to_replace_a_table(spark, last_call, write,
 
 
 def test_cassandra_tables_are_checked_against_their_declaration(spark, last_call):
-    store = CassandraStore(spark, options={"columns": "wiki string, event_count int"}, format="stand_in")
+    options = {"columns": "wiki string, event_count int"}
+    store = CassandraStore(spark, options=options, format="stand_in")
     assert store.read(WIKI_COUNTS).dtypes == [("wiki", "string"), ("event_count", "bigint")]
     with pytest.raises(ValueError, match="lacks required columns"):
         store.read(EVENTS_BASE)

@@ -112,6 +112,12 @@ def test_a_spike_exactly_on_the_threshold_does_not_count(spark, count, scores):
     assert values_of(activity.activity_spikes(rows), "z_score") == scores
 
 
+def test_an_outage_breaks_the_daily_rhythm_but_a_daily_peak_does_not(spark):
+    noons = [{"event_time": at(days=day, hours=12)} for day in (0, 1, 3, 4)] * 9
+    found = activity.rhythm_breaks(events(spark, noons))
+    assert rows_of(found) == [(None, at(days=2, hours=12), 0, 9.0, -9.0)]
+
+
 def test_an_unknown_size_rules_out_its_own_edit_and_the_next(spark):
     rows = edits(spark, map(sized, [100, 149, 199, None, 199, 199]))
     assert rows_of(reverts.revert_candidates(rows), "id", "prev_diff") == [(1, 100), (5, 199)]
@@ -130,6 +136,47 @@ def test_a_revert_is_credited_to_the_lowest_copy_of_what_it_undoes(spark):
     assert found == [(0, 1, None), (3, 1, None)]
 
 
+def undone_at(times, author="Ada", reverter="Bo"):
+    """For each of ``times``, an edit one minute before it and the revert of that edit."""
+    rows = []
+    for number, time in enumerate(times):
+        edit = {"old_length": 10, "new_length": 4, "revision_new": number, "user": author}
+        undo = {"old_length": 4, "new_length": 10, "revision_old": number, "user": reverter}
+        rows.append(OAK | edit | {"event_time": time - timedelta(minutes=1)})
+        rows.append(OAK | undo | {"event_time": time})
+    return rows
+
+
+@pytest.mark.parametrize(
+    ("fourth", "author", "expected"),
+    [
+        (at(hours=24, milliseconds=-1), "Ada", [4]),
+        (at(hours=24), "Ada", []),
+        (at(hours=2), None, [4]),
+        (at(hours=2), "Bo", []),
+    ],
+    ids=["just in time", "a day later", "unknown author", "own edits"],
+)
+def test_the_fourth_revert_within_a_day_is_a_breach(spark, fourth, author, expected):
+    rows = edits(spark, undone_at([MONDAY, at(hours=1), at(hours=2), fourth], author))
+    assert values_of(reverts.revert_limit_breaches(rows), "recent_reverts") == expected
+
+
+def test_a_revert_delay_runs_from_the_undone_edit(spark):
+    delays = reverts.revert_delays(edits(spark, undone_at([MONDAY, at(days=1)])))
+    assert rows_of(delays) == [("big", 2, 60_000, 60_000)]
+
+
+def test_a_user_who_skips_a_week_stays_in_their_first_cohort(spark):
+    visits = [("Ada", 0), ("Bo", 0), ("Bo", 2), ("Cy", 2), (None, 1)]
+    rows = edits(spark, ({"user": user, "event_time": at(weeks=week)} for user, week in visits))
+    assert rows_of(users.weekly_retention(rows)) == [
+        (MONDAY.date(), 0, 2, 1.0),
+        (MONDAY.date(), 2, 1, 0.5),
+        (at(weeks=2).date(), 0, 1, 1.0),
+    ]
+
+
 def test_a_user_without_known_sizes_has_a_mean_of_zero(spark):
     rows = edits(spark, [sized(None, user="Bo"), sized(4), sized(None)])
     assert rows_of(users.mean_edit_sizes(rows)) == [("Bo", 0.0), (None, 4.0)]
@@ -168,7 +215,8 @@ def test_interleaved_revision_chains_keep_their_own_roots(spark, as_if_large):
 
 
 def test_headline_figures_are_not_capped_by_the_report_length(spark):
-    rows = events(spark, ({"user": f"u{n}", "wiki": "big" if n else None, "bot": False} for n in range(250)))
+    crowd = ({"user": f"u{n}", "wiki": "big" if n else None, "bot": False} for n in range(250))
+    rows = events(spark, crowd)
     counts, people = activity.wiki_counts(rows), activity.user_activity(rows)
     assert rows_of(reports.overview(counts, people)) == [(250, 250, 2)]
     assert values_of(reports.most_active_users(people), "rank") == list(range(1, 201))

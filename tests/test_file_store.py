@@ -1,5 +1,6 @@
 """Tables on files: replacing, appending, merging, pruning and surviving failed writes."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagepulse import Period
 from pagepulse.operators.keyed import last_write, upsert
+from pagepulse.sources import file_store
 from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
 from pagepulse.tables import EVENTS_BASE, Table
@@ -74,11 +76,42 @@ def test_upserts_are_compacted_as_they_pile_up(spark, store):
     assert values_of(table, "total") == [1] * (COMPACT_AFTER + 1) + [COMPACT_AFTER]
 
 
+def test_merging_in_tiers_leaves_older_merges_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(file_store, "COMPACT_AFTER", 2)
+    for number in range(7):
+        store.insert_missing(EVENTS_BASE, on_days(spark, 0, 0, first_id=number))
+    table = store.read(EVENTS_BASE)
+    assert values_of(table, "id") == list(range(8))
+    assert sorted({Path(path).parent.name for path in table.inputFiles()}) == [
+        "write=0000000000-0000000003",
+        "write=0000000004-0000000005",
+        "write=0000000006",
+    ]
+
+
+def test_a_withdrawn_row_stays_withdrawn_when_later_writes_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(file_store, "COMPACT_AFTER", 2)
+    table = replace(COUNTS, standing="total IS NOT NULL")
+    for number, totals in [(0, {"a": 1}), (4, {"a": None}), (5, {"b": 2}), (6, {"c": 3})]:
+        store.append_batch(table, counts(spark, **totals), number)
+    assert len(store.superseded()) == 2
+    assert rows_of(store.read(table)) == [("b", 2), ("c", 3)]
+
+
+def test_a_stream_sees_each_row_once_however_the_table_is_compacted(spark, store, progress):
+    store.replace(EVENTS_BASE, on_days(spark, 0))
+    store.append(EVENTS_BASE, on_days(spark, 0, first_id=1))
+    store.compact(EVENTS_BASE)
+    copy = f"{progress.location}-copy"
+    progress.start(store.stream(EVENTS_BASE).writeStream.option("path", copy)).awaitTermination()
+    assert values_of(spark.read.parquet(copy), "id") == [0, 1]
+
+
 @pytest.mark.parametrize("write", ["replace", "upsert", "append"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, write):
     store.replace(COUNTS, counts(spark, big=1))
     total = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk full"))
-    failing = spark.range(8, numPartitions=8).select(F.col("id").alias("wiki"), total.alias("total"))
+    failing = spark.range(8, numPartitions=8).withColumns({"wiki": F.col("id"), "total": total})
     with pytest.raises(Exception, match="disk full"):
         getattr(store, write)(COUNTS, failing)
     assert rows_of(store.read(COUNTS)) == [("big", 1)]
@@ -119,7 +152,7 @@ def test_compaction_keeps_the_rows_and_reports_what_it_replaced(spark, store):
     store.insert_missing(EVENTS_BASE, on_days(spark, 1, 1, first_id=2))
     table = store.read(EVENTS_BASE)
     assert values_of(table, "id") == [0, 1, 2, 3]
-    replaced = list(store.superseded())
+    replaced = store.superseded()
     assert len(replaced) == 2
     assert not any(folder in path for folder in replaced for path in table.inputFiles())
 

@@ -1,5 +1,6 @@
 """The building blocks for hot keys, against plain Python."""
 
+import math
 import random
 from datetime import timedelta
 
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators.graph import connected_components, find_roots
 from pagepulse.operators.joins import join_lookup, join_next_event
-from pagepulse.operators.ordered import SLICE, SLICE_ROWS_SETTING, slice_hot_keys, with_earlier
+from pagepulse.operators.ordered import (
+    SLICE,
+    SLICE_ROWS_SETTING,
+    slice_hot_keys,
+    with_earlier,
+    with_previous,
+)
+from pagepulse.operators.percentiles import exact_percentiles
 from tests.support import at, rows_of, session_settings, tuples, values_of
 
 
@@ -38,13 +46,48 @@ def test_slicing_never_changes_what_came_earlier(spark, slice_rows):
     assert rows_of(result, "number", "total", "last") == sorted(expected)
 
 
+@pytest.mark.parametrize("slice_rows", [1, 7, 60, 10_000])
+def test_slicing_never_changes_the_previous_row(spark, slice_rows):
+    rng = random.Random(slice_rows)
+    keys = [("hot", None)] * 4 + [(None, "hot")] * 4 + [(None, None), ("a", "b")]
+    rows = [(*rng.choice(keys), rng.randrange(-3, 3), n) for n in range(500)]
+    expected, latest = [], {}
+    for a, b, _, number in sorted(rows, key=lambda row: row[2:]):
+        expected.append((number, latest.get((a, b))))
+        latest[a, b] = number
+
+    source = tuples(spark, "a string, b string, time int, number int", rows)
+    with session_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+        order = [F.col("time"), F.col("number")]
+        result = with_previous(source, ["a", "b"], order, {"previous": "number"})
+    assert rows_of(result, "number", "previous") == sorted(expected)
+
+
+def test_exact_percentiles_are_those_of_the_sorted_values(spark, as_if_large):
+    rng = random.Random(2)
+    groups = {"hot": rng.choices(range(-99, 99), k=400), "one": [5], "unknown": [], None: [2, 1]}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    percents = {"low": 1, "median": 50, "top": 100}
+
+    def at_percent(values, percent):
+        return sorted(values)[math.ceil(len(values) * percent / 100) - 1] if values else None
+
+    source = tuples(spark, "key string, value int", rows)
+    result = exact_percentiles(source, ["key"], "value", percents, {"rows": F.lit(True)})
+    assert rows_of(result) == [
+        (key, len(values) + 1, *(at_percent(values, percent) for percent in percents.values()))
+        for key, values in groups.items()
+    ]
+
+
 def test_a_hot_key_at_one_instant_is_cut_evenly_and_cold_keys_stay_whole(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(90_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
     with session_settings(spark, {SLICE_ROWS_SETTING: "1000"}):
         sliced = slice_hot_keys(rows, ["key"], [F.col("time"), F.col("id")]).rows
-    assert max(values_of(sliced.groupBy("key", SLICE).count(), "count")) < 2500
-    assert values_of(sliced.where(F.col(SLICE) > 0).select("key").distinct(), "key") == [-1]
+    slices = sliced.groupBy("key", SLICE).count()
+    assert max(values_of(slices, "count")) < 2500
+    assert values_of(slices.groupBy("key").count().where("count > 1"), "key") == [-1]
 
 
 def test_a_lookup_matches_null_keys(spark, as_if_large):
@@ -65,7 +108,8 @@ def test_the_next_event_is_the_earliest_in_reach_with_the_lowest_id(spark, as_if
     asked, offered = draw(300), draw(80)
     expected = []
     for key, number, time in asked:
-        reachable = [(t, n) for k, n, t in offered if key and k == key and time <= t <= time + within]
+        same_key = ((t, n) for k, n, t in offered if key and k == key)
+        reachable = [(t, n) for t, n in same_key if time <= t <= time + within]
         expected.append((number, min(reachable)[1] if reachable else None))
 
     joined = join_next_event(

@@ -1,6 +1,8 @@
 """The live jobs end up with the batch result, whatever the order, batching and failures."""
 
 import random
+from collections.abc import Callable
+from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,19 +12,59 @@ from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
 from pagepulse.streaming import changes, counters, detectors, pages, reverts
 from pagepulse.streaming.runner import Progress
-from pagepulse.tables import EVENTS_EDIT, EVENTS_LOG, EVENTS_NEW, MESSAGES
+from pagepulse.tables import EVENTS_EDIT, EVENTS_LOG, EVENTS_NEW, MESSAGES, Table
 from tests.odd_tables import odd_tables
 from tests.support import Arrivals, assert_same_rows, at, edits, message, rows_of, run_sql, sized
 
+
+class Job(NamedTuple):
+    """A live job, the tables it streams, the table it keeps, and SQL for that table's content."""
+
+    start: Callable
+    inputs: list[Table]
+    output: Table
+    sql: str
+
+
 JOBS = [
-    (counters.start_wiki_counts, [MESSAGES], counters.LIVE_WIKI_COUNTS, live.STREAM_WIKI_COUNTS_SQL),
-    (counters.start_minute_counts, [MESSAGES], counters.LIVE_MINUTE_COUNTS, live.STREAM_EDITS_PER_MINUTE_SQL),
-    (detectors.start_trending, [MESSAGES], detectors.LIVE_TRENDING, live.STREAM_TRENDING_PAGES_SQL),
-    (detectors.start_edit_wars, [MESSAGES], detectors.LIVE_EDIT_WARS, live.STREAM_EDIT_WARS_SQL),
-    (changes.start_distinct_changes, [MESSAGES], changes.DISTINCT_CHANGES, live.STREAM_CHANGE_DEDUP_SQL),
-    (reverts.start_revert_candidates, [EVENTS_EDIT], reverts.LIVE_REVERTS, live.STREAM_REVERT_CANDIDATES_SQL),
-    (pages.start_page_state, [EVENTS_EDIT], pages.PAGE_STATE, live.PAGE_STATE_MERGE_SQL),
-    (pages.start_quick_deletions, [EVENTS_NEW, EVENTS_LOG], pages.QUICK_DELETIONS, live.STREAM_QUICK_DELETIONS_SQL),
+    Job(
+        counters.start_wiki_counts,
+        [MESSAGES],
+        counters.LIVE_WIKI_COUNTS,
+        live.STREAM_WIKI_COUNTS_SQL,
+    ),
+    Job(
+        counters.start_minute_counts,
+        [MESSAGES],
+        counters.LIVE_MINUTE_COUNTS,
+        live.STREAM_EDITS_PER_MINUTE_SQL,
+    ),
+    Job(
+        detectors.start_trending,
+        [MESSAGES],
+        detectors.LIVE_TRENDING,
+        live.STREAM_TRENDING_PAGES_SQL,
+    ),
+    Job(detectors.start_edit_wars, [MESSAGES], detectors.LIVE_EDIT_WARS, live.STREAM_EDIT_WARS_SQL),
+    Job(
+        changes.start_distinct_changes,
+        [MESSAGES],
+        changes.DISTINCT_CHANGES,
+        live.STREAM_CHANGE_DEDUP_SQL,
+    ),
+    Job(
+        reverts.start_revert_candidates,
+        [EVENTS_EDIT],
+        reverts.LIVE_REVERTS,
+        live.STREAM_REVERT_CANDIDATES_SQL,
+    ),
+    Job(pages.start_page_state, [EVENTS_EDIT], pages.PAGE_STATE, live.PAGE_STATE_MERGE_SQL),
+    Job(
+        pages.start_quick_deletions,
+        [EVENTS_NEW, EVENTS_LOG],
+        pages.QUICK_DELETIONS,
+        live.STREAM_QUICK_DELETIONS_SQL,
+    ),
 ]
 
 
@@ -50,8 +92,10 @@ def shuffled_parts(table, count):
     return [rows[start::count] for start in range(count)]
 
 
-@pytest.mark.parametrize(("start", "inputs", "output", "sql"), JOBS, ids=[j[2].name for j in JOBS])
-def test_shuffled_batches_and_crashes(store, progress, arrivals, odd_dir, start, inputs, output, sql):
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.output.name)
+def test_shuffled_batches_and_crashes(store, progress, arrivals, odd_dir, job):
+    start, inputs, output, sql = job
+
     def deliver(part):
         for table in inputs:
             arrivals.deliver(table, shuffled_parts(table, 4)[part])
@@ -104,8 +148,9 @@ def test_late_edits_make_and_withdraw_revert_candidates(store, progress, arrival
     assert after(day=25, size=None) == [(15, 900)]
 
 
-def test_edit_alerts_keep_their_first_baseline_across_restarts(spark, store, progress, arrivals, odd_dir):
-    histories = [ParquetExport(spark, odd_dir).read(EVENTS_EDIT), edits(spark, [sized(1), sized(2)])]
+def test_edit_alerts_keep_their_first_baseline(spark, store, progress, arrivals, odd_dir):
+    first = ParquetExport(spark, odd_dir).read(EVENTS_EDIT)
+    histories = [first, edits(spark, [sized(1), sized(2)])]
     for part, history in zip(shuffled_parts(MESSAGES, 2), histories, strict=True):
         arrivals.deliver(MESSAGES, part)
         stream = detectors.start_edit_alerts(arrivals.stream(MESSAGES), history, store, progress)

@@ -29,7 +29,10 @@ def feed(spark, *lines):
         ('{"revision": {"old": 3000000000}}', {"revision_old": 3_000_000_000}),
         ('{"title": 7, "Title": "Oak", "USER": "Bo"}', {"title": "7"}),
         ('{"title": true, "user": {"a": 1}, "wiki": [1]}', {}),
-        ('{"title": "true", "user": "{a}", "wiki": "[1]"}', {"title": "true", "user": "{a}", "wiki": "[1]"}),
+        (
+            '{"title": "true", "user": "{a}", "wiki": "[1]"}',
+            {"title": "true", "user": "{a}", "wiki": "[1]"},
+        ),
         ('{"comment": "{\\"title\\": \\"Oak\\"}"}', {}),
         ('{"title": "Oak", "length": {"old": 1, "new":', {}),
         ('{"title": "Oak"', {}),

@@ -42,7 +42,8 @@ def test_the_bot_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 
 def test_a_period_reaches_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(ParquetExport(spark, sample_dir).read(EVENTS_BASE, Period.of_days(MONDAY.date())))
+    monday = Period.of_days(MONDAY.date())
+    plan = plan_of(ParquetExport(spark, sample_dir).read(EVENTS_BASE, monday))
     assert "GreaterThanOrEqual(event_time" in plan and "LessThan(event_time" in plan
 
 
@@ -51,6 +52,10 @@ def test_a_filter_on_a_payload_field_does_not_parse_again(spark, sample_dir, pla
     assert plan.count("from_json(") == 1
 
 
+def test_the_schema_audit_parses_each_payload_once(spark, sample_dir, plan_of):
+    assert plan_of(QUERIES["payload_schema_drift"](spark, sample_dir)).count("parseJson(") == 1
+
+
 def test_rankings_are_cut_inside_each_task(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_active_users"](spark, sample_dir))
     hourly = plan_of(QUERIES["top_pages_per_hour"](spark, sample_dir), "simple")
@@ -60,7 +65,7 @@ def test_rankings_are_cut_inside_each_task(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_if_large, plan_of, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(300_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
+    rows = spark.range(300_000, numPartitions=8).select(key, F.hash("id")).toDF("key", "value")
     settings = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",

@@ -52,13 +52,13 @@ def replay(batches):
     return sorted(alerts), sorted(late)
 
 
-@pytest.mark.parametrize("restart_between_batches", [False, True])
-def test_each_message_is_counted_or_set_aside(spark, tmp_path, store, progress, restart_between_batches):
+@pytest.mark.parametrize("restarting", [False, True], ids=["one run", "a run per batch"])
+def test_each_message_is_counted_or_set_aside(spark, tmp_path, store, progress, restarting):
     arrivals, batches = Arrivals(spark, tmp_path / "input"), deliveries()
     for batch in batches:
         rows = (message(n, {"title": "Oak", "user": user}, time) for n, time, user in batch)
         arrivals.deliver(MESSAGES, rows)
-        if restart_between_batches or batch is batches[-1]:
+        if restarting or batch is batches[-1]:
             stream = start_window_alerts(arrivals.stream(MESSAGES), store, progress)
             stream.awaitTermination()
 
