@@ -19,7 +19,7 @@ from pagepulse.cli.options import (
     WAR_THRESHOLDS,
     Run,
 )
-from pagepulse.cli.tables import STORED_TABLES
+from pagepulse.cli.tables import STORED_TABLES, WIDEST_TABLES
 from pagepulse.jobs import (
     analytics,
     dashboard,
@@ -33,7 +33,7 @@ from pagepulse.jobs import (
 from pagepulse.plans.catalog import QUERIES
 from pagepulse.settings import NO_TIME
 from pagepulse.sources.feed import stream_text_feed
-from pagepulse.sources.locations import open_log, open_source
+from pagepulse.sources.locations import open_existing_log, open_log, open_source
 from pagepulse.streaming import (
     alerts,
     capture,
@@ -90,7 +90,9 @@ def _capture(run: Run) -> StreamingQuery:
 @_command("ingest", "--log", "--store", *STREAM, "--from-latest", "--since")
 def _ingest(run: Run) -> StreamingQuery:
     """Route the log's messages into the five event tables."""
-    log, since = run.log_to_read, run.options.since
+    since = run.options.since
+    start = {"startingOffsets": "earliest"} if since else {}
+    log = open_existing_log(run.spark, run.options.log, **start | run.read_options)
     messages = log.stream()
     if run.options.from_latest or since:
         messages = ingest.skip_backlog(messages, log.read(), run.progress, since)
@@ -297,7 +299,7 @@ def _show(run: Run) -> None:
 @_command("compact", "table", "--store")
 def _compact(run: Run) -> None:
     """Rewrite each day of a table that many writes have fragmented."""
-    run.file_store.compact(STORED_TABLES[run.options.table])
+    run.file_store.compact(WIDEST_TABLES[run.options.table])
 
 
 @_command("superseded", "--store")

@@ -1,6 +1,6 @@
 """The tables that can be named on the command line."""
 
-from pagepulse.jobs import analytics, dashboard, incremental, summaries, validation
+from pagepulse.jobs import analytics, dashboard, event_store, incremental, summaries, validation
 from pagepulse.streaming import alerts, capture, changes, counters, detectors, pages, reverts
 from pagepulse.tables import EVENT_TABLES, MESSAGES
 
@@ -30,3 +30,13 @@ STORED_TABLES = {
         pages.QUICK_DELETIONS,
     )
 }
+
+# Some jobs write a table with an extra column, which rewriting that table has to keep.
+WIDEST_TABLES = STORED_TABLES | {
+    table.name: table
+    for table in (
+        event_store.MERGED_BASE,
+        incremental.ACTIVITY_BY_RUN,
+        incremental.REFRESHED_TRENDING,
+    )
+}

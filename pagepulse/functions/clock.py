@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
 
 
 def micros(span: timedelta) -> int:

@@ -1,4 +1,4 @@
-"""How large an edit is, and how unusual that size is."""
+"""How large an edit is."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +12,3 @@ def length_change() -> Column:
 def edit_size() -> Column:
     """Bytes an edit added or removed."""
     return F.abs(length_change())
-
-
-def z_score(value: Column, mean: Column, std: Column) -> Column:
-    """Standard deviations by which ``value`` exceeds ``mean``; a deviation of 0 is taken as 1."""
-    return (value - mean) / F.when(std == 0, 1.0).otherwise(std)
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, or 0 when there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))

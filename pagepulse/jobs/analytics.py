@@ -10,14 +10,13 @@ from pagepulse.functions.frames import require_columns
 from pagepulse.operators.activity import trending_pages, user_activity, wiki_counts
 from pagepulse.operators.clustering import cluster_by_size
 from pagepulse.operators.edits import anomalous_edits, oversized_edits
-from pagepulse.operators.keyed import last_write
 from pagepulse.operators.reverts import revert_candidates
 from pagepulse.operators.users import mean_edit_sizes
 from pagepulse.operators.wars import TITLE_WINDOW, edit_wars
 from pagepulse.runtime import concurrently
 from pagepulse.settings import ALL_TIME, DEFAULTS, Period, Thresholds
 from pagepulse.sources.store import Store, TableSource
-from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, POSITION, Table
+from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, POSITION, Table, last_write
 
 _EDIT_LABELS = "wiki string, event_time timestamp, title string, user string"
 _POSITION = "partition int, id bigint"

@@ -15,15 +15,16 @@ from pagepulse.operators.events import (
     parse_events,
     route_events,
 )
-from pagepulse.operators.keyed import extent_of, upsert
+from pagepulse.operators.upsert import upsert
 from pagepulse.runtime import concurrently, materialize
 from pagepulse.settings import ALL_TIME, Period
+from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store, TableSource
 from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, PARSED_TABLES, POSITION, Table
 
-_MERGED_BASE = EVENTS_BASE.with_columns("origin string")
+MERGED_BASE = EVENTS_BASE.with_columns("origin string")
 
 
 def load_events(
@@ -77,12 +78,12 @@ def upsert_base_events(messages: DataFrame, store: FileStore) -> None:
     overwritten = in_range.join(updates, list(POSITION), "left_semi")
     days = {*extent.days, *extent_of(overwritten, EVENTS_BASE).days}
     merged = upsert(store.read_days(EVENTS_BASE, days), updates, POSITION)
-    store.replace_days(_MERGED_BASE, merged, days)
+    store.replace_days(MERGED_BASE, merged, days)
 
 
 def read_merged_base(store: FileStore) -> DataFrame:
     """The base table with each row's ``origin`` in the latest upsert of its day."""
-    return store.read(_MERGED_BASE).withColumn("origin", F.coalesce("origin", F.lit("kept")))
+    return store.read(MERGED_BASE).withColumn("origin", F.coalesce("origin", F.lit("kept")))
 
 
 def republish_edits(source: TableSource, log: MessageLog, period: Period = ALL_TIME) -> None:

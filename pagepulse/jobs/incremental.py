@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, utc_week
 from pagepulse.functions.frames import union_all
-from pagepulse.functions.sizes import edit_size, sum_or_zero
+from pagepulse.functions.sizes import edit_size
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.jobs.analytics import TRENDING, USER_ACTIVITY
 from pagepulse.operators.activity import is_trending, user_activity, window_counts
 from pagepulse.operators.edits import EDIT_LABELS, size_stats
 from pagepulse.operators.events import distinct_events
-from pagepulse.operators.keyed import extent_of
 from pagepulse.operators.wars import TITLE_WINDOW
 from pagepulse.runtime import materialize
 from pagepulse.settings import DEFAULTS, Period, Thresholds, midnight
+from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store, TableSource
 from pagepulse.tables import EVENTS_BASE, POSITION, event_table
@@ -42,8 +43,8 @@ ANOMALY_HISTORY = replace(
     time_column=None,
     combine=_detection_history,
 )
+REFRESHED_TRENDING = TRENDING.with_columns("added_count bigint")
 
-_REFRESHED_TRENDING = TRENDING.with_columns("added_count bigint")
 _ADDED_EVENTS = event_table("analytics_trending_added", "title string")
 
 
@@ -140,9 +141,9 @@ def refresh_trending(
         .agg(*(sum_or_zero(name).alias(name) for name in ("edit_count", "added_count")))
     )
     changed = totals.where(is_trending(thresholds) & (F.col("added_count") > 0))
-    store.upsert(_REFRESHED_TRENDING, changed)
+    store.upsert(REFRESHED_TRENDING, changed)
 
 
 def read_refreshed_trending(store: Store) -> DataFrame:
     """The trending table, with the ``added_count`` of events that refreshes gave each window."""
-    return store.read(_REFRESHED_TRENDING).fillna({"added_count": 0})
+    return store.read(REFRESHED_TRENDING).fillna({"added_count": 0})

@@ -1,11 +1,10 @@
 """Stored sketches of who was active, from which distinct counts are read without the events."""
 
 from pagepulse.functions.clock import DAY
-from pagepulse.operators.keyed import last_write
 from pagepulse.operators.sketches import daily_user_sketches
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.store import Store, TableSource
-from pagepulse.tables import EVENTS_BASE, Table
+from pagepulse.tables import EVENTS_BASE, Table, last_write
 
 USER_SKETCHES = Table(
     "daily_user_sketches",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, HOUR, micros, utc_day, window_number, window_start
 from pagepulse.functions.frames import require_columns, union_all
-from pagepulse.functions.sizes import sum_or_zero, z_score
+from pagepulse.functions.stats import sum_or_zero, z_score
+from pagepulse.runtime import materialize
 from pagepulse.settings import DEFAULTS, Thresholds
 
 # Scores are compared to this many decimals, so that rounding cannot lift one over its threshold.
@@ -125,16 +126,17 @@ def rhythm_breaks(events: DataFrame, events_above: int = 5, z_beyond: float = 3.
     """The hours in which a wiki is far busier or quieter than at that time on all other days.
 
     Comparing like hours leaves out the daily rhythm, and so also finds outages and busy nights.
-    Every hour between the first and the last event of any wiki counts, a silent one as 0. An hour
-    is judged only if it, or its ``usual_count``, has more than ``events_above`` events.
+    A wiki's silent hour counts as 0, unless nothing at all was captured in it. An hour is judged
+    only if it, or its ``usual_count``, has more than ``events_above`` events.
     """
-    hour, count = window_number("event_time", HOUR), F.col("event_count")
-    span = events.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
-    hourly = events.groupBy("wiki", hour.alias("hour")).agg(F.count("*").alias("event_count"))
+    hour, count = window_number("event_time", HOUR).alias("hour"), F.col("event_count")
+    hourly = materialize(events.groupBy("wiki", hour).agg(F.count("*").alias("event_count")))
+    # One number per hour of history, however many events there are.
+    all_hours = hourly.agg(F.collect_set("hour")).scalar()
     busy_wikis = hourly.where(count > events_above).select("wiki").distinct()
-    all_hours = busy_wikis.select("wiki", F.sequence(span["first"], span["last"]).alias("hour"))
+    calendar = busy_wikis.withColumn("hour", all_hours).withColumn("hour", F.explode("hour"))
     filled = (
-        union_all([hourly, all_hours.withColumn("hour", F.explode("hour"))])
+        union_all([hourly, calendar])
         .groupBy("wiki", "hour")
         .agg(sum_or_zero(count).alias("event_count"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.clock import DAY, MINUTE, window_number
 from pagepulse.functions.frames import require_columns
 from pagepulse.functions.sizes import length_change
-from pagepulse.operators.joins import join_lookup
+from pagepulse.operators.joins import join_lookup, never_broadcast
 from pagepulse.operators.ordered import with_earlier, with_previous
 from pagepulse.operators.reverts import UNDO_KEY, UNDONE_KEY, edit_order
 from pagepulse.runtime import cached, materialize
@@ -120,7 +120,7 @@ def _in_page_context(edits: DataFrame) -> DataFrame:
         "follows_self": F.col("user") == F.col("previous_user"),
         "undone_at": F.when(length_change() != 0, F.col("undone_at")),
     }
-    outcomes = join_lookup(linked, undoing, UNDONE_KEY, "left")
+    outcomes = join_lookup(linked, never_broadcast(undoing), UNDONE_KEY, "left")
     return outcomes.withColumns(context).drop(*UNDO_KEY, "revision_new", *previous)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import require_columns
-from pagepulse.functions.sizes import edit_size, z_score
+from pagepulse.functions.sizes import edit_size
+from pagepulse.functions.stats import z_score
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize
 from pagepulse.settings import DEFAULTS, Thresholds

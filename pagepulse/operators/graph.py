@@ -20,14 +20,14 @@ def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Args:
         links: One row per node that has a parent: ``node``, ``parent`` and the ``steps`` between
-            them. There must be no cycle.
+            them. There must be no cycle. It is read several times, so it should be cheap.
         scope: Columns within which node names are unique.
 
     Returns:
         For each of those nodes, its ``root`` and the ``steps`` to it.
     """
     settled: list[DataFrame] = []
-    climbing = materialize(links.withColumn("at_root", F.lit(False)))
+    climbing = links.withColumn("at_root", F.lit(False))
     while True:
         pointers = union_all([*settled, climbing])
         for _ in range(_JUMPS_PER_PASS):
@@ -48,13 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component`` for every node except the lowest of each component.
     """
-    edges = materialize(_descending(edges))
+    edges = _descending(edges)
     contractions = []
     while not contractions or not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(hooks.withColumn("steps", F.lit(0)))
         contractions.append(roots)
-        edges = materialize(_descending(_relabel(_relabel(edges, "a", roots), "b", roots)))
+        contracted = _relabel(_relabel(edges, "a", roots), "b", roots)
+        edges = materialize(_descending(contracted).distinct())
 
     labels = union_all(contractions).select("node", F.col("root").alias("component"))
     for roots in contractions[1:]:
@@ -79,9 +80,9 @@ def _jump(climbing: DataFrame, pointers: DataFrame, scope: Sequence[str]) -> Dat
 
 
 def _descending(edges: DataFrame) -> DataFrame:
-    """Distinct edges between different nodes, each pointing from its higher end ``a`` to ``b``."""
+    """The edges between different nodes, each pointing from its higher end ``a`` to ``b``."""
     ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return edges.where(F.col("a") != F.col("b")).select(*ends)
 
 
 def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def join_lookup(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop("_hash", *renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that has about as many rows as an event table.
+
+    Spark judges a few columns of a compressed table to be far smaller than they are in memory.
+    """
+    return rows.hint("merge")
+
+
 def join_next_event(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within: timedelta
 ) -> DataFrame:

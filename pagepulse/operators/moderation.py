@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY
 from pagepulse.functions.frames import require_columns, union_all
-from pagepulse.functions.sizes import sum_or_zero
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.edits import EDIT_LABELS, oversized_edits, size_score, with_edit_size
 from pagepulse.operators.joins import join_next_event
 from pagepulse.operators.reverts import resembles_previous, with_previous_size

@@ -154,16 +154,14 @@ def revision_chains(edits: DataFrame) -> DataFrame:
     runs = materialize(_collapse_runs(revisions))
     parents = runs.select(*PAGE, F.col("revision").alias("parent"), "head", "place")
     heads = runs.where((F.col("place") == 0) & (F.col("parent") < F.col("revision")))
-    links = join_lookup(heads.select(*PAGE, "revision", "parent"), parents, [*PAGE, "parent"])
-    roots = find_roots(
-        links.select(
-            *PAGE,
-            F.col("revision").alias("node"),
-            F.col("head").alias("parent"),
-            (F.col("place") + 1).alias("steps"),
-        ),
-        scope=PAGE,
+    attached = join_lookup(heads.select(*PAGE, "revision", "parent"), parents, [*PAGE, "parent"])
+    links = attached.select(
+        *PAGE,
+        F.col("revision").alias("node"),
+        F.col("head").alias("parent"),
+        (F.col("place") + 1).alias("steps"),
     )
+    roots = find_roots(materialize(links), scope=PAGE)
     rooted = join_lookup(runs, roots.withColumnRenamed("node", "head"), [*PAGE, "head"], "left")
     return rooted.select(
         *PAGE,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import union_all
-from pagepulse.functions.sizes import sum_or_zero
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.ordered import with_earlier
 from pagepulse.runtime import materialize
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import micros
@@ -17,8 +17,10 @@ from pagepulse.functions.payload import (
     parse_instant,
     with_payload_fields,
 )
-from pagepulse.functions.sizes import length_change, sum_or_zero
+from pagepulse.functions.sizes import length_change
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.events import BASE_FIELDS, decode_messages, distinct_events, parse_events
+from pagepulse.operators.joins import never_broadcast
 from pagepulse.operators.ordered import with_previous
 from pagepulse.operators.percentiles import exact_percentiles
 from pagepulse.runtime import materialize
@@ -143,7 +145,7 @@ def reconcile(base: DataFrame, typed: Mapping[str, DataFrame]) -> DataFrame:
     typed_rows = union_labelled({name: summarised(rows) for name, rows in typed.items()}, "type")
     lacking = (
         base_rows.where(F.col("type").isin(*typed))
-        .join(typed_rows, [*position, "type"], "left_anti")
+        .join(never_broadcast(typed_rows), [*position, "type"], "left_anti")
         .withColumn("issue", F.lit("missing_typed"))
     )
     issue = (
@@ -153,7 +155,7 @@ def reconcile(base: DataFrame, typed: Mapping[str, DataFrame]) -> DataFrame:
     )
     in_base = base_rows.toDF(*position, "base_type", "base_time", "base_content")
     at_odds = (
-        typed_rows.join(in_base, position, "left")
+        typed_rows.join(never_broadcast(in_base), position, "left")
         .withColumns({"issue": issue, "event_time": F.coalesce("base_time", "event_time")})
         .dropna(subset="issue")
     )

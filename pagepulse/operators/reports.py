@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import HOUR
 from pagepulse.functions.frames import union_all
-from pagepulse.functions.sizes import sum_or_zero
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.activity import window_counts
 from pagepulse.operators.edits import EDIT_LABELS
 from pagepulse.tables import PAGE

@@ -10,7 +10,7 @@ from pagepulse.functions.clock import DAY, micros
 from pagepulse.functions.frames import require_columns
 from pagepulse.functions.sizes import length_change
 from pagepulse.operators.edits import with_edit_size
-from pagepulse.operators.joins import join_lookup
+from pagepulse.operators.joins import join_lookup, never_broadcast
 from pagepulse.operators.ordered import with_earlier, with_previous
 from pagepulse.operators.percentiles import exact_percentiles
 from pagepulse.runtime import materialize
@@ -66,7 +66,7 @@ def with_undone_edit(edits: DataFrame, history: DataFrame, how: str = "left") ->
         .agg(F.min(F.struct("id", "user", "event_time", length_change().alias("change"))))
         .toDF(*UNDO_KEY, "undone")
     )
-    return join_lookup(edits, undoable, UNDO_KEY, how)
+    return join_lookup(edits, never_broadcast(undoable), UNDO_KEY, how)
 
 
 def confirmed_reverts(edits: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import micros, utc_week, window_number
 from pagepulse.functions.frames import require_columns
-from pagepulse.functions.sizes import edit_size, length_change, sum_or_zero
+from pagepulse.functions.sizes import edit_size, length_change
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.edits import oversized_edits
-from pagepulse.operators.joins import join_lookup
+from pagepulse.operators.joins import join_lookup, never_broadcast
 from pagepulse.settings import DEFAULTS, Thresholds
 
 
@@ -48,7 +49,7 @@ def edit_sessions(edits: DataFrame, gap: timedelta = timedelta(minutes=30)) -> D
         "opening", F.when(pause.isNull() | (pause >= micros(gap)), F.col("first"))
     ).select("user", "slot", F.max("opening").over(in_time).alias("session_start"))
     return (
-        join_lookup(slotted, sessions, ["user", "slot"], "left")
+        join_lookup(slotted, never_broadcast(sessions), ["user", "slot"])
         .groupBy("user", "session_start")
         .agg(
             F.max("event_time").alias("session_end"),

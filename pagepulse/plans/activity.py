@@ -113,9 +113,7 @@ WITH hourly AS (
     SELECT wiki, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS event_count
     FROM events_base GROUP BY ALL
 ), calendar AS (
-    SELECT wiki, unnest((
-        SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM hourly
-    )) AS hour_start, 0 AS event_count
+    SELECT wiki, unnest((SELECT list(DISTINCT hour_start) FROM hourly)), 0
     FROM (SELECT DISTINCT wiki FROM hourly)
 ), filled AS (
     SELECT wiki, hour_start, max(event_count) AS event_count

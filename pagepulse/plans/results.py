@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import union_all, union_labelled
-from pagepulse.functions.sizes import sum_or_zero
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.jobs import analytics, dashboard, incremental
 from pagepulse.jobs.end_to_end import run_end_to_end
 from pagepulse.operators.edits import EDIT_LABELS

@@ -5,10 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pagepulse.operators.keyed import Extent, last_write
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.export import checked_rows
-from pagepulse.tables import Table
+from pagepulse.sources.extent import Extent
+from pagepulse.tables import Table, last_write
 
 
 @dataclass(frozen=True)

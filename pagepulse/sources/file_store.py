@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import utc_day
-from pagepulse.operators.keyed import WRITE_ORDER, Extent, extent_of
 from pagepulse.settings import ALL_TIME, Period
+from pagepulse.sources.extent import Extent, extent_of
 from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import FileSystem, as_pattern
-from pagepulse.tables import Table
+from pagepulse.tables import WRITE_ORDER, Table
 
 # This many folders are merged into one, as many of those into a larger one, and so on.
 COMPACT_AFTER = 16

@@ -4,8 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators.keyed import Extent
 from pagepulse.settings import ALL_TIME, Period
+from pagepulse.sources.extent import Extent
 from pagepulse.tables import Table
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.functions.sizes import z_score
+from pagepulse.functions.stats import z_score
 from pagepulse.operators.activity import is_trending, window_counts
 from pagepulse.operators.edits import size_stats, with_edit_size
 from pagepulse.operators.events import delivered_events
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.keyed import last_write
 from pagepulse.operators.wars import TITLE_WINDOW, participation, wars_among
 from pagepulse.runtime import cached
 from pagepulse.settings import DEFAULTS, Thresholds
@@ -20,7 +19,7 @@ from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store
 from pagepulse.streaming.ledger import start_folding_messages
 from pagepulse.streaming.runner import Batch, Progress
-from pagepulse.tables import Table, event_table
+from pagepulse.tables import Table, event_table, last_write
 
 
 def _add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:

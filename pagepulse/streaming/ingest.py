@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators.events import STORED_FIELDS, decode_messages, parse_events, route_events
-from pagepulse.operators.keyed import extent_of
 from pagepulse.runtime import cached, concurrently
+from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store
 from pagepulse.streaming.runner import Progress

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.clock import HOUR
-from pagepulse.functions.sizes import length_change, sum_or_zero
+from pagepulse.functions.sizes import length_change
+from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.moderation import logged_actions
 from pagepulse.operators.pages import quick_deletions
 from pagepulse.sources.file_store import FileStore

@@ -16,12 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.keyed import last_write
 from pagepulse.operators.reverts import resembles_previous, with_previous_size
 from pagepulse.settings import DEFAULTS, Thresholds, midnight
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, start_folding
-from pagepulse.tables import Table, event_table
+from pagepulse.tables import Table, event_table, last_write
 
 _ORDER = ("event_time", "id", "partition")
 _EDIT_SCHEMA = "title string, user string, wiki string, size_diff bigint, prev_diff bigint"

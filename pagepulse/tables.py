@@ -4,9 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import require_columns
 
+# The column in which a store tells ``Table.combine`` which write a row came from.
+WRITE_ORDER = "_write"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,6 +61,13 @@ class Table:
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def last_write(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A ``Table.combine`` that keeps each key's newest row whole. Null keys match each other."""
+    values = [name for name in rows.columns if name not in key]
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), WRITE_ORDER).alias("_row"))
+    return newest.select(*key, "_row.*")
+
+
 # An event is identified by its place in the message log: ``id`` is the message's offset, which
 # is unique only within its partition. ``event_time`` is when the log recorded the message.
 POSITION = ("partition", "id")

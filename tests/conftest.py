@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 
 from pagepulse import build_session
-from pagepulse.operators.ordered import SLICE_ROWS_SETTING
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Progress
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_export
+from tests.support import AS_IF_LARGE, TABLE_SETS, session_settings, write_export
 
 
 @pytest.fixture(scope="session")
@@ -52,20 +51,14 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths that large inputs take: hot keys are sliced and joins are shuffled."""
-    settings = {SLICE_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def any_dir(request, spark):
-    """Each set of tables in turn; the odd one as if it were large, and far from UTC."""
-    settings = {}
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-        settings["spark.sql.session.timeZone"] = "America/St_Johns"
-    with session_settings(spark, settings):
+    """Each set of tables in turn, with the session set up for it."""
+    with session_settings(spark, TABLE_SETS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 

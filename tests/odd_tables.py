@@ -49,6 +49,8 @@ def odd_tables(seed: int = 7, size: int = 900) -> dict[Table, list[dict]]:
     """The feed, message and event tables, all drawn from one sequence of changes."""
     rng = random.Random(seed)
     changes = [_change(rng, number) for number in range(size)]
+    for turn, change in enumerate(changes[:: size // 30]):
+        change.update(_fight_move(turn))
 
     def stored(event_type: str | None = None) -> list[dict]:
         rows = [row for row in changes if event_type in (None, row["type"]) and rng.random() < 0.95]
@@ -98,6 +100,21 @@ def _change(rng: random.Random, number: int) -> dict:
     }
 
 
+def _fight_move(turn: int) -> dict:
+    """One of the edits by which two users undo each other every three hours."""
+    return {
+        "event_time": at(days=5, hours=3 * turn),
+        "type": "edit",
+        "title": "Oak",
+        "user": ["Ada", "Bo"][turn % 2],
+        "wiki": "big",
+        "old_length": [100, 150][turn % 2],
+        "new_length": [150, 100][turn % 2],
+        "revision_old": 100 + turn,
+        "revision_new": 101 + turn,
+    }
+
+
 def _payload(rng: random.Random, change: dict) -> str | None:
     if rng.random() < 0.12:
         return rng.choice(_BROKEN_PAYLOADS)

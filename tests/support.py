@@ -13,11 +13,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pagepulse.operators.ordered import SLICE_ROWS_SETTING
 from pagepulse.sources.export import ParquetExport
 from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, MESSAGES, Table
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
+# Takes the paths that large inputs take: hot keys are sliced and joins are shuffled.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# The sets of tables that every query is tried on, and the session settings for each.
+TABLE_SETS = {
+    "sample": {},
+    "odd": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"},
+    "empty": {},
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

@@ -114,7 +114,9 @@ def test_a_spike_exactly_on_the_threshold_does_not_count(spark, count, scores):
 
 def test_an_outage_breaks_the_daily_rhythm_but_a_daily_peak_does_not(spark):
     noons = [{"event_time": at(days=day, hours=12)} for day in (0, 1, 3, 4)] * 9
-    found = activity.rhythm_breaks(events(spark, noons))
+    elsewhere = {"event_time": at(days=2, hours=12), "wiki": "small"}
+    assert activity.rhythm_breaks(events(spark, noons)).isEmpty()
+    found = activity.rhythm_breaks(events(spark, [*noons, elsewhere]))
     assert rows_of(found) == [(None, at(days=2, hours=12), 0, 9.0, -9.0)]
 
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepulse import Period
-from pagepulse.operators.keyed import last_write, upsert
+from pagepulse.operators.upsert import upsert
 from pagepulse.sources import file_store
 from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
-from pagepulse.tables import EVENTS_BASE, Table
+from pagepulse.tables import EVENTS_BASE, Table, last_write
 from tests.support import at, events, rows_of, tuples, values_of, write_export
 
 COUNTS = Table("counts", "wiki string, total bigint", key=("wiki",), combine=last_write)

@@ -1,12 +1,13 @@
 """Every ready-made query against the DuckDB statement beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pagepulse.plans import ingestion, results
 from pagepulse.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import TABLE_SETS, assert_same_rows, run_sql
 
 STATEMENTS = {
     name: sql
@@ -15,9 +16,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def running(request, spark):
+    """A set of tables, and the selected queries running on it several at a time."""
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    for key, value in TABLE_SETS[request.param].items():
+        session.conf.set(key, value)
+    tests = (item for item in request.session.items if "running" in item.fixturenames)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def result_of(name):
+        return QUERIES[name](session, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield data_dir, {name: pool.submit(result_of, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_same_rows(QUERIES[name](spark, any_dir), run_sql(any_dir, STATEMENTS[name]))
+def test_query_matches_its_sql(running, name):
+    data_dir, outcomes = running
+    assert_same_rows(outcomes[name].result(), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

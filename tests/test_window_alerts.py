@@ -33,7 +33,9 @@ def deliveries():
 
 
 def replay(batches):
-    counted, late, closed_until = defaultdict(set), set(), at(days=-1)
+    """A batch is counted first, and then closes windows by the watermark of the batches before."""
+    counted, late = defaultdict(set), set()
+    closed_until = watermark = at(days=-1)
     for batch in batches:
         for offset, time, user in batch:
             for kind, width in WIDTHS.items():
@@ -42,7 +44,8 @@ def replay(batches):
                     late.add((kind, offset))
                 else:
                     counted[kind, start].add((offset, user))
-        closed_until = max(closed_until, max(time for _, time, _ in batch) - LATENESS)
+        closed_until = watermark
+        watermark = max([watermark, *(time - LATENESS for _, time, _ in batch)])
     alerts = []
     for (kind, start), members in counted.items():
         users = len({user for _, user in members if user})
@@ -62,7 +65,9 @@ def test_each_message_is_counted_or_set_aside(spark, tmp_path, store, progress,
             stream = start_window_alerts(arrivals.stream(MESSAGES), store, progress)
             stream.awaitTermination()
 
-    alerts, late = replay(batches)
+    # Every run ends with an empty batch, in which Spark applies the latest watermark.
+    runs = [[batch] for batch in batches] if restarting else [batches]
+    alerts, late = replay(batch for run in runs for batch in [*run, []])
     assert {kind for kind, *_ in alerts} == {kind for kind, _ in late} == set(WIDTHS)
     assert rows_of(store.read(WINDOW_ALERTS)) == alerts
     assert rows_of(store.read(LATE_MESSAGES), "kind", "id") == late
