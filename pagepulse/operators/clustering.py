@@ -35,12 +35,11 @@ def fit_kmeans(
     The random start can miss a rare point and leave a cluster empty. The fit is then repeated
     from a wider start.
     """
+    # MLlib's other solver fails when there are fewer distinct points than clusters.
+    estimator = KMeans(k=k, maxIter=iterations, tol=tolerance, solver="row")
     possible = k
     for attempt in range(_MAX_FITS):
-        estimator = KMeans(
-            k=k, seed=seed + attempt, initSteps=2 + 4 * attempt, maxIter=iterations, tol=tolerance
-        )
-        model = estimator.fit(points)
+        model = estimator.setParams(seed=seed + attempt, initSteps=2 + 4 * attempt).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used < possible:
             possible = points.select("features").distinct().limit(k).count()

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on hot keys and the sizing of written files both lean on adaptive execution.
+# Joins on hot keys and the sizing of cached batches and written files lean on adaptive execution.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -110,6 +110,8 @@ def _closed_until(batch: Batch, lateness: timedelta) -> Column:
     """Epoch microseconds up to which windows had closed when this batch began.
 
     The previous batch closed them by its own watermark, which came from the batches before it.
+    Spark's first watermark is the epoch.
     """
     seen = batch.store.read_days(_CLOCK, None, before=batch.number - 1)
-    return seen.agg(F.unix_micros(F.max("event_time"))).scalar() - micros(lateness)
+    latest = seen.agg(F.unix_micros(F.max("event_time"))).scalar()
+    return F.greatest(latest - micros(lateness), F.lit(0))

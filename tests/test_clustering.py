@@ -124,10 +124,11 @@ def test_styles_form_four_settled_clusters_in_order_of_size(spark, any_dir):
         assert share_nearest_to_own_mean(points, users.cluster.to_numpy()) >= 0.95
 
 
-def test_users_of_one_style_share_a_cluster(spark):
+@pytest.mark.parametrize("names", ["a", "abcde"])
+def test_users_of_one_style_share_a_cluster(spark, names):
     schema = "user string, edits bigint, avg_diff double, titles bigint, removal_share double"
-    styles = tuples(spark, schema, ((name, 3, 0.1, 2, 1 / 3) for name in "abcde"))
-    assert values_of(clustering.cluster_by_style(styles), "cluster") == [0] * 5
+    styles = tuples(spark, schema, ((name, 3, 0.1, 2, 1 / 3) for name in names))
+    assert values_of(clustering.cluster_by_style(styles), "cluster") == [0] * len(names)
 
 
 def test_new_users_are_scored_against_the_centres_of_the_history(spark, any_dir):
