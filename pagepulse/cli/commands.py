@@ -87,7 +87,7 @@ def _capture(run: Run) -> StreamingQuery:
     return capture.start_capture(_feed_lines(run), run.log_to_write, run.store, run.progress)
 
 
-@_command("ingest", "--log", "--store", *STREAM, "--from-latest", "--since")
+@_command("ingest", "--log", "--store", *STREAM, "--from-latest", "--since", "--change-time")
 def _ingest(run: Run) -> StreamingQuery:
     """Route the log's messages into the five event tables."""
     since = run.options.since
@@ -96,15 +96,17 @@ def _ingest(run: Run) -> StreamingQuery:
     messages = log.stream()
     if run.options.from_latest or since:
         messages = ingest.skip_backlog(messages, log.read(), run.progress, since)
-    return ingest.start_ingest(messages, run.store, run.progress)
+    by_change_time = run.options.change_time
+    return ingest.start_ingest(messages, run.store, run.progress, by_change_time=by_change_time)
 
 
-@_command("analyze", "--source", "--store", *PERIOD, "--last-days", *THRESHOLDS)
+@_command("analyze", "--source", "--store", *PERIOD, "--last-days", "--keep-earlier", *THRESHOLDS)
 def _analyze(run: Run) -> None:
     """Run the eight analyses and replace their result tables."""
     source, days = run.source, run.options.last_days
     period = (analytics.last_full_days(source, days) or NO_TIME) if days else run.period
-    analytics.run_analytics(source, run.store, run.thresholds, period)
+    keep_earlier = run.options.keep_earlier
+    analytics.run_analytics(source, run.store, run.thresholds, period, keep_earlier=keep_earlier)
 
 
 @_command("dashboard", "--store", "--limit")

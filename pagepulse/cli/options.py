@@ -53,6 +53,8 @@ _OPTIONS = {
         help="option for the stream reader, such as maxOffsetsPerTrigger or maxBytesPerTrigger",
     ),
     "--from-latest": dict(action="store_true", help="on the first start, skip the backlog"),
+    "--change-time": dict(action="store_true", help="date events by when the change was made"),
+    "--keep-earlier": dict(action="store_true", help="write over the stored results by key"),
     "--lateness": dict(type=seconds, default="600", help="seconds to wait for late messages"),
     "--since": dict(type=instant, help="first instant to take, as an ISO date or time"),
     "--until": dict(type=instant, help="first instant not to take"),

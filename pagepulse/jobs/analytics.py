@@ -63,11 +63,13 @@ def run_analytics(
     thresholds: Thresholds = DEFAULTS,
     period: Period = ALL_TIME,
     results: Collection[Table] = RESULT_TABLES,
+    keep_earlier: bool = False,
 ) -> None:
     """Analyse the events of ``period`` and replace the stored ``results``.
 
     Only the period's rows count, also for statistics and previous edits. The events are not
-    cached: each analysis scans just the few columns it needs.
+    cached: each analysis scans just the few columns it needs. With ``keep_earlier`` the results
+    are written over the stored ones by key, so that what earlier runs found stays.
     """
     events = require_columns(source.read(EVENTS_BASE, period), *EVENTS_BASE.columns)
     edits = require_columns(source.read(EVENTS_EDIT, period), *EVENTS_EDIT.columns)
@@ -81,7 +83,8 @@ def run_analytics(
         REVERTS: lambda: revert_candidates(edits, thresholds),
         USER_CLUSTERS: lambda: cluster_by_size(mean_edit_sizes(edits), thresholds.user_clusters),
     }
-    concurrently(store.spark, lambda table: store.replace(table, analyses[table]()), results)
+    write = store.upsert if keep_earlier else store.replace
+    concurrently(store.spark, lambda table: write(table, analyses[table]()), results)
 
 
 def last_full_days(source: TableSource, days: int = 7) -> Period | None:

@@ -63,6 +63,15 @@ class Period:
         """Whole UTC days, beginning with ``first``."""
         return cls(midnight(first), midnight(first + timedelta(days=days)))
 
+    @classmethod
+    def of_micros(cls, first: int, last: int) -> "Period":
+        """The instants from ``first`` to ``last`` inclusive, in microseconds since the epoch."""
+        return cls(*(_EPOCH + timedelta(microseconds=end) for end in (first, last + 1)))
+
+    def padded_by(self, margin: timedelta) -> "Period":
+        """The period with ``margin`` added at either end."""
+        return Period(self.since and self.since - margin, self.until and self.until + margin)
+
     def widened_to(self, width: timedelta) -> "Period":
         """The shortest period of whole epoch-aligned windows that covers this one."""
         return Period(

@@ -14,9 +14,10 @@ and a table must have one writer at a time.
 
 import logging
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import date
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from pagepulse.tables import WRITE_ORDER, Table
 
 # This many folders are merged into one, as many of those into a larger one, and so on.
 COMPACT_AFTER = 16
+# Folders of this size are not rewritten merely to make them fewer.
+LARGE_FOLDER_BYTES = 128 * 1024 * 1024
 
 _DIGITS = 10
 _WRITE_NAME = re.compile(r"write=(?:(\d+)-)?(\d+)")
@@ -108,7 +111,8 @@ class FileStore:
             extent = extent or extent_of(rows, table)
             folders = self._folders(table, extent.days)
             stored = self._scan(table, _current(folders)).where(extent.offsets)
-            rows = rows.join(stored, list(table.key), "left_anti")
+            if folders and not stored.isEmpty():
+                rows = rows.join(stored, list(table.key), "left_anti")
         self._add(table, rows, _next_number(folders))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -127,7 +131,7 @@ class FileStore:
         self._replace(table, rows, self._folders(table, days))
 
     def compact(self, table: Table) -> None:
-        """Rewrite as one folder each day that is made up of several."""
+        """Rewrite as one folder each day that several writes have fragmented."""
         self._merge(table, 0, _next_number(self._folders(table)) - 1)
 
     def superseded(self) -> list[str]:
@@ -178,11 +182,19 @@ class FileStore:
         self._write(table, rows, number, number)
 
     def _merge(self, table: Table, first: int, last: int) -> None:
-        inside = [f for f in _current(self._folders(table)) if first <= f.first and f.last <= last]
-        siblings = Counter(folder.parent for folder in inside)
-        crowded = [folder for folder in inside if siblings[folder.parent] > 1]
-        if crowded:
-            self._write(table, self._scan(table, crowded), first, last)
+        siblings = defaultdict(list)
+        for folder in _current(self._folders(table)):
+            if first <= folder.first and folder.last <= last:
+                siblings[folder.parent].append(folder)
+        groups = (group for group in siblings.values() if self._worth_merging(table, group))
+        if folders := [folder for group in groups for folder in group]:
+            self._write(table, self._scan(table, folders), first, last)
+
+    def _worth_merging(self, table: Table, folders: list[_Folder]) -> bool:
+        if len(folders) < 2:
+            return False
+        sizes = (self._files.size_of(folder.path) for folder in folders)
+        return table.combine is not None or fmean(sizes) < LARGE_FOLDER_BYTES
 
     def _replace(self, table: Table, rows: DataFrame, folders: list[_Folder]) -> None:
         number = _next_number(folders)

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+
 _BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
 
 
@@ -17,5 +18,5 @@ def file_stream_reader(spark: SparkSession, options: Mapping[str, str]) -> DataS
     reader = spark.readStream.options(**options)
     if _BATCH_LIMITS.isdisjoint(name.lower() for name in options):
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        reader.option("maxBytesPerTrigger", partitions * _BYTES_PER_SHUFFLE_PARTITION)
+        reader.option("maxBytesPerTrigger", partitions * BYTES_PER_SHUFFLE_PARTITION)
     return reader

@@ -25,6 +25,10 @@ class FileSystem:
         entries = self._system.globStatus(self._path(pattern)) or []
         return [entry.getPath().toString() for entry in entries]
 
+    def size_of(self, folder: str) -> int:
+        """The bytes in all the files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(folder))

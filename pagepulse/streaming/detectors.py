@@ -113,7 +113,6 @@ def start_edit_alerts(
 
 def _touched_totals(batch: Batch, table: Table, counts: DataFrame, width: timedelta) -> DataFrame:
     """The batch's ``counts`` plus the stored ones, for just the windows that the batch touches."""
-    stored = batch.earlier(table, batch.window_days(width))
-    touched = counts.select(*TITLE_WINDOW).distinct()
-    stored = join_lookup(stored, touched, TITLE_WINDOW, "left_semi")
+    touched = batch.distinct_keys(counts, TITLE_WINDOW)
+    stored = join_lookup(batch.earlier_near(table, width), touched, TITLE_WINDOW, "left_semi")
     return _add_up(counts.unionByName(stored), table.key)

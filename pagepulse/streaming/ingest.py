@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.operators.events import STORED_FIELDS, decode_messages, parse_events, route_events
+from pagepulse.operators.events import (
+    STORED_FIELDS,
+    at_change_time,
+    decode_messages,
+    parse_events,
+    route_events,
+)
 from pagepulse.runtime import cached, concurrently
 from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
@@ -23,16 +29,25 @@ def start_ingest(
     store: Store,
     progress: Progress,
     tables: Collection[Table] = EVENT_TABLES,
+    by_change_time: bool = False,
 ) -> StreamingQuery:
     """Route every message into the archive, the base table and the table of its type.
 
     The log is read and parsed once for all tables, and the stream ends when any write fails. Each
     table takes only the messages it lacks. So nothing is lost or doubled by a redelivery, by a
     crash between two tables, or by starting afresh over tables that already hold rows.
+
+    With ``by_change_time`` events are dated by when the change was made, where the payload says
+    so. A store must always be filled in the same one of the two ways.
     """
 
+    def parsed(archived: DataFrame) -> DataFrame:
+        if by_change_time:
+            return at_change_time(parse_events(archived, [*STORED_FIELDS, "change_time"]))
+        return parse_events(archived)
+
     def ingest(deliveries: DataFrame, _number: int) -> None:
-        with cached(parse_events(deliveries.distinct())) as events:
+        with cached(parsed(deliveries.distinct())) as events:
             routed, extent = route_events(events, tables), extent_of(events, RAW_EVENTS)
 
             def insert(table: Table) -> None:

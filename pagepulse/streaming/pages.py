@@ -79,7 +79,7 @@ def start_quick_deletions(
     is_creation = F.col("is_creation")
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
-        new, old = batch.rows, batch.earlier(_LIFE_EVENTS, batch.days_within(within))
+        new, old = batch.rows, batch.earlier_near(_LIFE_EVENTS, within)
         all_deletions = new.unionByName(old).where(~is_creation)
         of_new_pages = quick_deletions(new.where(is_creation), all_deletions, within)
         of_old_pages = quick_deletions(old.where(is_creation), new.where(~is_creation), within)

@@ -1,13 +1,13 @@
 """Live revert candidates that stay right when edits arrive out of order.
 
 Every stored edit remembers the size of the edit before it. A batch therefore reorders only its
-own titles, and only from its earliest day on: what came before that day is known from the title's
+own titles, and only from its earliest time on: what came before that is known from the title's
 first edit since, or else from the title's latest edit.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.reverts import resembles_previous, with_previous_size
-from pagepulse.settings import DEFAULTS, Thresholds, midnight
+from pagepulse.settings import DEFAULTS, Period, Thresholds
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, start_folding
 from pagepulse.tables import Table, event_table, last_write
@@ -36,7 +36,10 @@ LIVE_REVERTS = replace(
     event_table("live_reverts", _EDIT_SCHEMA), combine=last_write, standing="prev_diff IS NOT NULL"
 )
 
-_EDITS = replace(event_table("live_reverts_edits", _EDIT_SCHEMA), combine=last_write)
+# With title and time in the key, Spark can select by them before it combines the writes.
+_EDITS = replace(
+    event_table("live_reverts_edits", _EDIT_SCHEMA), key=(*_ORDER, "title"), combine=last_write
+)
 _LATEST = Table(
     "live_reverts_latest",
     "title string, event_time timestamp, id bigint, partition int, size_diff bigint",
@@ -57,7 +60,7 @@ def start_revert_candidates(
         candidates = changed.where(matches | matched).withColumn(
             "prev_diff", F.when(matches, F.col("prev_diff"))
         )
-        latest = _latest_edits(batch.rows, _LATEST.key)
+        latest = _latest_edits(changed, _LATEST.key)
         return {LIVE_REVERTS: candidates, _EDITS: changed, _LATEST: latest}
 
     sized = with_edit_size(edits).select(*_ORDER, "title", "user", "wiki", "size_diff")
@@ -66,14 +69,13 @@ def start_revert_candidates(
 
 def _relinked(batch: Batch) -> DataFrame:
     """The batch's edits, and the stored ones whose ``prev_diff`` it changes."""
-    first_day = min(batch.days)
-    days = [day for day in batch.store.days(_EDITS) if day >= first_day]
-    titles = batch.rows.select("title").distinct()
-    stored = join_lookup(batch.earlier(_EDITS, days), titles, ["title"], "left_semi")
+    onwards = Period(since=batch.spans[0].since)
+    titles = batch.distinct_keys(batch.rows, ["title"])
+    stored = join_lookup(batch.earlier_during(_EDITS, [onwards]), titles, ["title"], "left_semi")
     latest = join_lookup(batch.earlier(_LATEST), titles, ["title"], "left_semi")
     context = {
         "stored": stored.withColumnRenamed("prev_diff", "stored_prev_diff"),
-        "lead-in": _lead_ins(stored, latest, first_day),
+        "lead-in": _lead_ins(stored, latest, onwards.since),
     }
     arrived = batch.rows.withColumn("source", F.lit("batch"))
     timeline = union_all([arrived, batch.keep(union_labelled(context, "source"))])
@@ -83,8 +85,8 @@ def _relinked(batch: Batch) -> DataFrame:
     )
 
 
-def _lead_ins(stored: DataFrame, latest: DataFrame, first_day: date) -> DataFrame:
-    """Per title, a stand-in edit just before ``first_day`` with the size of the last real one."""
+def _lead_ins(stored: DataFrame, latest: DataFrame, since: datetime) -> DataFrame:
+    """Per title, a stand-in edit just before ``since`` with the size of the last real one."""
     witnesses = union_all(
         [
             stored.withColumns({"rank": F.lit(0), "size": F.col("prev_diff")}),
@@ -93,7 +95,7 @@ def _lead_ins(stored: DataFrame, latest: DataFrame, first_day: date) -> DataFram
     )
     return witnesses.groupBy("title").agg(
         F.min_by("size", F.struct("rank", *_ORDER)).alias("size_diff"),
-        F.lit(midnight(first_day) - timedelta(microseconds=1)).alias("event_time"),
+        F.lit(since - timedelta(microseconds=1)).alias("event_time"),
         F.lit(0).alias("id"),
         F.lit(0).alias("partition"),
     )

@@ -2,19 +2,21 @@
 
 The live jobs promise that no row is dropped for being late. Spark's own state would then have to
 grow for ever, so they keep what they must remember in tables instead. Those are laid out by day,
-a batch reads only the days it touches, and it writes only its own rows.
+a batch reads only the times it touches, and it writes only its own rows.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagepulse.functions.clock import DAY, interval, utc_day
+from pagepulse.functions.clock import interval, utc_day
 from pagepulse.runtime import cached, concurrently
+from pagepulse.settings import Period
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.filesystem import FileSystem
 from pagepulse.tables import Table
@@ -40,30 +42,55 @@ class Progress:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch's ``rows``, their UTC ``days``, and the tables as they were before it."""
+    """A micro-batch, and the tables as they were before it.
+
+    Attributes:
+        rows: The batch's rows.
+        spans: For each UTC day of the rows, in order, the period from its first to its last row.
+        number: The batch's place in the stream, from 0.
+        store: Where earlier batches left their rows.
+        caches: What has been cached for this batch.
+    """
 
     rows: DataFrame
-    days: Collection[date]
+    spans: Sequence[Period]
     number: int
     store: FileStore
     caches: ExitStack
 
+    @property
+    def days(self) -> list[date]:
+        """The UTC days of the rows."""
+        return [span.since.date() for span in self.spans]
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the batch has been written."""
         return self.caches.enter_context(cached(rows))
 
+    def distinct_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The values of ``key`` in some of the batch's rows, to look up earlier rows by.
+
+        They are computed at once, so Spark decides from their real size whether to broadcast them
+        or to shuffle the earlier rows. The first batch has nothing to look up.
+        """
+        keys = rows.select(*key).distinct()
+        if self.number:
+            self.keep(keys).count()
+        return keys
+
     def earlier(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """What earlier batches left in a table. A failed try at this batch is not seen."""
         return self.store.read_days(table, days, before=self.number)
 
-    def days_within(self, reach: timedelta) -> set[date]:
-        """The days on which something at most ``reach`` from one of the rows can lie."""
-        margin = -(-reach // DAY)
-        return {day + shift * DAY for day in self.days for shift in range(-margin, margin + 1)}
+    def earlier_during(self, table: Table, periods: Sequence[Period]) -> DataFrame:
+        """At least those ``earlier`` rows whose time lies in one of some ascending periods."""
+        days = [day for day in self.store.days(table) if any(p.touches(day) for p in periods)]
+        overall = Period(periods[0].since, periods[-1].until)
+        return self.earlier(table, days).where(overall.contains(table.time_column))
 
-    def window_days(self, width: timedelta) -> set[date]:
-        """The days on which the tumbling windows holding the rows can start."""
-        return self.days_within(width if DAY % width else timedelta(0))
+    def earlier_near(self, table: Table, reach: timedelta) -> DataFrame:
+        """At least those ``earlier`` rows whose time is within ``reach`` of one of the batch's."""
+        return self.earlier_during(table, [span.padded_by(reach) for span in self.spans])
 
 
 Step = Callable[[Batch], Mapping[Table, DataFrame]]
@@ -98,9 +125,14 @@ def start_folding(
     def fold(rows: DataFrame, number: int) -> None:
         with ExitStack() as caches:
             rows = caches.enter_context(prepare(rows))
-            days = [day for (day,) in rows.select(utc_day("event_time")).distinct().collect()]
-            if days:
-                added = step(Batch(rows, days, number, store, caches))
+            if spans := _daily_spans(rows):
+                added = step(Batch(rows, spans, number, store, caches))
                 concurrently(spark, lambda t: store.append_batch(t, added[t], number), added)
 
     return progress.start(stream.writeStream.foreachBatch(fold))
+
+
+def _daily_spans(rows: DataFrame) -> list[Period]:
+    instant = F.unix_micros("event_time")
+    days = rows.groupBy(utc_day("event_time")).agg(F.min(instant), F.max(instant))
+    return [Period.of_micros(first, last) for _, first, last in sorted(days.collect())]

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagepulse.sources import file_stream
 from pagepulse.sources.feed import stream_text_feed
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.message_log import FileLog
@@ -101,6 +102,25 @@ def test_neither_an_idle_run_nor_fresh_progress_touches_stored_rows(store, progr
     assert_ingested(store, 12)
 
 
+def test_events_dated_by_their_change_are_still_stored_once(store, progress, arrivals):
+    late = message(0, {"meta": {"dt": "2025-03-03T00:00:00Z"}}, at(days=2))
+    for _ in range(2):
+        arrivals.deliver(MESSAGES, [late, message(1, {}, at(days=2))])
+    messages = arrivals.stream(MESSAGES)
+    start_ingest(messages, store, progress, [EVENTS_BASE], by_change_time=True).awaitTermination()
+    assert rows_of(store.read(EVENTS_BASE), "id", "event_time") == [(0, MONDAY), (1, at(days=2))]
+
+
+def test_a_backlog_of_files_is_taken_in_batches(store, progress, arrivals, monkeypatch):
+    monkeypatch.setattr(file_stream, "BYTES_PER_SHUFFLE_PARTITION", 1)
+    for offsets in (range(4), range(8)):
+        arrivals.deliver(MESSAGES, changes(offsets))
+    ingest = start_ingest(arrivals.export.stream(MESSAGES), store, progress)
+    ingest.awaitTermination()
+    assert ingest.lastProgress.batchId == 1
+    assert_ingested(store, 8)
+
+
 def test_a_running_ingest_picks_up_new_messages(store, progress, arrivals):
     arrivals.deliver(MESSAGES, changes(range(4)))
     continuous = Progress(progress.location, every=timedelta(milliseconds=100))

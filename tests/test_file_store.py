@@ -89,6 +89,14 @@ def test_merging_in_tiers_leaves_older_merges_alone(spark, store, monkeypatch):
     ]
 
 
+def test_large_folders_are_not_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(file_store, "LARGE_FOLDER_BYTES", 1)
+    for number in range(2):
+        store.append(EVENTS_BASE, on_days(spark, 0, first_id=number))
+    store.compact(EVENTS_BASE)
+    assert store.superseded() == []
+
+
 def test_a_withdrawn_row_stays_withdrawn_when_later_writes_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr(file_store, "COMPACT_AFTER", 2)
     table = replace(COUNTS, standing="total IS NOT NULL")
