@@ -49,8 +49,13 @@ _UTC_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether text holds a JSON value of any kind; false for null."""
-    return F.try_parse_json(text).isNotNull()
+    """Whether text holds a JSON value of any kind; false for null.
+
+    Nearly all payloads are objects, and those are only skimmed instead of being built.
+    """
+    skimmed = F.from_json(text, _schema_of([]), _STRICT_JSON)
+    flawless = F.struct(F.lit(None).cast("string").alias("_flawed"))
+    return skimmed.eqNullSafe(flawless) | _parses(text)
 
 
 def json_kind(value: Column) -> Column:
@@ -76,7 +81,7 @@ def with_payload_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFra
     parsed = rows.select("*", F.explode(F.array(parse)).alias("_payload"))
     # The typed parser reports a mistyped field and truncated text alike, and returns what it
     # read of either. Only those few rows are parsed again, to tell the two apart.
-    readable = F.col("_payload._flawed").isNull() | is_json("raw_json")
+    readable = F.col("_payload._flawed").isNull() | _parses("raw_json")
     checked = parsed.withColumn("_readable", readable)
     return checked.selectExpr(
         *(f"`{name}`" for name in rows.columns),
@@ -84,6 +89,10 @@ def with_payload_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFra
     )
 
 
+def _parses(text: Column | str) -> Column:
+    return F.try_parse_json(text).isNotNull()
+
+
 def _schema_of(fields: Iterable[Field]) -> str:
     members = defaultdict(list)
     for field in fields:

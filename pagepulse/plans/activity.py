@@ -10,7 +10,11 @@ from pagepulse.tables import EVENTS_BASE, MESSAGES, PAGE
 
 
 def wiki_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per wiki."""
+    """Events per wiki.
+
+    Shows where the traffic is. Every type counts, bots too; unreadable events fall under a null
+    wiki.
+    """
     return activity.wiki_counts(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -18,7 +22,10 @@ WIKI_EVENT_COUNTS_SQL = "SELECT wiki, count(*) AS event_count FROM events_base G
 
 
 def user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's events that are not automated."""
+    """Each user's events that are not automated.
+
+    Bots would drown out people, so an event counts only if it is known not to be a bot's.
+    """
     return activity.user_activity(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -28,7 +35,10 @@ SELECT "user", count(*) AS activity_count FROM events_base WHERE NOT bot GROUP B
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute windows in which a title has more than five events."""
+    """The ten-minute windows in which a title has more than five events.
+
+    A burst on one title usually means news or trouble. All types and wikis count together.
+    """
     return activity.trending_pages(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -36,7 +46,10 @@ TRENDING_PAGES_SQL = f"SELECT * FROM {trending_in('events_base')}"
 
 
 def trending_human_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending pages of each wiki, counting only edits made by people."""
+    """Trending pages of each wiki, counting only edits made by people.
+
+    A stricter view than ``trending_pages``, which bot runs and log entries can set off.
+    """
     edits = activity.human_edits(read(spark, data_dir, EVENTS_BASE))
     return activity.trending_pages(edits, page_key=PAGE)
 
@@ -48,7 +61,10 @@ SELECT * FROM {trending_in("human_edits", "wiki, title")}
 
 
 def trending_by_change_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending titles from raw messages, by when each change was made."""
+    """Trending titles from raw messages, by when each change was made.
+
+    A capture that catches up after a stall records many changes at once, which fakes a burst.
+    """
     events = distinct_events(read(spark, data_dir, MESSAGES), ["title", "change_time"])
     return activity.trending_pages(at_change_time(events))
 
@@ -62,7 +78,10 @@ SELECT * FROM {trending_in("changes")}
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity by type and automation for each wiki and day, each wiki, and overall."""
+    """Activity by type and automation for each wiki and day, each wiki, and overall.
+
+    One table serves a drill-down report; ``level`` tells a total from a wiki that is null.
+    """
     return activity.activity_rollup(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -80,7 +99,10 @@ GROUP BY ROLLUP (wiki, day) HAVING count(*) > 0
 
 
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a wiki is far busier than over the 24 hours before."""
+    """The hours in which a wiki is far busier than over the 24 hours before.
+
+    Each wiki is measured against itself, so a surge on a small one shows as well as on a large one.
+    """
     return activity.activity_spikes(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -104,7 +126,10 @@ FROM baselines WHERE round(z_score, 12) > 3
 
 
 def daily_rhythm_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a wiki is far busier or quieter than is usual at that time of day."""
+    """The hours in which a wiki is far busier or quieter than is usual at that time of day.
+
+    Finds what ``activity_spikes`` cannot: outages, and nights that are as busy as days.
+    """
     return activity.rhythm_breaks(read(spark, data_dir, EVENTS_BASE))
 
 

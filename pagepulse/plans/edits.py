@@ -10,7 +10,10 @@ from pagepulse.tables import EVENTS_EDIT
 
 
 def suspicious_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that change more than 5000 bytes."""
+    """The edits that change more than 5000 bytes.
+
+    Blanking a page or pasting a wall of text are the commonest forms of vandalism.
+    """
     return edits.suspicious_edits(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -20,7 +23,10 @@ SELECT wiki, event_time, title, "user", size_diff FROM {SIZED_EDITS} WHERE size_
 
 
 def edit_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, mean and standard deviation of all edit sizes."""
+    """The number, mean and standard deviation of all edit sizes.
+
+    This is the baseline against which edits are scored as anomalous.
+    """
     return edits.size_stats(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -31,7 +37,10 @@ FROM {SIZED_EDITS}
 
 
 def edit_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits whose size has a z-score above 3 among all edits."""
+    """The edits whose size has a z-score above 3 among all edits.
+
+    Unlike the fixed bound of ``suspicious_edits``, this one moves with the data.
+    """
     return edits.size_anomalies(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -41,7 +50,10 @@ SELECT wiki, event_time, title, "user", z_score FROM {SCORED_EDITS} WHERE z_scor
 
 
 def anomalies_per_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits whose size has a z-score above 3 among the edits of their wiki."""
+    """The edits whose size has a z-score above 3 among the edits of their wiki.
+
+    What is routine on a wiki of long articles can be glaring on a wiki of short entries.
+    """
     return edits.wiki_size_anomalies(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -55,7 +67,10 @@ FROM {SIZED_EDITS} QUALIFY z_score > 3
 
 
 def revert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits within 50 bytes of the size of their title's previous edit."""
+    """The edits within 50 bytes of the size of their title's previous edit.
+
+    Undoing an edit changes about as many bytes as it did, so this needs no revision numbers.
+    """
     return reverts.revert_candidates(read(spark, data_dir, EVENTS_EDIT)).select(
         "id", "title", "event_time", "user", "wiki", *EDIT_FIELDS, "size_diff", "prev_diff"
     )
@@ -69,7 +84,10 @@ FROM {SCORED_EDITS} WHERE abs(size_diff - prev_diff) < 50
 
 
 def confirmed_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that restore the length a page had before the revision they replace."""
+    """The edits that restore the length a page had before the revision they replace.
+
+    Following revisions instead of record times gives few false alarms, and names who was undone.
+    """
     return reverts.confirmed_reverts(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -84,7 +102,10 @@ QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.id) = 1
 
 
 def mutual_revert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users who have reverted each other."""
+    """The pairs of users who have reverted each other.
+
+    Reverts in one direction are mostly patrolling; in both, they point to a dispute.
+    """
     return reverts.mutual_revert_pairs(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -99,7 +120,10 @@ GROUP BY ALL HAVING a_reverts_b > 0 AND b_reverts_a > 0
 
 
 def revert_delay_by_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly each wiki undoes the edits that it does undo."""
+    """How quickly each wiki undoes the edits that it does undo.
+
+    A long delay means that bad edits stay visible, and that the wiki needs more patrollers.
+    """
     return reverts.revert_delays(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -115,7 +139,10 @@ FROM delays GROUP BY wiki
 
 
 def revert_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reverts that are a user's fourth or later on one page within 24 hours."""
+    """The reverts that are a user's fourth or later on one page within 24 hours.
+
+    Many wikis allow three a day, and treat any more as edit warring.
+    """
     return reverts.revert_limit_breaches(read(spark, data_dir, EVENTS_EDIT))
 
 

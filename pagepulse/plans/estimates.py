@@ -10,17 +10,26 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a user sketch per wiki and day, and estimate distinct users at every level."""
+    """Store a user sketch per wiki and day, and estimate distinct users at every level.
+
+    Distinct counts cannot be added up, but sketches can, so totals need no second look at events.
+    """
     store = scratch_store(spark)
     store_user_sketches(open_source(spark, data_dir), store)
     return sketches.distinct_user_estimates(store.read(USER_SKETCHES))
 
 
 def approx_edit_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50th, 90th, 95th and 99th percentile of each wiki's edit sizes."""
+    """The 50th, 90th, 95th and 99th percentile of each wiki's edit sizes.
+
+    Sizes have a long tail, so these say more about a sensible threshold than the mean does.
+    """
     return sketches.size_percentiles(read(spark, data_dir, EVENTS_EDIT))
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that hold at least one in ten thousand events."""
+    """The titles that hold at least one in ten thousand events.
+
+    A summary of fixed size finds them without shuffling a count for every title.
+    """
     return sketches.heavy_titles(read(spark, data_dir, EVENTS_BASE))

@@ -45,7 +45,10 @@ FROM parsed WHERE type = 'new'
 
 
 def feed_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture the feed, and return every payload as it was published or rejected."""
+    """Capture the feed, and return every payload as it was published or rejected.
+
+    A broken payload must neither stop the capture nor vanish, so it goes to a quarantine.
+    """
     store = scratch_store(spark)
     log, lines = FileLog(store), stream(spark, data_dir, FEED_LINES)
     start_capture(lines, log, store, progress_in(store)).awaitTermination()
@@ -65,7 +68,10 @@ FROM {FEED_PAYLOADS}
 
 
 def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the message log, and return the rows of all five event tables."""
+    """Ingest the message log, and return the rows of all five event tables.
+
+    Payloads are parsed here once, so that every analysis can read plain columns.
+    """
     store = scratch_store(spark)
     start_ingest(stream(spark, data_dir, MESSAGES), store, progress_in(store)).awaitTermination()
     rows = union_labelled({table.name: store.read(table) for table in EVENT_TABLES}, "table_name")
@@ -81,7 +87,10 @@ SELECT 'raw_events' AS table_name, "partition", id, event_time, raw_json FROM pa
 
 
 def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest as a consumer that joined when the log's last day began; return its base table."""
+    """Ingest as a consumer that joined when the log's last day began; return its base table.
+
+    A new deployment wants current events at once, not after the whole backlog.
+    """
     store, backlog = scratch_store(spark), read(spark, data_dir, MESSAGES)
     progress = progress_in(store)
     last_day = backlog.agg(utc_day(F.max("timestamp"))).first()[0]
@@ -102,7 +111,10 @@ FROM messages JOIN starts USING ("partition") WHERE id >= first_id
 
 
 def parsed_event_tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tap the parsed stream into files, and return every delivery it emitted."""
+    """Tap the parsed stream into files, and return every delivery it emitted.
+
+    Seeing the fields next to their text, copies and all, shows why a payload was misread.
+    """
     store, messages = scratch_store(spark), stream(spark, data_dir, MESSAGES)
     path = f"{store.root}/tap"
     start_tap(messages, progress_in(store), "parquet", path=path).awaitTermination()
@@ -117,7 +129,10 @@ FROM {DELIVERIES}
 
 
 def republish_stored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored edits as messages, and return those parsed again."""
+    """Publish the stored edits as messages, and return those parsed again.
+
+    The log forgets old messages, so this is how a new consumer gets the history.
+    """
     log = FileLog(scratch_store(spark))
     event_store.republish_edits(open_source(spark, data_dir), log)
     fields = ["type", "title", "user", "wiki", *EDIT_FIELDS]
@@ -126,7 +141,10 @@ def republish_stored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def base_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the message log over a stored copy of the base table, and return the outcome."""
+    """Write the message log over a stored copy of the base table, and return the outcome.
+
+    Reading the log again mends rows that were stored incomplete, which inserting cannot.
+    """
     store = scratch_store(spark)
     event_store.load_events(open_source(spark, data_dir), store, [EVENTS_BASE])
     event_store.upsert_base_events(read(spark, data_dir, MESSAGES), store)
@@ -147,7 +165,10 @@ WHERE id NOT IN (SELECT id FROM updates WHERE "partition" = 0)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair stored copies of the event tables from the archive, and return the rows added."""
+    """Repair stored copies of the event tables from the archive, and return the rows added.
+
+    The archive keeps every payload whole, so rows that a table missed can be made again.
+    """
     store = scratch_store(spark)
     event_store.load_events(open_source(spark, data_dir), store)
     added = event_store.backfill(read(spark, data_dir, RAW_EVENTS), store)
@@ -167,7 +188,10 @@ SELECT * EXCLUDE ("partition") FROM ({_ROUTED_SQL}) ANTI JOIN present USING (tab
 
 
 def event_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the event tables by day, reload each one's latest day, and summarise every day."""
+    """Store the event tables by day, reload each one's latest day, and summarise every day.
+
+    With a folder per day, a run over a period reads and replaces nothing outside it.
+    """
     source, store = open_source(spark, data_dir), scratch_store(spark)
 
     def reload_latest_day(table: Table) -> None:

@@ -12,12 +12,18 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, MESSAGES
 
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small and large editors, by k-means on each user's mean edit size."""
+    """Small and large editors, by k-means on each user's mean edit size.
+
+    Separates those who fix details from those who write or remove whole sections.
+    """
     return clustering.cluster_by_size(users.user_edit_features(spark, data_dir))
 
 
 def user_clusters_best_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small and large editors, by the best of all cuts through their mean edit sizes."""
+    """Small and large editors, by the best of all cuts through their mean edit sizes.
+
+    K-means may settle differently from run to run; this split is always the same.
+    """
     return clustering.best_two_way_cut(users.user_edit_features(spark, data_dir))
 
 
@@ -39,27 +45,42 @@ FROM (SELECT *, coalesce(avg_diff > (FROM best), false)::INT AS cluster FROM poi
 
 
 def user_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save clusters fitted to the stored edits, and label the users of new messages with them."""
+    """Save clusters fitted to the stored edits, and label the users of new messages with them.
+
+    With the centres fixed, labels given on different days can be compared.
+    """
     path = f"{scratch_folder(spark)}/model"
     train_user_model(read(spark, data_dir, EVENTS_EDIT), path)
     return score_users(read(spark, data_dir, MESSAGES), path)
 
 
 def user_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four editing styles, by k-means on volume, size, breadth and removals."""
+    """Four editing styles, by k-means on volume, size, breadth and removals.
+
+    Size alone cannot tell a patroller, who removes a little everywhere, from a casual author.
+    """
     return clustering.cluster_by_style(editing_styles(read(spark, data_dir, EVENTS_EDIT)))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of mean edit size for each k from 2 to 6, with their squared errors."""
+    """The clusters of mean edit size for each k from 2 to 6, with their squared errors.
+
+    Where the error stops falling steeply, further clusters add little.
+    """
     return clustering.sweep_cluster_counts(users.user_edit_features(spark, data_dir))
 
 
 def bot_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's chance of being a bot, learned from behaviour."""
+    """Each user's chance of being a bot, learned from behaviour.
+
+    The bot flag is set by the account itself and is often missing, so it cannot be relied on.
+    """
     return classifiers.bot_scores(read(spark, data_dir, EVENTS_BASE))
 
 
 def revert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each edit of the latest week is undone, learned from the weeks before."""
+    """The chance that each edit of the latest week is undone, learned from the weeks before.
+
+    Patrollers can then look at the riskiest edits first.
+    """
     return classifiers.revert_scores(read(spark, data_dir, EVENTS_EDIT))

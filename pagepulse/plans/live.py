@@ -19,7 +19,10 @@ def _run(start: Callable[..., StreamingQuery], table: Table, *inputs: DataFrame)
 
 
 def stream_wiki_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per wiki, kept current from the message stream."""
+    """Events per wiki, kept current from the message stream.
+
+    The dashboard's traffic chart then need not wait for the next batch run.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(counters.start_wiki_counts, counters.LIVE_WIKI_COUNTS, messages)
 
@@ -31,7 +34,10 @@ FROM {DISTINCT_MESSAGES} GROUP BY wiki
 
 
 def stream_edits_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, edits and bot edits per minute, kept current from the message stream."""
+    """Events, edits and bot edits per minute, kept current from the message stream.
+
+    This is the pulse of the wikis. A late message corrects the minute it belongs to.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(counters.start_minute_counts, counters.LIVE_MINUTE_COUNTS, messages)
 
@@ -44,7 +50,10 @@ FROM {DISTINCT_MESSAGES} GROUP BY ALL
 
 
 def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending titles, found live in the message stream."""
+    """Trending titles, found live in the message stream.
+
+    A window is stored as soon as it trends, while there is still time to react.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(detectors.start_trending, detectors.LIVE_TRENDING, messages)
 
@@ -53,7 +62,10 @@ STREAM_TRENDING_PAGES_SQL = f"SELECT * FROM {trending_in(DISTINCT_MESSAGES)}"
 
 
 def stream_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edit wars, found live in the message stream."""
+    """Edit wars, found live in the message stream.
+
+    A war is stored while it is being fought, and its counts grow with it.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(detectors.start_edit_wars, detectors.LIVE_EDIT_WARS, messages)
 
@@ -62,7 +74,10 @@ STREAM_EDIT_WARS_SQL = f"SELECT * FROM {wars_in(DISTINCT_MESSAGES)}"
 
 
 def stream_alerts_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trending and edit-war alerts raised so far, each once, as their windows closed."""
+    """The trending and edit-war alerts raised so far, each once, as their windows closed.
+
+    Meant for notifying people, where an alert can be neither repeated nor taken back.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(alerts.start_window_alerts, alerts.WINDOW_ALERTS, messages)
 
@@ -81,7 +96,10 @@ FROM {trending_in("messages")} WHERE window_start + INTERVAL 10 MINUTE <= (FROM
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on streamed edits that are oversized, or anomalous against the stored edits."""
+    """Alerts on streamed edits that are oversized, or anomalous against the stored edits.
+
+    The baseline is fixed beforehand, so that a wave of large edits cannot make itself look normal.
+    """
     messages, history = stream(spark, data_dir, MESSAGES), read(spark, data_dir, EVENTS_EDIT)
     return _run(detectors.start_edit_alerts, detectors.EDIT_ALERTS, messages, history)
 
@@ -100,7 +118,10 @@ FROM scored WHERE anomalous OR suspicious
 
 
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of the message stream once, however often it was sent or delivered."""
+    """Each change of the message stream once, however often it was sent or delivered.
+
+    The feed repeats itself after reconnecting, under new offsets but with the same change id.
+    """
     messages = stream(spark, data_dir, MESSAGES)
     return _run(changes.start_distinct_changes, changes.DISTINCT_CHANGES, messages)
 
@@ -115,7 +136,10 @@ QUALIFY change_id IS NULL
 
 
 def stream_revert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revert candidates, found live among edits that may arrive in any order."""
+    """Revert candidates, found live among edits that may arrive in any order.
+
+    A late edit changes what came before its successor, so it may add or withdraw a candidate.
+    """
     edits = stream(spark, data_dir, EVENTS_EDIT)
     found = _run(reverts.start_revert_candidates, reverts.LIVE_REVERTS, edits)
     return found.select("id", "title", "event_time", "user", "wiki", "size_diff", "prev_diff")
@@ -127,7 +151,10 @@ SELECT id, title, event_time, "user", wiki, size_diff, prev_diff FROM ({REVERT_C
 
 
 def page_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's latest length and revision, merged from the stream of edits."""
+    """Every page's latest length and revision, merged from the stream of edits.
+
+    Answers how a page stands now without going through its history.
+    """
     return _run(pages.start_page_state, pages.PAGE_STATE, stream(spark, data_dir, EVENTS_EDIT))
 
 
@@ -142,7 +169,10 @@ QUALIFY row_number() OVER (PARTITION BY wiki, title ORDER BY event_time DESC, id
 
 
 def stream_quick_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages deleted within an hour of their creation, matched live from two streams."""
+    """Pages deleted within an hour of their creation, matched live from two streams.
+
+    Such pages are mostly spam or tests, and their creators often try again.
+    """
     creations, logs = stream(spark, data_dir, EVENTS_NEW), stream(spark, data_dir, EVENTS_LOG)
     return _run(pages.start_quick_deletions, pages.QUICK_DELETIONS, creations, logs)
 

@@ -9,7 +9,10 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, EVENTS_LOG
 
 
 def log_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocks, deletions and the other logged actions of each wiki."""
+    """Blocks, deletions and the other logged actions of each wiki.
+
+    Shows what kind of work moderators do, and on how few of them it rests.
+    """
     return moderation.log_summary(read(spark, data_dir, EVENTS_LOG))
 
 
@@ -22,7 +25,10 @@ FROM events_log GROUP BY wiki, log_type, log_action
 
 
 def protection_after_wars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each war, with the first protection of its page within a day."""
+    """Each war, with the first protection of its page within a day.
+
+    Wars without one are those to which no moderator responded in that way.
+    """
     events, logs = read(spark, data_dir, EVENTS_BASE), read(spark, data_dir, EVENTS_LOG)
     return moderation.protections_after_wars(events, logs)
 
@@ -42,7 +48,10 @@ QUALIFY row_number() OVER (
 
 
 def blocks_after_suspicious_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each oversized edit, with the first block of its author within a day."""
+    """Each oversized edit, with the first block of its author within a day.
+
+    A block is a moderator's verdict, so this tells how well size alone points to abuse.
+    """
     edits, logs = read(spark, data_dir, EVENTS_EDIT), read(spark, data_dir, EVENTS_LOG)
     return moderation.blocks_after_oversized_edits(edits, logs)
 
@@ -60,7 +69,10 @@ QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY b.event_time, b.id) = 1
 
 
 def user_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line for each user with an oversized edit, anomaly, revert candidate or war."""
+    """One line for each user with an oversized edit, anomaly, revert candidate or war.
+
+    Someone who sets off several detectors deserves a look before anyone who sets off one.
+    """
     events, edits = read(spark, data_dir, EVENTS_BASE), read(spark, data_dir, EVENTS_EDIT)
     return moderation.flagged_users(events, edits)
 

@@ -9,7 +9,10 @@ from pagepulse.tables import EVENTS_EDIT, EVENTS_LOG, EVENTS_NEW
 
 
 def page_activity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rise or fall in daily edits of each page edited on at least three days."""
+    """The rise or fall in daily edits of each page edited on at least three days.
+
+    Finds slow changes of interest, which no ten-minute window shows.
+    """
     return pages.page_trends(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -30,7 +33,10 @@ FROM calendar LEFT JOIN daily USING (wiki, title, x) GROUP BY wiki, title
 
 
 def new_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits, editors and deletion of each new page during its first day."""
+    """The edits, editors and deletion of each new page during its first day.
+
+    Tells pages that others take up from those that are ignored or thrown out.
+    """
     tables = (EVENTS_NEW, EVENTS_EDIT, EVENTS_LOG)
     return pages.creation_outcomes(*(read(spark, data_dir, table) for table in tables))
 
@@ -51,7 +57,10 @@ FROM events_new n
 
 
 def revision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each revision's root and depth in the unbroken history that was captured of its page."""
+    """Each revision's root and depth in the unbroken history that was captured of its page.
+
+    Revisions give the true order of edits, and every further root of a page marks a lost change.
+    """
     return pages.revision_chains(read(spark, data_dir, EVENTS_EDIT))
 
 

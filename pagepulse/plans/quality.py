@@ -11,7 +11,10 @@ from pagepulse.tables import EVENTS_BASE, FEED_LINES, MESSAGES, POSITION, RAW_EV
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's volume, reconnections, bad payloads and resent payloads in each hour."""
+    """The feed's volume, reconnections, bad payloads and resent payloads in each hour.
+
+    A drop in edits may be a fault of the capture, and this is where that shows.
+    """
     return feed.feed_health(read(spark, data_dir, FEED_LINES))
 
 
@@ -28,7 +31,10 @@ FROM feed_lines LEFT JOIN judged USING (line_no) GROUP BY ALL
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort messages into an accepted table and a quarantine, and return each one's status."""
+    """Sort messages into an accepted table and a quarantine, and return each one's status.
+
+    Ingest keeps a flawed message silently, with null fields; here the flaw gets a name.
+    """
     store = scratch_store(spark)
     run_validation(read(spark, data_dir, MESSAGES), store)
     accepted = store.read(ACCEPTED_MESSAGES).withColumn("status", F.lit(quality.ACCEPTED))
@@ -50,7 +56,10 @@ FROM {DISTINCT_MESSAGES}
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and kinds of value in the payloads, and which of them the schema declares."""
+    """The keys and kinds of value in the payloads, and which of them the schema declares.
+
+    A fixed schema hides it when the feed adds a key or changes a type. This tells since when.
+    """
     return quality.payload_fields(read(spark, data_dir, MESSAGES))
 
 
@@ -68,7 +77,10 @@ GROUP BY ALL
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets that never arrived."""
+    """The runs of offsets that never arrived.
+
+    The times on either side of a gap say which stretch of the log to replay.
+    """
     return quality.offset_gaps(read(spark, data_dir, MESSAGES))
 
 
@@ -83,7 +95,10 @@ QUALIFY missing > 0
 
 
 def capture_lag_by_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each wiki's changes take to reach the message log."""
+    """How long each wiki's changes take to reach the message log.
+
+    Tells how far record times can be trusted, and how long live alerts should wait.
+    """
     return quality.capture_lag(read(spark, data_dir, MESSAGES))
 
 
@@ -97,7 +112,10 @@ GROUP BY wiki
 
 
 def archive_namespace_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits per wiki and namespace, recovered from the raw archive."""
+    """Edits per wiki and namespace, recovered from the raw archive.
+
+    Namespaces part articles from talk and user pages, but the event tables do not store them.
+    """
     return quality.namespace_activity(read(spark, data_dir, RAW_EVENTS))
 
 
@@ -109,7 +127,10 @@ FROM {parsed("raw_events")} WHERE type = 'edit' GROUP BY ALL
 
 
 def event_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages on which the base table and a typed table disagree."""
+    """The messages on which the base table and a typed table disagree.
+
+    Tables that are written separately drift apart; this lists what a backfill has to mend.
+    """
     typed = {name: read(spark, data_dir, table) for name, table in TYPED_TABLES.items()}
     return quality.reconcile(read(spark, data_dir, EVENTS_BASE), typed).drop("partition")
 

@@ -15,7 +15,10 @@ def _first_200(query: str, order: str) -> str:
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of events, active users and wikis."""
+    """The numbers of events, active users and wikis.
+
+    These are the dashboard's headline figures. Unlike its charts they cover every row.
+    """
     return reports.overview(
         activity.wiki_event_counts(spark, data_dir), activity.user_activity_counts(spark, data_dir)
     )
@@ -29,7 +32,10 @@ SELECT (SELECT count(*) FROM events_base) AS total_events,
 
 
 def report_events_per_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 wikis with the most events."""
+    """The 200 wikis with the most events.
+
+    Feeds the dashboard's bar chart of traffic.
+    """
     return reports.busiest_wikis(activity.wiki_event_counts(spark, data_dir))
 
 
@@ -37,7 +43,10 @@ REPORT_EVENTS_PER_WIKI_SQL = _first_200(activity.WIKI_EVENT_COUNTS_SQL, "event_c
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 users with the most events that are not automated."""
+    """The 200 users with the most events that are not automated.
+
+    Answers who does the most work by hand.
+    """
     return reports.most_active_users(activity.user_activity_counts(spark, data_dir))
 
 
@@ -45,7 +54,10 @@ TOP_ACTIVE_USERS_SQL = _first_200(activity.USER_ACTIVITY_COUNTS_SQL, 'activity_c
 
 
 def report_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 titles with the most events while they were trending."""
+    """The 200 titles with the most events while they were trending.
+
+    Feeds the dashboard's trending chart, with one bar per title.
+    """
     return reports.top_trending_titles(activity.trending_pages(spark, data_dir))
 
 
@@ -69,7 +81,10 @@ REPORT_TRENDING_WINDOWS_SQL = _first_200(
 
 
 def report_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 edit wars with the most edits."""
+    """The 200 edit wars with the most edits.
+
+    Feeds the dashboard's chart of users against edits, and the table under it.
+    """
     return reports.fiercest_wars(wars.edit_wars(spark, data_dir))
 
 
@@ -79,7 +94,10 @@ REPORT_EDIT_WARS_SQL = _first_200(
 
 
 def report_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 anomalous edits with the highest z-scores."""
+    """The 200 anomalous edits with the highest z-scores.
+
+    Feeds the dashboard's chart of scores by wiki, and the table under it.
+    """
     return reports.strongest_anomalies(edits.edit_size_anomalies(spark, data_dir))
 
 
@@ -89,7 +107,10 @@ REPORT_ANOMALIES_SQL = _first_200(
 
 
 def top_pages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most edited pages of every hour."""
+    """The ten most edited pages of every hour.
+
+    The latest hour says what is being worked on now; the others give it a history.
+    """
     return reports.hourly_top_pages(read(spark, data_dir, EVENTS_EDIT))
 
 

@@ -65,7 +65,10 @@ def _stored_results(store: Store) -> dict[str, DataFrame]:
 
 
 def analytics_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all eight analyses on the whole history, and return the stored results in one shape."""
+    """Run all eight analyses on the whole history, and return the stored results in one shape.
+
+    ``result`` names the analysis, and ``value`` holds its count, size or score.
+    """
     store = scratch_store(spark)
     analytics.run_analytics(open_source(spark, data_dir), store)
     return _RESULT_ROWS.conform(union_labelled(_stored_results(store), "result"))
@@ -94,7 +97,10 @@ FROM ({users.USER_EDIT_FEATURES_SQL})
 
 
 def analytics_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analyses on the last seven full days; return each result's size and total."""
+    """Run the analyses on the last seven full days; return each result's size and total.
+
+    A recent period costs less than all history, and is not judged by outdated statistics.
+    """
     source, store = open_source(spark, data_dir), scratch_store(spark)
     period = analytics.last_full_days(source)
     analytics.run_analytics(source, store, period=period or NO_TIME)
@@ -130,7 +136,10 @@ FROM expected LEFT JOIN results USING (result) GROUP BY ALL
 
 
 def dashboard_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the results and the dashboard built from them; return one row per panel and rank."""
+    """Store the results and the dashboard built from them; return one row per panel and rank.
+
+    A front end then loads a few small tables, and never has to aggregate anything.
+    """
     source, store = open_source(spark, data_dir), scratch_store(spark)
     analytics.run_analytics(source, store, results=dashboard.DASHBOARD_INPUTS)
     dashboard.run_dashboard(store)
@@ -163,7 +172,10 @@ FROM ({reports.DASHBOARD_OVERVIEW_SQL})
 
 
 def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from the feed to the dashboard, and return one row of counts."""
+    """Run every stage from the feed to the dashboard, and return one row of counts.
+
+    Each stage reads only what the one before it stored, as it does when they run apart.
+    """
     store = scratch_store(spark)
     lines = stream(spark, data_dir, FEED_LINES)
     run_end_to_end(lines, FileLog(store), store, progress_in(store).location)
@@ -208,7 +220,10 @@ FROM ({reports.DASHBOARD_OVERVIEW_SQL})
 
 
 def user_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store per-user counts from the base table, then write the message log's counts over them."""
+    """Store per-user counts from the base table, then write the message log's counts over them.
+
+    A count is replaced rather than added to, and ``run`` says which of the two wrote it.
+    """
     store = scratch_store(spark)
     later = distinct_events(read(spark, data_dir, MESSAGES), ["user", "bot"])
     incremental.upsert_user_activity(read(spark, data_dir, EVENTS_BASE), store, run=1)
@@ -226,7 +241,10 @@ SELECT * FROM (
 
 
 def anomalies_keyed_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run anomaly detection week by week, and return every edit that any run flagged."""
+    """Run anomaly detection week by week, and return every edit that any run flagged.
+
+    As edits grow larger the bar rises, and a recomputation would forget earlier findings.
+    """
     store = scratch_store(spark)
     incremental.record_weekly_anomalies(read(spark, data_dir, EVENTS_EDIT), store)
     history = store.read(incremental.ANOMALY_HISTORY)
@@ -249,7 +267,10 @@ FROM scored WHERE score > 3 GROUP BY ALL
 
 
 def trending_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trending table, then bring it up to date with the message log."""
+    """Store the trending table, then bring it up to date with the message log.
+
+    Gives what a recomputation would, while counting only the days that the messages span.
+    """
     source, store = open_source(spark, data_dir), scratch_store(spark)
     analytics.run_analytics(source, store, results=[analytics.TRENDING])
     incremental.refresh_trending(source, source.read(MESSAGES), store)

@@ -10,7 +10,10 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def user_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's mean edit size."""
+    """Each user's mean edit size.
+
+    This is the one measure by which ``user_clusters`` tells editors apart.
+    """
     return users.mean_edit_sizes(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -20,7 +23,10 @@ SELECT "user", coalesce(avg(size_diff), 0) AS avg_diff FROM {SIZED_EDITS} GROUP
 
 
 def user_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's working sessions, which a pause of half an hour ends."""
+    """Each user's working sessions, which a pause of half an hour ends.
+
+    The length and breadth of sittings describe how someone works better than totals do.
+    """
     return users.edit_sessions(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -41,7 +47,10 @@ FROM numbered GROUP BY "user", session
 
 
 def consistent_large_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who make oversized edits in at least three weeks running."""
+    """The users who make oversized edits in at least three weeks running.
+
+    One large edit may be an accident; a streak marks a prolific author or a persistent vandal.
+    """
     return users.large_edit_streaks(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -60,7 +69,10 @@ FROM streaks GROUP BY "user", streak HAVING weeks >= 3
 
 
 def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each week's first-time human editors who still edit in each later week."""
+    """The share of each week's first-time human editors who still edit in each later week.
+
+    Shows whether newcomers stay. The first week's cohort also holds everyone who was there before.
+    """
     return users.weekly_retention(human_edits(read(spark, data_dir, EVENTS_BASE)))
 
 

@@ -10,7 +10,10 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT
 
 
 def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute windows in which a title has over eight events by over three users."""
+    """The five-minute windows in which a title has over eight events by over three users.
+
+    Many hands on one page at once is the first sign of a dispute that needs a moderator.
+    """
     return wars.edit_wars(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -18,7 +21,10 @@ EDIT_WARS_SQL = f"SELECT * FROM {wars_in('events_base')}"
 
 
 def edit_wars_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edit wars in five-minute windows that start every minute."""
+    """Edit wars in five-minute windows that start every minute.
+
+    Fixed windows split a war that crosses their boundary, and may then miss both halves.
+    """
     return wars.sliding_edit_wars(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -34,7 +40,10 @@ GROUP BY ALL HAVING unique_users > 3 AND total_edits > 8
 
 
 def edit_war_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken runs of a title's war windows, each with its busiest user."""
+    """Unbroken runs of a title's war windows, each with its busiest user.
+
+    A long fight becomes one case to look at, instead of one alert every five minutes.
+    """
     return wars.war_episodes(read(spark, data_dir, EVENTS_BASE))
 
 
@@ -63,7 +72,10 @@ FROM members GROUP BY title, episode_start
 
 
 def edit_wars_with_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wars among a page's edits, with the reverts that tell a fight from a busy page."""
+    """Wars among a page's edits, with the reverts that tell a fight from a busy page.
+
+    Breaking news also draws a crowd, but its editors build on each other's work.
+    """
     return wars.wars_with_reverts(read(spark, data_dir, EVENTS_EDIT))
 
 
@@ -79,7 +91,10 @@ GROUP BY ALL HAVING unique_users > 3 AND total_edits > 8
 
 
 def edit_war_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users that shared wars connect, over any number of links."""
+    """The groups of users that shared wars connect, over any number of links.
+
+    Shows circles of accounts that keep meeting in disputes, even on different pages.
+    """
     return wars.war_groups(read(spark, data_dir, EVENTS_BASE))
 
 

@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on hot keys and the sizing of cached batches and written files lean on adaptive execution.
 _SETTINGS = {
+    # Joins on hot keys and the sizing of cached batches and written files need adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Caches last for one batch, which is too short for compressing them to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Only timestamps in this encoding carry the statistics by which scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

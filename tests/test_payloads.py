@@ -76,8 +76,9 @@ def test_only_lines_with_the_exact_prefix_carry_a_payload(spark):
 
 
 def test_json_of_any_kind_is_valid(spark):
-    valid = ["null", "42", '[{"a": 1}]', '"text"', '{"a": 1} trailing text']
-    invalid = ["", "{bad", "{'a': 1}", "plain text", '{"a": 1, "a": 2}', '{"z": NaN}']
+    valid = ["null", "42", "[]", '[{"a": 1}]', '"text"', "{}", '{"a": 1, "a": 2}', '{"a": 1} tail']
+    invalid = ["", " ", "{bad", "{'a': 1}", "plain text", '{"z": NaN}', '{"a": 01}', '{"a": 1,}']
+    invalid += ['{"a": [1}', '{"a": {"b": "\\x"}}', '{"a": "\t"}', '{"a": "cut', '{"a": 1', "[1,"]
     payloads = extract_payloads(feed(spark, *(f"data: {text}" for text in valid + invalid)))
     assert values_of(payloads.where("valid"), "payload") == sorted(valid)
 
