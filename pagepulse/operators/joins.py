@@ -49,7 +49,10 @@ def join_next_event(
     in time, so the work is linear however many rows and events share a key.
     """
     values = [name for name in events.columns if name not in keys]
-    questions = rows.withColumns({"_at": F.unix_micros(time), "_asks": F.lit(1), "_id": F.lit(0)})
+    # The order among the rows of one instant does not matter, but having one lets them be sliced.
+    questions = rows.withColumns(
+        {"_at": F.unix_micros(time), "_asks": F.lit(1), "_id": F.xxhash64(*rows.columns)}
+    )
     answers = events.dropna(subset=keys).select(
         *keys,
         F.unix_micros("event_time").alias("_at"),

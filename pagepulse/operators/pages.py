@@ -52,42 +52,33 @@ def creation_outcomes(
     a page's timeline keeps the running totals that each creation then reads off.
     """
     require_columns(creations, "id", "user", *PAGE)
-    require_columns(edits, "user", *PAGE)
+    require_columns(edits, "id", "user", *PAGE)
     at, reach = F.unix_micros("event_time"), micros(within)
     slot = window_number("event_time", within)
     watched = creations.dropna(subset=PAGE).select(*PAGE, _this_and_next(slot)).distinct()
-    slotted = edits.select(*PAGE, slot.alias("slot"), "user", "event_time")
+    slotted = edits.select(*PAGE, slot.alias("slot"), "id", "user", at.alias("at"))
     followed = materialize(join_lookup(slotted, watched, watched.columns, "left_semi"))
 
-    # An editor's spans are merged per slot and clipped to the slot before, so they never overlap.
-    visits = (
-        followed.dropna(subset="user")
-        .groupBy(*PAGE, "user", "slot")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    )
-    counted_until = F.lag("last").over(Window.partitionBy(*PAGE, "user").orderBy("slot"))
-    visits = visits.withColumn("since", F.greatest(F.col("first") - reach, counted_until + 1))
     deletions = logged_actions(logs, "delete").dropna(subset=PAGE)
     timeline = union_all(
         [
-            creations.select(*PAGE, at.alias("at"), F.struct("id", "user").alias("creation")),
-            deletions.select(*PAGE, at.alias("at"), at.alias("deletion")),
-            followed.select(*PAGE, _span_ends(at - reach, at, "edit_step")),
-            visits.select(*PAGE, _span_ends(F.col("since"), F.col("last"), "editor_step")),
+            creations.select(*PAGE, "id", at.alias("at"), F.struct("user").alias("creation")),
+            deletions.select(*PAGE, "id", at.alias("at"), at.alias("deletion")),
+            followed.select(*PAGE, "id", _span_ends(F.col("at") - reach, F.col("at"), "edit_step")),
+            _editor_spans(followed, reach),
         ]
     )
-
     is_creation = F.col("creation").isNotNull()
     walked = with_earlier(
         materialize(timeline),
         PAGE,
-        [-F.col("at"), is_creation.cast("int"), F.coalesce("creation.id", F.lit(0))],
+        [-F.col("at"), is_creation.cast("int"), F.col("id")],
         sums={"edits": F.col("edit_step"), "editors": F.col("editor_step")},
         lasts={"next_deletion": F.col("deletion")},
     )
     deleted = F.when(F.col("next_deletion") <= F.col("at") + reach, F.col("next_deletion"))
     return walked.where(is_creation).select(
-        "creation.id",
+        "id",
         *PAGE,
         "creation.user",
         F.timestamp_micros("at").alias("created_at"),
@@ -97,6 +88,21 @@ def creation_outcomes(
     )
 
 
+def _editor_spans(edits: DataFrame, reach: int) -> DataFrame:
+    """The ends of the spans of creation times for which each named user counts as an editor.
+
+    An editor's spans are merged per slot and clipped to the slot before, so they never overlap.
+    """
+    visits = (
+        edits.dropna(subset="user")
+        .groupBy(*PAGE, "user", "slot")
+        .agg(F.min("id").alias("id"), F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    counted_until = F.lag("last").over(Window.partitionBy(*PAGE, "user").orderBy("slot"))
+    spans = visits.withColumn("since", F.greatest(F.col("first") - reach, counted_until + 1))
+    return spans.select(*PAGE, "id", _span_ends(F.col("since"), F.col("last"), "editor_step"))
+
+
 def _this_and_next(slot: Column) -> Column:
     """Two rows, for the time slots in which something at most one slot's width later can fall."""
     return F.explode(F.array(slot, slot + 1)).alias("slot")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -122,6 +123,17 @@ def test_the_next_event_is_the_earliest_in_reach_with_the_lowest_id(spark, as_if
     assert rows_of(joined.select("number", "next.id")) == expected
 
 
+def test_rows_that_ask_for_the_next_event_at_one_instant_are_shared_out(spark):
+    rows = spark.range(20_000).withColumns({"key": F.lit("hot"), "time": F.lit(at())})
+    offered = tuples(spark, "key string, id bigint, event_time timestamp", [("hot", 7, at())])
+    settings = {SLICE_ROWS_SETTING: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = join_next_event(rows, offered, ["key"], "time", timedelta(0))
+        per_task = rows_of(joined.select(F.spark_partition_id(), "next.id"))
+    assert {event for _, event in per_task} == {7}
+    assert max(Counter(per_task).values()) < 10_000
+
+
 def test_roots_of_a_forest_with_a_long_chain_and_a_wide_fork(spark, as_if_large):
     rng = random.Random(5)
     parents = {n: n - 1 for n in range(1, 200)} | dict.fromkeys(range(200, 400), 150)
