@@ -32,6 +32,7 @@ from pagepulse.jobs import (
 )
 from pagepulse.plans.catalog import QUERIES
 from pagepulse.settings import NO_TIME
+from pagepulse.sources.cassandra import CassandraStore
 from pagepulse.sources.feed import stream_text_feed
 from pagepulse.sources.locations import open_existing_log, open_log, open_source
 from pagepulse.streaming import (
@@ -298,6 +299,16 @@ def _show(run: Run) -> None:
     run.emit(run.source.read(STORED_TABLES[run.options.table]))
 
 
+@_command("cql", "--store")
+def _cql(run: Run) -> None:
+    """Print the CQL that creates the tables of the main flow in a Cassandra keyspace."""
+    store = run.store
+    if not isinstance(store, CassandraStore):
+        raise SystemExit("cql needs cassandra://host/keyspace as its --store")
+    for table in end_to_end.MAIN_TABLES:
+        print(store.definition(table))
+
+
 @_command("compact", "table", "--store")
 def _compact(run: Run) -> None:
     """Rewrite each day of a table that many writes have fragmented."""

@@ -1,22 +1,18 @@
 """The tables that can be named on the command line."""
 
-from pagepulse.jobs import analytics, dashboard, event_store, incremental, summaries, validation
-from pagepulse.streaming import alerts, capture, changes, counters, detectors, pages, reverts
-from pagepulse.tables import EVENT_TABLES, MESSAGES
+from pagepulse.jobs import end_to_end, event_store, incremental, summaries, validation
+from pagepulse.streaming import alerts, changes, counters, detectors, pages, reverts
+from pagepulse.tables import MESSAGES
 
 STORED_TABLES = {
     table.name: table
     for table in (
         MESSAGES,
-        capture.REJECTED_PAYLOADS,
-        *EVENT_TABLES,
+        *end_to_end.MAIN_TABLES,
         validation.ACCEPTED_MESSAGES,
         validation.QUARANTINED_MESSAGES,
-        *analytics.RESULT_TABLES,
         incremental.ANOMALY_HISTORY,
         summaries.USER_SKETCHES,
-        dashboard.OVERVIEW,
-        *dashboard.RANKINGS,
         counters.LIVE_WIKI_COUNTS,
         counters.LIVE_MINUTE_COUNTS,
         detectors.LIVE_TRENDING,

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from pagepulse.jobs.analytics import run_analytics
-from pagepulse.jobs.dashboard import run_dashboard
+from pagepulse.jobs.analytics import RESULT_TABLES, run_analytics
+from pagepulse.jobs.dashboard import OVERVIEW, RANKINGS, run_dashboard
 from pagepulse.operators.reports import REPORT_ROWS
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store
-from pagepulse.streaming.capture import start_capture
+from pagepulse.streaming.capture import REJECTED_PAYLOADS, start_capture
 from pagepulse.streaming.ingest import start_ingest
 from pagepulse.streaming.runner import Progress
+from pagepulse.tables import EVENT_TABLES
+
+MAIN_TABLES = (REJECTED_PAYLOADS, *EVENT_TABLES, *RESULT_TABLES, OVERVIEW, *RANKINGS)
 
 
 def run_end_to_end(

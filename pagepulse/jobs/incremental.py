@@ -64,7 +64,7 @@ class AnomalyRun(NamedTuple):
 def weekly_anomaly_runs(edits: DataFrame) -> list[AnomalyRun]:
     """A run on the Monday after each week with edits, unless the sizes so far have no spread.
 
-    One scan serves all runs: the weeks' statistics are pooled, each with all before it.
+    One scan serves all runs: it gives one row per week, which is pooled with all before it.
     """
     weeks = size_stats(edits, F.date_add(utc_week("event_time"), 7).alias("day"))
     so_far = Window.orderBy("day")

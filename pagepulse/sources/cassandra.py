@@ -10,10 +10,15 @@ from pagepulse.sources.export import checked_rows
 from pagepulse.sources.extent import Extent
 from pagepulse.tables import Table, last_write
 
+# The Spark types that CQL knows by another name.
+_CQL_TYPES = {"string": "text", "binary": "blob"}
+# Cassandra takes neither null nor empty text as a key, so these are stored in their place.
+_NULL_KEY, _EMPTY_KEY = "\0null", "\0empty"
+
 
 @dataclass(frozen=True)
 class CassandraStore:
-    """The tables of one keyspace. They must exist, with ``Table.key`` as their primary key.
+    """The tables of one keyspace. They must exist, as ``definition`` gives them.
 
     Cassandra keeps the last write of each key, which is what makes repeated writes harmless.
     """
@@ -26,7 +31,10 @@ class CassandraStore:
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """The table's rows in ``period``; fails if it lacks one of its declared columns."""
         rows = self.spark.read.format(self.format).options(**self._options(table)).load()
-        return checked_rows(rows, table, period)
+        rows = checked_rows(rows, table, period)
+        if keys := _text_keys(table):
+            rows = rows.replace({_EMPTY_KEY: "", _NULL_KEY: None}, subset=keys)
+        return rows
 
     def stream(self, table: Table, **options: str) -> DataFrame:
         """Fail: the connector has no streaming source."""
@@ -46,8 +54,27 @@ class CassandraStore:
         """Add one row per message; a copy lands on the row of its original."""
         self._writer(table, rows).mode("append").save()
 
+    def definition(self, table: Table) -> str:
+        """The CQL that creates a table.
+
+        The whole key is the partition key, so a hot title or log partition is spread over all
+        nodes. A table without a key is keyed by all its columns.
+        """
+        types = table.types.items()
+        columns = ", ".join(f'"{name}" {_CQL_TYPES.get(kind, kind)}' for name, kind in types)
+        key = ", ".join(f'"{name}"' for name in table.key or table.columns)
+        name = f"{self.keyspace}.{table.name}"
+        return f"CREATE TABLE IF NOT EXISTS {name} ({columns}, PRIMARY KEY (({key})));"
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        return table.conform(rows).write.format(self.format).options(**self._options(table))
+        rows = table.conform(rows)
+        if keys := _text_keys(table):
+            rows = rows.replace("", _EMPTY_KEY, subset=keys).fillna(_NULL_KEY, subset=keys)
+        return rows.write.format(self.format).options(**self._options(table))
 
     def _options(self, table: Table) -> dict[str, str]:
         return {**self.options, "keyspace": self.keyspace, "table": table.name}
+
+
+def _text_keys(table: Table) -> list[str]:
+    return [name for name in table.key if table.types[name] == "string"]

@@ -6,6 +6,7 @@ from pagepulse.cli import main
 from pagepulse.cli.commands import COMMANDS
 from pagepulse.cli.tables import STORED_TABLES
 from pagepulse.jobs.analytics import SUSPICIOUS_EDITS
+from pagepulse.jobs.end_to_end import MAIN_TABLES
 from pagepulse.plans.catalog import QUERIES
 from pagepulse.tables import EVENTS_BASE
 from tests.support import assert_same_rows, at, run_sql
@@ -110,3 +111,8 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(QUERIES)
+
+
+def test_every_table_of_the_main_flow_gets_a_definition(run, capsys):
+    run("cql --store cassandra://db/wiki")
+    assert capsys.readouterr().out.count("CREATE TABLE") == len(MAIN_TABLES)

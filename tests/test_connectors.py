@@ -5,11 +5,18 @@ names are made up for the tests.
 """
 
 import json
+import pickle
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from pagepulse.jobs.analytics import WIKI_COUNTS
 from pagepulse.sources.cassandra import CassandraStore
@@ -18,7 +25,7 @@ from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.locations import open_log, open_source, open_store
 from pagepulse.streaming.counters import LIVE_WIKI_COUNTS
 from pagepulse.tables import EVENTS_BASE, MESSAGES
-from tests.support import events, frame, message, tuples
+from tests.support import assert_same_rows, events, frame, message, tuples, values_of
 
 
 @pytest.fixture
@@ -28,8 +35,14 @@ def last_call(spark, tmp_path):
 
     class Writer(DataSourceWriter):
         def write(self, iterator):
+            for row in iterator:
+                (tmp_path / f"{uuid4()}.row").write_bytes(pickle.dumps(tuple(row)))
             return WriterCommitMessage()
 
+    class Reader(DataSourceReader):
+        def read(self, partition):
+            return (pickle.loads(path.read_bytes()) for path in tmp_path.glob("*.row"))
+
     class StandIn(DataSource):
         @classmethod
         def name(cls):
@@ -39,6 +52,9 @@ def last_call(spark, tmp_path):
             record.write_text(json.dumps(dict(self.options)))
             return self.options["columns"]
 
+        def reader(self, schema):
+            return Reader()
+
         def writer(self, schema, overwrite):
             call = {**self.options, "written": schema.names, "overwrite": overwrite}
             record.write_text(json.dumps(call))
@@ -90,6 +106,21 @@ def test_cassandra_tables_are_checked_against_their_declaration(spark, last_call
         store.upsert(LIVE_WIKI_COUNTS, LIVE_WIKI_COUNTS.empty(spark))
 
 
+def test_null_and_empty_keys_come_back_from_cassandra_without_being_sent(spark, last_call):
+    store = CassandraStore(spark, options={"columns": WIKI_COUNTS.schema}, format="stand_in")
+    counts = tuples(spark, WIKI_COUNTS.schema, [("big", 1), ("", 2), (None, 3), ("null", 4)])
+    store.replace(WIKI_COUNTS, counts)
+    assert all(values_of(store.read(replace(WIKI_COUNTS, key=())), "wiki"))
+    assert_same_rows(store.read(WIKI_COUNTS), counts)
+
+
+def test_a_cassandra_table_is_partitioned_by_its_whole_key(spark):
+    assert CassandraStore(spark, "changes").definition(MESSAGES) == (
+        'CREATE TABLE IF NOT EXISTS changes.change_messages ("partition" int, "offset" bigint, '
+        '"timestamp" timestamp, "value" blob, PRIMARY KEY (("partition", "offset")));'
+    )
+
+
 def test_a_folder_is_opened_by_what_it_holds(spark, odd_dir, store):
     with pytest.raises(FileNotFoundError):
         open_source(spark, store.root)
