@@ -13,7 +13,7 @@ from pagepulse.functions.sizes import length_change
 from pagepulse.operators.joins import join_lookup, never_broadcast
 from pagepulse.operators.ordered import with_earlier, with_previous
 from pagepulse.operators.reverts import UNDO_KEY, UNDONE_KEY, edit_order
-from pagepulse.runtime import cached, materialize
+from pagepulse.runtime import materialize
 from pagepulse.tables import PAGE
 
 _EVENT_TYPES = ("edit", "categorize", "log", "new")
@@ -144,13 +144,15 @@ def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
 
     Equal examples are merged into one with a weight, so the forest's many passes see few rows.
     """
+    label = F.col("label").cast("double").alias("label")
+    examples = materialize(training.groupBy("predictors", label).count())
+    classes = [row.label for row in examples.select("label").distinct().collect()]
+    if len(classes) < 2:
+        return rows.withColumn("score", F.lit(max(classes, default=0.0)))
     features = array_to_vector(F.col("predictors"))
-    merged = training.groupBy("predictors", F.col("label").cast("double").alias("label")).count()
-    with cached(merged.withColumn("features", features).drop("predictors")) as examples:
-        weights = dict(examples.groupBy("label").sum("count").collect())
-        if len(weights) < 2:
-            return rows.withColumn("score", F.lit(max(weights, default=0.0)))
-        forest = RandomForestClassifier(numTrees=24, maxDepth=6, weightCol="count", seed=1)
-        model = forest.setMinInstancesPerNode(3).fit(examples)
+    forest = RandomForestClassifier(
+        numTrees=24, maxDepth=6, minInstancesPerNode=3, weightCol="count", seed=1
+    )
+    model = forest.fit(examples.withColumn("features", features))
     scored = model.transform(rows.withColumn("features", features))
     return scored.withColumn("score", vector_to_array(F.col("probability"))[1])

@@ -48,6 +48,12 @@ class Slices:
     ends_slice: Column | None = None
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's key has more rows than about one slice; ``None`` if no key has."""
+    cuts = _choose_cuts(rows.select(checksum(*keys).alias("key")))
+    return checksum(*keys).isin([cut.key for cut in cuts]) if cuts else None
+
+
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slices:
     """Cut each key's rows into slices along ``order``, which are non-null numeric columns.
 
@@ -153,7 +159,11 @@ def with_earlier(
 
 
 def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """The positions at which slices end, in order; none if no key is large enough to need any."""
+    """The positions at which slices end, in order; none if no key is large enough to need any.
+
+    However large the input, there are about ``_MAX_SLICES`` cuts at most, and
+    ``_PROBES_PER_SLICE`` times as many probes.
+    """
     total = positions.count()
     wanted = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     slice_rows = max(wanted, total // _MAX_SLICES + 1)

@@ -61,18 +61,21 @@ def sliding_edit_wars(
     """Wars in windows that start every ``slide``, which catches those that straddle a boundary.
 
     Such a war overlaps two tumbling windows, and one of them holds at least half of its events.
-    So only the events in and next to those few windows are spread over the sliding ones.
+    So only the events in and next to those few windows are spread over the sliding ones, after
+    being reduced to one row per title, user and step.
     """
     width = thresholds.war_window
     if width % slide:
         raise ValueError(f"a slide of {slide} does not divide a window of {width}")
     nearby = _in_busy_windows(events, width, thresholds.war_edits // 2, neighbours=1)
     steps = participation(nearby, slide).withColumnRenamed("window_start", "step_start")
+    in_time = Window.partitionBy("user", "title").orderBy("step_start")
+    step_before = F.lag("step_start").over(in_time)
     window = F.window("step_start", interval(width), interval(slide))["start"]
-    counts = steps.groupBy("title", "user", window.alias("window_start")).agg(
-        F.sum("edit_count").alias("edit_count")
-    )
-    return wars_among(counts, thresholds)
+    counts = steps.withColumn("step_before", step_before).withColumn("window_start", window)
+    # Only a user's first step in a window keeps the name, so that it is counted once.
+    is_first = F.col("step_before").isNull() | (F.col("step_before") < F.col("window_start"))
+    return wars_among(counts.withColumn("user", F.when(is_first, F.col("user"))), thresholds)
 
 
 def war_participants(events: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -5,7 +5,8 @@ store, and closes a window when the watermark passes its end: the latest record
 the allowed lateness. A message for a closed window changes no alert and is set aside instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from pagepulse.tables import POSITION, Table
 
 TRENDING, EDIT_WAR, _ARRIVAL = "trending", "edit_war", "arrival"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _latest_time(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max("event_time").alias("event_time"))
@@ -103,7 +106,20 @@ def start_window_alerts(
         }
 
     tables = [WINDOW_ALERTS, LATE_MESSAGES, _CLOCK]
-    return start_folding(stream, step, tables, store, progress, prepare=cached)
+    return start_folding(stream, step, tables, store, progress, prepare=_cached_and_adaptive)
+
+
+@contextmanager
+def _cached_and_adaptive(rows: DataFrame) -> Iterator[DataFrame]:
+    """Spark runs a stateful stream without adaptive execution, which a batch's writes do need."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, "true")
+    try:
+        with cached(rows):
+            yield rows
+    finally:
+        settings.set(_ADAPTIVE, before)
 
 
 def _closed_until(batch: Batch, lateness: timedelta) -> Column:

@@ -1,14 +1,29 @@
 """The analyses at their thresholds and boundaries."""
 
+import random
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 
 from pagepulse import Thresholds
 from pagepulse.operators import activity, pages, reports, reverts, users, wars
 from pagepulse.operators.edits import size_anomalies, size_stats, suspicious_edits
+from pagepulse.operators.ordered import has_hot_key
 from pagepulse.tables import EVENTS_LOG, EVENTS_NEW, PAGE
-from tests.support import MONDAY, at, edits, events, frame, rows_of, sized, values_of
+from tests.support import (
+    AS_IF_LARGE,
+    MONDAY,
+    assert_same_rows,
+    at,
+    edits,
+    events,
+    frame,
+    rows_of,
+    session_settings,
+    sized,
+    values_of,
+)
 
 OAK = {"wiki": "big", "title": "Oak"}
 
@@ -193,6 +208,23 @@ def test_a_pause_of_exactly_the_gap_starts_a_session(spark):
     ]
 
 
+def test_a_hot_user_gets_the_same_sessions_as_an_ordinary_one(spark):
+    rng = random.Random(4)
+    minutes = accumulate(rng.choices([0, 1, 29, 30, 31, 59, 60], k=400))
+    names = ["Bot"] * 30 + list("abcdefghij")
+    rows = edits(
+        spark,
+        (
+            sized(1, user=rng.choice(names), title=rng.choice("xyz"), event_time=at(minutes=minute))
+            for minute in minutes
+        ),
+    )
+    ordinary = users.edit_sessions(rows)
+    with session_settings(spark, AS_IF_LARGE):
+        assert has_hot_key(rows, ["user"]) is not None
+        assert_same_rows(users.edit_sessions(rows), ordinary)
+
+
 def test_a_symmetric_history_has_a_slope_of_exactly_zero(spark):
     rows = edits(spark, (OAK | {"event_time": at(days=day)} for day in (0, 3, 3, 6)))
     assert rows_of(pages.page_trends(rows), "peak_day", "slope") == [(at(days=3).date(), 0.0)]
