@@ -2,11 +2,13 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagepulse import Thresholds
 from pagepulse.plans import live
 from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
@@ -148,6 +150,26 @@ def test_late_edits_make_and_withdraw_revert_candidates(store, progress, arrival
     assert after(day=25, size=None) == [(15, 900)]
 
 
+def test_edits_in_order_of_time_are_linked_across_batches(store, progress, arrivals, odd_dir):
+    rows = sorted(odd_tables()[EVENTS_EDIT], key=lambda row: row["event_time"])
+    third = len(rows) // 3
+    for part in (rows[:third], rows[third:-third], rows[-third:]):
+        arrivals.deliver(EVENTS_EDIT, part)
+    stream = reverts.start_revert_candidates(arrivals.stream(EVENTS_EDIT), store, progress)
+    stream.awaitTermination()
+    expected = run_sql(odd_dir, live.STREAM_REVERT_CANDIDATES_SQL)
+    assert_same_rows(store.read(reverts.LIVE_REVERTS).select(expected.column_names), expected)
+
+
+def test_a_window_that_crosses_midnight_is_counted_across_batches(store, progress, arrivals):
+    arrivals.deliver(MESSAGES, (message(n, {}, at(seconds=-1)) for n in range(5)))
+    arrivals.deliver(MESSAGES, [message(5, {}, at(seconds=1))])
+    thresholds = Thresholds(trending_window=timedelta(minutes=7))
+    stream = detectors.start_trending(arrivals.stream(MESSAGES), store, progress, thresholds)
+    stream.awaitTermination()
+    assert rows_of(store.read(detectors.LIVE_TRENDING), "edit_count") == [(6,)]
+
+
 def test_edit_alerts_keep_their_first_baseline(spark, store, progress, arrivals, odd_dir):
     first = ParquetExport(spark, odd_dir).read(EVENTS_EDIT)
     histories = [first, edits(spark, [sized(1), sized(2)])]

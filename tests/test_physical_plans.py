@@ -56,6 +56,14 @@ def test_the_schema_audit_parses_each_payload_once(spark, sample_dir, plan_of):
     assert plan_of(QUERIES["payload_schema_drift"](spark, sample_dir)).count("parseJson(") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("suspicious_edits", 0), ("revert_candidates", 1), ("user_edit_sessions", 1)],
+)
+def test_edits_are_shuffled_no_more_often_than_needed(spark, sample_dir, plan_of, name, shuffles):
+    assert plan_of(QUERIES[name](spark, sample_dir), "simple").count("Exchange") == shuffles
+
+
 def test_rankings_are_cut_inside_each_task(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_active_users"](spark, sample_dir))
     hourly = plan_of(QUERIES["top_pages_per_hour"](spark, sample_dir), "simple")

@@ -1,13 +1,14 @@
-"""Scratch space, concurrent actions and periods."""
+"""Scratch space, concurrent actions, periods and thresholds."""
 
 from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 
-from pagepulse import Period
+from pagepulse import Period, Thresholds
+from pagepulse.plans import pages, wars
 from pagepulse.runtime import concurrently, materialize, shared_folder
-from tests.support import MONDAY, at, values_of
+from tests.support import MONDAY, assert_same_rows, at, run_sql, values_of
 
 
 def session_on(master, folder=None):
@@ -41,6 +42,23 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert rows.inputFiles() and all(folder in path for path in rows.inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (wars.edit_war_groups, wars.EDIT_WAR_GROUPS_SQL),
+        (pages.revision_chains, pages.REVISION_CHAINS_SQL),
+    ],
+    ids=["groups", "chains"],
+)
+def test_an_iterative_result_outlives_all_that_executors_hold(spark, odd_dir, query, sql):
+    result = query(spark, odd_dir)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_rdd in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_rdd, True)
+    assert_same_rows(result, run_sql(odd_dir, sql))
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -63,3 +81,9 @@ def test_a_period_widens_to_whole_windows():
 def test_a_period_needs_time_zones_and_order(ends):
     with pytest.raises(ValueError):
         Period(*ends)
+
+
+@pytest.mark.parametrize("values", [{"war_window": timedelta(0)}, {"user_clusters": 1}])
+def test_impossible_thresholds_are_refused(values):
+    with pytest.raises(ValueError):
+        Thresholds(**values)
