@@ -52,6 +52,10 @@ class _Folder(NamedTuple):
     def path(self) -> str:
         return f"{self.parent}/write={_label(self.first, self.last)}"
 
+    @property
+    def day(self) -> date:
+        return date.fromisoformat(self.parent.rpartition("day=")[2])
+
 
 class FileStore:
     """The tables under one root folder."""
@@ -97,9 +101,18 @@ class FileStore:
         return self._scan(table, [f for f in self._folders(table) if f.last == number])
 
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
-        """Add a micro-batch's rows as write ``number``; a replay lands in the same folders."""
+        """Add a micro-batch's rows as write ``number``."""
         self._add(table, rows, number)
 
+    def complete_batch(self, table: Table, rows: DataFrame, number: int) -> None:
+        """Like ``append_batch``, but keep the folders that a failed try has already finished."""
+        done = [folder for folder in self._folders(table) if folder.last == number]
+        if table.time_column:
+            is_stored = utc_day(table.time_column).isin([folder.day for folder in done])
+            self.append_batch(table, rows.where(~is_stored), number)
+        elif not done:
+            self.append_batch(table, rows, number)
+
     def insert_missing(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add the rows whose log position the table lacks. Repeating it changes nothing.
 
@@ -210,6 +223,7 @@ class FileStore:
             rows = rows.withColumn("day", utc_day(table.time_column)).hint("rebalance", "day")
             layout = ["day", "write"]
         writer = rows.withColumn("write", F.lit(_label(first, last))).write.partitionBy(*layout)
+        # The folders are always new. This mode is what makes Spark move each into place as a whole.
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table))
         _log.info("stored write %s of %s", _label(first, last), self._path(table))

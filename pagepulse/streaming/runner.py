@@ -107,16 +107,16 @@ def start_folding(
     """Pass each micro-batch through ``prepare`` and ``step``, and add the outcome to ``tables``.
 
     A step sees only what earlier batches wrote, and its rows are stored under the batch's number.
-    So a batch that is replayed after a crash gives the same rows in the same place. The batch is
-    read more than once: unless it is a plain scan, ``prepare`` should cache it.
+    So a batch that is replayed after a crash gives the same rows, and stores those still missing.
+    The batch is read more than once: unless it is a plain scan, ``prepare`` should cache it.
 
     New progress would number its batches from 0 again, and is therefore refused over tables that
     already hold rows.
     """
     spark = store.spark
-    resuming = FileSystem(spark, progress.location).names_in(f"{progress.location}/offsets")
+    begun = FileSystem(spark, progress.location).names_in(f"{progress.location}/offsets")
     occupied = [table.name for table in tables if store.exists(table)]
-    if occupied and not resuming:
+    if occupied and not begun:
         raise ValueError(
             f"{store.root} already holds {', '.join(occupied)}: resume from the progress that "
             "wrote them, or choose another store"
@@ -127,7 +127,8 @@ def start_folding(
             rows = caches.enter_context(prepare(rows))
             if spans := _daily_spans(rows):
                 added = step(Batch(rows, spans, number, store, caches))
-                concurrently(spark, lambda t: store.append_batch(t, added[t], number), added)
+                write = store.complete_batch if str(number) in begun else store.append_batch
+                concurrently(spark, lambda table: write(table, added[table], number), added)
 
     return progress.start(stream.writeStream.foreachBatch(fold))
 

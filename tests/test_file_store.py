@@ -89,6 +89,14 @@ def test_merging_in_tiers_leaves_older_merges_alone(spark, store, monkeypatch):
     ]
 
 
+def test_a_replayed_batch_adds_only_the_days_that_its_first_try_missed(spark, store):
+    store.append_batch(EVENTS_BASE, on_days(spark, 0), 3)
+    before = files_in(store)
+    store.complete_batch(EVENTS_BASE, on_days(spark, 0, 1), 3)
+    assert values_of(store.read(EVENTS_BASE), "id") == [0, 1]
+    assert before.items() < files_in(store).items()
+
+
 def test_large_folders_are_not_merged(spark, store, monkeypatch):
     monkeypatch.setattr(file_store, "LARGE_FOLDER_BYTES", 1)
     for number in range(2):

@@ -75,3 +75,5 @@ def test_each_message_is_counted_or_set_aside(spark, tmp_path, store, progress,
     still_open = {offset for offset, time, _ in batches[-1] if time >= at(minutes=200) - LATENESS}
     held = sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators)
     assert 0 < held <= len(WIDTHS) * len(still_open)
+    # The branches of the stream must share one source, or they could disagree on what has arrived.
+    assert len(stream.lastProgress.sources) == 1
