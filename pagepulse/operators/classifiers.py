@@ -150,8 +150,9 @@ def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
     if len(classes) < 2:
         return rows.withColumn("score", F.lit(max(classes, default=0.0)))
     features = array_to_vector(F.col("predictors"))
+    # Resampling would drop all of a merged example at once, so trees differ by predictors only.
     forest = RandomForestClassifier(
-        numTrees=24, maxDepth=6, minInstancesPerNode=3, weightCol="count", seed=1
+        numTrees=24, maxDepth=6, minInstancesPerNode=3, weightCol="count", bootstrap=False, seed=1
     )
     model = forest.fit(examples.withColumn("features", features))
     scored = model.transform(rows.withColumn("features", features))
