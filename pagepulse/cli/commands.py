@@ -104,7 +104,7 @@ def _ingest(run: Run) -> StreamingQuery:
 @_command("analyze", "--source", "--store", *PERIOD, "--last-days", "--keep-earlier", *THRESHOLDS)
 def _analyze(run: Run) -> None:
     """Run the eight analyses and replace their result tables."""
-    source, days = run.source, run.options.last_days
+    source, days = run.filled_source, run.options.last_days
     period = (analytics.last_full_days(source, days) or NO_TIME) if days else run.period
     keep_earlier = run.options.keep_earlier
     analytics.run_analytics(source, run.store, run.thresholds, period, keep_earlier=keep_earlier)
@@ -145,10 +145,10 @@ def _validate(run: Run) -> None:
 def _load(run: Run) -> None:
     """Copy the base and typed event tables into a store, whole or for one day."""
     if run.options.day is None:
-        event_store.load_events(run.source, run.store)
+        event_store.load_events(run.filled_source, run.store)
         return
     for table in PARSED_TABLES:
-        event_store.reload_day(run.source, run.file_store, table, run.options.day)
+        event_store.reload_day(run.filled_source, run.file_store, table, run.options.day)
 
 
 @_command("backfill", "--source", "--store", *PERIOD)

@@ -16,6 +16,7 @@ from pagepulse.sources.locations import open_existing_log, open_log, open_source
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store, TableSource
 from pagepulse.streaming.runner import Progress
+from pagepulse.tables import EVENTS_BASE
 
 
 def seconds(text: str) -> timedelta:
@@ -108,6 +109,14 @@ class Run:
         """The tables to read."""
         return open_source(self.spark, self.options.source)
 
+    @property
+    def filled_source(self) -> TableSource:
+        """The tables to read, for the jobs in which a mistyped folder would empty the store."""
+        source = self.source
+        if isinstance(source, FileStore) and not source.exists(EVENTS_BASE):
+            raise SystemExit(f"{source.root} holds no {EVENTS_BASE.name}")
+        return source
+
     @property
     def store(self) -> Store:
         """The tables to write."""

@@ -116,3 +116,10 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
 def test_every_table_of_the_main_flow_gets_a_definition(run, capsys):
     run("cql --store cassandra://db/wiki")
     assert capsys.readouterr().out.count("CREATE TABLE") == len(MAIN_TABLES)
+
+
+def test_analyze_refuses_a_source_that_never_held_events(run, store):
+    run("dashboard --store {scratch}/elsewhere")
+    with pytest.raises(SystemExit, match="holds no events_base"):
+        run("analyze --source {scratch}/elsewhere --store {store}")
+    assert not store.exists(SUSPICIOUS_EDITS)
