@@ -1,16 +1,17 @@
 """Roots of forests and connected components, in a logarithmic number of passes.
 
-Each pass is written to the shared folder, so a lost executor costs one pass at most.
+Each pass is written to the shared folder, so a lost executor costs one pass at most. The passes
+are freed once the result has been written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import union_all
 from pagepulse.operators.joins import join_lookup
-from pagepulse.runtime import materialize
+from pagepulse.runtime import materialize, scratch_tables
 
 _JUMPS_PER_PASS = 3
 
@@ -20,23 +21,14 @@ def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Args:
         links: One row per node that has a parent: ``node``, ``parent`` and the ``steps`` between
-            them. There must be no cycle. It is read several times, so it should be cheap.
+            them. There must be no cycle.
         scope: Columns within which node names are unique.
 
     Returns:
         For each of those nodes, its ``root`` and the ``steps`` to it.
     """
-    settled: list[DataFrame] = []
-    climbing = links.withColumn("at_root", F.lit(False))
-    while True:
-        pointers = union_all([*settled, climbing])
-        for _ in range(_JUMPS_PER_PASS):
-            climbing = _jump(climbing, pointers, scope)
-        jumped = materialize(climbing)
-        settled.append(jumped.where("at_root"))
-        climbing = jumped.where(~F.col("at_root"))
-        if climbing.isEmpty():
-            return union_all(settled).select(*scope, "node", F.col("parent").alias("root"), "steps")
+    with scratch_tables(links.sparkSession) as store:
+        return materialize(_climb(store(links), scope, store))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,19 +40,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component`` for every node except the lowest of each component.
     """
-    edges = _descending(edges)
-    contractions = []
-    while not contractions or not edges.isEmpty():
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = find_roots(hooks.withColumn("steps", F.lit(0)))
-        contractions.append(roots)
-        contracted = _relabel(_relabel(edges, "a", roots), "b", roots)
-        edges = materialize(_descending(contracted).distinct())
-
-    labels = union_all(contractions).select("node", F.col("root").alias("component"))
-    for roots in contractions[1:]:
-        labels = _relabel(labels, "component", roots)
-    return materialize(labels)
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(_descending(edges).distinct())
+        contractions = []
+        while not edges.isEmpty():
+            hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+            roots = _climb(store(hooks.withColumn("steps", F.lit(0))), (), store)
+            contractions.append(roots.drop("steps"))
+            contracted = _relabel(_relabel(edges, "a", roots), "b", roots)
+            edges = store(_descending(contracted).distinct())
+
+        labels = union_all(contractions or [edges]).toDF("node", "component")
+        for roots in contractions[1:]:
+            labels = _relabel(labels, "component", roots)
+        return materialize(labels)
+
+
+def _climb(
+    links: DataFrame, scope: Sequence[str], store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    settled: list[DataFrame] = []
+    climbing = links.withColumn("at_root", F.lit(False))
+    while True:
+        pointers = union_all([*settled, climbing])
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = _jump(climbing, pointers, scope)
+        jumped = store(climbing)
+        settled.append(jumped.where("at_root"))
+        climbing = jumped.where(~F.col("at_root"))
+        if climbing.isEmpty():
+            return union_all(settled).select(*scope, "node", F.col("parent").alias("root"), "steps")
 
 
 def _jump(climbing: DataFrame, pointers: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,10 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, the table is
     compressed, can be read column by column, and tells the planner its real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are freed when the ``with`` block ends.
+
+    What must outlast the block has to be written elsewhere before then. Inside the block, the
+    shuffle files of each action are freed as soon as it is done.
+    """
+    folder = scratch_folder(spark)
+    freed_before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield lambda rows: _write_table(rows, folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, freed_before)
+        FileSystem(spark, folder).remove_temporary_folder(folder)
 
 
 @contextmanager
@@ -73,3 +88,9 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -33,6 +33,12 @@ class FileSystem:
         """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(folder))
 
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._path(new)
+        if self._system.exists(target) or not self._system.rename(self._path(old), target):
+            raise OSError(f"cannot rename {old} to {new}")
+
     def make_temporary_folder(self, folder: str) -> None:
         """Create a new folder that is removed again when the application exits."""
         path = self._path(folder)
@@ -41,6 +47,12 @@ class FileSystem:
         self._system.mkdirs(path)
         self._system.deleteOnExit(path)
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder of ``make_temporary_folder`` early. Any other path is left alone."""
+        path = self._path(folder)
+        if self._system.cancelDeleteOnExit(path):
+            self._system.delete(path, True)
+
 
 def as_pattern(path: str) -> str:
     """A glob matching only ``path``. Spark's file streams take a single file only in this form."""
