@@ -46,9 +46,13 @@ def suspect_segments(
     documents: DataFrame,
     width: int,
     find_anchors: Callable[[pa.Array], Anchors],
+    is_shared: Column,
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Store, per document that has any, its ``suspects``: ``anchor``, ``start`` and ``windows``."""
+    """Store, per document that has any, its ``suspects``: ``anchor``, ``start`` and ``windows``.
+
+    They are the segments of each anchor for which the aggregate ``is_shared`` holds.
+    """
 
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _TEXT_BYTES_PER_BATCH):
@@ -58,7 +62,7 @@ def suspect_segments(
     texts = documents.select(*KEY, F.col("text").cast("binary"))
     with scratch_tables(documents.sparkSession) as briefly:
         segments = briefly(texts.mapInArrow(segment, _SEGMENTS)).select(*KEY, F.inline("segments"))
-        shared = briefly(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+        shared = briefly(segments.groupBy("anchor").agg(is_shared.alias("shared")).where("shared"))
         return store(
             segments.join(shared, "anchor", "semi")
             .groupBy(*KEY)

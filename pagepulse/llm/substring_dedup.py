@@ -49,10 +49,11 @@ def dedup_word_windows(docs: DataFrame, width: int = 13) -> DataFrame:
     documents = keyed(docs)
     text = F.col("text")
     with scratch_tables(docs.sparkSession) as store:
-        suspects = suspect_segments(documents, width, partial(_anchors, width=width), store)
+        anchors = partial(_anchors, width=width)
+        suspects = suspect_segments(documents, width, anchors, _spans_ids(), store)
         cut_out = _with_contents(words(text), F.col("suspects"), width)
-        segments = store(_earliest(documents.join(suspects, KEY).select(*KEY, F.inline(cut_out))))
-        originals = _originals(segments, width, store)
+        segments = documents.join(suspects, KEY).select(*KEY, F.inline(cut_out))
+        originals = _originals(store(_earliest(segments).distinct()), width, store)
         spans = materialize(repeated_spans(suspects, originals, width))
 
     def remaining(spaced: Column) -> Column:
@@ -147,11 +148,7 @@ def _originals(
     segments: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The runs of windows that no smaller id holds. Only rivals for an anchor can share any."""
-    contested = store(
-        segments.groupBy("anchor")
-        .agg((F.min("rank") < F.max("rank")).alias("contested"))
-        .where("contested")
-    )
+    contested = store(segments.groupBy("anchor").agg(_spans_ids().alias("rivals")).where("rivals"))
     shifts = F.transform(
         F.sequence(F.lit(0), F.col("windows") - 1),
         lambda shift: F.struct(shift.alias("start"), F.lit(1).alias("windows")),
@@ -171,6 +168,10 @@ def _originals(
     return uncontested.select(WINDOW_RUN).union(_earliest(windows).select(WINDOW_RUN))
 
 
+def _spans_ids() -> Column:
+    return F.min("rank") < F.max("rank")
+
+
 def _earliest(runs: DataFrame) -> DataFrame:
     """The runs of the smallest id for each ``content``; tasks drop the others before shuffling."""
     order = Window.partitionBy("content").orderBy("rank")

@@ -59,7 +59,8 @@ def dedup_byte_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <
     """
     documents = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession) as store:
-        suspects = suspect_segments(documents, width, partial(_minimizers, width=width), store)
+        anchors = partial(_minimizers, width=width)
+        suspects = suspect_segments(documents, width, anchors, F.count("*") > 1, store)
         segments = store(_earliest(_cut_out(documents.join(suspects, KEY), width)))
         sizes = segments.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes"))
         crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor"))
