@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.cli.options import (
+    BATCHES,
     FEED,
     OUTPUT,
     PERIOD,
@@ -79,7 +80,8 @@ def _command(name: str, *options: str) -> Callable[[Action], Action]:
 def _feed_lines(run: Run) -> DataFrame:
     if run.options.text:
         return stream_text_feed(run.spark, run.options.feed, **run.read_options)
-    return open_source(run.spark, run.options.feed).stream(FEED_LINES, **run.read_options)
+    feed = open_source(run.spark, run.options.feed)
+    return feed.stream(FEED_LINES, run.options.progress, **run.read_options)
 
 
 @_command("capture", *FEED, "--log", "--store", *STREAM)
@@ -94,7 +96,7 @@ def _ingest(run: Run) -> StreamingQuery:
     since = run.options.since
     start = {"startingOffsets": "earliest"} if since else {}
     log = open_existing_log(run.spark, run.options.log, **start | run.read_options)
-    messages = log.stream()
+    messages = log.stream(run.options.progress)
     if run.options.from_latest or since:
         messages = ingest.skip_backlog(messages, log.read(), run.progress, since)
     by_change_time = run.options.change_time
@@ -116,23 +118,23 @@ def _dashboard(run: Run) -> None:
     dashboard.run_dashboard(run.store, run.options.limit)
 
 
-@_command("run-all", *FEED, "--log", "--store", "--progress", "--limit", *THRESHOLDS)
+@_command("run-all", *FEED, "--log", "--store", "--progress", *BATCHES, "--limit", *THRESHOLDS)
 def _run_all(run: Run) -> None:
     """Capture, ingest, analyze and build the dashboard, one after the other."""
     options = run.options
-    log = open_log(run.spark, options.log, startingOffsets="earliest")
+    log = open_log(run.spark, options.log, startingOffsets="earliest", **run.read_options)
     end_to_end.run_end_to_end(
         _feed_lines(run), log, run.store, options.progress, run.thresholds, options.limit
     )
 
 
-@_command("tap", "--log", *STREAM, *OUTPUT)
+@_command("tap", "--log", *STREAM, "--output", "--format")
 def _tap(run: Run) -> StreamingQuery:
     """Show or write every parsed delivery, untruncated."""
-    messages, options = run.log_to_read.stream(), run.options
+    messages, options = run.messages, run.options
     if options.output:
         return ingest.start_tap(messages, run.progress, options.format, path=options.output)
-    return ingest.start_tap(messages, run.progress, numRows=str(options.limit))
+    return ingest.start_tap(messages, run.progress)
 
 
 @_command("validate", "--log", "--store")
@@ -212,70 +214,78 @@ def _score_users(run: Run) -> None:
 @_command("live-wiki-counts", "--log", "--store", *STREAM)
 def _live_wiki_counts(run: Run) -> StreamingQuery:
     """Keep the events per wiki current."""
-    return counters.start_wiki_counts(run.log_to_read.stream(), run.file_store, run.progress)
+    return counters.start_wiki_counts(run.messages, run.file_store, run.progress)
 
 
 @_command("live-minute-counts", "--log", "--store", *STREAM)
 def _live_minute_counts(run: Run) -> StreamingQuery:
     """Keep the events and edits per minute current."""
-    return counters.start_minute_counts(run.log_to_read.stream(), run.file_store, run.progress)
+    return counters.start_minute_counts(run.messages, run.file_store, run.progress)
 
 
 @_command("live-trending", "--log", "--store", *STREAM, *TRENDING_THRESHOLDS)
 def _live_trending(run: Run) -> StreamingQuery:
     """Keep the trending titles current."""
-    messages = run.log_to_read.stream()
+    messages = run.messages
     return detectors.start_trending(messages, run.file_store, run.progress, run.thresholds)
 
 
 @_command("live-edit-wars", "--log", "--store", *STREAM, *WAR_THRESHOLDS)
 def _live_edit_wars(run: Run) -> StreamingQuery:
     """Keep the edit wars current."""
-    messages = run.log_to_read.stream()
+    messages = run.messages
     return detectors.start_edit_wars(messages, run.file_store, run.progress, run.thresholds)
 
 
 @_command(
-    "live-alerts", "--log", "--store", *STREAM, "--lateness", *TRENDING_THRESHOLDS, *WAR_THRESHOLDS
+    "live-alerts",
+    "--log",
+    "--store",
+    *STREAM,
+    "--lateness",
+    "--clock-skew",
+    *TRENDING_THRESHOLDS,
+    *WAR_THRESHOLDS,
 )
 def _live_alerts(run: Run) -> StreamingQuery:
     """Raise trending and edit-war alerts once, as their windows close."""
+    lateness, clock_skew = run.options.lateness, run.options.clock_skew
     return alerts.start_window_alerts(
-        run.log_to_read.stream(), run.file_store, run.progress, run.thresholds, run.options.lateness
+        run.messages, run.file_store, run.progress, run.thresholds, lateness, clock_skew
     )
 
 
 @_command("live-edit-alerts", "--log", "--source", "--store", *STREAM, *SIZE_THRESHOLDS)
 def _live_edit_alerts(run: Run) -> StreamingQuery:
     """Alert on edits that are oversized, or anomalous against the source's edits."""
-    messages, history = run.log_to_read.stream(), run.source.read(EVENTS_EDIT)
+    messages, history = run.messages, run.source.read(EVENTS_EDIT)
     return detectors.start_edit_alerts(messages, history, run.store, run.progress, run.thresholds)
 
 
 @_command("live-changes", "--log", "--store", *STREAM)
 def _live_changes(run: Run) -> StreamingQuery:
     """Keep a table with each change once."""
-    return changes.start_distinct_changes(run.log_to_read.stream(), run.file_store, run.progress)
+    return changes.start_distinct_changes(run.messages, run.file_store, run.progress)
 
 
 @_command("live-reverts", "--source", "--store", *STREAM, "--revert-tolerance")
 def _live_reverts(run: Run) -> StreamingQuery:
     """Keep the revert candidates current as edits are added to the source."""
-    edits = run.source.stream(EVENTS_EDIT, **run.read_options)
+    edits = run.source_stream(EVENTS_EDIT)
     return reverts.start_revert_candidates(edits, run.file_store, run.progress, run.thresholds)
 
 
 @_command("live-page-state", "--source", "--store", *STREAM)
 def _live_page_state(run: Run) -> StreamingQuery:
     """Keep every page's latest length and revision current."""
-    edits = run.source.stream(EVENTS_EDIT, **run.read_options)
+    edits = run.source_stream(EVENTS_EDIT)
     return pages.start_page_state(edits, run.file_store, run.progress)
 
 
 @_command("live-quick-deletions", "--source", "--store", *STREAM)
 def _live_quick_deletions(run: Run) -> StreamingQuery:
     """Report pages that are deleted within an hour of their creation."""
-    creations, logs = (run.source.stream(t, **run.read_options) for t in (EVENTS_NEW, EVENTS_LOG))
+    creations, logs = run.source_stream(EVENTS_NEW), run.source_stream(EVENTS_LOG)
     return pages.start_quick_deletions(creations, logs, run.file_store, run.progress)
 
 
@@ -309,10 +319,12 @@ def _cql(run: Run) -> None:
         print(store.definition(table))
 
 
-@_command("compact", "table", "--store")
+@_command("compact", "tables", "--store")
 def _compact(run: Run) -> None:
-    """Rewrite each day of a table that many writes have fragmented."""
-    run.file_store.compact(WIDEST_TABLES[run.options.table])
+    """Rewrite each day of the tables that many writes have fragmented."""
+    store = run.file_store
+    for name in run.options.tables or WIDEST_TABLES:
+        store.compact(WIDEST_TABLES[name])
 
 
 @_command("superseded", "--store")

@@ -16,7 +16,7 @@ from pagepulse.sources.locations import open_existing_log, open_log, open_source
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store, TableSource
 from pagepulse.streaming.runner import Progress
-from pagepulse.tables import EVENTS_BASE
+from pagepulse.tables import EVENTS_BASE, Table
 
 
 def seconds(text: str) -> timedelta:
@@ -36,9 +36,17 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def stored_table(name: str) -> str:
+    """The name of a table that some job stores."""
+    if name not in STORED_TABLES:
+        raise ValueError(name)
+    return name
+
+
 _OPTIONS = {
     "query": dict(choices=QUERIES, metavar="QUERY", help="one of: %(choices)s"),
     "table": dict(choices=STORED_TABLES, metavar="TABLE", help="one of: %(choices)s"),
+    "tables": dict(nargs="*", type=stored_table, metavar="TABLE", help="default: all tables"),
     "--feed": dict(required=True, help="tables holding feed_lines, or with --text, saved text"),
     "--text": dict(action="store_true", help="the feed is a text file or a folder of them"),
     "--log": dict(required=True, help="message log: a folder or kafka://servers/topic"),
@@ -47,16 +55,19 @@ _OPTIONS = {
     "--model": dict(required=True, help="folder of the user model"),
     "--progress": dict(required=True, help="shared folder in which progress is saved"),
     "--every": dict(type=seconds, help="keep running, with this many seconds between batches"),
+    "--batch-bytes": dict(type=int, help="bytes of files in a micro-batch; default: 1 GiB"),
+    "--batch-messages": dict(type=int, help="Kafka messages in a micro-batch; default: a million"),
     "--read-option": dict(
         type=setting,
         action="append",
         metavar="KEY=VALUE",
-        help="option for the stream reader, such as maxOffsetsPerTrigger or maxBytesPerTrigger",
+        help="option for the stream reader, such as maxFilesPerTrigger",
     ),
     "--from-latest": dict(action="store_true", help="on the first start, skip the backlog"),
     "--change-time": dict(action="store_true", help="date events by when the change was made"),
     "--keep-earlier": dict(action="store_true", help="write over the stored results by key"),
     "--lateness": dict(type=seconds, default="600", help="seconds to wait for late messages"),
+    "--clock-skew": dict(type=seconds, default="300", help="seconds a message may be dated ahead"),
     "--since": dict(type=instant, help="first instant to take, as an ISO date or time"),
     "--until": dict(type=instant, help="first instant not to take"),
     "--last-days": dict(type=int, help="take this many full days before the latest event's"),
@@ -76,7 +87,8 @@ _OPTIONS = {
 }
 
 FEED = ("--feed", "--text")
-STREAM = ("--progress", "--every", "--read-option")
+BATCHES = ("--batch-bytes", "--batch-messages")
+STREAM = ("--progress", "--every", *BATCHES, "--read-option")
 PERIOD = ("--since", "--until")
 OUTPUT = ("--output", "--format", "--limit")
 SIZE_THRESHOLDS = ("--suspicious-bytes", "--anomaly-z")
@@ -133,7 +145,19 @@ class Run:
     @property
     def read_options(self) -> dict[str, str]:
         """Options for the stream reader."""
-        return dict(getattr(self.options, "read_option", None) or [])
+        given = vars(self.options)
+        sizes = {"maxBytesPerTrigger": "batch_bytes", "maxOffsetsPerTrigger": "batch_messages"}
+        limits = {option: str(given[name]) for option, name in sizes.items() if given.get(name)}
+        return limits | dict(given.get("read_option") or [])
+
+    def source_stream(self, table: Table) -> DataFrame:
+        """A table of the source, as a stream."""
+        return self.source.stream(table, self.options.progress, **self.read_options)
+
+    @property
+    def messages(self) -> DataFrame:
+        """The message log, as a stream."""
+        return self.log_to_read.stream(self.options.progress)
 
     @property
     def log_to_read(self) -> MessageLog:

@@ -13,17 +13,13 @@ STORED_TABLES = {
         validation.QUARANTINED_MESSAGES,
         incremental.ANOMALY_HISTORY,
         summaries.USER_SKETCHES,
-        counters.LIVE_WIKI_COUNTS,
-        counters.LIVE_MINUTE_COUNTS,
-        detectors.LIVE_TRENDING,
-        detectors.LIVE_EDIT_WARS,
-        detectors.EDIT_ALERTS,
+        *counters.TABLES,
+        *detectors.TABLES,
         alerts.WINDOW_ALERTS,
-        alerts.LATE_MESSAGES,
-        changes.DISTINCT_CHANGES,
-        reverts.LIVE_REVERTS,
-        pages.PAGE_STATE,
-        pages.QUICK_DELETIONS,
+        alerts.SET_ASIDE,
+        *changes.TABLES,
+        *reverts.TABLES,
+        *pages.TABLES,
     )
 }
 

@@ -6,6 +6,7 @@ from pagepulse.jobs.analytics import RESULT_TABLES, run_analytics
 from pagepulse.jobs.dashboard import OVERVIEW, RANKINGS, run_dashboard
 from pagepulse.operators.reports import REPORT_ROWS
 from pagepulse.settings import DEFAULTS, Thresholds
+from pagepulse.sources.feed import FEED_FILES
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store
 from pagepulse.streaming.capture import REJECTED_PAYLOADS, start_capture
@@ -13,7 +14,7 @@ from pagepulse.streaming.ingest import start_ingest
 from pagepulse.streaming.runner import Progress
 from pagepulse.tables import EVENT_TABLES
 
-MAIN_TABLES = (REJECTED_PAYLOADS, *EVENT_TABLES, *RESULT_TABLES, OVERVIEW, *RANKINGS)
+MAIN_TABLES = (FEED_FILES, REJECTED_PAYLOADS, *EVENT_TABLES, *RESULT_TABLES, OVERVIEW, *RANKINGS)
 
 
 def run_end_to_end(
@@ -29,6 +30,7 @@ def run_end_to_end(
     Each stage reads what the one before it stored, so a run that failed can simply be repeated.
     """
     start_capture(lines, log, store, Progress(f"{progress_location}/capture")).awaitTermination()
-    start_ingest(log.stream(), store, Progress(f"{progress_location}/ingest")).awaitTermination()
+    ingested = Progress(f"{progress_location}/ingest")
+    start_ingest(log.stream(ingested.location), store, ingested).awaitTermination()
     run_analytics(store, store, thresholds)
     run_dashboard(store, limit)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators.quality import ACCEPTED, validate_messages
 from pagepulse.runtime import cached
+from pagepulse.sources.extent import extent_of
 from pagepulse.sources.store import Store
 from pagepulse.tables import event_table
 
@@ -16,5 +17,6 @@ def run_validation(messages: DataFrame, store: Store) -> None:
     """Store usable messages, and quarantine the others with their value and the reason."""
     with cached(validate_messages(messages)) as checked:
         usable = F.col("status") == ACCEPTED
-        store.insert_missing(QUARANTINED_MESSAGES, checked.where(~usable))
-        store.insert_missing(ACCEPTED_MESSAGES, checked.where(usable))
+        extent = extent_of(checked, ACCEPTED_MESSAGES, gathered=True)
+        store.insert_missing(QUARANTINED_MESSAGES, checked.where(~usable), extent)
+        store.insert_missing(ACCEPTED_MESSAGES, checked.where(usable), extent)

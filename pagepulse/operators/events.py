@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.clock import utc_day
 from pagepulse.functions.frames import require_columns
 from pagepulse.functions.payload import EVENT_FIELDS, parse_instant, with_payload_fields
 from pagepulse.tables import EVENT_TABLES, EVENTS_BASE, RAW_EVENTS, TYPED_TABLES, Table
@@ -13,6 +14,9 @@ BASE_FIELDS = ("type", "title", "user", "wiki", "bot")
 EDIT_FIELDS = ("old_length", "new_length", "revision_old", "revision_new")
 STORED_FIELDS = (*BASE_FIELDS, *EDIT_FIELDS, "log_type", "log_action")
 
+# A lane is 2**3 neighbouring log partitions by 2**13 consecutive offsets.
+_LANE_PARTITION_BITS, _LANE_OFFSET_BITS = 3, 13
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages as archive rows: position, record time, and the value as UTF-8 text."""
@@ -43,6 +47,19 @@ def distinct_events(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     return delivered_events(messages, fields).distinct()
 
 
+def gathered_once(deliveries: DataFrame) -> DataFrame:
+    """Drop copies in one shuffle that also leaves the rows ready to be written by day.
+
+    Rows are dealt out by day and lane, so a quiet day lands in few tasks and a busy one in many.
+    """
+    lane = F.struct(
+        utc_day("event_time"),
+        F.shiftright("partition", _LANE_PARTITION_BITS),
+        F.shiftright("id", _LANE_OFFSET_BITS),
+    )
+    return deliveries.withColumn("_lane", lane).repartition("_lane").distinct().drop("_lane")
+
+
 def at_change_time(events: DataFrame) -> DataFrame:
     """Date events by their ``change_time`` where it is valid, not by when they were logged."""
     changed_at = F.coalesce(parse_instant(F.col("change_time")), F.col("event_time"))

@@ -19,7 +19,13 @@ from pagepulse.functions.payload import (
 )
 from pagepulse.functions.sizes import length_change
 from pagepulse.functions.stats import sum_or_zero
-from pagepulse.operators.events import BASE_FIELDS, decode_messages, distinct_events, parse_events
+from pagepulse.operators.events import (
+    BASE_FIELDS,
+    decode_messages,
+    distinct_events,
+    gathered_once,
+    parse_events,
+)
 from pagepulse.operators.joins import never_broadcast
 from pagepulse.operators.ordered import with_previous
 from pagepulse.operators.percentiles import exact_percentiles
@@ -33,7 +39,8 @@ _OPENS_OBJECT = r"\A\s*\{"
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Each distinct message with a ``status``: 'ok', or the first reason it is not fully usable."""
-    events = parse_events(decode_messages(messages), [*BASE_FIELDS, "old_length", "new_length"])
+    archived = gathered_once(decode_messages(messages))
+    events = parse_events(archived, [*BASE_FIELDS, "old_length", "new_length"])
     text, event_type = F.col("raw_json"), F.col("type")
     known_fields = sum(F.col(name).isNotNull().cast("int") for name in BASE_FIELDS)
     lacks_length = (event_type.isin("edit", "new") & F.col("new_length").isNull()) | (
@@ -49,7 +56,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
     return events.select(
         *POSITION, "event_time", text.cast("binary").alias("value"), status.alias("status")
-    ).distinct()
+    )
 
 
 def payload_fields(messages: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A whole table of an export or store, as a stream."""
-    return open_source(spark, data_dir).stream(table)
+    """A whole table of an export or store, as a stream for a new consumer."""
+    return open_source(spark, data_dir).stream(table, scratch_folder(spark))
 
 
 def scratch_store(spark: SparkSession) -> FileStore:

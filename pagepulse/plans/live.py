@@ -122,8 +122,9 @@ def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feed repeats itself after reconnecting, under new offsets but with the same change id.
     """
-    messages = stream(spark, data_dir, MESSAGES)
-    return _run(changes.start_distinct_changes, changes.DISTINCT_CHANGES, messages)
+    messages, store = stream(spark, data_dir, MESSAGES), scratch_store(spark)
+    changes.start_distinct_changes(messages, store, progress_in(store)).awaitTermination()
+    return changes.read_distinct_changes(store)
 
 
 STREAM_CHANGE_DEDUP_SQL = f"""

@@ -36,7 +36,7 @@ class CassandraStore:
             rows = rows.replace({_EMPTY_KEY: "", _NULL_KEY: None}, subset=keys)
         return rows
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
+    def stream(self, table: Table, progress: str | None = None, **options: str) -> DataFrame:
         """Fail: the connector has no streaming source."""
         raise ValueError(f"{table.name} cannot be streamed from Cassandra")
 

@@ -25,7 +25,7 @@ class ParquetExport:
         """The table's rows in ``period``; fails if the files lack one of its columns."""
         return checked_rows(self.spark.read.parquet(self._path(table)), table, period)
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
+    def stream(self, table: Table, progress: str | None = None, **options: str) -> DataFrame:
         """The table as a stream with its declared schema, picking up files as they are added."""
         reader = file_stream_reader(self.spark, options).schema(table.schema)
         rows = reader.parquet(as_pattern(self._path(table))).select(*table.columns)

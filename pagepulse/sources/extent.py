@@ -16,13 +16,20 @@ _MAX_OFFSET_RANGES = 64
 
 
 class Extent(NamedTuple):
-    """The UTC days of some rows, and a predicate that covers all their log positions."""
+    """What a store may know in advance of some rows.
+
+    Attributes:
+        days: Their UTC days.
+        offsets: A predicate that covers all their log positions.
+        gathered: Whether they are partitioned by day already, and can be written as they are.
+    """
 
     days: list[date]
     offsets: Column
+    gathered: bool = False
 
 
-def extent_of(rows: DataFrame, table: Table) -> Extent:
+def extent_of(rows: DataFrame, table: Table, gathered: bool = False) -> Extent:
     """Summarise rows keyed by (partition, offset), so that a search for them can skip the rest.
 
     The predicate holds one offset range per log partition, shared when there are very many. So
@@ -39,7 +46,7 @@ def extent_of(rows: DataFrame, table: Table) -> Extent:
         days.add(summary.day)
         lanes[summary.lane].append(summary)
     covered = (_spanned(partition, lane) & _spanned(offset, lane) for lane in lanes.values())
-    return Extent(sorted(days), reduce(operator.or_, covered, F.lit(False)))
+    return Extent(sorted(days), reduce(operator.or_, covered, F.lit(False)), gathered)
 
 
 def _spanned(column: str, summaries: list[Row]) -> Column:

@@ -1,26 +1,73 @@
-"""A server-sent-event feed saved as plain text files."""
+"""A server-sent-event feed saved as plain text files.
 
-from pyspark.sql import DataFrame, SparkSession
+Plain text has no line numbers or arrival times, and their stand-ins must come out the same when a
+batch is replayed. So a line is dated by its payload's own time, or else by its file's. Lines are
+numbered on through the files in their order of arrival, and a small table remembers where each
+file began.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.payload import parse_instant
 from pagepulse.operators.feed import line_payload
+from pagepulse.runtime import scratch_tables
 from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import as_pattern
+from pagepulse.sources.store import Store
+from pagepulse.tables import FEED_LINES, Table, last_write
 
+FEED_FILES = Table(
+    "feed_files",
+    "file string, modified timestamp, first_line bigint, lines bigint",
+    key=("file", "modified"),
+    combine=last_write,
+)
 
-def stream_text_feed(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Stream a text file, or a folder of them, in the shape of ``tables.FEED_LINES``.
 
-    Plain text has no line numbers or arrival times, and their stand-ins must come out the same
-    when a batch is replayed. So a line is dated by its payload's own time, or else by its file's,
-    and numbered by a hash of its text and time. Identical lines become copies of one message.
-    """
+def stream_text_feed(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Stream the lines of a text file, or a folder of them, for ``numbered_lines``."""
     lines = file_stream_reader(spark, options).text(as_pattern(path))
     changed_at = parse_instant(F.get_json_object(line_payload(), "$.meta.dt"))
-    received_at = F.coalesce(changed_at, F.col("_metadata.file_modification_time"))
+    modified = F.col("_metadata.file_modification_time")
     return lines.select(
-        F.shiftrightunsigned(F.xxhash64("value", received_at), 1).alias("line_no"),
-        received_at.alias("received_at"),
+        F.col("_metadata.file_path").alias("file"),
+        modified.alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.coalesce(changed_at, modified).alias("received_at"),
         "value",
     )
+
+
+@contextmanager
+def numbered_lines(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """A micro-batch of feed lines as ``FEED_LINES``; those of a text feed are numbered from 1."""
+    if "line_no" in batch.columns:
+        yield batch
+        return
+    file = list(FEED_FILES.key)
+    with scratch_tables(batch.sparkSession) as keep:
+        # One task reads a block of a file in order, so its lines get consecutive numbers.
+        lines = keep(batch.withColumn("row", F.monotonically_increasing_id()))
+        sizes = F.min("row").alias("first_row"), F.count("*").alias("lines")
+        blocks = keep(lines.groupBy(*file, "block").agg(*sizes))
+        _register(blocks.groupBy(*file).agg(F.sum("lines").alias("lines")), store)
+
+        in_file = F.sum("lines").over(Window.partitionBy(*file).orderBy("block")) - F.col("lines")
+        shifts = blocks.join(store.read(FEED_FILES).drop("lines"), file).select(
+            *file, "block", (F.col("first_line") + in_file - F.col("first_row")).alias("shift")
+        )
+        placed = lines.join(keep(shifts), [*file, "block"])
+        yield FEED_LINES.conform(placed.withColumn("line_no", F.col("row") + F.col("shift")))
+
+
+def _register(files: DataFrame, store: Store) -> None:
+    """Give the files that have no line numbers yet the next free ones."""
+    known, lines = store.read(FEED_FILES), F.col("lines")
+    free = known.agg(F.max(F.col("first_line") + lines)).first()[0] or 1
+    first_line = free + F.sum(lines).over(Window.orderBy("modified", "file")) - lines
+    unknown = files.join(known, list(FEED_FILES.key), "left_anti")
+    store.upsert(FEED_FILES, unknown.withColumn("first_line", first_line))

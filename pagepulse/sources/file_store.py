@@ -1,10 +1,13 @@
 """Tables kept as Parquet folders on a shared file system.
 
-Spark's own reader and writer do the work; this module only names the folders. Writes are numbered,
-and each one adds new folders beside the existing ones::
+Spark's own reader and writer do the work; this module only names the folders. Each write adds a
+numbered folder to the current generation of its table or day::
 
-    <root>/<table>/[day=2025-03-30/]write=0000000007/              rows added by write 7
-    <root>/<table>/[day=2025-03-30/]write=0000000000-0000000008/   rows replacing writes 0 to 8
+    <root>/<table>/[day=2025-03-30/]generation=0000000009-1/write=0000000012/
+
+Replacing or compacting starts a new generation, whose first folder stands for all earlier writes.
+Its name counts those writes, and how often the content has been replaced. Older generations are
+never opened by a read.
 
 Spark stages a write and renames each folder into place once all tasks have succeeded. So a
 failed write leaves the table as it was, a job may rewrite the table it reads, and readers are
@@ -12,49 +15,60 @@ never disturbed. The file system must rename atomically, as it must for streamin
 and a table must have one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
-from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import utc_day
+from pagepulse.runtime import cached
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.extent import Extent, extent_of
 from pagepulse.sources.file_stream import file_stream_reader
 from pagepulse.sources.filesystem import FileSystem, as_pattern
 from pagepulse.tables import WRITE_ORDER, Table
 
-# This many folders are merged into one, as many of those into a larger one, and so on.
-COMPACT_AFTER = 16
-# Folders of this size are not rewritten merely to make them fewer.
-LARGE_FOLDER_BYTES = 128 * 1024 * 1024
-
-_DIGITS = 10
-_WRITE_NAME = re.compile(r"write=(?:(\d+)-)?(\d+)")
+_GENERATION = r"(?:day=([^/]+)/)?generation=(\d+)-(\d+)"
+_FOLDER = rf"{_GENERATION}/write=(\d+)"
 
 _log = logging.getLogger(__name__)
 
 
-class _Folder(NamedTuple):
-    """A folder that stands for the writes ``first`` to ``last`` of a table, or of one day of it."""
+class _Generation(NamedTuple):
+    """A day, or a table without days, since it was rewritten after ``start`` writes."""
 
-    parent: str
-    first: int
-    last: int
+    day: str = ""
+    start: int = 0
+    edition: int = 0
+
+    @property
+    def label(self) -> str:
+        return f"{self.start:010d}-{self.edition}"
 
     @property
     def path(self) -> str:
-        return f"{self.parent}/write={_label(self.first, self.last)}"
+        return (f"day={self.day}/" if self.day else "") + f"generation={self.label}"
+
+
+class _Folder(NamedTuple):
+    """One write to a generation."""
+
+    generation: _Generation
+    number: int
 
     @property
-    def day(self) -> date:
-        return date.fromisoformat(self.parent.rpartition("day=")[2])
+    def label(self) -> str:
+        return f"{self.number:010d}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.generation.path}/write={self.label}"
 
 
 class FileStore:
@@ -74,6 +88,10 @@ class FileStore:
         names = self._files.names_in(self._path(table))
         return [date.fromisoformat(name.removeprefix("day=")) for name in names]
 
+    def editions(self, table: Table) -> dict[date, int]:
+        """How often the content of each day has been replaced."""
+        return {date.fromisoformat(g.day): g.edition for g in self._generations(table)}
+
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """The table's rows in ``period``. Folders of other days are not even listed."""
         if period == ALL_TIME:
@@ -82,36 +100,61 @@ class FileStore:
         return self.read_days(table, days).where(period.contains(table.time_column))
 
     def read_days(
-        self, table: Table, days: Collection[date] | None, before: int | None = None
+        self,
+        table: Table,
+        days: Collection[date] | None,
+        before: int | None = None,
+        select_keys: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """The rows of some days (all for ``None``), as they stood before write ``before``."""
-        folders = (f for f in self._folders(table, days) if before is None or f.last < before)
-        rows = self._scan(table, _current(folders))
+        """The rows of some days (all for ``None``), as they stood before write ``before``.
+
+        ``select_keys`` drops unwanted keys before their writes are combined, which is a shuffle.
+        """
+        folders = self._folders(table, self._generations(table, days, before))
+        folders = [folder for folder in folders if before is None or folder.number < before]
+        rows = self._scan(table, folders, select_keys)
         return rows.where(table.standing) if table.standing else rows
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows added to a table, as a stream. Rows that replace others are not part of it."""
+    def stream(self, table: Table, progress: str | None = None, **options: str) -> DataFrame:
+        """The table's present rows and all that are added later, each once, as a stream.
+
+        Compacting does not disturb the stream. Replacing rows after it has begun fails it, since
+        it cannot take back what it has delivered.
+
+        Args:
+            table: The table to follow.
+            progress: The consumer's progress folder, which remembers the generations that it
+                began with. A table that has ever been rewritten cannot be streamed without it.
+            options: Options of Spark's file source.
+        """
+        begun = self._stream_start(table, progress)
+        day, start, edition, number = _origin_of_rows()
+        first = _by_day(day, {g.day: g.start for g in begun}, 0).cast("long")
+        followed = _by_day(day, {g.day: g.edition for g in begun}, 0).cast("long")
+        replaced = F.raise_error(f"{table.name} was replaced after this stream began; start afresh")
+        is_due = F.when(edition > followed, replaced).otherwise(
+            (start == first) | ((start > first) & (number >= start))
+        )
         reader = file_stream_reader(self.spark, options).schema(table.schema)
-        return reader.parquet(f"{self._parents(table, None)}/write={'?' * _DIGITS}")
+        rows = reader.parquet(f"{self._parents(table, None)}/generation=*/write=*")
+        return rows.where(is_due).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return a scan of just those rows."""
-        number = _next_number(self._folders(table))
-        self._add(table, rows, number)
-        return self._scan(table, [f for f in self._folders(table) if f.last == number])
+        number = self._add(table, rows, self._generations(table))
+        folders = self._folders(table, self._generations(table))
+        return self._scan(table, [folder for folder in folders if folder.number == number])
 
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
         """Add a micro-batch's rows as write ``number``."""
-        self._add(table, rows, number)
+        self._write(table, rows, [_Folder(g, number) for g in self._generations(table)], number)
 
     def complete_batch(self, table: Table, rows: DataFrame, number: int) -> None:
         """Like ``append_batch``, but keep the folders that a failed try has already finished."""
-        done = [folder for folder in self._folders(table) if folder.last == number]
-        if table.time_column:
-            is_stored = utc_day(table.time_column).isin([folder.day for folder in done])
-            self.append_batch(table, rows.where(~is_stored), number)
-        elif not done:
-            self.append_batch(table, rows, number)
+        folders = self._folders(table, self._generations(table))
+        done = [folder.generation.day for folder in folders if folder.number == number]
+        if table.time_column or not done:
+            self.append_batch(table, rows.where(~_day_of(table).isin(done)), number)
 
     def insert_missing(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add the rows whose log position the table lacks. Repeating it changes nothing.
@@ -119,128 +162,191 @@ class FileStore:
         Copies of a message share its time, so only the days and offsets of ``rows`` are searched.
         Pass an ``extent`` that covers them to save a pass over the rows.
         """
-        folders = []
+        generations, gathered = [], extent is not None and extent.gathered
         if self.exists(table):
             extent = extent or extent_of(rows, table)
-            folders = self._folders(table, extent.days)
-            stored = self._scan(table, _current(folders)).where(extent.offsets)
-            if folders and not stored.isEmpty():
-                rows = rows.join(stored, list(table.key), "left_anti")
-        self._add(table, rows, _next_number(folders))
+            generations = self._generations(table, extent.days)
+        if not generations:
+            self._add(table, rows, generations, gathered)
+            return
+        key = list(table.key)
+        stored = self._scan(table, self._folders(table, generations)).where(extent.offsets)
+        # Counting tells Spark how few the copies are, so it need not shuffle the rows for them.
+        with cached(stored.select(key).join(rows, key, "left_semi")) as copies:
+            missing = rows.join(copies, key, "left_anti") if copies.count() else rows
+            self._add(table, missing, generations, gathered)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write one row per key over the table. Only ``rows`` is written; reads combine them."""
         if table.combine is None:
             raise ValueError(f"{table.name} does not say how to combine the rows of one key")
-        self._add(table, rows, _next_number(self._folders(table)))
+        self._add(table, rows, self._generations(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._replace(table, rows, self._folders(table))
+        self._replace(table, rows, self._generations(table))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of the given days, and leave all other days untouched."""
         rows = rows.where(utc_day(table.time_column).isin(list(days)))
-        self._replace(table, rows, self._folders(table, days))
+        self._replace(table, rows, self._generations(table, days))
 
     def compact(self, table: Table) -> None:
         """Rewrite as one folder each day that several writes have fragmented."""
-        self._merge(table, 0, _next_number(self._folders(table)) - 1)
+        folders = self._folders(table, self._generations(table))
+        writes = Counter(folder.generation for folder in folders)
+        if fragments := sorted(folder for folder in folders if writes[folder.generation] > 1):
+            last = dict(fragments)
+            targets = [_Folder(g._replace(start=number + 1), number) for g, number in last.items()]
+            self._write(table, self._scan(table, fragments), targets, max(last.values()))
 
     def superseded(self) -> list[str]:
-        """The folders of all tables that later ones have replaced. Only streams still read them."""
-        tables = f"{as_pattern(self.root)}/*"
-        folders = {*self._folders_in(tables), *self._folders_in(f"{tables}/day=*")}
-        return sorted(folder.path for folder in folders.difference(_current(folders)))
+        """The generations of all tables that neither a read nor a new stream needs any more."""
+        found = []
+        for name in self._files.names_in(self.root):
+            table = as_pattern(f"{self.root}/{name}")
+            generations = [*self._generations_in(table), *self._generations_in(f"{table}/day=*")]
+            current = {g.day: g for g in generations}
+            found += [f"{self.root}/{name}/{g.path}" for g in generations if g != current[g.day]]
+        return found
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
     def _parents(self, table: Table, days: Collection[date] | None) -> str:
-        """A glob for the folders that hold the writes to some days, or to all for ``None``."""
+        """A glob for the folders that hold the generations of some days, or of all for ``None``."""
         pattern = as_pattern(self._path(table))
         if not table.time_column:
             return pattern
         choices = "*" if days is None else ",".join(map(str, days))
         return f"{pattern}/day={{{choices}}}"
 
-    def _folders(self, table: Table, days: Collection[date] | None = None) -> list[_Folder]:
-        return self._folders_in(self._parents(table, days))
-
-    def _folders_in(self, parents: str) -> list[_Folder]:
-        paths = (path.rpartition("/") for path in self._files.matching(f"{parents}/write=*"))
-        return [
-            _Folder(parent, int(writes[1] or writes[2]), int(writes[2]))
-            for parent, _, name in paths
-            if (writes := _WRITE_NAME.fullmatch(name))
-        ]
-
-    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
+    def _generations_in(self, parents: str) -> list[_Generation]:
+        generations = []
+        for path in self._files.matching(f"{parents}/{{generation,write}}=*"):
+            if not (parts := re.search(f"{_GENERATION}$", path)):
+                raise ValueError(f"{path} lies in no generation; load its table into a new store")
+            generations.append(_generation_of(parts))
+        return sorted(generations)
+
+    def _generations(
+        self, table: Table, days: Collection[date] | None = None, before: int | None = None
+    ) -> list[_Generation]:
+        """The generation of each day that is current, or that was so before write ``before``."""
+        generations = self._generations_in(self._parents(table, days))
+        current = {g.day: g for g in generations if before is None or g.start <= before}
+        if any(g.day not in current for g in generations):
+            raise FileNotFoundError(f"{table.name} as it was before write {before} has been removed")
+        return list(current.values())
+
+    def _folders(self, table: Table, generations: Collection[_Generation]) -> list[_Folder]:
+        if not generations:
+            return []
+        choices = ",".join(generation.path for generation in generations)
+        paths = self._files.matching(f"{as_pattern(self._path(table))}/{{{choices}}}/write=*")
+        names = filter(None, (re.search(f"{_FOLDER}$", path) for path in paths))
+        return [_Folder(_generation_of(parts), int(parts[4])) for parts in names]
+
+    def _stream_start(self, table: Table, progress: str | None) -> list[_Generation]:
+        rewritten = [generation for generation in self._generations(table) if generation.start]
+        if progress is None:
+            if rewritten:
+                raise ValueError(f"{table.name} was rewritten; its stream needs a progress folder")
+            return []
+        files, note = FileSystem(self.spark, progress), f"start_of_{table.name}.json"
+        if note not in files.names_in(progress):
+            files.write_text(f"{progress}/{note}", json.dumps(rewritten))
+        return [_Generation(*parts) for parts in json.loads(files.read_text(f"{progress}/{note}"))]
+
+    def _scan(
+        self,
+        table: Table,
+        folders: list[_Folder],
+        select_keys: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        rows = self.spark.read.schema(table.schema).parquet(*(f.path for f in folders))
-        if table.combine is None or len({folder.parent for folder in folders}) == len(folders):
-            return rows
-        number = F.regexp_extract("_metadata.file_path", f"{_WRITE_NAME.pattern}/[^/]+$", 2)
-        ordered = rows.withColumn(WRITE_ORDER, number.cast("bigint"))
-        return table.conform(table.combine(ordered, table.key))
-
-    def _add(self, table: Table, rows: DataFrame, number: int) -> None:
-        # Merging in tiers keeps the folders few, yet rewrites a row only once per tier.
-        span = 1
-        while number and number % (span * COMPACT_AFTER) == 0:
-            span *= COMPACT_AFTER
-        if span > 1:
-            self._merge(table, number - span, number - 1)
-        self._write(table, rows, number, number)
-
-    def _merge(self, table: Table, first: int, last: int) -> None:
-        siblings = defaultdict(list)
-        for folder in _current(self._folders(table)):
-            if first <= folder.first and folder.last <= last:
-                siblings[folder.parent].append(folder)
-        groups = (group for group in siblings.values() if self._worth_merging(table, group))
-        if folders := [folder for group in groups for folder in group]:
-            self._write(table, self._scan(table, folders), first, last)
-
-    def _worth_merging(self, table: Table, folders: list[_Folder]) -> bool:
-        if len(folders) < 2:
-            return False
-        sizes = (self._files.size_of(folder.path) for folder in folders)
-        return table.combine is not None or fmean(sizes) < LARGE_FOLDER_BYTES
-
-    def _replace(self, table: Table, rows: DataFrame, folders: list[_Folder]) -> None:
-        number = _next_number(folders)
-        self._write(table, rows, 0, number)
+        paths = (f"{self._path(table)}/{folder.path}" for folder in folders)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        combining = table.combine and len({folder.generation for folder in folders}) < len(folders)
+        if combining:
+            rows = rows.withColumn(WRITE_ORDER, _origin_of_rows()[-1])
+        if select_keys:
+            rows = select_keys(rows)
+        return table.conform(table.combine(rows, table.key)) if combining else rows
+
+    def _add(
+        self, table: Table, rows: DataFrame, generations: list[_Generation], gathered: bool = False
+    ) -> int:
+        number = _next_number(self._folders(table, generations))
+        self._write(table, rows, [_Folder(g, number) for g in generations], number, gathered)
+        return number
+
+    def _replace(self, table: Table, rows: DataFrame, generations: list[_Generation]) -> None:
+        number = _next_number(self._folders(table, generations))
+        targets = [
+            _Folder(_Generation(day, number + 1, edition + 1), number)
+            for day, _, edition in generations
+        ]
+        if not targets and not table.time_column:
+            targets = [_Folder(_Generation(), number)]
+        self._write(table, rows, targets, number)
         # Spark makes no folder where there are no rows, but being empty must be recorded too.
-        for parent in {f.parent for f in folders} if table.time_column else [self._path(table)]:
-            self._files.make_folder(_Folder(parent, 0, number).path)
-
-    def _write(self, table: Table, rows: DataFrame, first: int, last: int) -> None:
-        rows, layout = table.conform(rows), ["write"]
-        if table.time_column:
+        for folder in targets:
+            self._files.make_folder(f"{self._path(table)}/{folder.path}")
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        targets: list[_Folder],
+        number: int,
+        gathered: bool = False,
+    ) -> None:
+        """Write each day's rows to its target. A day without one begins with write ``number``."""
+        day, fresh = _day_of(table), _Folder(_Generation(), number)
+        generations = {folder.generation.day: folder.generation.label for folder in targets}
+        writes = {folder.generation.day: folder.label for folder in targets}
+        layout = ({"day": day} if table.time_column else {}) | {
+            "generation": _by_day(day, generations, fresh.generation.label),
+            "write": _by_day(day, writes, fresh.label),
+        }
+        rows = table.conform(rows).withColumns(layout)
+        if table.time_column and not gathered:
             # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
-            rows = rows.withColumn("day", utc_day(table.time_column)).hint("rebalance", "day")
-            layout = ["day", "write"]
-        writer = rows.withColumn("write", F.lit(_label(first, last))).write.partitionBy(*layout)
+            rows = rows.hint("rebalance", "day")
+        if table.sort_column:
+            rows = rows.sortWithinPartitions(*layout, table.sort_column)
         # The folders are always new. This mode is what makes Spark move each into place as a whole.
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(table))
-        _log.info("stored write %s of %s", _label(first, last), self._path(table))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*layout).parquet(self._path(table))
+        _log.info("stored write %s of %s", number, self._path(table))
 
 
-def _label(first: int, last: int) -> str:
-    return "-".join(f"{number:0{_DIGITS}d}" for number in sorted({first, last}))
+def _generation_of(parts: re.Match) -> _Generation:
+    return _Generation(parts[1] or "", int(parts[2]), int(parts[3]))
 
 
 def _next_number(folders: Iterable[_Folder]) -> int:
-    return max((folder.last for folder in folders), default=-1) + 1
+    return max((folder.number for folder in folders), default=-1) + 1
+
+
+def _day_of(table: Table) -> Column:
+    return utc_day(table.time_column).cast("string") if table.time_column else F.lit("")
+
+
+def _by_day(day: Column, values: Mapping[str, object], usual: object) -> Column:
+    """The value of ``day`` as text, which is the ``usual`` one unless ``values`` has another."""
+    unusual = {name: str(value) for name, value in values.items() if value != usual}
+    if not unusual:
+        return F.lit(str(usual))
+    lookup = F.from_json(F.lit(json.dumps(unusual)), "map<string, string>")
+    return F.coalesce(F.try_element_at(lookup, day), F.lit(str(usual)))
 
 
-def _current(folders: Iterable[_Folder]) -> list[_Folder]:
-    """The folders whose writes no other folder of the same parent covers."""
-    current: list[_Folder] = []
-    for folder in sorted(folders, key=lambda f: (f.parent, f.first, -f.last)):
-        if not current or folder.parent != current[-1].parent or folder.last > current[-1].last:
-            current.append(folder)
-    return current
+def _origin_of_rows() -> list[Column]:
+    """The day, generation start, edition and write number of the folder that a row is read from."""
+    day, *numbers = (
+        F.regexp_extract("_metadata.file_path", f"{_FOLDER}/[^/]+$", group) for group in range(1, 5)
+    )
+    return [day, *(number.cast("long") for number in numbers)]

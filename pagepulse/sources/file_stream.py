@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+DEFAULT_BATCH_BYTES = 1 << 30
 
 _BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
 
@@ -13,10 +13,9 @@ _BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
 def file_stream_reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
     """A stream reader that works through a backlog in batches instead of taking it all at once.
 
-    Unless ``options`` set a batch size, it follows the session's number of shuffle partitions.
+    ``options`` may size them by ``maxBytesPerTrigger`` or ``maxFilesPerTrigger``.
     """
     reader = spark.readStream.options(**options)
     if _BATCH_LIMITS.isdisjoint(name.lower() for name in options):
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        reader.option("maxBytesPerTrigger", partitions * BYTES_PER_SHUFFLE_PARTITION)
+        reader.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
     return reader

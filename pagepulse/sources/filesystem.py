@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark itself can read."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -17,17 +19,30 @@ class FileSystem:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(path))
+        names = (entry.rpartition("/")[2] for entry in self._paths(self._system.listStatus(path)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def matching(self, pattern: str) -> list[str]:
         """The full paths that match a glob."""
-        entries = self._system.globStatus(self._path(pattern)) or []
-        return [entry.getPath().toString() for entry in entries]
+        return self._paths(self._system.globStatus(self._path(pattern)))
 
-    def size_of(self, folder: str) -> int:
-        """The bytes in all the files below a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def read_text(self, file: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path(file))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, file: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = f"{file}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, file)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
@@ -53,6 +68,15 @@ class FileSystem:
         if self._system.cancelDeleteOnExit(path):
             self._system.delete(path, True)
 
+    def _paths(self, entries) -> list[str]:
+        """The paths of a Java array of file statuses, fetched in one call however many they are."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        # That is "{first,second}". Only the start of a path can hold a scheme, but any part a comma.
+        return re.split(f",(?={re.escape(listed[1:].partition('/')[0])}/)", listed[1:-1])
+
 
 def as_pattern(path: str) -> str:
     """A glob matching only ``path``. Spark's file streams take a single file only in this form."""

@@ -10,6 +10,8 @@ from pagepulse.sources.export import ParquetExport
 from pagepulse.sources.file_store import FileStore
 from pagepulse.tables import MESSAGES
 
+DEFAULT_BATCH_MESSAGES = 1_000_000
+
 
 class MessageLog(Protocol):
     """Somewhere rows of ``tables.MESSAGES`` can be published to and consumed from."""
@@ -20,8 +22,8 @@ class MessageLog(Protocol):
     def read(self) -> DataFrame:
         """All messages that the log holds now."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, progress: str | None = None) -> DataFrame:
+        """The messages as a stream, for the consumer that saves its progress in ``progress``."""
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ class FileLog:
         """All messages that the log holds now."""
         return self.store.read(MESSAGES)
 
-    def stream(self) -> DataFrame:
+    def stream(self, progress: str | None = None) -> DataFrame:
         """The messages as a stream, from the beginning."""
-        return self.store.stream(MESSAGES, **self.options)
+        return self.store.stream(MESSAGES, progress, **self.options)
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,13 @@ class KafkaLog:
         options = self._options(subscribe=self.topic)
         return MESSAGES.conform(self.spark.read.format(self.format).options(**options).load())
 
-    def stream(self) -> DataFrame:
+    def stream(self, progress: str | None = None) -> DataFrame:
         """The messages as a stream; by default a new consumer starts at the end of the topic."""
-        options = self._options(subscribe=self.topic, startingOffsets="latest")
+        options = self._options(
+            subscribe=self.topic,
+            startingOffsets="latest",
+            maxOffsetsPerTrigger=str(DEFAULT_BATCH_MESSAGES),
+        )
         return MESSAGES.conform(self.spark.readStream.format(self.format).options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:

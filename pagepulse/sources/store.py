@@ -17,8 +17,11 @@ class TableSource(Protocol):
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """The table's rows whose time column lies in ``period``, with its declared columns."""
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows added to the table, as a stream that starts with those it already holds."""
+    def stream(self, table: Table, progress: str | None = None, **options: str) -> DataFrame:
+        """The rows added to the table, as a stream that starts with those it already holds.
+
+        ``progress`` is the consumer's progress folder, where a source may note how it began.
+        """
 
 
 class Store(TableSource, Protocol):

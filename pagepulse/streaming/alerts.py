@@ -1,12 +1,13 @@
 """Trending and edit-war alerts, raised once when their window closes.
 
-Unlike the other live jobs this one forgets. Spark holds the messages of open windows in its state
-store, and closes a window when the watermark passes its end: the latest record time seen, less
-the allowed lateness. A message for a closed window changes no alert and is set aside instead.
+Unlike the other live jobs this one forgets. The watermark is the latest record time seen, less the
+allowed lateness. Spark's state store holds the positions of the messages above it, to drop copies,
+and one count per open window, title and user. A window closes when the watermark passes its end.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,24 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.clock import interval, micros, window_number
 from pagepulse.functions.frames import union_all, union_labelled
-from pagepulse.operators.activity import trending_pages
-from pagepulse.operators.events import delivered_events
-from pagepulse.operators.wars import edit_wars
+from pagepulse.operators.activity import is_trending
+from pagepulse.operators.events import decode_messages, parse_events
+from pagepulse.operators.wars import TITLE_WINDOW, wars_among
 from pagepulse.runtime import cached
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, start_folding
-from pagepulse.tables import POSITION, Table
+from pagepulse.tables import POSITION, Table, event_table
 
-TRENDING, EDIT_WAR, _ARRIVAL = "trending", "edit_war", "arrival"
+TRENDING, EDIT_WAR = "trending", "edit_war"
+LATE, FUTURE = "late", "future"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def _latest_time(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.max("event_time").alias("event_time"))
-
-
 def _one_copy(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(list(key))
 
@@ -43,15 +41,14 @@ WINDOW_ALERTS = Table(
     key=("kind", "title", "window_start"),
     time_column="window_start",
 )
-LATE_MESSAGES = Table(
-    "window_alerts_late",
-    "kind string, partition int, id bigint, event_time timestamp, title string, user string",
-    key=("kind", *POSITION),
-    time_column="event_time",
+SET_ASIDE = replace(
+    event_table("window_alerts_set_aside", "reason string, raw_json string"),
+    key=("reason", *POSITION),
     combine=_one_copy,
 )
 
-_CLOCK = Table("window_alerts_clock", "event_time timestamp", combine=_latest_time)
+# The latest trusted record time of each batch.
+_CLOCK = Table("window_alerts_clock", "event_time timestamp", time_column="event_time")
 
 
 def start_window_alerts(
@@ -60,55 +57,73 @@ def start_window_alerts(
     progress: Progress,
     thresholds: Thresholds = DEFAULTS,
     lateness: timedelta = timedelta(minutes=10),
+    clock_skew: timedelta = timedelta(minutes=5),
 ) -> StreamingQuery:
     """Raise each alert once and for good, ``lateness`` after its window has ended.
 
-    ``LATE_MESSAGES`` lists each message delivered after a window of its had closed, with the
-    ``kind`` of alert it came too late for. That includes late copies of messages that did count,
-    as nothing is remembered of closed windows.
+    Two kinds of message change no alert, and are listed in ``SET_ASIDE`` with their ``reason``.
+    A ``late`` one is delivered after the watermark has reached its time; that includes late copies
+    of messages that did count. A ``future`` one is dated more than ``clock_skew`` after the moment
+    it is processed, and would otherwise move the watermark past all honest messages.
     """
     widths = {TRENDING: thresholds.trending_window, EDIT_WAR: thresholds.war_window}
-    arrivals = delivered_events(messages, ["title", "user"])
-
-    # Grouping by position drops copies before the shuffle and spreads a hot title over all tasks.
-    # In append mode the groups of a window are released together, in the batch that closes it.
-    watched = arrivals.withWatermark("event_time", interval(lateness))
-    message = F.struct(*arrivals.columns).alias("message")
-    windowed = {
-        kind: watched.select(F.window("event_time", interval(width)), message)
-        for kind, width in widths.items()
-    }
-    closed = union_labelled(windowed, "kind").groupBy("kind", "window", "message").count()
-    stream = union_all(
-        [closed.select("kind", "message.*"), arrivals.withColumn("kind", F.lit(_ARRIVAL))]
-    )
+    is_future = F.unix_micros("event_time") > F.unix_micros(F.now()) + micros(clock_skew)
+    deliveries = decode_messages(messages)
+    closed = _closed_counts(deliveries.where(~is_future), widths, lateness)
+    stream = union_all([closed, deliveries.withColumn("is_future", is_future)])
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
-        rows = {kind: batch.rows.where(F.col("kind") == kind).drop("kind") for kind in widths}
-        arrived = batch.rows.where(F.col("kind") == _ARRIVAL).drop("kind")
-        cutoff = _closed_until(batch, lateness)
-        late = {
-            kind: arrived.where((window_number("event_time", width) + 1) * micros(width) <= cutoff)
-            for kind, width in widths.items()
-        }
+        counts = {kind: batch.rows.where(F.col("kind") == kind) for kind in widths}
+        titles = counts[TRENDING].groupBy(*TITLE_WINDOW).agg(F.sum("edit_count").alias("edit_count"))
+        trending = titles.where(is_trending(thresholds))
+        wars = wars_among(counts[EDIT_WAR], thresholds)
         alerts = {
-            TRENDING: trending_pages(rows[TRENDING], thresholds).withColumnRenamed(
-                "edit_count", "events"
-            ),
-            EDIT_WAR: edit_wars(rows[EDIT_WAR], thresholds).withColumnRenamed(
-                "total_edits", "events"
-            ),
+            TRENDING: trending.withColumnRenamed("edit_count", "events"),
+            EDIT_WAR: wars.withColumnRenamed("total_edits", "events"),
         }
+        arrived = batch.rows.where(F.col("kind").isNull())
+        is_late = F.unix_micros("event_time") <= _watermark(batch, lateness)
+        reason = F.when(F.col("is_future"), FUTURE).when(is_late, LATE)
+        latest = arrived.where(~F.col("is_future")).agg(F.max("event_time").alias("event_time"))
         return {
             WINDOW_ALERTS: union_labelled(alerts, "kind"),
-            LATE_MESSAGES: union_labelled(late, "kind"),
-            _CLOCK: _latest_time(arrived, _CLOCK.key),
+            SET_ASIDE: arrived.withColumn("reason", reason).dropna(subset="reason"),
+            _CLOCK: latest.dropna(),
         }
 
-    tables = [WINDOW_ALERTS, LATE_MESSAGES, _CLOCK]
+    tables = [WINDOW_ALERTS, SET_ASIDE, _CLOCK]
     return start_folding(stream, step, tables, store, progress, prepare=_cached_and_adaptive)
 
 
+def _closed_counts(
+    deliveries: DataFrame, widths: Mapping[str, timedelta], lateness: timedelta
+) -> DataFrame:
+    """A stream of the messages per kind, window, title and user, released as a window closes."""
+    once = (
+        parse_events(deliveries, ["title", "user"])
+        .drop("raw_json")
+        .withWatermark("event_time", interval(lateness))
+        .dropDuplicates([*POSITION, "event_time"])
+    )
+
+    def window_of(kind: str) -> Column:
+        step = micros(widths[kind])
+        start = window_number("event_time", widths[kind]) * step
+        ends = F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + step).alias("end")
+        return F.struct(F.lit(kind).alias("kind"), F.struct(*ends).alias("span"))
+
+    # F.window allows one width only. Like its result, this column inherits the watermark.
+    window = F.col("span").alias("window", metadata=once.schema["event_time"].metadata)
+    counts = (
+        once.select("title", "user", F.inline(F.array(*map(window_of, widths))))
+        .select("kind", window, "title", "user")
+        .groupBy("kind", "window", "title", "user")
+        .agg(F.count("*").alias("edit_count"))
+    )
+    start = F.col("window.start")
+    return counts.withColumns({"window_start": start, "event_time": start}).drop("window")
+
+
 @contextmanager
 def _cached_and_adaptive(rows: DataFrame) -> Iterator[DataFrame]:
     """Spark runs a stateful stream without adaptive execution, which a batch's writes do need."""
@@ -122,12 +137,14 @@ def _cached_and_adaptive(rows: DataFrame) -> Iterator[DataFrame]:
         settings.set(_ADAPTIVE, before)
 
 
-def _closed_until(batch: Batch, lateness: timedelta) -> Column:
-    """Epoch microseconds up to which windows had closed when this batch began.
+def _watermark(batch: Batch, lateness: timedelta) -> Column:
+    """Epoch microseconds up to which Spark drops this batch's messages.
 
-    The previous batch closed them by its own watermark, which came from the batches before it.
-    Spark's first watermark is the epoch.
+    That is the previous batch's watermark, which came from the batches before it. Spark keeps it
+    in whole milliseconds, and begins at the epoch.
     """
-    seen = batch.store.read_days(_CLOCK, None, before=batch.number - 1)
-    latest = seen.agg(F.unix_micros(F.max("event_time"))).scalar()
-    return F.greatest(latest - micros(lateness), F.lit(0))
+    # This batch and the previous one may each have begun a later day.
+    days = batch.store.days(_CLOCK)[-3:]
+    seen = batch.store.read_days(_CLOCK, days, before=max(batch.number - 1, 0))
+    latest = seen.agg(F.unix_millis(F.max("event_time"))).scalar()
+    return F.greatest(latest - micros(lateness) // 1000, F.lit(0)) * 1000

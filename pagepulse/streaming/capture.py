@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators.feed import extract_payloads, split_payloads
 from pagepulse.runtime import cached
+from pagepulse.sources.feed import numbered_lines
 from pagepulse.sources.message_log import MessageLog
 from pagepulse.sources.store import Store
 from pagepulse.streaming.runner import Progress
@@ -21,12 +22,17 @@ def start_capture(
     """Publish every payload that is valid JSON, and set the others aside without stopping.
 
     Rejected payloads keep the shape of a message, so they can be published once they are mended.
+    ``quarantine`` also remembers the line numbers that the files of a text feed were given, so one
+    log must always be captured with the same quarantine.
     """
 
-    def capture(payloads: DataFrame, _number: int) -> None:
-        with cached(payloads):
+    def capture(batch: DataFrame, _number: int) -> None:
+        with (
+            numbered_lines(batch, quarantine) as numbered,
+            cached(extract_payloads(numbered)) as payloads,
+        ):
             messages, rejected = split_payloads(payloads)
             quarantine.insert_missing(REJECTED_PAYLOADS, rejected)
             log.publish(messages)
 
-    return progress.start(extract_payloads(lines).writeStream.foreachBatch(capture))
+    return progress.start(lines.writeStream.foreachBatch(capture))

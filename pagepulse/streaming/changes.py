@@ -1,4 +1,9 @@
-"""One row per change, although the feed resends changes under new offsets."""
+"""Each change once, although the feed resends changes under new offsets.
+
+A change is appended to ``DISTINCT_CHANGES`` by the first batch that sees it and never again, so
+consumers can follow that table. What later batches add, more sends or an earlier message, is kept
+apart in ``RESENT_CHANGES``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,41 +11,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.file_store import FileStore
-from pagepulse.streaming.ledger import start_folding_messages
-from pagepulse.streaming.runner import Batch, Progress
-from pagepulse.tables import POSITION, Table
+from pagepulse.streaming.ledger import ledger_of, start_folding_messages
+from pagepulse.streaming.runner import Batch, Progress, lot_of
+from pagepulse.tables import POSITION, Table, event_table
 
 _DETAILS = ("type", "title", "user", "wiki")
+# The columns of a message, in the order that decides which of a change's messages is the earliest.
+_MESSAGE = ("event_time", *POSITION, *_DETAILS)
 
 
 def _first_sends(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep each change's earliest message. Without an id, a message is a change of its own."""
     own_position = F.when(F.col("change_id").isNull(), F.struct(*POSITION))
     changes = rows.groupBy(*key, own_position).agg(
-        F.min(F.struct("event_time", *POSITION, *_DETAILS)).alias("first"),
-        F.sum("sends").alias("sends"),
+        F.min(F.struct(*_MESSAGE)).alias("first"), F.sum("sends").alias("sends")
     )
     return changes.select(*key, "first.*", "sends")
 
 
-DISTINCT_CHANGES = Table(
+DISTINCT_CHANGES = event_table(
     "distinct_changes",
-    "partition int, id bigint, event_time timestamp, change_id string, type string, "
-    "title string, user string, wiki string, sends bigint",
-    key=("change_id",),
+    "change_id string, type string, title string, user string, wiki string, sends bigint",
+)
+RESENT_CHANGES = Table(
+    "distinct_changes_resent",
+    f"{DISTINCT_CHANGES.schema}, passed_on_as timestamp",
+    key=("change_id", "passed_on_as"),
+    time_column="passed_on_as",
     combine=_first_sends,
 )
 
+_SEEN = Table(
+    "distinct_changes_seen", "lot int, change_id string, passed_on_as timestamp", sort_column="lot"
+)
+
+TABLES = (DISTINCT_CHANGES, RESENT_CHANGES, _SEEN, ledger_of(DISTINCT_CHANGES))
+
 
 def start_distinct_changes(
     messages: DataFrame, store: FileStore, progress: Progress
 ) -> StreamingQuery:
-    """Keep a table of the distinct changes, each with its earliest message and number of sends."""
+    """Pass each change on when it is first seen, and note every later send of it."""
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
-        sent_once = batch.rows.withColumn("sends", F.lit(1))
-        return {DISTINCT_CHANGES: _first_sends(sent_once, DISTINCT_CHANGES.key)}
+        sent = batch.keep(_first_sends(batch.rows.withColumn("sends", F.lit(1)), ["change_id"]))
+        sent = sent.withColumn("lot", lot_of("change_id"))
+        seen = batch.earlier_for(_SEEN, sent.select("lot", "change_id").dropna())
+        new = sent.join(batch.keep(seen), "change_id", "left_anti")
+        return {
+            DISTINCT_CHANGES: new,
+            RESENT_CHANGES: sent.join(seen, ["lot", "change_id"]),
+            _SEEN: new.dropna(subset="change_id").withColumnRenamed("event_time", "passed_on_as"),
+        }
 
-    fields = ["change_id", *_DETAILS]
-    return start_folding_messages(messages, fields, step, [DISTINCT_CHANGES], store, progress)
+    tables = [DISTINCT_CHANGES, RESENT_CHANGES, _SEEN]
+    return start_folding_messages(messages, ["change_id", *_DETAILS], step, tables, store, progress)
+
+
+def read_distinct_changes(store: FileStore, period: Period = ALL_TIME) -> DataFrame:
+    """The changes passed on with a time in ``period``, each with its earliest message and sends."""
+    passed_on = F.struct(*_MESSAGE)
+    resent = store.read(RESENT_CHANGES, period).select(
+        "change_id", F.struct(*_MESSAGE).alias("resent"), F.col("sends").alias("resends")
+    )
+    merged = (
+        store.read(DISTINCT_CHANGES, period)
+        .join(resent, "change_id", "left")
+        .select(
+            "change_id",
+            F.least(passed_on, "resent").alias("first"),
+            (F.col("sends") + F.coalesce("resends", F.lit(0))).alias("sends"),
+        )
+    )
+    return DISTINCT_CHANGES.conform(merged.select("change_id", "first.*", "sends"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.clock import MINUTE, window_start
 from pagepulse.sources.file_store import FileStore
-from pagepulse.streaming.ledger import start_folding_messages
+from pagepulse.streaming.ledger import ledger_of, start_folding_messages
 from pagepulse.streaming.runner import Batch, Progress
 from pagepulse.tables import Table
 
@@ -39,6 +39,13 @@ LIVE_MINUTE_COUNTS = Table(
     combine=_add_up_minutes,
 )
 
+TABLES = (
+    LIVE_WIKI_COUNTS,
+    ledger_of(LIVE_WIKI_COUNTS),
+    LIVE_MINUTE_COUNTS,
+    ledger_of(LIVE_MINUTE_COUNTS),
+)
+
 
 def start_wiki_counts(messages: DataFrame, store: FileStore, progress: Progress) -> StreamingQuery:
     """Keep each wiki's number of events and latest event time current."""

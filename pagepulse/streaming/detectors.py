@@ -1,23 +1,24 @@
 """Live trending titles, edit wars and unusual edits, equal to what a batch run would find."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.functions.clock import window_number
 from pagepulse.functions.stats import z_score
 from pagepulse.operators.activity import is_trending, window_counts
 from pagepulse.operators.edits import size_stats, with_edit_size
 from pagepulse.operators.events import delivered_events
-from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.wars import TITLE_WINDOW, participation, wars_among
 from pagepulse.runtime import cached
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store
-from pagepulse.streaming.ledger import start_folding_messages
+from pagepulse.streaming.ledger import ledger_of, start_folding_messages
 from pagepulse.streaming.runner import Batch, Progress
 from pagepulse.tables import Table, event_table, last_write
 
@@ -26,9 +27,15 @@ def _add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.sum("edit_count").alias("edit_count"))
 
 
-def _window_table(name: str, schema: str, combine=last_write, key=TITLE_WINDOW) -> Table:
+def _window_table(name: str, schema: str) -> Table:
     columns = f"title string, window_start timestamp, {schema}"
-    return Table(name, columns, key=key, time_column="window_start", combine=combine)
+    return Table(name, columns, key=TITLE_WINDOW, time_column="window_start", combine=last_write)
+
+
+def _count_table(name: str, *key: str) -> Table:
+    schema = ", ".join(["window_no bigint", *(f"{k} string" for k in key), "edit_count bigint"])
+    key = ("window_no", *TITLE_WINDOW, *key)
+    return replace(_window_table(name, schema), key=key, combine=_add_up, sort_column="window_no")
 
 
 LIVE_TRENDING = _window_table("live_trending", "edit_count bigint")
@@ -39,12 +46,20 @@ EDIT_ALERTS = event_table(
     "anomalous boolean, suspicious boolean",
 )
 
-_TITLE_COUNTS = _window_table("live_trending_counts", "edit_count bigint", _add_up)
-_USER_COUNTS = _window_table(
-    "live_edit_wars_counts", "user string, edit_count bigint", _add_up, (*TITLE_WINDOW, "user")
-)
+_TITLE_COUNTS = _count_table("live_trending_counts")
+_USER_COUNTS = _count_table("live_edit_wars_counts", "user")
 _BASELINE = Table("size_baseline", "mean double, std double")
 
+TABLES = (
+    LIVE_TRENDING,
+    _TITLE_COUNTS,
+    ledger_of(LIVE_TRENDING),
+    LIVE_EDIT_WARS,
+    _USER_COUNTS,
+    ledger_of(LIVE_EDIT_WARS),
+    EDIT_ALERTS,
+)
+
 
 def start_trending(
     messages: DataFrame, store: FileStore, progress: Progress, thresholds: Thresholds = DEFAULTS
@@ -53,7 +68,7 @@ def start_trending(
     width = thresholds.trending_window
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
-        counts = window_counts(batch.rows, width)
+        counts = _numbered(window_counts(batch.rows, width), width)
         totals = _touched_totals(batch, _TITLE_COUNTS, counts, width)
         return {_TITLE_COUNTS: counts, LIVE_TRENDING: totals.where(is_trending(thresholds))}
 
@@ -68,7 +83,7 @@ def start_edit_wars(
     width = thresholds.war_window
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
-        counts = participation(batch.rows, width)
+        counts = _numbered(participation(batch.rows, width), width)
         totals = _touched_totals(batch, _USER_COUNTS, counts, width)
         return {_USER_COUNTS: counts, LIVE_EDIT_WARS: wars_among(totals, thresholds)}
 
@@ -111,8 +126,12 @@ def start_edit_alerts(
     return progress.start(alerts.writeStream.foreachBatch(record))
 
 
+def _numbered(counts: DataFrame, width: timedelta) -> DataFrame:
+    return counts.withColumn("window_no", window_number("window_start", width))
+
+
 def _touched_totals(batch: Batch, table: Table, counts: DataFrame, width: timedelta) -> DataFrame:
     """The batch's ``counts`` plus the stored ones, for just the windows that the batch touches."""
-    touched = batch.distinct_keys(counts, TITLE_WINDOW)
-    stored = join_lookup(batch.earlier_near(table, width), touched, TITLE_WINDOW, "left_semi")
+    touched = counts.select("window_no", *TITLE_WINDOW)
+    stored = batch.earlier_for(replace(table, combine=None), touched, batch.days_near(table, width))
     return _add_up(counts.unionByName(stored), table.key)

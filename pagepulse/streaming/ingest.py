@@ -11,10 +11,11 @@ from pagepulse.operators.events import (
     STORED_FIELDS,
     at_change_time,
     decode_messages,
+    gathered_once,
     parse_events,
     route_events,
 )
-from pagepulse.runtime import cached, concurrently
+from pagepulse.runtime import cached, concurrently, scratch_tables
 from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.store import Store
@@ -47,8 +48,9 @@ def start_ingest(
         return parse_events(archived)
 
     def ingest(deliveries: DataFrame, _number: int) -> None:
-        with cached(parsed(deliveries.distinct())) as events:
-            routed, extent = route_events(events, tables), extent_of(events, RAW_EVENTS)
+        with cached(parsed(gathered_once(deliveries))) as events:
+            routed = route_events(events, tables)
+            extent = extent_of(events, RAW_EVENTS, gathered=True)
 
             def insert(table: Table) -> None:
                 store.insert_missing(table, routed[table], extent)
@@ -78,12 +80,10 @@ def skip_backlog(
         first_since = F.min(F.when(F.col("timestamp") >= F.lit(since), F.col("offset")))
         first_offset = F.coalesce(first_since, F.max("offset") + 1).alias("first_offset")
         saved.replace(STARTING_OFFSETS, backlog.groupBy("partition").agg(first_offset))
-    started = F.coalesce(F.col("offset") >= F.col("first_offset"), F.lit(True))
-    return (
-        messages.join(saved.read(STARTING_OFFSETS), "partition", "left")
-        .where(started)
-        .select(*messages.columns)
-    )
+    starts = saved.read(STARTING_OFFSETS).collect()
+    by_partition = F.create_map(*(F.lit(value).cast("long") for row in starts for value in row))
+    start = F.try_element_at(by_partition.cast("map<long, long>"), F.col("partition").cast("long"))
+    return messages.where(F.coalesce(F.col("offset") >= start, F.lit(True)))
 
 
 def tapped_events(messages: DataFrame) -> DataFrame:
@@ -96,10 +96,19 @@ def tapped_events(messages: DataFrame) -> DataFrame:
 def start_tap(
     messages: DataFrame, progress: Progress, format: str = "console", **options: str
 ) -> StreamingQuery:
-    """Emit every delivery, parsed and untruncated, to a Spark sink for debugging.
+    """Emit every delivery, parsed and untruncated, for debugging.
 
-    The console sink gathers each batch on one machine; give a busy log a file format and a
-    ``path`` instead.
+    The ``console`` gets one line of JSON each. Any other format is a Spark sink with ``options``.
     """
-    writer = tapped_events(messages).writeStream.format(format).option("truncate", "false")
-    return progress.start(writer.options(**options))
+    writer = tapped_events(messages).writeStream
+    if format == "console":
+        return progress.start(writer.foreachBatch(_print_batch))
+    return progress.start(writer.format(format).options(**options))
+
+
+def _print_batch(events: DataFrame, _number: int) -> None:
+    """Print from files, one part at a time, so that a batch never has to fit into memory."""
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")
+    with scratch_tables(events.sparkSession) as store:
+        for row in store(events.select(line)).toLocalIterator():
+            print(row.line)

@@ -22,6 +22,17 @@ from pagepulse.tables import Table
 _WORD = ("day_start", "partition", "word")
 
 
+def ledger_of(table: Table) -> Table:
+    """The ledger of the job that keeps ``table``."""
+    return Table(
+        f"{table.name}_ledger",
+        "day_start timestamp, partition int, word bigint, seen bigint",
+        key=_WORD,
+        time_column="day_start",
+        combine=_merge_words,
+    )
+
+
 def start_folding_messages(
     messages: DataFrame,
     fields: Iterable[str],
@@ -34,13 +45,7 @@ def start_folding_messages(
 
     The ledger is stored next to the first of ``tables``.
     """
-    ledger = Table(
-        f"{tables[0].name}_ledger",
-        "day_start timestamp, partition int, word bigint, seen bigint",
-        key=_WORD,
-        time_column="day_start",
-        combine=_merge_words,
-    )
+    ledger = ledger_of(tables[0])
 
     def step_once(batch: Batch) -> dict[Table, DataFrame]:
         marked = _with_ledger_bit(batch.rows)

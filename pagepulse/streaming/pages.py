@@ -45,6 +45,8 @@ _LIFE_EVENTS = event_table(
     "quick_deletions_seen", "wiki string, title string, user string, is_creation boolean"
 )
 
+TABLES = (PAGE_STATE, QUICK_DELETIONS, _LIFE_EVENTS)
+
 
 def start_page_state(edits: DataFrame, store: FileStore, progress: Progress) -> StreamingQuery:
     """Keep every page's latest edit and running totals; an older edit never hides a newer one."""

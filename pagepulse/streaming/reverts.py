@@ -1,28 +1,32 @@
 """Live revert candidates that stay right when edits arrive out of order.
 
-Every stored edit remembers the size of the edit before it. A batch therefore reorders only its
-own titles, and only from its earliest time on: what came before that is known from the title's
-first edit since, or else from the title's latest edit.
+An edit that comes in order needs only its title's latest edit. For a late one, the stored edits of
+its title are fetched from its own minute and from the nearest minute with edits on either side.
+Every stored edit remembers the size of the one before it, so the search never has to go back
+beyond a title's earliest new edit.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.functions.clock import MINUTE, utc_day, window_number
 from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.reverts import resembles_previous, with_previous_size
-from pagepulse.settings import DEFAULTS, Period, Thresholds
+from pagepulse.operators.ordered import with_previous
+from pagepulse.operators.reverts import edit_order, resembles_previous
+from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.file_store import FileStore
-from pagepulse.streaming.runner import Batch, Progress, start_folding
+from pagepulse.streaming.runner import Batch, Progress, lot_of, start_folding
 from pagepulse.tables import Table, event_table, last_write
 
 _ORDER = ("event_time", "id", "partition")
+_TITLE = ("lot", "title")
 _EDIT_SCHEMA = "title string, user string, wiki string, size_diff bigint, prev_diff bigint"
 
 
@@ -36,17 +40,21 @@ LIVE_REVERTS = replace(
     event_table("live_reverts", _EDIT_SCHEMA), combine=last_write, standing="prev_diff IS NOT NULL"
 )
 
-# With title and time in the key, Spark can select by them before it combines the writes.
 _EDITS = replace(
-    event_table("live_reverts_edits", _EDIT_SCHEMA), key=(*_ORDER, "title"), combine=last_write
+    event_table("live_reverts_edits", f"{_EDIT_SCHEMA}, lot int, minute bigint"),
+    combine=last_write,
+    sort_column="lot",
 )
 _LATEST = Table(
     "live_reverts_latest",
-    "title string, event_time timestamp, id bigint, partition int, size_diff bigint",
-    key=("title",),
+    "lot int, title string, event_time timestamp, id bigint, partition int, size_diff bigint",
+    key=_TITLE,
     combine=_latest_edits,
+    sort_column="lot",
 )
 
+TABLES = (LIVE_REVERTS, _EDITS, _LATEST)
+
 
 def start_revert_candidates(
     edits: DataFrame, store: FileStore, progress: Progress, thresholds: Thresholds = DEFAULTS
@@ -60,33 +68,68 @@ def start_revert_candidates(
         candidates = changed.where(matches | matched).withColumn(
             "prev_diff", F.when(matches, F.col("prev_diff"))
         )
-        latest = _latest_edits(changed, _LATEST.key)
-        return {LIVE_REVERTS: candidates, _EDITS: changed, _LATEST: latest}
-
-    sized = with_edit_size(edits).select(*_ORDER, "title", "user", "wiki", "size_diff")
-    return start_folding(sized, step, [LIVE_REVERTS, _EDITS, _LATEST], store, progress)
+        return {LIVE_REVERTS: candidates, _EDITS: changed, _LATEST: _latest_edits(changed, _TITLE)}
+
+    sized = with_edit_size(edits).select(
+        *_ORDER,
+        "title",
+        "user",
+        "wiki",
+        "size_diff",
+        lot_of("title").alias("lot"),
+        window_number("event_time", MINUTE).alias("minute"),
+    )
+    return start_folding(sized, step, TABLES, store, progress)
 
 
 def _relinked(batch: Batch) -> DataFrame:
     """The batch's edits, and the stored ones whose ``prev_diff`` it changes."""
-    onwards = Period(since=batch.spans[0].since)
-    titles = batch.distinct_keys(batch.rows, ["title"])
-    stored = join_lookup(batch.earlier_during(_EDITS, [onwards]), titles, ["title"], "left_semi")
-    latest = join_lookup(batch.earlier(_LATEST), titles, ["title"], "left_semi")
-    context = {
-        "stored": stored.withColumnRenamed("prev_diff", "stored_prev_diff"),
-        "lead-in": _lead_ins(stored, latest, onwards.since),
-    }
-    arrived = batch.rows.withColumn("source", F.lit("batch"))
-    timeline = union_all([arrived, batch.keep(union_labelled(context, "source"))])
-    moved = ~F.col("prev_diff").eqNullSafe(F.col("stored_prev_diff"))
-    return with_previous_size(timeline).where(
-        (F.col("source") == "batch") | ((F.col("source") == "stored") & moved)
+    timeline = batch.rows.withColumns(
+        {"source": F.lit("batch"), "stored_prev_diff": F.lit(None).cast("long")}
+    )
+    if batch.number:
+        latest = batch.keep(batch.earlier_for(_LATEST, batch.rows.select(*_TITLE)))
+        stored = batch.keep(_neighbours_of_late_edits(batch, latest))
+        context = {
+            "stored": stored.withColumnRenamed("prev_diff", "stored_prev_diff"),
+            "lead-in": _lead_ins(batch, stored, latest),
+        }
+        timeline = union_all([timeline, batch.keep(union_labelled(context, "source"))])
+    previous = {"prev_diff": "size_diff", "prev_source": "source"}
+    moved = (F.col("prev_source") == "batch") & ~F.expr("prev_diff <=> stored_prev_diff")
+    linked = with_previous(timeline, ["title"], edit_order(timeline), previous)
+    return linked.where((F.col("source") == "batch") | moved)
+
+
+def _neighbours_of_late_edits(batch: Batch, latest: DataFrame) -> DataFrame:
+    """The stored edits around the new ones, for the titles whose new edits are not all later."""
+    starts = batch.rows.groupBy(*_TITLE).agg(F.min(F.struct(*_ORDER)).alias("first"))
+    late = batch.keep(
+        join_lookup(starts, latest, _TITLE)
+        .where(F.col("first") < F.struct(*_ORDER))
+        .select(*_TITLE, F.col("first.event_time").alias("since"))
+    )
+    (first_day,) = late.agg(utc_day(F.min("since"))).first()
+    if first_day is None:
+        return _EDITS.empty(latest.sparkSession)
+
+    # Which minutes have edits is the same in every write, so the writes need not be combined.
+    days = [day for day in batch.store.days(_EDITS) if day >= first_day]
+    times = batch.earlier_for(replace(_EDITS, combine=None), late.select(*_TITLE), days)
+    minutes = (
+        join_lookup(union_labelled({"stored": times, "batch": batch.rows}, "source"), late, _TITLE)
+        .where(F.col("minute") >= window_number("since", MINUTE))
+        .groupBy(*_TITLE, "minute", utc_day("event_time").alias("day"))
+        .agg(F.max(F.col("source") == "batch").alias("touched"))
     )
+    adjacent = Window.partitionBy(*_TITLE).orderBy("minute").rowsBetween(-1, 1)
+    near = batch.keep(minutes.withColumn("near", F.max("touched").over(adjacent)).where("near"))
+    near_days: list[date] = [day for (day,) in near.select("day").distinct().collect()]
+    return batch.earlier_for(_EDITS, near.select(*_TITLE, "minute"), near_days)
 
 
-def _lead_ins(stored: DataFrame, latest: DataFrame, since: datetime) -> DataFrame:
-    """Per title, a stand-in edit just before ``since`` with the size of the last real one."""
+def _lead_ins(batch: Batch, stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per title, a stand-in edit before all others with the size of the last one not fetched."""
     witnesses = union_all(
         [
             stored.withColumns({"rank": F.lit(0), "size": F.col("prev_diff")}),
@@ -95,7 +138,7 @@ def _lead_ins(stored: DataFrame, latest: DataFrame, since: datetime) -> DataFram
     )
     return witnesses.groupBy("title").agg(
         F.min_by("size", F.struct("rank", *_ORDER)).alias("size_diff"),
-        F.lit(since - timedelta(microseconds=1)).alias("event_time"),
+        F.lit(batch.spans[0].since - MINUTE).alias("event_time"),
         F.lit(0).alias("id"),
         F.lit(0).alias("partition"),
     )

@@ -1,26 +1,30 @@
 """Starting a stream, and folding its micro-batches into stored tables exactly once.
 
 The live jobs promise that no row is dropped for being late. Spark's own state would then have to
-grow for ever, so they keep what they must remember in tables instead. Those are laid out by day,
-a batch reads only the times it touches, and it writes only its own rows.
+grow for ever, so they keep what they must remember in tables instead. Those are laid out by day and
+sorted, a batch reads only the times and keys it touches, and it writes only its own rows.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagepulse.functions.clock import interval, utc_day
+from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import cached, concurrently
 from pagepulse.settings import Period
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.filesystem import FileSystem
 from pagepulse.tables import Table
 
+_LOTS = 1024
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -67,35 +71,50 @@ class Batch:
         """Cache rows that are used more than once, until the batch has been written."""
         return self.caches.enter_context(cached(rows))
 
-    def distinct_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The values of ``key`` in some of the batch's rows, to look up earlier rows by.
-
-        They are computed at once, so Spark decides from their real size whether to broadcast them
-        or to shuffle the earlier rows. The first batch has nothing to look up.
-        """
-        keys = rows.select(*key).distinct()
-        if self.number:
-            self.keep(keys).count()
-        return keys
-
     def earlier(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """What earlier batches left in a table. A failed try at this batch is not seen."""
         return self.store.read_days(table, days, before=self.number)
 
-    def earlier_during(self, table: Table, periods: Sequence[Period]) -> DataFrame:
-        """At least those ``earlier`` rows whose time lies in one of some ascending periods."""
-        days = [day for day in self.store.days(table) if any(p.touches(day) for p in periods)]
-        overall = Period(periods[0].since, periods[-1].until)
-        return self.earlier(table, days).where(overall.contains(table.time_column))
+    def earlier_for(
+        self, table: Table, keys: DataFrame, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The ``earlier`` rows that equal a row of ``keys`` in all its columns.
+
+        One of those is the table's ``sort_column``, a window number or ``lot_of`` a key. Its few
+        values are handed to the scan. The keys are computed first, so Spark decides from their
+        real size whether to broadcast them. The first batch has nothing to look up.
+        """
+        if not self.number:
+            return table.empty(keys.sparkSession)
+        keys = self.keep(keys.distinct())
+        values = sorted(value for (value,) in keys.select(table.sort_column).distinct().collect())
+        touched = _within(table.sort_column, _runs(values))
+
+        def select(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows.where(touched), keys, keys.columns, "left_semi")
+
+        return self.store.read_days(table, days, self.number, select)
 
     def earlier_near(self, table: Table, reach: timedelta) -> DataFrame:
         """At least those ``earlier`` rows whose time is within ``reach`` of one of the batch's."""
-        return self.earlier_during(table, [span.padded_by(reach) for span in self.spans])
+        overall = Period(self.spans[0].since, self.spans[-1].until).padded_by(reach)
+        rows = self.earlier(table, self.days_near(table, reach))
+        return rows.where(overall.contains(table.time_column))
+
+    def days_near(self, table: Table, reach: timedelta) -> list[date]:
+        """The table's days that come within ``reach`` of the batch's rows."""
+        periods = [span.padded_by(reach) for span in self.spans]
+        return [day for day in self.store.days(table) if any(p.touches(day) for p in periods)]
 
 
 Step = Callable[[Batch], Mapping[Table, DataFrame]]
 
 
+def lot_of(key: str) -> Column:
+    """One of a fixed number of lots for each value of a key, to sort and search files by."""
+    return F.pmod(F.hash(key), F.lit(_LOTS))
+
+
 def start_folding(
     stream: DataFrame,
     step: Step,
@@ -137,3 +156,17 @@ def _daily_spans(rows: DataFrame) -> list[Period]:
     instant = F.unix_micros("event_time")
     days = rows.groupBy(utc_day("event_time")).agg(F.min(instant), F.max(instant))
     return [Period.of_micros(first, last) for _, first, last in sorted(days.collect())]
+
+
+def _runs(values: Sequence[int]) -> list[list[int]]:
+    """Ascending whole numbers, in runs without a gap."""
+    runs = groupby(enumerate(values), key=lambda entry: entry[1] - entry[0])
+    return [[value for _, value in run] for _, run in runs]
+
+
+def _within(column: str, runs: Sequence[Sequence[int]]) -> str:
+    """A predicate that scans can push down. It is nested evenly, to stay shallow."""
+    if len(runs) < 2:
+        return f"`{column}` >= {runs[0][0]} AND `{column}` <= {runs[0][-1]}" if runs else "false"
+    half = len(runs) // 2
+    return f"({_within(column, runs[:half])}) OR ({_within(column, runs[half:])})"

@@ -25,6 +25,8 @@ class Table:
             without it keep every row that is written.
         standing: A condition that the rows of the table meet. Writing a row that fails it
             withdraws the earlier row of its key.
+        sort_column: An integer column by which files are sorted, so that a scan for some of its
+            values can skip the others.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Table:
     time_column: str | None = None
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     standing: str | None = None
+    sort_column: str | None = None
 
     @property
     def types(self) -> dict[str, str]:

@@ -1,11 +1,12 @@
 """Capture and ingest across stops, crashes and redeliveries. All payloads are made up."""
 
+import json
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagepulse.sources import file_stream
 from pagepulse.sources.feed import stream_text_feed
 from pagepulse.sources.file_store import FileStore
 from pagepulse.sources.message_log import FileLog
@@ -13,7 +14,7 @@ from pagepulse.streaming.capture import REJECTED_PAYLOADS, start_capture
 from pagepulse.streaming.ingest import skip_backlog, start_ingest, start_tap
 from pagepulse.streaming.runner import Progress
 from pagepulse.tables import EVENT_TABLES, EVENTS_BASE, FEED_LINES, MESSAGES
-from tests.support import MONDAY, Arrivals, at, message, rows_of, values_of
+from tests.support import MONDAY, Arrivals, at, message, rows_of, session_settings, values_of
 
 TYPES = ("edit", "log", "new", "categorize")
 
@@ -75,6 +76,38 @@ def test_a_text_feed_is_dated_by_its_payloads(spark, store, progress, tmp_path):
     assert values_of(store.read(REJECTED_PAYLOADS), "value") == [b"{bad"]
 
 
+def test_text_lines_are_numbered_on_through_their_files_and_equal_ones_all_count(
+    spark, store, progress, tmp_path
+):
+    feed, log = tmp_path / "feed", FileLog(store)
+    feed.mkdir()
+
+    def save(name, second, payloads):
+        (feed / name).write_text("".join(f"data: {payload}\n" for payload in payloads))
+        os.utime(feed / name, (at(seconds=second).timestamp(),) * 2)
+
+    def capture(saved):
+        start_capture(stream_text_feed(spark, str(feed)), log, store, saved).awaitTermination()
+
+    def ingest_from_latest():
+        consumer = Progress(str(tmp_path / "consumer"))
+        messages = skip_backlog(log.stream(consumer.location), log.read(), consumer)
+        start_ingest(messages, store, consumer, [EVENTS_BASE]).awaitTermination()
+
+    save("z.txt", 1, [0] * 10)
+    capture(progress)
+    ingest_from_latest()
+    save("b.txt", 2, range(11, 600))
+    save("a.txt", 3, range(600, 1011))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        capture(progress)
+    capture(Progress(str(tmp_path / "replay")))
+    ingest_from_latest()
+    expected = [(number, b"%d" % (number if number > 10 else 0)) for number in range(1, 1011)]
+    assert rows_of(log.read(), "offset", "value") == expected
+    assert values_of(store.read(EVENTS_BASE), "id") == list(range(11, 1011))
+
+
 @pytest.mark.parametrize("broken", EVENT_TABLES[::2], ids=lambda table: table.name)
 def test_ingest_ends_on_a_failed_write_and_recovers_from_it(store, progress, arrivals, broken):
     arrivals.deliver(MESSAGES, changes(range(8)))
@@ -111,11 +144,10 @@ def test_events_dated_by_their_change_are_still_stored_once(store, progress, arr
     assert rows_of(store.read(EVENTS_BASE), "id", "event_time") == [(0, MONDAY), (1, at(days=2))]
 
 
-def test_a_backlog_of_files_is_taken_in_batches(store, progress, arrivals, monkeypatch):
-    monkeypatch.setattr(file_stream, "BYTES_PER_SHUFFLE_PARTITION", 1)
+def test_a_backlog_of_files_is_taken_in_batches(store, progress, arrivals):
     for offsets in (range(4), range(8)):
         arrivals.deliver(MESSAGES, changes(offsets))
-    ingest = start_ingest(arrivals.export.stream(MESSAGES), store, progress)
+    ingest = start_ingest(arrivals.export.stream(MESSAGES, maxBytesPerTrigger="8"), store, progress)
     ingest.awaitTermination()
     assert ingest.lastProgress.batchId == 1
     assert_ingested(store, 8)
@@ -147,8 +179,10 @@ def test_a_new_consumer_skips_the_backlog_only_once(store, progress, arrivals, b
     assert rows_of(store.read(EVENTS_BASE), "partition", "id") == [(0, 3), (1, 0)]
 
 
-def test_the_console_tap_emits_every_delivery(progress, arrivals):
-    arrivals.deliver(MESSAGES, changes([1, 1, 2]))
-    tap = start_tap(arrivals.stream(MESSAGES), progress)
-    tap.awaitTermination()
-    assert sum(batch.sink.numOutputRows for batch in tap.recentProgress) == 3
+def test_the_console_tap_prints_every_delivery_whole(progress, arrivals, capsys):
+    title = "long " * 300
+    arrivals.deliver(MESSAGES, (message(n // 2, {"title": title}) for n in range(300)))
+    start_tap(arrivals.stream(MESSAGES), progress).awaitTermination()
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(row["id"] for row in printed) == [n // 2 for n in range(300)]
+    assert {(row["title"], row["user"]) for row in printed} == {(title, None)}

@@ -86,7 +86,7 @@ def test_housekeeping_lists_what_a_reload_replaced(run, store, capsys):
     run("compact events_base --store {store}")
     run("superseded --store {store}")
     assert store.days(EVENTS_BASE) == [at(days=6).date()]
-    assert capsys.readouterr().out.count("day=2025-03-09/write=") == 4
+    assert capsys.readouterr().out.count("day=2025-03-09/generation=") == 4
 
 
 def test_a_saved_model_scores_and_a_table_is_shown(run, capsys):

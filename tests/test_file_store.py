@@ -1,18 +1,23 @@
 """Tables on files: replacing, appending, merging, pruning and surviving failed writes."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pagepulse import Period
 from pagepulse.operators.upsert import upsert
-from pagepulse.sources import file_store
+from pagepulse.plans import live
 from pagepulse.sources.export import ParquetExport
-from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
-from pagepulse.tables import EVENTS_BASE, Table, last_write
-from tests.support import at, events, rows_of, tuples, values_of, write_export
+from pagepulse.sources.file_store import FileStore
+from pagepulse.sources.filesystem import FileSystem
+from pagepulse.streaming.runner import Progress
+from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, Table, last_write
+from tests.support import assert_same_rows, at, events, rows_of, tuples, values_of, write_export
 
 COUNTS = Table("counts", "wiki string, total bigint", key=("wiki",), combine=last_write)
 
@@ -30,6 +35,24 @@ def files_in(store):
     return {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*.parquet")}
 
 
+def followed_ids(store, progress):
+    """All ids that a consumer has been given once it has caught up."""
+    copy = f"{progress.location}-copy"
+    stream = store.stream(EVENTS_BASE, progress.location)
+    progress.start(stream.writeStream.option("path", copy)).awaitTermination()
+    return values_of(store.spark.read.schema(EVENTS_BASE.schema).parquet(copy), "id")
+
+
+def without_superseded(store):
+    """A copy of the store as a retention policy would leave it."""
+    gone = set(store.superseded())
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in gone]
+
+    return FileStore(store.spark, shutil.copytree(store.root, f"{store.root}-kept", ignore=left_out))
+
+
 def test_a_table_that_was_never_written_is_empty_and_typed(store):
     assert store.read(COUNTS).dtypes == [("wiki", "string"), ("total", "bigint")]
     assert store.read(COUNTS).isEmpty() and not store.exists(COUNTS)
@@ -68,25 +91,45 @@ def test_upserting_frames_reports_where_each_row_came_from(spark):
     assert rows_of(merged) == [("a", 1, "replaced"), ("b", 2, "kept"), ("c", 3, "inserted")]
 
 
-def test_upserts_are_compacted_as_they_pile_up(spark, store):
-    for number in range(COMPACT_AFTER + 1):
-        store.upsert(COUNTS, counts(spark, shared=number, **{f"w{number:02d}": 1}).coalesce(1))
-    table = store.read(COUNTS)
-    assert len(table.inputFiles()) == 2
-    assert values_of(table, "total") == [1] * (COMPACT_AFTER + 1) + [COMPACT_AFTER]
+def test_upserts_are_merged_on_request_and_only_once(spark, store):
+    for number in range(3):
+        store.upsert(COUNTS, counts(spark, shared=number, **{f"w{number}": 9}).coalesce(1))
+    assert len(store.read(COUNTS).inputFiles()) == 3
+    store.compact(COUNTS)
+    files = files_in(store)
+    store.compact(COUNTS)
+    assert files_in(store) == files and len(store.read(COUNTS).inputFiles()) == 1
+    store.upsert(COUNTS, counts(spark, w0=7))
+    assert rows_of(store.read(COUNTS)) == [("shared", 2), ("w0", 7), ("w1", 9), ("w2", 9)]
 
 
-def test_merging_in_tiers_leaves_older_merges_alone(spark, store, monkeypatch):
-    monkeypatch.setattr(file_store, "COMPACT_AFTER", 2)
-    for number in range(7):
-        store.insert_missing(EVENTS_BASE, on_days(spark, 0, 0, first_id=number))
-    table = store.read(EVENTS_BASE)
-    assert values_of(table, "id") == list(range(8))
-    assert sorted({Path(path).parent.name for path in table.inputFiles()}) == [
-        "write=0000000000-0000000003",
-        "write=0000000004-0000000005",
-        "write=0000000006",
-    ]
+def test_superseded_writes_are_never_listed(spark, store, monkeypatch):
+    for number in range(4):
+        store.append(EVENTS_BASE, on_days(spark, 0, first_id=number))
+    store.compact(EVENTS_BASE)
+    listed, matching = [], FileSystem.matching
+
+    def recording(files, pattern):
+        listed.extend(found := matching(files, pattern))
+        return found
+
+    monkeypatch.setattr(FileSystem, "matching", recording)
+    store.insert_missing(EVENTS_BASE, on_days(spark, 0, 0, first_id=3))
+    assert values_of(store.read(EVENTS_BASE), "id") == [0, 1, 2, 3, 4]
+    assert len({path for path in listed if "write=" in path}) == 2
+
+
+def test_files_are_sorted_by_the_sort_column(spark, store):
+    rows = events(spark, ({"id": n * 37 % 101, "event_time": at(days=n % 2)} for n in range(101)))
+    store.append(replace(EVENTS_BASE, sort_column="id"), rows)
+    ids = [pq.ParquetFile(path).read()["id"].to_pylist() for path in files_in(store)]
+    assert len(ids) == 2 and all(own == sorted(own) for own in ids)
+
+
+def test_folders_outside_any_generation_are_refused_rather_than_overlooked(store):
+    Path(store.root, COUNTS.name, "write=0000000000").mkdir(parents=True)
+    with pytest.raises(ValueError, match="lies in no generation"):
+        store.read(COUNTS)
 
 
 def test_a_replayed_batch_adds_only_the_days_that_its_first_try_missed(spark, store):
@@ -97,30 +140,58 @@ def test_a_replayed_batch_adds_only_the_days_that_its_first_try_missed(spark, st
     assert before.items() < files_in(store).items()
 
 
-def test_large_folders_are_not_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(file_store, "LARGE_FOLDER_BYTES", 1)
-    for number in range(2):
-        store.append(EVENTS_BASE, on_days(spark, 0, first_id=number))
-    store.compact(EVENTS_BASE)
-    assert store.superseded() == []
-
-
-def test_a_withdrawn_row_stays_withdrawn_when_later_writes_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(file_store, "COMPACT_AFTER", 2)
+def test_a_withdrawn_row_stays_withdrawn_and_earlier_states_stay_readable(spark, store):
     table = replace(COUNTS, standing="total IS NOT NULL")
-    for number, totals in [(0, {"a": 1}), (4, {"a": None}), (5, {"b": 2}), (6, {"c": 3})]:
+    for number, totals in [(0, {"a": 1}), (4, {"a": None}), (5, {"b": 2})]:
         store.append_batch(table, counts(spark, **totals), number)
-    assert len(store.superseded()) == 2
+    store.compact(table)
+    store.complete_batch(table, counts(spark, b=2), 5)
+    store.append_batch(table, counts(spark, c=3), 6)
     assert rows_of(store.read(table)) == [("b", 2), ("c", 3)]
+    assert rows_of(store.read_days(table, None, before=4)) == [("a", 1)]
+    with pytest.raises(FileNotFoundError, match="before write 4"):
+        without_superseded(store).read_days(table, None, before=4)
 
 
-def test_a_stream_sees_each_row_once_however_the_table_is_compacted(spark, store, progress):
-    store.replace(EVENTS_BASE, on_days(spark, 0))
-    store.append(EVENTS_BASE, on_days(spark, 0, first_id=1))
-    store.compact(EVENTS_BASE)
-    copy = f"{progress.location}-copy"
-    progress.start(store.stream(EVENTS_BASE).writeStream.option("path", copy)).awaitTermination()
-    assert values_of(spark.read.parquet(copy), "id") == [0, 1]
+@pytest.mark.parametrize("rewrite", ["replace", "replace_days", "compact"])
+def test_a_new_stream_gives_what_a_read_gives(spark, store, tmp_path, rewrite):
+    store.append(EVENTS_BASE, on_days(spark, 0, 1))
+    store.append(EVENTS_BASE, on_days(spark, 1, 2, first_id=2))
+    fuller, days = on_days(spark, 1, 1, 3, first_id=10), [at(days=n).date() for n in (1, 3)]
+    arguments = {"replace": [fuller], "replace_days": [fuller, days], "compact": []}
+    getattr(store, rewrite)(EVENTS_BASE, *arguments[rewrite])
+    store.append(EVENTS_BASE, on_days(spark, 0, 1, first_id=20))
+    expected = values_of(store.read(EVENTS_BASE), "id")
+    for name, source in {"whole": store, "pruned": without_superseded(store)}.items():
+        assert followed_ids(source, Progress(str(tmp_path / name))) == expected
+
+
+def test_a_running_stream_sees_each_row_once_however_often_the_table_is_compacted(
+    spark, store, progress
+):
+    for number in range(5):
+        store.append(EVENTS_BASE, on_days(spark, 0, 1 + number // 3, first_id=2 * number))
+        store.compact(EVENTS_BASE)
+        if number in (1, 4):
+            assert followed_ids(store, progress) == list(range(2 * number + 2))
+
+
+def test_a_stream_fails_rather_than_miss_replaced_rows(spark, store, progress):
+    store.append(EVENTS_BASE, on_days(spark, 0))
+    assert followed_ids(store, progress) == [0]
+    store.replace(EVENTS_BASE, on_days(spark, 0, 0))
+    with pytest.raises(StreamingQueryException, match="replaced after this stream began"):
+        followed_ids(store, progress)
+    with pytest.raises(ValueError, match="needs a progress folder"):
+        store.stream(EVENTS_BASE)
+
+
+def test_page_states_count_every_edit_of_a_reloaded_store(spark, store, data_root):
+    sample = str(data_root / "sf0.001")
+    edits = ParquetExport(spark, sample).read(EVENTS_EDIT)
+    store.replace(EVENTS_EDIT, edits.where("id % 2 = 0"))
+    store.replace(EVENTS_EDIT, edits)
+    assert_same_rows(*(live.page_state_merge(spark, source) for source in (store.root, sample)))
 
 
 @pytest.mark.parametrize("write", ["replace", "upsert", "append"])
@@ -169,7 +240,7 @@ def test_compaction_keeps_the_rows_and_reports_what_it_replaced(spark, store):
     table = store.read(EVENTS_BASE)
     assert values_of(table, "id") == [0, 1, 2, 3]
     replaced = store.superseded()
-    assert len(replaced) == 2
+    assert len(replaced) == 1 and len(list(Path(replaced[0]).glob("write=*"))) == 2
     assert not any(folder in path for folder in replaced for path in table.inputFiles())
 
 

@@ -11,12 +11,23 @@ from pyspark.errors import StreamingQueryException
 from pagepulse import Thresholds
 from pagepulse.plans import live
 from pagepulse.sources.export import ParquetExport
-from pagepulse.sources.file_store import COMPACT_AFTER, FileStore
+from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming import changes, counters, detectors, pages, reverts
-from pagepulse.streaming.runner import Progress
+from pagepulse.streaming.runner import Batch, Progress
 from pagepulse.tables import EVENTS_EDIT, EVENTS_LOG, EVENTS_NEW, MESSAGES, Table
 from tests.odd_tables import odd_tables
-from tests.support import Arrivals, assert_same_rows, at, edits, message, rows_of, run_sql, sized
+from tests.support import (
+    Arrivals,
+    assert_same_rows,
+    at,
+    edits,
+    message,
+    plan_of,
+    rows_of,
+    run_sql,
+    sized,
+    values_of,
+)
 
 
 class Job(NamedTuple):
@@ -112,22 +123,95 @@ def test_shuffled_batches_and_crashes(store, progress, arrivals, odd_dir, job):
         with pytest.raises(StreamingQueryException, match="crash"):
             run(CrashingStore(store, writes))
         run(store)
+    for table in (*counters.TABLES, *detectors.TABLES, *changes.TABLES, *reverts.TABLES):
+        store.compact(table)
     deliver(3)
     run(store)
     expected = run_sql(odd_dir, sql)
-    assert_same_rows(store.read(output).select(expected.column_names), expected)
-
-
-def test_a_long_stream_is_compacted_and_still_knows_its_first_message(store, progress, arrivals):
-    batches = COMPACT_AFTER + 2
-    for offset in range(batches):
-        arrivals.deliver(MESSAGES, [message(n * 21, {"wiki": "big"}) for n in (0, offset)])
-    counters.start_wiki_counts(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+    merging = output == changes.DISTINCT_CHANGES
+    stored = changes.read_distinct_changes(store) if merging else store.read(output)
+    assert_same_rows(stored.select(expected.column_names), expected)
+
+
+def test_a_compacted_stream_still_knows_its_first_message(store, progress, arrivals):
+    for offsets in (range(3), range(3, 5)):
+        for table in counters.TABLES:
+            store.compact(table)
+        for offset in offsets:
+            arrivals.deliver(MESSAGES, [message(n * 21, {"wiki": "big"}) for n in (0, offset)])
+        counters.start_wiki_counts(arrivals.stream(MESSAGES), store, progress).awaitTermination()
     table = store.read(counters.LIVE_WIKI_COUNTS)
-    assert rows_of(table, "wiki", "event_count") == [("big", batches)]
+    assert rows_of(table, "wiki", "event_count") == [("big", 5)]
     assert len(table.inputFiles()) == 3
 
 
+def test_a_change_resent_after_a_restart_reaches_a_consumer_once(
+    spark, store, progress, arrivals, tmp_path
+):
+    def after(*sends):
+        rows = (message(n, {"meta": {"id": name}}, at(days=day)) for n, name, day in sends)
+        arrivals.deliver(MESSAGES, rows)
+        changes.start_distinct_changes(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+        consumer, copy = Progress(str(tmp_path / "consumer")), str(tmp_path / "copy")
+        followed = store.stream(changes.DISTINCT_CHANGES, consumer.location)
+        consumer.start(followed.writeStream.option("path", copy)).awaitTermination()
+        return values_of(spark.read.parquet(copy), "change_id")
+
+    assert after((0, "a", 9), (1, "a", 9), (2, None, 9)) == ["a", None]
+    assert after((3, "a", 0), (4, "b", 9), (5, None, 9), (0, "a", 9)) == ["a", "b", None, None]
+    merged = rows_of(changes.read_distinct_changes(store), "id", "change_id", "sends")
+    assert merged == [(2, None, 1), (3, "a", 3), (4, "b", 1), (5, None, 1)]
+    assert "Exchange" not in plan_of(store.read(changes.DISTINCT_CHANGES))
+
+
+def test_one_very_late_edit_sorts_only_its_own_neighbours(store, progress, arrivals, monkeypatch):
+    def edit(title, hour):
+        return sized(100, id=1000 * title + hour, title=str(title), event_time=at(hours=hour))
+
+    def run():
+        stream = reverts.start_revert_candidates(arrivals.stream(EVENTS_EDIT), store, progress)
+        stream.awaitTermination()
+
+    arrivals.deliver(EVENTS_EDIT, (edit(t, hour) for t in range(20) for hour in range(0, 340, 4)))
+    run()
+    sorted_again, with_previous = [], reverts.with_previous
+
+    def recording(timeline, *arguments):
+        sorted_again.extend(values_of(timeline.where("source = 'stored'"), "id"))
+        return with_previous(timeline, *arguments)
+
+    monkeypatch.setattr(reverts, "with_previous", recording)
+    arrivals.deliver(EVENTS_EDIT, [edit(7, 6), *(edit(title, 340) for title in range(20))])
+    run()
+    assert sorted_again == [7008, 7336]
+    assert store.read(reverts.LIVE_REVERTS).count() == 20 * 85 + 1
+
+
+@pytest.mark.parametrize("start", [detectors.start_trending, detectors.start_edit_wars])
+def test_one_very_late_message_looks_up_only_its_own_window(
+    store, progress, arrivals, monkeypatch, start
+):
+    def sent(first_offset, hours):
+        return (message(first_offset + h, {"title": "Oak"}, at(hours=h)) for h in hours)
+
+    arrivals.deliver(MESSAGES, sent(0, range(96)))
+    start(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+    looked_up, earlier_for = [], Batch.earlier_for
+
+    def recording(batch, *arguments):
+        rows = earlier_for(batch, *arguments)
+        days = {path.split("day=")[1][:10] for path in rows.inputFiles() if "_counts/" in path}
+        looked_up.append((values_of(rows, "window_start"), days, plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(Batch, "earlier_for", recording)
+    arrivals.deliver(MESSAGES, sent(100, [2, 95]))
+    start(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+    [(windows, days, plan)] = looked_up
+    assert windows == [at(hours=2), at(hours=95)] and days == {"2025-03-03", "2025-03-06"}
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(window_no" in plan
+
+
 def test_fresh_progress_is_refused_over_a_filled_table(store, progress, arrivals):
     arrivals.deliver(MESSAGES, [message(0, {})])
     counters.start_wiki_counts(arrivals.stream(MESSAGES), store, progress).awaitTermination()

@@ -2,13 +2,15 @@
 
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from pagepulse.streaming.alerts import (
     EDIT_WAR,
-    LATE_MESSAGES,
+    FUTURE,
+    LATE,
+    SET_ASIDE,
     TRENDING,
     WINDOW_ALERTS,
     start_window_alerts,
@@ -38,12 +40,11 @@ def replay(batches):
     closed_until = watermark = at(days=-1)
     for batch in batches:
         for offset, time, user in batch:
+            if time <= closed_until:
+                late.add((LATE, offset))
+                continue
             for kind, width in WIDTHS.items():
-                start = time - (time - MONDAY) % width
-                if start + width <= closed_until:
-                    late.add((kind, offset))
-                else:
-                    counted[kind, start].add((offset, user))
+                counted[kind, time - (time - MONDAY) % width].add((offset, user))
         closed_until = watermark
         watermark = max([watermark, *(time - LATENESS for _, time, _ in batch)])
     alerts = []
@@ -68,12 +69,27 @@ def test_each_message_is_counted_or_set_aside(spark, tmp_path, store, progress,
     # Every run ends with an empty batch, in which Spark applies the latest watermark.
     runs = [[batch] for batch in batches] if restarting else [batches]
     alerts, late = replay(batch for run in runs for batch in [*run, []])
-    assert {kind for kind, *_ in alerts} == {kind for kind, _ in late} == set(WIDTHS)
+    assert {kind for kind, *_ in alerts} == set(WIDTHS) and late
     assert rows_of(store.read(WINDOW_ALERTS)) == alerts
-    assert rows_of(store.read(LATE_MESSAGES), "kind", "id") == late
+    assert rows_of(store.read(SET_ASIDE), "reason", "id") == late
 
-    still_open = {offset for offset, time, _ in batches[-1] if time >= at(minutes=200) - LATENESS}
-    held = sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators)
-    assert 0 < held <= len(WIDTHS) * len(still_open)
+    recent = {offset for offset, time, _ in batches[-1] if time > at(minutes=200) - LATENESS}
+    held = {state.operatorName: state.numRowsTotal for state in stream.lastProgress.stateOperators}
+    open_windows, users = 5, 6
+    assert held["dedupe"] == len(recent) and 0 < held["stateStoreSave"] <= open_windows * users
     # The branches of the stream must share one source, or they could disagree on what has arrived.
     assert len(stream.lastProgress.sources) == 1
+
+
+def test_a_message_from_the_future_silences_no_alert(spark, tmp_path, store, progress):
+    arrivals = Arrivals(spark, tmp_path / "input")
+    tomorrow = datetime.now(UTC) + timedelta(days=1)
+    burst = [message(n, {"title": "Oak"}, at(minutes=31)) for n in range(2, 502)]
+    for rows in ([message(0, {}), message(1, {}, tomorrow)], burst, [message(502, {}, at(hours=1))]):
+        arrivals.deliver(MESSAGES, rows)
+        stream = start_window_alerts(arrivals.stream(MESSAGES), store, progress)
+        stream.awaitTermination()
+        held = {s.operatorName: s.numRowsTotal for s in stream.lastProgress.stateOperators}
+        assert held["stateStoreSave"] == len(WIDTHS)
+    assert rows_of(store.read(WINDOW_ALERTS)) == [(TRENDING, "Oak", at(minutes=30), 500, None)]
+    assert rows_of(store.read(SET_ASIDE), "reason", "id") == [(FUTURE, 1)]
