@@ -24,7 +24,6 @@ SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.pagepulse.sliceRows"
 
 _DEFAULT_SLICE_ROWS = 25_000
-_MIN_SLICES = 4
 _MAX_SLICES = 16_384
 _PROBES_PER_SLICE = 16
 # A slice's name holds its number in the low bits, under a hash of its key that is quick to sort by.
@@ -48,12 +47,6 @@ class Slices:
     ends_slice: Column | None = None
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Whether a row's key has more rows than about one slice; ``None`` if no key has."""
-    cuts = _choose_cuts(rows.select(checksum(*keys).alias("key")))
-    return checksum(*keys).isin([cut.key for cut in cuts]) if cuts else None
-
-
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slices:
     """Cut each key's rows into slices along ``order``, which are non-null numeric columns.
 
@@ -167,8 +160,6 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     total = positions.count()
     wanted = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     slice_rows = max(wanted, total // _MAX_SLICES + 1)
-    if total <= _MIN_SLICES * slice_rows:
-        return []
     stride = min(_PROBES_PER_SLICE, slice_rows)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(*positions.columns))
     probes = positions.sample(stride / slice_rows, seed=0).withColumn("rank", rank)

@@ -11,7 +11,6 @@ from pagepulse.functions.sizes import edit_size, length_change
 from pagepulse.functions.stats import sum_or_zero
 from pagepulse.operators.edits import oversized_edits
 from pagepulse.operators.joins import join_lookup
-from pagepulse.operators.ordered import has_hot_key
 from pagepulse.settings import DEFAULTS, Thresholds
 
 
@@ -37,42 +36,20 @@ def editing_styles(edits: DataFrame) -> DataFrame:
 def edit_sessions(edits: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Cut each named user's edits into sessions at every pause of at least ``gap``.
 
-    An ordinary user's edits are shuffled once and put in order. A bot may have too many for that,
-    but no such pause fits inside a time slot of width ``gap``, so it is enough to order one summary
-    per slot.
+    A bot may have too many edits for one task to put in order. But no such pause fits inside a time
+    slot of width ``gap``, so it is enough to order one summary per slot.
     """
-    edits = _by_named_users(edits)
-    is_hot = has_hot_key(edits, ["user"])
-    if is_hot is None:
-        return _sessions_from_edits(edits, gap)
-    ordinary = _sessions_from_edits(edits.where(~is_hot), gap)
-    return ordinary.unionByName(_sessions_from_slots(edits.where(is_hot), gap))
-
-
-def _sessions_from_edits(edits: DataFrame, gap: timedelta) -> DataFrame:
-    return _session_totals(_with_session_start(edits, "event_time", "event_time", gap))
-
-
-def _sessions_from_slots(edits: DataFrame, gap: timedelta) -> DataFrame:
-    slotted = edits.withColumn("slot", window_number("event_time", gap))
-    slots = slotted.groupBy("user", "slot").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    slotted = _by_named_users(edits).withColumn("slot", window_number("event_time", gap))
+    in_time = Window.partitionBy("user").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    starts = (
+        slotted.groupBy("user", "slot")
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .withColumn("opening", F.when(pause.isNull() | (pause >= micros(gap)), F.col("first")))
+        .withColumn("session_start", F.max("opening").over(in_time))
     )
-    starts = _with_session_start(slots, "first", "last", gap)
-    return _session_totals(join_lookup(slotted, starts, ["user", "slot"], "left"))
-
-
-def _with_session_start(spans: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
-    """Add ``session_start`` to each user's spans of activity, given by their two time columns."""
-    in_time = Window.partitionBy("user").orderBy(first)
-    pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_time))
-    opening = F.when(pause.isNull() | (pause >= micros(gap)), F.col(first))
-    marked = spans.withColumn("opening", opening)
-    return marked.withColumn("session_start", F.max("opening").over(in_time))
-
-
-def _session_totals(edits: DataFrame) -> DataFrame:
-    return edits.groupBy("user", "session_start").agg(
+    placed = join_lookup(slotted, starts, ["user", "slot"], "left")
+    return placed.groupBy("user", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count("*").alias("edits"),
         F.count_distinct("title").alias("titles"),

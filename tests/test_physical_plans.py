@@ -3,75 +3,97 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagepulse import Period
+from pagepulse.jobs.validation import run_validation
 from pagepulse.operators.joins import join_lookup
 from pagepulse.plans.catalog import QUERIES
 from pagepulse.sources.export import ParquetExport
-from pagepulse.tables import EVENTS_BASE
-from tests.support import MONDAY, session_settings
+from pagepulse.streaming.ingest import start_ingest
+from pagepulse.tables import EVENTS_BASE, MESSAGES
+from tests.support import MONDAY, Arrivals, message, plan_of, session_settings
 
 _JOB_MODULES = ("ingestion", "results", "live", "learning")
 BATCH_QUERIES = [name for name, q in QUERIES.items() if not q.__module__.endswith(_JOB_MODULES)]
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode="formatted"):
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_python_and_no_all_pairs_join(spark, odd_dir, plan_of, name):
+def test_no_python_and_no_all_pairs_join(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
 
 
-def test_scans_read_only_the_columns_they_need(spark, sample_dir, plan_of):
+def test_scans_read_only_the_columns_they_need(spark, sample_dir):
     plan = plan_of(QUERIES["wiki_event_counts"](spark, sample_dir))
     assert "ReadSchema: struct<wiki:string>" in plan
 
 
-def test_the_bot_filter_reaches_the_scan(spark, sample_dir, plan_of):
+def test_the_bot_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["user_activity_counts"](spark, sample_dir))
     assert "PushedFilters: [IsNotNull(bot), Not(EqualTo(bot,true))]" in plan
 
 
-def test_a_period_reaches_the_scan(spark, sample_dir, plan_of):
+def test_a_period_reaches_the_scan(spark, sample_dir):
     monday = Period.of_days(MONDAY.date())
     plan = plan_of(ParquetExport(spark, sample_dir).read(EVENTS_BASE, monday))
     assert "GreaterThanOrEqual(event_time" in plan and "LessThan(event_time" in plan
 
 
-def test_a_filter_on_a_payload_field_does_not_parse_again(spark, sample_dir, plan_of):
+def test_a_filter_on_a_payload_field_does_not_parse_again(spark, sample_dir):
     plan = plan_of(QUERIES["archive_namespace_activity"](spark, sample_dir))
     assert plan.count("from_json(") == 1
 
 
-def test_the_schema_audit_parses_each_payload_once(spark, sample_dir, plan_of):
+def test_the_schema_audit_parses_each_payload_once(spark, sample_dir):
     assert plan_of(QUERIES["payload_schema_drift"](spark, sample_dir)).count("parseJson(") == 1
 
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("suspicious_edits", 0), ("revert_candidates", 1), ("user_edit_sessions", 1)],
+    [("suspicious_edits", 0), ("revert_candidates", 1), ("user_edit_features", 1)],
 )
-def test_edits_are_shuffled_no_more_often_than_needed(spark, sample_dir, plan_of, name, shuffles):
+def test_edits_are_shuffled_no_more_often_than_needed(spark, sample_dir, name, shuffles):
     assert plan_of(QUERIES[name](spark, sample_dir), "simple").count("Exchange") == shuffles
 
 
-def test_rankings_are_cut_inside_each_task(spark, sample_dir, plan_of):
+def test_sessions_order_one_summary_per_slot_and_never_a_users_edits(spark, sample_dir):
+    plan = plan_of(QUERIES["user_edit_sessions"](spark, sample_dir), "simple")
+    orders = re.findall(r"windowspecdefinition\(user#\d+, (\w+)#", plan)
+    assert orders and set(orders) == {"slot"}
+
+
+@pytest.mark.parametrize("job", ["ingest", "validation"])
+def test_payloads_are_shuffled_once_even_when_some_are_stored_already(
+    spark, store, progress, tmp_path, monkeypatch, job
+):
+    arrivals, plans, write = Arrivals(spark, tmp_path / "input"), [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for offsets in (range(6), range(4, 12)):
+        arrivals.deliver(MESSAGES, (message(n, {"type": "edit"}) for n in offsets))
+        if job == "ingest":
+            start_ingest(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+        else:
+            run_validation(arrivals.export.read(MESSAGES), store)
+    assert len(plans) == {"ingest": 10, "validation": 4}[job]
+    for plan in plans:
+        assert set(re.findall(r"\bExchange \w+\((\w+)", plan)) == {"_lane"}
+
+
+def test_rankings_are_cut_inside_each_task(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_active_users"](spark, sample_dir))
     hourly = plan_of(QUERIES["top_pages_per_hour"](spark, sample_dir), "simple")
     assert re.search("WindowGroupLimit.*Partial", hourly)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_if_large, plan_of, how):
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(300_000, numPartitions=8).select(key, F.hash("id")).toDF("key", "value")
     settings = {
