@@ -21,6 +21,31 @@ _EVENT_TYPES = ("edit", "categorize", "log", "new")
 _IP_ADDRESS = r"\A(\d{1,3}(\.\d{1,3}){3}|\p{XDigit}{0,4}(:\p{XDigit}{0,4}){2,7})\z"
 # Stands in for an unknown predictor; below every real value, so that trees can split it off.
 _UNKNOWN = -1e12
+_MIN_EXAMPLES_PER_LEAF = 3
+
+
+def user_behaviour(events: DataFrame) -> DataFrame:
+    """Each named user's volume, pace, event types and breadth; distinct values are counted exactly.
+
+    ``minute_titles`` adds up the distinct titles of each of the user's active ``minutes``.
+    """
+    require_columns(events, "event_time", "type", "title", "user", "wiki", "bot")
+    named = events.dropna(subset="user").withColumn("minute", window_number("event_time", MINUTE))
+    per_minute = named.groupBy("user", "minute").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("title").alias("titles"),
+        F.sum(F.col("bot").cast("int") * 2 - 1).alias("bot_votes"),
+        *(F.count_if(F.col("type") == name).alias(name) for name in _EVENT_TYPES),
+    )
+    pace = per_minute.groupBy("user").agg(
+        F.count("*").alias("minutes"),
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        F.max("events").alias("peak"),
+        F.sum("titles").alias("minute_titles"),
+        *(F.sum(name).alias(name) for name in ("events", "bot_votes", *_EVENT_TYPES)),
+    )
+    return pace.join(named.groupBy("user").agg(F.count_distinct("wiki").alias("wikis")), "user")
 
 
 def bot_scores(events: DataFrame, held_out_every: int = 5) -> DataFrame:
@@ -30,33 +55,22 @@ def bot_scores(events: DataFrame, held_out_every: int = 5) -> DataFrame:
     falls in a minute divisible by ``held_out_every`` are ``held_out`` of training, to judge the
     model by. Neither the flag nor the name is a predictor.
     """
-    require_columns(events, "event_time", "type", "title", "user", "wiki", "bot")
-    per_minute = (
-        events.dropna(subset="user")
-        .groupBy("user", window_number("event_time", MINUTE).alias("minute"))
-        .agg(
-            F.count("*").alias("events"),
-            F.bit_or(_mark("title")).alias("titles"),
-            F.bit_or(_mark("wiki")).alias("wikis"),
-            F.sum(F.col("bot").cast("int") * 2 - 1).alias("bot_votes"),
-            *(F.count_if(F.col("type") == name).alias(name) for name in _EVENT_TYPES),
-        )
-    )
-    total, titles = F.sum("events"), F.bit_count("titles")
+    total, minutes = F.col("events"), F.col("minutes")
     predictors = [
         total,
-        F.avg("events"),
-        F.max("events"),
-        F.avg(titles),
-        F.sum(titles) / total,
-        F.bit_count(F.bit_or("wikis")) / total,
-        (F.max("minute") - F.min("minute")) / total,
-        *(F.sum(name) / total for name in _EVENT_TYPES),
+        total / minutes,
+        F.col("peak"),
+        F.col("minute_titles") / minutes,
+        F.col("minute_titles") / total,
+        F.col("wikis") / total,
+        (F.col("last_minute") - F.col("first_minute")) / total,
+        *(F.col(name) / total for name in _EVENT_TYPES),
     ]
     users = materialize(
-        per_minute.groupBy("user").agg(
-            (F.sum("bot_votes") > 0).alias("label"),
-            (F.min("minute") % held_out_every == 0).alias("held_out"),
+        user_behaviour(events).select(
+            "user",
+            (F.col("bot_votes") > 0).alias("label"),
+            (F.col("first_minute") % held_out_every == 0).alias("held_out"),
             _packed(predictors),
         )
     )
@@ -146,13 +160,20 @@ def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
     """
     label = F.col("label").cast("double").alias("label")
     examples = materialize(training.groupBy("predictors", label).count())
-    classes = [row.label for row in examples.select("label").distinct().collect()]
+    classes = dict(examples.groupBy("label").sum("count").collect())
     if len(classes) < 2:
         return rows.withColumn("score", F.lit(max(classes, default=0.0)))
     features = array_to_vector(F.col("predictors"))
+    # A leaf's size is measured by weight, since one merged row may stand for a whole class.
+    least_share = min(_MIN_EXAMPLES_PER_LEAF / sum(classes.values()), 0.25)
     # Resampling would drop all of a merged example at once, so trees differ by predictors only.
     forest = RandomForestClassifier(
-        numTrees=24, maxDepth=6, minInstancesPerNode=3, weightCol="count", bootstrap=False, seed=1
+        numTrees=24,
+        maxDepth=6,
+        minWeightFractionPerNode=least_share,
+        weightCol="count",
+        bootstrap=False,
+        seed=1,
     )
     model = forest.fit(examples.withColumn("features", features))
     scored = model.transform(rows.withColumn("features", features))

@@ -33,13 +33,13 @@ def fit_kmeans(
     """Fit k-means to the ``features`` of at least one point, using all the clusters it can.
 
     The random start can miss a rare point and leave a cluster empty. The fit is then repeated
-    from a wider start.
+    from a wider start with the same seed.
     """
     # MLlib's other solver fails when there are fewer distinct points than clusters.
-    estimator = KMeans(k=k, maxIter=iterations, tol=tolerance, solver="row")
+    estimator = KMeans(k=k, seed=seed, maxIter=iterations, tol=tolerance, solver="row")
     possible = k
     for attempt in range(_MAX_FITS):
-        model = estimator.setParams(seed=seed + attempt, initSteps=2 + 4 * attempt).fit(points)
+        model = estimator.setInitSteps(2 + 4 * attempt).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used < possible:
             possible = points.select("features").distinct().limit(k).count()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pagepulse.operators.classifiers import bot_scores, revert_scores
+from pagepulse.operators.classifiers import bot_scores, revert_scores, user_behaviour
 from pagepulse.plans import learning
 from pagepulse.sources.export import ParquetExport
 from pagepulse.tables import EVENTS_EDIT
@@ -40,6 +40,20 @@ def test_the_bot_score_is_constant_when_only_held_out_users_are_bots(spark):
     assert set(values_of(bot_scores(events(spark, rows)), "score")) == {0.0}
 
 
+def test_breadth_is_counted_however_great_it_is(spark):
+    rows = ({"user": "busy", "wiki": f"w{n % 500}", "title": f"t{n % 700}"} for n in range(1400))
+    assert rows_of(user_behaviour(events(spark, rows)), "wikis", "minute_titles") == [(500, 700)]
+
+
+def test_users_who_differ_completely_get_opposite_scores(spark):
+    rows = (
+        {"user": f"u{n}", "bot": n < 500, "type": "log" if n < 500 else "edit"} for n in range(1000)
+    )
+    scored = bot_scores(events(spark, ({**row, "event_time": at(minutes=1)} for row in rows)))
+    (_, people), (_, bots) = rows_of(scored.select("label", "score").distinct())
+    assert people < 0.1 and bots > 0.9
+
+
 def test_every_edit_of_the_last_week_gets_its_outcome_and_a_risk(spark, any_dir):
     outcomes = """
     WITH dated AS (SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS day FROM events_edit)
