@@ -16,7 +16,7 @@ from pagepulse.operators.events import (
     route_events,
 )
 from pagepulse.operators.upsert import upsert
-from pagepulse.runtime import concurrently, materialize
+from pagepulse.runtime import concurrently, scratch_tables
 from pagepulse.settings import ALL_TIME, Period
 from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
@@ -56,15 +56,16 @@ def backfill(archived: DataFrame, store: FileStore) -> dict[Table, DataFrame]:
 
     Stored rows never change, so a second backfill adds nothing.
     """
-    events = materialize(parse_events(archived).drop("raw_json"))
-    archived_offsets = extent_of(events, EVENTS_BASE).offsets
-    routed = route_events(events, PARSED_TABLES)
+    with scratch_tables(store.spark) as keep:
+        events = keep(parse_events(archived).drop("raw_json"))
+        archived_offsets = extent_of(events, EVENTS_BASE).offsets
+        routed = route_events(events, PARSED_TABLES)
 
-    def repair(table: Table) -> DataFrame:
-        stored = store.read(table).where(archived_offsets)
-        return store.append(table, routed[table].join(stored, list(POSITION), "left_anti"))
+        def repair(table: Table) -> DataFrame:
+            stored = store.read(table).where(archived_offsets)
+            return store.append(table, routed[table].join(stored, list(POSITION), "left_anti"))
 
-    return dict(zip(routed, concurrently(store.spark, repair, routed), strict=True))
+        return dict(zip(routed, concurrently(store.spark, repair, routed), strict=True))
 
 
 def upsert_base_events(messages: DataFrame, store: FileStore) -> None:
@@ -72,13 +73,14 @@ def upsert_base_events(messages: DataFrame, store: FileStore) -> None:
 
     Only the days that gain or lose a row are rewritten, so reading the table stays a plain scan.
     """
-    updates = materialize(distinct_events(messages, BASE_FIELDS))
-    extent = extent_of(updates, EVENTS_BASE)
-    in_range = store.read(EVENTS_BASE).where(extent.offsets)
-    overwritten = in_range.join(updates, list(POSITION), "left_semi")
-    days = {*extent.days, *extent_of(overwritten, EVENTS_BASE).days}
-    merged = upsert(store.read_days(EVENTS_BASE, days), updates, POSITION)
-    store.replace_days(MERGED_BASE, merged, days)
+    with scratch_tables(store.spark) as keep:
+        updates = keep(distinct_events(messages, BASE_FIELDS))
+        extent = extent_of(updates, EVENTS_BASE)
+        in_range = store.read(EVENTS_BASE).where(extent.offsets)
+        overwritten = in_range.join(updates, list(POSITION), "left_semi")
+        days = {*extent.days, *extent_of(overwritten, EVENTS_BASE).days}
+        merged = upsert(store.read_days(EVENTS_BASE, days), updates, POSITION)
+        store.replace_days(MERGED_BASE, merged, days)
 
 
 def read_merged_base(store: FileStore) -> DataFrame:

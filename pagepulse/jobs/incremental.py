@@ -18,7 +18,7 @@ from pagepulse.operators.activity import is_trending, user_activity, window_coun
 from pagepulse.operators.edits import EDIT_LABELS, size_stats
 from pagepulse.operators.events import distinct_events
 from pagepulse.operators.wars import TITLE_WINDOW
-from pagepulse.runtime import materialize
+from pagepulse.runtime import scratch_tables
 from pagepulse.settings import DEFAULTS, Period, Thresholds, midnight
 from pagepulse.sources.extent import extent_of
 from pagepulse.sources.file_store import FileStore
@@ -110,9 +110,10 @@ def record_weekly_anomalies(
     if not runs:
         return
     lowest_bar = min(run.mean + thresholds.anomaly_z * run.std for run in runs)
-    large = materialize(edits.where(edit_size() >= math.floor(lowest_bar)))
-    for run in runs:
-        record_anomalies(large, store, run, thresholds)
+    with scratch_tables(store.spark) as keep:
+        large = keep(edits.where(edit_size() >= math.floor(lowest_bar)))
+        for run in runs:
+            record_anomalies(large, store, run, thresholds)
 
 
 def refresh_trending(
@@ -123,11 +124,12 @@ def refresh_trending(
     Only the days that the messages span are counted again, and only windows with an added event
     are written. Added events are remembered, so refreshes accumulate and repeating one is harmless.
     """
-    offered = materialize(distinct_events(messages, ["title"]))
-    days = extent_of(offered, _ADDED_EVENTS).days
-    if not days:
-        return
-    store.insert_missing(_ADDED_EVENTS, offered)
+    with scratch_tables(store.spark) as keep:
+        offered = keep(distinct_events(messages, ["title"]))
+        days = extent_of(offered, _ADDED_EVENTS).days
+        if not days:
+            return
+        store.insert_missing(_ADDED_EVENTS, offered)
 
     width = thresholds.trending_window
     period = Period(midnight(days[0]), midnight(days[-1]) + DAY).widened_to(width)

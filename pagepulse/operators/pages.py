@@ -14,7 +14,7 @@ from pagepulse.operators.graph import find_roots
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.moderation import logged_actions
 from pagepulse.operators.ordered import slice_hot_keys, with_earlier
-from pagepulse.runtime import materialize
+from pagepulse.runtime import materialize, scratch_tables
 from pagepulse.tables import PAGE
 
 
@@ -152,12 +152,13 @@ def revision_chains(edits: DataFrame) -> DataFrame:
     revisions directly follow their parent, so one ordered pass collapses them into runs, and only
     the few links between runs need pointer jumping.
     """
-    revisions = materialize(
+    revisions = (
         edits.dropna(subset=[*PAGE, "revision_new"])
         .groupBy(*PAGE, F.col("revision_new").alias("revision"))
         .agg(F.min_by("revision_old", "id").alias("parent"))
     )
-    runs = materialize(_collapse_runs(revisions))
+    with scratch_tables(edits.sparkSession) as store:
+        runs = materialize(_collapse_runs(store(revisions)))
     parents = runs.select(*PAGE, F.col("revision").alias("parent"), "head", "place")
     heads = runs.where((F.col("place") == 0) & (F.col("parent") < F.col("revision")))
     attached = join_lookup(heads.select(*PAGE, "revision", "parent"), parents, [*PAGE, "parent"])
@@ -167,7 +168,7 @@ def revision_chains(edits: DataFrame) -> DataFrame:
         F.col("head").alias("parent"),
         (F.col("place") + 1).alias("steps"),
     )
-    roots = find_roots(materialize(links), scope=PAGE)
+    roots = find_roots(links, scope=PAGE)
     rooted = join_lookup(runs, roots.withColumnRenamed("node", "head"), [*PAGE, "head"], "left")
     return rooted.select(
         *PAGE,

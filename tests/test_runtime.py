@@ -1,13 +1,15 @@
 """Scratch space, concurrent actions, periods and thresholds."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from pagepulse import Period, Thresholds
 from pagepulse.plans import pages, wars
-from pagepulse.runtime import concurrently, materialize, shared_folder
+from pagepulse.runtime import concurrently, materialize, scratch_tables, shared_folder
+from pagepulse.sources.filesystem import FileSystem
 from tests.support import MONDAY, assert_same_rows, at, run_sql, values_of
 
 
@@ -42,6 +44,20 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert rows.inputFiles() and all(folder in path for path in rows.inputFiles())
 
 
+def test_scratch_tables_are_freed_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        rows = store(spark.range(3))
+        files = [Path(path.removeprefix("file:")) for path in rows.inputFiles()]
+        lasting = materialize(rows)
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and values_of(lasting, "id") == [0, 1, 2]
+
+
+def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
+    FileSystem(spark, str(tmp_path)).remove_temporary_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
