@@ -170,6 +170,7 @@ def _score(training: DataFrame, rows: DataFrame) -> DataFrame:
     forest = RandomForestClassifier(
         numTrees=24,
         maxDepth=6,
+        featureSubsetStrategy="0.6",
         minWeightFractionPerNode=least_share,
         weightCol="count",
         bootstrap=False,
