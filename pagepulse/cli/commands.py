@@ -24,9 +24,11 @@ from pagepulse.cli.tables import STORED_TABLES, WIDEST_TABLES
 from pagepulse.jobs import (
     analytics,
     dashboard,
+    edit_upgrade,
     end_to_end,
     event_store,
     incremental,
+    retention,
     summaries,
     user_model,
     validation,
@@ -103,13 +105,25 @@ def _ingest(run: Run) -> StreamingQuery:
     return ingest.start_ingest(messages, run.store, run.progress, by_change_time=by_change_time)
 
 
-@_command("analyze", "--source", "--store", *PERIOD, "--last-days", "--keep-earlier", *THRESHOLDS)
+@_command(
+    "analyze",
+    "--source",
+    "--store",
+    *PERIOD,
+    "--last-days",
+    "--keep-earlier",
+    "--without-ids",
+    *THRESHOLDS,
+)
 def _analyze(run: Run) -> None:
     """Run the eight analyses and replace their result tables."""
     source, days = run.filled_source, run.options.last_days
     period = (analytics.last_full_days(source, days) or NO_TIME) if days else run.period
     keep_earlier = run.options.keep_earlier
-    analytics.run_analytics(source, run.store, run.thresholds, period, keep_earlier=keep_earlier)
+    edit_table = analytics.EDITS_WITHOUT_IDS if run.options.without_ids else EVENTS_EDIT
+    analytics.run_analytics(
+        source, run.store, run.thresholds, period, keep_earlier=keep_earlier, edit_table=edit_table
+    )
 
 
 @_command("dashboard", "--store", "--limit")
@@ -171,6 +185,25 @@ def _upsert_events(run: Run) -> None:
     event_store.upsert_base_events(run.log_to_read.read(), run.file_store)
 
 
+@_command("widen-edits", "--source", "--log", "--store", *STREAM)
+def _widen_edits(run: Run) -> StreamingQuery:
+    """Add four payload fields to the stored edits from the archive, and ingest edits with them."""
+    edit_upgrade.widen_edits(run.source.read(RAW_EVENTS), run.file_store)
+    return edit_upgrade.start_wide_ingest(run.messages, run.file_store, run.progress)
+
+
+@_command("expire", "--store", "--keep-days")
+def _expire(run: Run) -> None:
+    """Replace old events by summaries."""
+    retention.expire_events(run.file_store, run.options.keep_days)
+
+
+@_command("all-time", "--store", *OUTPUT)
+def _all_time(run: Run) -> None:
+    """Show counts and mean edit sizes over both stored and expired events."""
+    run.emit(retention.all_time_figures(run.file_store))
+
+
 @_command("upsert-activity", "--source", "--store", "--run", *PERIOD)
 def _upsert_activity(run: Run) -> None:
     """Write a period's per-user counts over the stored ones."""

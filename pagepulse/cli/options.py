@@ -66,6 +66,8 @@ _OPTIONS = {
     "--from-latest": dict(action="store_true", help="on the first start, skip the backlog"),
     "--change-time": dict(action="store_true", help="date events by when the change was made"),
     "--keep-earlier": dict(action="store_true", help="write over the stored results by key"),
+    "--without-ids": dict(action="store_true", help="the edit table has no id column"),
+    "--keep-days": dict(type=int, required=True, help="days to keep before the latest event's"),
     "--lateness": dict(type=seconds, default="600", help="seconds to wait for late messages"),
     "--clock-skew": dict(type=seconds, default="300", help="seconds a message may be dated ahead"),
     "--since": dict(type=instant, help="first instant to take, as an ISO date or time"),

@@ -1,6 +1,6 @@
 """The tables that can be named on the command line."""
 
-from pagepulse.jobs import end_to_end, event_store, incremental, summaries, validation
+from pagepulse.jobs import edit_upgrade, end_to_end, event_store, incremental, summaries, validation
 from pagepulse.streaming import alerts, changes, counters, detectors, pages, reverts
 from pagepulse.tables import MESSAGES
 
@@ -23,10 +23,11 @@ STORED_TABLES = {
     )
 }
 
-# Some jobs write a table with an extra column, which rewriting that table has to keep.
+# Some jobs write a table with extra columns, which rewriting that table has to keep.
 WIDEST_TABLES = STORED_TABLES | {
     table.name: table
     for table in (
+        edit_upgrade.WIDE_EDITS,
         event_store.MERGED_BASE,
         incremental.ACTIVITY_BY_RUN,
         incremental.REFRESHED_TRENDING,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, utc_day
-from pagepulse.functions.frames import require_columns
+from pagepulse.functions.frames import checksum, require_columns
 from pagepulse.operators.activity import trending_pages, user_activity, wiki_counts
 from pagepulse.operators.clustering import cluster_by_size
 from pagepulse.operators.edits import anomalous_edits, oversized_edits
@@ -21,6 +21,11 @@ from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, POSITION, Table, last_wri
 _EDIT_LABELS = "wiki string, event_time timestamp, title string, user string"
 _POSITION = "partition int, id bigint"
 
+# The edit table as systems write it that keep no log positions.
+EDITS_WITHOUT_IDS = Table(
+    EVENTS_EDIT.name, EVENTS_EDIT.schema.removeprefix(f"{_POSITION}, "), time_column="event_time"
+)
+
 
 def _result(name: str, schema: str, *key: str) -> Table:
     return Table(f"analytics_{name}", schema, key=key, combine=last_write if key else None)
@@ -64,23 +69,27 @@ def run_analytics(
     period: Period = ALL_TIME,
     results: Collection[Table] = RESULT_TABLES,
     keep_earlier: bool = False,
+    edit_table: Table = EVENTS_EDIT,
 ) -> None:
     """Analyse the events of ``period`` and replace the stored ``results``.
 
     Only the period's rows count, also for statistics and previous edits. The events are not
     cached: each analysis scans just the few columns it needs. With ``keep_earlier`` the results
     are written over the stored ones by key, so that what earlier runs found stays.
+
+    ``edit_table`` may be ``EDITS_WITHOUT_IDS``. Results that list edits then carry stand-in
+    positions with a negative ``partition``, so that a keyed store keeps equal edits apart.
     """
     events = require_columns(source.read(EVENTS_BASE, period), *EVENTS_BASE.columns)
-    edits = require_columns(source.read(EVENTS_EDIT, period), *EVENTS_EDIT.columns)
+    edits = require_columns(source.read(edit_table, period), *edit_table.columns)
     analyses: dict[Table, Callable[[], DataFrame]] = {
         WIKI_COUNTS: lambda: wiki_counts(events),
         USER_ACTIVITY: lambda: user_activity(events),
-        SUSPICIOUS_EDITS: lambda: oversized_edits(edits, thresholds),
-        ANOMALIES: lambda: anomalous_edits(edits, thresholds),
+        SUSPICIOUS_EDITS: lambda: _positioned(oversized_edits(edits, thresholds)),
+        ANOMALIES: lambda: _positioned(anomalous_edits(edits, thresholds)),
         TRENDING: lambda: trending_pages(events, thresholds),
         EDIT_WARS: lambda: edit_wars(events, thresholds),
-        REVERTS: lambda: revert_candidates(edits, thresholds),
+        REVERTS: lambda: _positioned(revert_candidates(edits, thresholds)),
         USER_CLUSTERS: lambda: cluster_by_size(mean_edit_sizes(edits), thresholds.user_clusters),
     }
     write = store.upsert if keep_earlier else store.replace
@@ -91,3 +100,14 @@ def last_full_days(source: TableSource, days: int = 7) -> Period | None:
     """The ``days`` UTC days before the day of the latest event; ``None`` without events."""
     today = source.read(EVENTS_BASE).agg(utc_day(F.max("event_time"))).first()[0]
     return None if today is None else Period.of_days(today - days * DAY, days)
+
+
+def _positioned(found: DataFrame) -> DataFrame:
+    """Where edits lack a position, make one from their content and their number among equals."""
+    if "id" in found.columns:
+        return found
+    # A score changes from run to run, but the edit must keep its key.
+    content = checksum(*found.drop("z_score").columns)
+    number = F.explode(F.sequence(-F.col("count"), F.lit(-1)))
+    copies = found.groupBy(*found.columns).count()
+    return copies.select("*", content.alias("id"), number.alias("partition"))

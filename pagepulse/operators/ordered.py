@@ -74,7 +74,11 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Mapping[str, str],
+    ties: Sequence[Column] = (),
 ) -> DataFrame:
     """Add columns from the row just before each row within its key: ``lag`` for hot keys.
 
@@ -85,9 +89,11 @@ def with_previous(
         keys: The columns to group by.
         order: Non-null numeric columns, ascending, that tell a key's rows apart.
         values: For each new column, the column to copy; it is null in a key's first row.
+        ties: Sort orders of any type for the rows that ``order`` does not tell apart.
     """
     slices = slice_hot_keys(rows, keys, order)
-    previous = [F.lag(column).over(slices.window).alias(name) for name, column in values.items()]
+    window = slices.window.orderBy(*order, *ties)
+    previous = [F.lag(column).over(window).alias(name) for name, column in values.items()]
     if slices.ends_slice is None:
         return slices.rows.select(*rows.columns, *previous)
     shifts = F.when(slices.ends_slice, F.lit([0, 1])).otherwise(F.lit([0]))

@@ -30,8 +30,16 @@ def edit_order(edits: DataFrame) -> list[Column]:
 
 
 def with_previous_size(sized: DataFrame, page_key: Sequence[str] = ("title",)) -> DataFrame:
-    """Add ``prev_diff``: the ``size_diff`` of the page's edit just before, even if that is null."""
-    return with_previous(sized, page_key, edit_order(sized), {"prev_diff": "size_diff"})
+    """Add ``prev_diff``: the ``size_diff`` of the page's edit just before, even if that is null.
+
+    Without an ``id``, the edits of one instant go by revision, size, wiki and user, nulls last.
+    """
+    order, ties = edit_order(sized), []
+    if "id" not in sized.columns:
+        revision = F.col("revision_new")
+        order += [revision.isNull().cast("int"), F.coalesce(revision, F.lit(0))]
+        ties = [F.asc_nulls_last(name) for name in ("size_diff", "wiki", "user")]
+    return with_previous(sized, page_key, order, {"prev_diff": "size_diff"}, ties)
 
 
 def resembles_previous(thresholds: Thresholds, previous: str = "prev_diff") -> Column:

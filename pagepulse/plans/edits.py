@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators import edits, reverts
+from pagepulse.operators import backtest, edits, reverts
 from pagepulse.operators.events import EDIT_FIELDS
 from pagepulse.plans.inputs import read
 from pagepulse.plans.shared_sql import SCORED_EDITS, SIZED_EDITS
@@ -157,3 +157,36 @@ WHERE earlier.event_time > r.event_time - INTERVAL 24 HOUR
     AND (earlier.event_time, earlier.id) <= (r.event_time, r.id)
 GROUP BY ALL HAVING count(*) > 3
 """
+
+
+def detector_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of the suspicious-edit and revert rules at every threshold.
+
+    Revisions show which edits really were undone, so the fixed bounds can be tuned against them.
+    """
+    return backtest.threshold_backtest(read(spark, data_dir, EVENTS_EDIT))
+
+
+DETECTOR_THRESHOLD_BACKTEST_SQL = f"""
+WITH undos AS (
+    SELECT a.id AS undone, b.id AS undoing FROM events_edit a JOIN events_edit b USING (wiki, title)
+    WHERE b.revision_old = a.revision_new AND b.new_length = a.old_length
+        AND a.old_length <> a.new_length AND a.id <> b.id
+), cases AS (
+    SELECT 'suspicious' AS detector, size_diff AS measure, id IN (SELECT undone FROM undos) AS target
+    FROM {SCORED_EDITS}
+    UNION ALL
+    SELECT 'revert', abs(size_diff - prev_diff), id IN (SELECT undoing FROM undos)
+    FROM {SCORED_EDITS}
+), tried AS (
+    SELECT detector, measure AS threshold FROM cases WHERE measure IS NOT NULL
+    UNION SELECT 'suspicious', 5000 UNION SELECT 'revert', 50
+), judged AS (
+    SELECT *, if(detector = 'suspicious', measure > threshold, measure < threshold) AS flag
+    FROM tried LEFT JOIN cases USING (detector)
+)
+SELECT detector, threshold, count(*) FILTER (flag) AS flagged, count(*) FILTER (target) AS targets,
+    count(*) FILTER (flag AND target) AS hits,
+    hits / nullif(flagged, 0) AS "precision", hits / nullif(targets, 0) AS recall
+FROM judged GROUP BY detector, threshold
+"""

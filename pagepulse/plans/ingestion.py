@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import utc_day
 from pagepulse.functions.frames import union_labelled
-from pagepulse.jobs import event_store
+from pagepulse.jobs import edit_upgrade, event_store, retention
 from pagepulse.operators.events import EDIT_FIELDS, STORED_FIELDS, decode_messages, parse_events
 from pagepulse.plans.inputs import progress_in, read, scratch_store, stream
 from pagepulse.plans.shared_sql import DELIVERIES, DISTINCT_MESSAGES, FEED_PAYLOADS, UTC_DAY, parsed
@@ -18,6 +18,7 @@ from pagepulse.streaming.ingest import skip_backlog, start_ingest, start_tap, ta
 from pagepulse.tables import (
     EVENT_TABLES,
     EVENTS_BASE,
+    EVENTS_EDIT,
     FEED_LINES,
     MESSAGES,
     PARSED_TABLES,
@@ -212,3 +213,62 @@ EVENT_STORE_BY_DAY_SQL = " UNION ALL ".join(
     """
     for table in ("events_base", "events_edit", "events_log", "events_new")
 )
+
+
+def edit_schema_upgrade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a stored copy of the edit table from the archive, ingest on, and return the table.
+
+    Bot and minor flags, namespaces and comments can then be analysed without parsing payloads.
+    """
+    store, messages = scratch_store(spark), stream(spark, data_dir, MESSAGES)
+    event_store.load_events(open_source(spark, data_dir), store, [EVENTS_EDIT])
+    edit_upgrade.widen_edits(read(spark, data_dir, RAW_EVENTS), store)
+    edit_upgrade.start_wide_ingest(messages, store, progress_in(store)).awaitTermination()
+    return edit_upgrade.read_wide_edits(store)
+
+
+EDIT_SCHEMA_UPGRADE_JOB_SQL = f"""
+SELECT 0 AS "partition", e.id, e.event_time, e.title, e."user", e.wiki,
+    e.old_length, e.new_length, e.revision_old, e.revision_new,
+    bot, minor, namespace, comment, if(a.id IS NULL, 'unfilled', 'archive') AS origin
+FROM events_edit e LEFT JOIN {parsed("raw_events")} a ON a.id = e.id
+UNION ALL
+SELECT "partition", id, event_time, title, "user", wiki,
+    old_length, new_length, revision_old, revision_new, bot, minor, namespace, comment, 'stream'
+FROM {DISTINCT_MESSAGES}
+WHERE type = 'edit' AND NOT ("partition" = 0 AND id IN (SELECT id FROM events_edit))
+"""
+
+
+def event_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire stored copies of the event tables to 21 and then 14 days; return all-time figures.
+
+    Old events cost storage and name people, yet the totals over all time are still wanted.
+    """
+    store = scratch_store(spark)
+    event_store.load_events(open_source(spark, data_dir), store, EVENT_TABLES)
+    for keep_days in (21, 14):
+        retention.expire_events(store, keep_days)
+    return retention.all_time_figures(store)
+
+
+_TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT 'table_rows', '{table.name}', event_time, NULL FROM {table.name}"
+    for table in EVENT_TABLES
+)
+EVENT_RETENTION_JOB_SQL = f"""
+WITH counted AS (
+    SELECT 'user_edit_size' AS result, "user" AS name, event_time,
+        abs(new_length::BIGINT - old_length) AS size
+    FROM events_edit
+    UNION ALL SELECT 'wiki_counts', wiki, event_time, NULL FROM events_base
+    UNION ALL SELECT 'user_activity', "user", event_time, NULL FROM events_base WHERE NOT bot
+    UNION ALL {_TABLE_ROWS_SQL}
+)
+SELECT result, name,
+    count(*) FILTER ({UTC_DAY} < (SELECT max({UTC_DAY}) - 14 FROM events_base)) AS expired_rows,
+    count(*) - count(*) FILTER ({UTC_DAY} < (SELECT max({UTC_DAY}) - 14 FROM events_base))
+        AS kept_rows,
+    if(result = 'user_edit_size', coalesce(avg(size), 0), count(*)) AS value
+FROM counted GROUP BY result, name
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import union_all, union_labelled
 from pagepulse.functions.stats import sum_or_zero
-from pagepulse.jobs import analytics, dashboard, incremental
+from pagepulse.jobs import analytics, dashboard, event_store, incremental
 from pagepulse.jobs.end_to_end import run_end_to_end
 from pagepulse.operators.edits import EDIT_LABELS
 from pagepulse.operators.events import distinct_events
@@ -96,6 +96,27 @@ FROM ({users.USER_EDIT_FEATURES_SQL})
 """
 
 
+def analytics_without_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all eight analyses on a store whose edits have no id, and return the stored results.
+
+    Other systems write the edit table without log positions, and may keep no archive to rebuild it.
+    """
+    store, edit_table = scratch_store(spark), analytics.EDITS_WITHOUT_IDS
+    event_store.load_events(open_source(spark, data_dir), store, [EVENTS_BASE, edit_table])
+    analytics.run_analytics(store, store, edit_table=edit_table)
+    return _RESULT_ROWS.conform(union_labelled(_stored_results(store), "result"))
+
+
+ANALYSIS_RESULTS_WITHOUT_IDS_SQL = f"""
+WITH renumbered AS (
+    SELECT * REPLACE (row_number() OVER (
+        ORDER BY revision_new, abs(new_length::BIGINT - old_length), wiki, "user") AS id)
+    FROM events_edit
+)
+FROM (WITH events_edit AS (FROM renumbered) {ANALYSIS_RESULTS_SQL})
+"""
+
+
 def analytics_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analyses on the last seven full days; return each result's size and total.
 

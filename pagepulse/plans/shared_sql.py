@@ -29,7 +29,8 @@ def parsed(rows: str) -> str:
         {_field("log_type", _TEXT, "VARCHAR")} AS log_type,
         {_field("log_action", _TEXT, "VARCHAR")} AS log_action,
         {_field("namespace", _WHOLE, "INT")} AS namespace,
-        {_field("minor", "'BOOLEAN'", "BOOLEAN")} AS minor
+        {_field("minor", "'BOOLEAN'", "BOOLEAN")} AS minor,
+        {_field("comment", _TEXT, "VARCHAR")} AS comment
     FROM (SELECT *, CASE WHEN json_valid(raw_json) THEN raw_json END AS payload FROM {rows})
 )"""
 

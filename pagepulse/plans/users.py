@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators import users
+from pagepulse.operators import co_editing, users
 from pagepulse.operators.activity import human_edits
 from pagepulse.plans.inputs import read
 from pagepulse.plans.shared_sql import SIZED_EDITS, UTC_DAY
@@ -88,3 +88,23 @@ SELECT first_week, ((week - first_week) // 7)::INT AS weeks_later, count(*) AS u
     count(*) / any_value(cohort_size) AS share
 FROM active JOIN joined USING ("user") GROUP BY ALL
 """
+
+
+def co_editing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of users who share at least three titles, and a quarter of all that they edit.
+
+    Such pairs are leads to coordinated editing, or to one person behind several names.
+    """
+    return co_editing.co_editors(read(spark, data_dir, EVENTS_EDIT))
+
+
+CO_EDITING_ACCOUNTS_SQL = """
+WITH sets AS (
+    SELECT *, count(*) OVER (PARTITION BY "user") AS titles
+    FROM (SELECT DISTINCT "user", title FROM events_edit WHERE "user" NOT NULL AND title NOT NULL)
+)
+SELECT a."user" AS user_a, b."user" AS user_b, a.titles AS titles_a, b.titles AS titles_b,
+    count(*) AS shared_titles, count(*) / (a.titles + b.titles - count(*)) AS similarity
+FROM sets a JOIN sets b ON a.title = b.title AND a."user" < b."user"
+GROUP BY 1, 2, 3, 4 HAVING shared_titles >= 3 AND similarity >= 0.25
+"""

@@ -22,6 +22,8 @@ WRITERS = {
     "backfill": ("--source {data} --store {store}", "events_log"),
     "republish": ("--source {data} --log {store}", "change_messages"),
     "upsert-events": ("--log {data} --store {store}", "events_base"),
+    "widen-edits": ("--source {data} --log {data} " + _STREAM, "events_edit"),
+    "analyze": ("--source {data} --store {store} --without-ids", "analytics_reverts"),
     "upsert-activity": ("--source {data} --store {store} --run 1", "analytics_user_activity"),
     "refresh-trending": ("--source {data} --log {data} --store {store}", "analytics_trending"),
     "weekly-anomalies": ("--source {data} --store {store}", "analytics_anomaly_history"),
@@ -31,7 +33,7 @@ WRITERS = {
     "live-minute-counts": ("--log {data} " + _STREAM, "live_minute_counts"),
     "live-trending": ("--log {data} --trending-window 420 " + _STREAM, "live_trending"),
     "live-edit-wars": ("--log {data} " + _STREAM, "live_edit_wars"),
-    "live-alerts": ("--log {data} --lateness 60 " + _STREAM, "window_alerts"),
+    "live-alerts": ("--log {data} --lateness 60 --batch-bytes 9 " + _STREAM, "window_alerts"),
     "live-edit-alerts": ("--log {data} --source {data} " + _STREAM, "edit_alerts"),
     "live-changes": (
         "--log {data} --read-option maxFilesPerTrigger=1 " + _STREAM,
@@ -89,6 +91,14 @@ def test_housekeeping_lists_what_a_reload_replaced(run, store, capsys):
     assert capsys.readouterr().out.count("day=2025-03-09/generation=") == 4
 
 
+def test_expired_events_still_show_in_the_all_time_figures(run, store, capsys):
+    run("load --source {data} --store {store}")
+    run("expire --store {store} --keep-days 1")
+    run("compact --store {store}")
+    run("all-time --store {store} --limit 1")
+    assert store.superseded() and "expired_rows" in capsys.readouterr().out
+
+
 def test_a_saved_model_scores_and_a_table_is_shown(run, capsys):
     run("train-users --source {data} --model {scratch}/model")
     run("score-users --log {data} --model {scratch}/model")

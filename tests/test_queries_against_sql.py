@@ -50,6 +50,11 @@ def test_stored_analyses_match_their_sql(spark, any_dir):
     assert stored.where("(result = 'user_clusters') = (cluster IS NULL)").isEmpty()
 
 
+def test_analyses_of_edits_without_ids_match_their_sql(spark, any_dir):
+    stored = results.analytics_without_ids_job(spark, any_dir).drop("cluster")
+    assert_same_rows(stored, run_sql(any_dir, results.ANALYSIS_RESULTS_WITHOUT_IDS_SQL))
+
+
 def test_republished_edits_parse_back_to_the_stored_ones(spark, any_dir):
     stored = """
     SELECT id, event_time, 'edit' AS type, title, "user", wiki,
