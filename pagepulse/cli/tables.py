@@ -1,6 +1,14 @@
 """The tables that can be named on the command line."""
 
-from pagepulse.jobs import edit_upgrade, end_to_end, event_store, incremental, summaries, validation
+from pagepulse.jobs import (
+    edit_upgrade,
+    end_to_end,
+    event_store,
+    incremental,
+    retention,
+    summaries,
+    validation,
+)
 from pagepulse.streaming import alerts, changes, counters, detectors, pages, reverts
 from pagepulse.tables import MESSAGES
 
@@ -13,10 +21,10 @@ STORED_TABLES = {
         validation.QUARANTINED_MESSAGES,
         incremental.ANOMALY_HISTORY,
         summaries.USER_SKETCHES,
+        *retention.SUMMARIES.values(),
         *counters.TABLES,
         *detectors.TABLES,
-        alerts.WINDOW_ALERTS,
-        alerts.SET_ASIDE,
+        *alerts.TABLES,
         *changes.TABLES,
         *reverts.TABLES,
         *pages.TABLES,

@@ -35,7 +35,8 @@ def widen_edits(archived: DataFrame, store: FileStore) -> None:
     added = F.struct(*ADDED_FIELDS, F.lit("archive").alias("origin")).alias("added")
     parsed = with_payload_fields(archived, ADDED_FIELDS).select(*position, added)
     with scratch_tables(store.spark) as keep:
-        fills = keep(never_broadcast(in_range.select(*position, "event_time")).join(parsed, position))
+        lacking = never_broadcast(in_range.select(*position, "event_time"))
+        fills = keep(lacking.join(parsed, position))
         days = extent_of(fills, WIDE_EDITS).days
         joined = store.read_days(WIDE_EDITS, days).join(fills.drop("event_time"), position, "left")
         filled = {name: F.coalesce(f"added.{name}", name) for name in (*ADDED_FIELDS, "origin")}

@@ -48,7 +48,8 @@ def expire_events(store: FileStore, keep_days: int) -> None:
     def expire(table: Table) -> None:
         old = [day for day in store.days(table) if day < latest - keep_days * DAY]
         summary = _summarise(table, store.read_days(table, old), utc_day("event_time"))
-        stored = store.append(SUMMARIES[table], summary.withColumn("edition", _edition(store, table)))
+        summary = summary.withColumn("edition", _edition(store, table))
+        stored = store.append(SUMMARIES[table], summary)
         days = [day for (day,) in stored.select("expired_day").distinct().collect()]
         store.replace_days(table, table.empty(store.spark), days)
 

@@ -138,11 +138,6 @@ def _in_page_context(edits: DataFrame) -> DataFrame:
     return outcomes.withColumns(context).drop(*UNDO_KEY, "revision_new", *previous)
 
 
-def _mark(column: str) -> Column:
-    """One of 64 bits, chosen by a value. The bits set in a group tell how varied its values are."""
-    return F.expr(f"shiftleft(1L, hash(`{column}`) & 63)")
-
-
 def _magnitude(amount: Column) -> Column:
     """An amount's signed number of binary digits, which makes most examples alike."""
     return F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1))

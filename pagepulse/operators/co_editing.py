@@ -27,7 +27,8 @@ def co_editors(edits: DataFrame, min_shared: int = 3, min_similarity: float = 0.
         editors = edited.groupBy("title").agg(F.count("*").alias("editors"))
         # A title with one editor adds to the size of a set, but to no overlap.
         shareable = join_lookup(edited, editors.where("editors > 1"), ["title"])
-        shareable = store(join_lookup(shareable, sizes.where(F.col("titles") >= min_shared), ["user"]))
+        large_enough = sizes.where(F.col("titles") >= min_shared)
+        shareable = store(join_lookup(shareable, large_enough, ["user"]))
         popular_first = [-F.col("editors"), F.xxhash64("title")]
         placed = materialize(
             with_earlier(shareable, ["user"], popular_first, sums={"later": F.lit(1)}).select(

@@ -173,7 +173,8 @@ WITH undos AS (
     WHERE b.revision_old = a.revision_new AND b.new_length = a.old_length
         AND a.old_length <> a.new_length AND a.id <> b.id
 ), cases AS (
-    SELECT 'suspicious' AS detector, size_diff AS measure, id IN (SELECT undone FROM undos) AS target
+    SELECT 'suspicious' AS detector, size_diff AS measure,
+        id IN (SELECT undone FROM undos) AS target
     FROM {SCORED_EDITS}
     UNION ALL
     SELECT 'revert', abs(size_diff - prev_diff), id IN (SELECT undoing FROM undos)

@@ -236,7 +236,7 @@ class FileStore:
         generations = self._generations_in(self._parents(table, days))
         current = {g.day: g for g in generations if before is None or g.start <= before}
         if any(g.day not in current for g in generations):
-            raise FileNotFoundError(f"{table.name} as it was before write {before} has been removed")
+            raise FileNotFoundError(f"{table.name} as it was before write {before} is gone")
         return list(current.values())
 
     def _folders(self, table: Table, generations: Collection[_Generation]) -> list[_Folder]:

@@ -74,7 +74,7 @@ class FileSystem:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        # That is "{first,second}". Only the start of a path can hold a scheme, but any part a comma.
+        # That is "{first,second}". Paths may hold commas, so split only where the scheme recurs.
         return re.split(f",(?={re.escape(listed[1:].partition('/')[0])}/)", listed[1:-1])
 
 

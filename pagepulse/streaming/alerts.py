@@ -48,7 +48,9 @@ SET_ASIDE = replace(
 )
 
 # The latest trusted record time of each batch.
-_CLOCK = Table("window_alerts_clock", "event_time timestamp", time_column="event_time")
+_CLOCK = Table("window_alerts_clock", "batch bigint, latest timestamp", time_column="latest")
+
+TABLES = (WINDOW_ALERTS, SET_ASIDE, _CLOCK)
 
 
 def start_window_alerts(
@@ -74,8 +76,8 @@ def start_window_alerts(
 
     def step(batch: Batch) -> dict[Table, DataFrame]:
         counts = {kind: batch.rows.where(F.col("kind") == kind) for kind in widths}
-        titles = counts[TRENDING].groupBy(*TITLE_WINDOW).agg(F.sum("edit_count").alias("edit_count"))
-        trending = titles.where(is_trending(thresholds))
+        total = F.sum("edit_count").alias("edit_count")
+        trending = counts[TRENDING].groupBy(*TITLE_WINDOW).agg(total).where(is_trending(thresholds))
         wars = wars_among(counts[EDIT_WAR], thresholds)
         alerts = {
             TRENDING: trending.withColumnRenamed("edit_count", "events"),
@@ -84,15 +86,14 @@ def start_window_alerts(
         arrived = batch.rows.where(F.col("kind").isNull())
         is_late = F.unix_micros("event_time") <= _watermark(batch, lateness)
         reason = F.when(F.col("is_future"), FUTURE).when(is_late, LATE)
-        latest = arrived.where(~F.col("is_future")).agg(F.max("event_time").alias("event_time"))
+        latest = arrived.where(~F.col("is_future")).agg(F.max("event_time").alias("latest"))
         return {
             WINDOW_ALERTS: union_labelled(alerts, "kind"),
             SET_ASIDE: arrived.withColumn("reason", reason).dropna(subset="reason"),
-            _CLOCK: latest.dropna(),
+            _CLOCK: latest.dropna().withColumn("batch", F.lit(batch.number)),
         }
 
-    tables = [WINDOW_ALERTS, SET_ASIDE, _CLOCK]
-    return start_folding(stream, step, tables, store, progress, prepare=_cached_and_adaptive)
+    return start_folding(stream, step, TABLES, store, progress, prepare=_cached_and_adaptive)
 
 
 def _closed_counts(
@@ -107,10 +108,10 @@ def _closed_counts(
     )
 
     def window_of(kind: str) -> Column:
-        step = micros(widths[kind])
-        start = window_number("event_time", widths[kind]) * step
-        ends = F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + step).alias("end")
-        return F.struct(F.lit(kind).alias("kind"), F.struct(*ends).alias("span"))
+        number, step = window_number("event_time", widths[kind]), micros(widths[kind])
+        start, end = (F.timestamp_micros((number + more) * step) for more in (0, 1))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.struct(F.lit(kind).alias("kind"), span.alias("span"))
 
     # F.window allows one width only. Like its result, this column inherits the watermark.
     window = F.col("span").alias("window", metadata=once.schema["event_time"].metadata)
@@ -144,7 +145,7 @@ def _watermark(batch: Batch, lateness: timedelta) -> Column:
     in whole milliseconds, and begins at the epoch.
     """
     # This batch and the previous one may each have begun a later day.
-    days = batch.store.days(_CLOCK)[-3:]
-    seen = batch.store.read_days(_CLOCK, days, before=max(batch.number - 1, 0))
-    latest = seen.agg(F.unix_millis(F.max("event_time"))).scalar()
+    seen = batch.earlier(_CLOCK, batch.store.days(_CLOCK)[-3:])
+    before_previous = seen.where(F.col("batch") < batch.number - 1)
+    latest = before_previous.agg(F.unix_millis(F.max("latest"))).scalar()
     return F.greatest(latest - micros(lateness) // 1000, F.lit(0)) * 1000

@@ -8,7 +8,6 @@ beyond a title's earliest new edit.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,7 +123,7 @@ def _neighbours_of_late_edits(batch: Batch, latest: DataFrame) -> DataFrame:
     )
     adjacent = Window.partitionBy(*_TITLE).orderBy("minute").rowsBetween(-1, 1)
     near = batch.keep(minutes.withColumn("near", F.max("touched").over(adjacent)).where("near"))
-    near_days: list[date] = [day for (day,) in near.select("day").distinct().collect()]
+    near_days = [day for (day,) in near.select("day").distinct().collect()]
     return batch.earlier_for(_EDITS, near.select(*_TITLE, "minute"), near_days)
 
 

@@ -81,6 +81,7 @@ def test_a_kafka_consumer_starts_at_the_end_and_yields_messages(spark, last_call
     stream = log.stream()
     assert stream.isStreaming and stream.columns == MESSAGES.columns
     assert (last_call()["subscribe"], last_call()["startingoffsets"]) == ("changes", "latest")
+    assert last_call()["maxoffsetspertrigger"] == "1000000"
     assert log.read().columns == MESSAGES.columns and "startingoffsets" not in last_call()
 
 

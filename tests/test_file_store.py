@@ -50,7 +50,8 @@ def without_superseded(store):
     def left_out(folder, names):
         return [name for name in names if f"{folder}/{name}" in gone]
 
-    return FileStore(store.spark, shutil.copytree(store.root, f"{store.root}-kept", ignore=left_out))
+    copy = shutil.copytree(store.root, f"{store.root}-kept", ignore=left_out)
+    return FileStore(store.spark, copy)
 
 
 def test_a_table_that_was_never_written_is_empty_and_typed(store):

@@ -151,7 +151,8 @@ def test_a_change_resent_after_a_restart_reaches_a_consumer_once(
     def after(*sends):
         rows = (message(n, {"meta": {"id": name}}, at(days=day)) for n, name, day in sends)
         arrivals.deliver(MESSAGES, rows)
-        changes.start_distinct_changes(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+        stream = changes.start_distinct_changes(arrivals.stream(MESSAGES), store, progress)
+        stream.awaitTermination()
         consumer, copy = Progress(str(tmp_path / "consumer")), str(tmp_path / "copy")
         followed = store.stream(changes.DISTINCT_CHANGES, consumer.location)
         consumer.start(followed.writeStream.option("path", copy)).awaitTermination()

@@ -49,7 +49,8 @@ def test_widening_disturbs_no_old_reader_and_can_be_repeated(spark, store, progr
         assert rows_of(store.read(EVENTS_EDIT))[:3] == before
         edit_upgrade.widen_edits(archived, store)
         arrivals.deliver(MESSAGES, (message(n, payload, at(days=5)) for n in (2, 3, 3)))
-        edit_upgrade.start_wide_ingest(arrivals.stream(MESSAGES), store, progress).awaitTermination()
+        stream = edit_upgrade.start_wide_ingest(arrivals.stream(MESSAGES), store, progress)
+        stream.awaitTermination()
     assert rows_of(edit_upgrade.read_wide_edits(store), "new_length", "comment", "origin") == [
         (5, "12", "archive"),
         (6, None, "archive"),

@@ -11,6 +11,7 @@ from pagepulse.streaming.alerts import (
     FUTURE,
     LATE,
     SET_ASIDE,
+    TABLES,
     TRENDING,
     WINDOW_ALERTS,
     start_window_alerts,
@@ -85,7 +86,10 @@ def test_a_message_from_the_future_silences_no_alert(spark, tmp_path, store, pro
     arrivals = Arrivals(spark, tmp_path / "input")
     tomorrow = datetime.now(UTC) + timedelta(days=1)
     burst = [message(n, {"title": "Oak"}, at(minutes=31)) for n in range(2, 502)]
-    for rows in ([message(0, {}), message(1, {}, tomorrow)], burst, [message(502, {}, at(hours=1))]):
+    opening, closing = [message(0, {}), message(1, {}, tomorrow)], [message(502, {}, at(hours=1))]
+    for rows in (opening, burst, closing):
+        for table in TABLES:
+            store.compact(table)
         arrivals.deliver(MESSAGES, rows)
         stream = start_window_alerts(arrivals.stream(MESSAGES), store, progress)
         stream.awaitTermination()

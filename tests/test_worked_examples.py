@@ -103,8 +103,8 @@ def test_an_edit_is_anomalous_only_against_its_own_wiki(run):
     rows = [sized(16), *[sized(0)] * 15, sized(None)]
     rows += [sized(900, wiki="ten"), *[sized(0, wiki="ten")] * 9]
     rows += [sized(9000, wiki="lone"), *[sized(7000, wiki="flat")] * 20]
-    figures = map(pytest.approx, (1.0, 4.0, 3.75))
-    assert run("anomalies_per_wiki", events_edit=rows) == [(0, None, MONDAY, None, None, 16, *figures)]
+    expected = (0, None, MONDAY, None, None, 16, *map(pytest.approx, (1.0, 4.0, 3.75)))
+    assert run("anomalies_per_wiki", events_edit=rows) == [expected]
 
 
 def test_the_rollup_tells_a_null_wiki_from_the_total_and_counts_people_once(run):
@@ -146,7 +146,8 @@ def test_each_hour_has_its_own_ten_pages(run):
 
 def test_mutual_reverts_need_both_directions_and_two_named_users(run):
     rows = undo(10, "ann", "Bob") + undo(20, "Bob", "ann") + undo(10, "Bob", "ann", "Yew")
-    rows += undo(30, "cy", "ann") + undo(40, "cy", "cy") + undo(50, None, "cy") + undo(60, "cy", None)
+    rows += undo(30, "cy", "ann") + undo(40, "cy", "cy")
+    rows += undo(50, None, "cy") + undo(60, "cy", None)
     rows += undo(20, "cy", "unused")[:1]
     assert run("mutual_revert_pairs", events_edit=rows) == [("Bob", "ann", 1, 2, 2)]
 
@@ -205,7 +206,8 @@ def test_a_protection_counts_from_the_wars_start_to_a_day_later(run):
 
 def test_a_block_counts_from_the_edit_to_a_day_later(run):
     users = ["ann", "bob", "cy", None]
-    rows = [*(sized(5001, wiki="w", user=user) for user in users), sized(5000, wiki="w", user="ann")]
+    rows = [sized(5001, wiki="w", user=user) for user in users]
+    rows.append(sized(5000, wiki="w", user="ann"))
     log = [
         logged("block", "User:ann", MONDAY, id=9),
         logged("block", "User:ann", MONDAY, id=8),
@@ -317,5 +319,5 @@ def test_both_rules_are_tested_at_each_value_and_at_their_defaults(run):
 def test_co_editors_are_found_right_at_both_bounds_and_through_the_most_popular_title(run):
     titles = {"Ann": "abZ", "bob": "abZ123456789", "cy": "abZABCDEFGHIJ", None: "abZ", "di": "aZZ"}
     titles |= {f"visitor{n}": "Z" for n in range(50)}
-    rows = [{"user": user, "title": title} for user, own in titles.items() for title in [*own, None]]
+    rows = [{"user": user, "title": title} for user in titles for title in [*titles[user], None]]
     assert run("co_editing_accounts", events_edit=rows) == [("Ann", "bob", 3, 12, 3, 0.25)]
