@@ -2,8 +2,8 @@
 
 Unless its docstring says otherwise, an operator on documents follows these rules.
 
-- It needs ``doc_id`` and ``text``, and returns one row for each input row: ``doc_id``, its
-  findings, and the whole input row as the struct ``document``. Further input columns therefore
+- It needs an integer ``doc_id`` and a ``text``, and returns one row for each input row: ``doc_id``,
+  its findings, and the whole input row as the struct ``document``. Further input columns therefore
   pass through whatever their names are, and ``select("document.*")`` gives them back.
 - A null text is an empty one, texts are read whole, and an empty table gives an empty result.
 - Rows with the same id and text are one document, and all get its findings.

@@ -105,7 +105,7 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     """Add each source's ``target`` to rows of ``source``, ``source_size`` and ``weight``.
 
     The budget is shared by weight. What a source may not supply is shared anew among the others,
-    until none is above its limit. Each pass brings only two sums to the driver.
+    until none is above its limit. Each pass collects only two sums.
     """
     weight = F.greatest("weight", F.lit(0.0))
     limit = F.col("source_size") * float(max_epochs)

@@ -172,6 +172,8 @@ def _repeated_words(windows: Column, width: int) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(
+        windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
+    )
     count = let(let(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)

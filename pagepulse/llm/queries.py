@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, with a compact report as its result."""
+"""Each corpus operator applied to a whole table of a folder, giving a compact report."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +80,9 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its host pass the rules."""
     base_failed = (F.col("too_short") | F.col("repetitive")).alias("base_failed")
-    return judge_quality(read_table(spark, data_dir)).select(
-        "doc_id", *MEASURES, base_failed, "kept", "symbol_heavy", "host_failure_rate", "host_blocked"
-    )
+    reasons = "symbol_heavy", "host_failure_rate", "host_blocked"
+    judged = judge_quality(read_table(spark, data_dir))
+    return judged.select("doc_id", *MEASURES, base_failed, "kept", *reasons)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pagepulse.runtime import scratch_tables
 # Consecutive windows of one document.
 WINDOW_RUN = [*KEY, "start", "windows"]
 
-_SEGMENTS = "rank long, variant long, segments array<struct<anchor: long, start: int, windows: int>>"
+_SEGMENTS = "rank long, variant long, segments array<struct<anchor long, start int, windows int>>"
 _MAX_SEGMENT_WINDOWS = 4096
 # Small enough for the arrays of a batch to stay in the processor's cache.
 _TEXT_BYTES_PER_BATCH = 1 << 17

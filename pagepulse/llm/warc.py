@@ -20,6 +20,7 @@ from pagepulse.sources.filesystem import FileSystem
 RECORD = ["warc_header", "http_header", "payload"]
 
 _RECORD_END = b"\r\n\r\n"
+_BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLOCK_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
@@ -72,7 +73,7 @@ def base32(sha1_hex: Column) -> Column:
     """A SHA-1 in the upper-case base 32 of WARC digests. Ten hex digits make eight characters."""
     parts = (F.conv(F.substring(sha1_hex, start, 10), 16, 32) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32_ALPHABET)
 
 
 def _gzip_line(record: bytes, level: int) -> bytes:
@@ -92,7 +93,8 @@ def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             data = content.as_py()
-            stream = gzip.open(io.BytesIO(data)) if data.startswith(_GZIP_MAGIC) else io.BytesIO(data)
+            stored = io.BytesIO(data)
+            stream = gzip.open(stored) if data.startswith(_GZIP_MAGIC) else stored
             try:
                 for number, record in enumerate(_parse_records(stream)):
                     rows.append((path, number, *record))

@@ -97,7 +97,7 @@ def odd_documents() -> list[tuple]:
         (11, "one", "books"),
         (12, "la " * 5000, "songs"),
         (13, "la li lu " * 80 + "la " * 20, "songs"),
-        (14, "語 😀 x y \x00 naïve " * 3 + prose(14, 12), "Ärchiv"),
+        (14, "語 😀 x\xa0y\u2028 \x00 naïve " * 3 + prose(14, 12), "Ärchiv"),
         (15, prose(15, 30_000) + " " + passage, "books"),
         (16, prose("first under this id", 30), "web"),
         (16, prose("second under this id", 30), "web"),

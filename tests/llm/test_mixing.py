@@ -57,7 +57,8 @@ def test_the_choice_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = frame_of(spark, numbered(prose(n, 5 + n % 40) for n in range(300)))
 
     def chosen(rows, seed):
-        return bag(mix_sources(rows, weights_of(spark, web=1.0), 1.5, seed=seed), "doc_id", "copies")
+        mix = mix_sources(rows, weights_of(spark, web=1.0), 1.5, seed=seed)
+        return bag(mix, "doc_id", "copies")
 
     first = chosen(docs, seed=0)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "17"}):

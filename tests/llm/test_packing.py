@@ -53,8 +53,8 @@ def fills_of(places):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     rng = random.Random(1)
-    parts = [*"ab é語😀.'s7\n\t\r\x00\x1f\x85\xa0 　 ", " ", " ", "  ", "'ll", "the"]
-    parts.append("<|endoftext|>")
+    parts = [*"ab   é語😀.'s7\n\t\r\x00\x1f\x85\xa0\u1680\u2003\u2028\u3000"]
+    parts += ["  ", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name))
     for batch in (texts, [""], ["", " ", ""]):

@@ -123,7 +123,7 @@ def test_repeated_words_of_whole_corpora(spark, corpus):
     assert bag(queries.repeated_words(spark, folder)) == bag(expected)
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(1, 10**6), (12, 10**6), (30, 10**6), (20, 150)])
+@pytest.mark.parametrize(("width", "shard_bytes"), [(1, 9999), (12, 9999), (30, 9999), (20, 150)])
 def test_overlapping_and_periodic_bytes(spark, as_if_large, width, shard_bytes):
     rows = patchwork(width, "abcé語", "")
     result = dedup_byte_strings(frame_of(spark, rows), width, shard_bytes)
