@@ -9,18 +9,14 @@ import pytest
 from pagepulse import Thresholds
 from pagepulse.operators import activity, pages, reports, reverts, users, wars
 from pagepulse.operators.edits import size_anomalies, size_stats, suspicious_edits
-from pagepulse.operators.ordered import has_hot_key
 from pagepulse.tables import EVENTS_LOG, EVENTS_NEW, PAGE
 from tests.support import (
-    AS_IF_LARGE,
     MONDAY,
-    assert_same_rows,
     at,
     edits,
     events,
     frame,
     rows_of,
-    session_settings,
     sized,
     values_of,
 )
@@ -208,21 +204,19 @@ def test_a_pause_of_exactly_the_gap_starts_a_session(spark):
     ]
 
 
-def test_a_hot_user_gets_the_same_sessions_as_an_ordinary_one(spark):
+def test_sessions_from_slots_are_those_of_walking_through_the_edits(spark, as_if_large):
     rng = random.Random(4)
     minutes = accumulate(rng.choices([0, 1, 29, 30, 31, 59, 60], k=400))
-    names = ["Bot"] * 30 + list("abcdefghij")
-    rows = edits(
-        spark,
-        (
-            sized(1, user=rng.choice(names), title=rng.choice("xyz"), event_time=at(minutes=minute))
-            for minute in minutes
-        ),
-    )
-    ordinary = users.edit_sessions(rows)
-    with session_settings(spark, AS_IF_LARGE):
-        assert has_hot_key(rows, ["user"]) is not None
-        assert_same_rows(users.edit_sessions(rows), ordinary)
+    made = [(rng.choice(["Bot"] * 30 + list("abcdefghij")), at(minutes=m)) for m in minutes]
+    expected = []
+    for user, time in sorted(made):
+        if expected and expected[-1][0] == user and time - expected[-1][2] < timedelta(minutes=30):
+            _, start, _, count = expected.pop()
+            expected.append((user, start, time, count + 1))
+        else:
+            expected.append((user, time, time, 1))
+    sessions = users.edit_sessions(edits(spark, ({"user": u, "event_time": t} for u, t in made)))
+    assert rows_of(sessions, "user", "session_start", "session_end", "edits") == expected
 
 
 def test_a_symmetric_history_has_a_slope_of_exactly_zero(spark):
