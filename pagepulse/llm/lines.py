@@ -22,11 +22,14 @@ from pagepulse.operators.graph import connected_components
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize, scratch_tables
 
-_LETTERS_AND_DIGITS = r"[\p{L}\p{N}\p{M}]+"
+# Letters, numbers and marks, grouped so that one test settles nearly every character.
+_LETTERS_AND_DIGITS = r"[\p{LD}[\p{N}\p{M}]]+"
 _PLACE = [*KEY, "line_no"]
 
-# Two counters of set bits share one 64-bit sum.
+# Two counters of set bits share one 64-bit sum; these are the lowest bit of each, and a high one.
 _LANE = BITS // 2
+_LANE_ONES = 1 << _LANE | 1
+_CARRY_BIT = _LANE - 2
 
 
 def dedup_lines(
@@ -95,18 +98,19 @@ def _fingerprinted_lines(documents: DataFrame) -> DataFrame:
         .select(*_PLACE, "line", F.explode(F.array_distinct(words)).alias("word"))
         .select(*_PLACE, "line", F.xxhash64("word").alias("hash"))
     )
+    # Adding this carries a counter into its high bit exactly if it exceeds half the words.
+    bias = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
     sums = (
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << _LANE | 1)).alias(f"set{bit}")
+        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_LANE_ONES)).alias(f"set{bit}")
         for bit in range(_LANE)
     )
-    counted = hashes.groupBy(*_PLACE, "line").agg(F.count("*").alias("n"), *sums)
+    counted = hashes.groupBy(*_PLACE, "line").agg(bias.alias("bias"), *sums)
 
-    def majority(bit: int) -> Column:
-        lane = F.shiftrightunsigned(f"set{bit % _LANE}", bit - bit % _LANE)
-        wins = 2 * lane.bitwiseAND(2**_LANE - 1) > F.col("n")
-        return F.shiftleft(wins.cast("long"), bit)
+    def majorities(bit: int) -> Column:
+        carries = F.shiftright(F.col(f"set{bit}") + F.col("bias"), _CARRY_BIT)
+        return F.shiftleft(carries.bitwiseAND(_LANE_ONES), bit)
 
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), map(majority, range(BITS)))
+    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), map(majorities, range(_LANE)))
     return counted.select(*_PLACE, "line", fingerprint.alias("fingerprint"))
 
 
@@ -174,23 +178,41 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs within the edit distance. Retyping the words that differ bounds it cheaply."""
+    """The pairs within the edit distance; the exact one is needed only where a bound fails."""
     first, second = F.col("content"), F.col("other_content")
     longer = F.greatest(F.length(first), F.length(second))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    retyped = F.zip_with(
-        F.split(first, " "),
-        F.split(second, " "),
-        lambda a, b: F.when(a.eqNullSafe(b), 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1),
-    )
-    bound = F.aggregate(retyped, F.lit(0), lambda total, more: total + more)
+    within = F.call_function("levenshtein", first, second, allowed) >= 0
     return (
         pairs.join(spelled, "line")
         .join(_as_other(spelled), "other_line")
-        .where((bound <= allowed) | (F.call_function("levenshtein", first, second, allowed) >= 0))
+        .where((_distance_bound(first, second) <= allowed) | within)
     )
 
 
+def _distance_bound(first: Column, second: Column) -> Column:
+    """An upper bound of the edit distance, in linear time: skip or retype the words that differ."""
+
+    def walk(lines: Column) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            def advance(own: int, other: int, cost: Column | int) -> Column:
+                return F.array(state[0] + own, state[1] + other, state[2] + cost)
+
+            word, next_word, other_word, next_other = (
+                F.get(lines[side], state[side] + ahead) for side in (0, 1) for ahead in (0, 1)
+            )
+            return (
+                F.when(word.eqNullSafe(other_word), advance(1, 1, 0))
+                .when(next_word == other_word, advance(1, 0, F.length(word) + 1))
+                .when(word == next_other, advance(0, 1, F.length(other_word) + 1))
+                .otherwise(advance(1, 1, F.greatest(F.length(word), F.length(other_word)) + 1))
+            )
+
+        return F.aggregate(F.flatten(lines), F.lit([0, 0, 0]).cast("array<int>"), step)[2]
+
+    return let(F.array(F.split(first, " "), F.split(second, " ")), walk)
+
+
 def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
     joined = members.join(components, F.col("group") == F.col("node"), "left")
     return joined.withColumn("group", F.coalesce("component", "group")).select(*members.columns)
