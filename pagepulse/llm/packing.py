@@ -29,7 +29,7 @@ from pagepulse.runtime import materialize
 CAPACITY = 1024
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXT_BYTES_PER_BATCH = 8 << 20
+_TEXT_BYTES_PER_BATCH = 4 << 20
 
 
 class Slots(NamedTuple):
@@ -183,8 +183,8 @@ class _Plan:
 
     def fill(self, first: int, sequences: int, gap: int, length: int, per_sequence: int) -> int:
         """Put pieces into the gap of each sequence of a run, and return the gap that is left."""
-        offset = self._capacity - gap
-        self.slots.append(Slots(length, self._placed[length], first, sequences, offset, per_sequence))
+        rank, offset = self._placed[length], self._capacity - gap
+        self.slots.append(Slots(length, rank, first, sequences, offset, per_sequence))
         self._placed[length] += sequences * per_sequence
         return gap - length * per_sequence
 

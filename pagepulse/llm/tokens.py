@@ -2,23 +2,25 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pagepulse.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges
+from pagepulse.llm.arrays import binary_array, flat_bytes, offsets_of, portions
 
 _WORDS_PER_CALL = 512
-_BYTES_PER_CALL = 1 << 18
+_BYTES_PER_CALL = 1 << 17
+# Once the known words have this many ids, they are forgotten.
+_MAX_KNOWN_IDS = 1 << 22
 
 
 class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without added special tokens.
 
     A byte-level BPE never merges across the space that follows a visible character. With such a
-    tokenizer, texts are cut there and each distinct word of a batch is encoded only once.
+    tokenizer, texts are cut there and a word is encoded only when it is first seen.
     """
 
     def __init__(self, definition: str) -> None:
@@ -27,6 +29,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._forget_words()
         self._token_bytes = None
         if _splits_at_spaces(json.loads(definition)):
             vocabulary = self._tokenizer.get_vocab()
@@ -44,12 +47,26 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        coded = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(coded.dictionary)
-        occurrences = coded.indices.to_numpy()
-        by_word = pa.LargeListArray.from_arrays(bounds, ids).take(occurrences)
+        numbers = self._learn_words(binary_array(data, cuts))
+        by_word = self._ids_of_words.take(numbers)
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(offsets)]
 
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids_of_words = pa.array([], pa.large_list(pa.uint32()))
+
+    def _learn_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words that are new, and return each word's number among the known ones."""
+        if len(self._ids_of_words.values) > _MAX_KNOWN_IDS:
+            self._forget_words()
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids, bounds = self._encode_words(coded.dictionary[known:])
+        added = pa.LargeListArray.from_arrays(bounds, ids)
+        self._words = coded.dictionary
+        self._ids_of_words = pa.concat_arrays([self._ids_of_words, added])
+        return coded.indices[known:]
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words to a call, and tell their ids apart again by counting bytes."""
         data, offsets = flat_bytes(words)
