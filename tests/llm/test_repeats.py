@@ -156,3 +156,9 @@ def test_words_repeat_across_ids_only_and_what_stays_keeps_its_spacing(spark):
 def test_further_columns_pass_through(spark, operator):
     docs = frame_of(spark, odd_documents())
     assert_passed_through(operator(docs), docs)
+
+
+@pytest.mark.parametrize("operator", [dedup_byte_strings, dedup_word_windows])
+def test_tasks_that_hold_no_whole_window_find_nothing(spark, operator):
+    docs = frame_of(spark, numbered([None, "", " ", "a"])).repartitionByRange(4, "doc_id")
+    assert [row.spans for row in operator(docs).collect()] == [[]] * 4
