@@ -6,7 +6,7 @@ Every stored edit remembers the size of the one before it, so the search never h
 beyond a title's earliest new edit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +19,7 @@ from pagepulse.operators.edits import with_edit_size
 from pagepulse.operators.joins import join_lookup
 from pagepulse.operators.ordered import with_previous
 from pagepulse.operators.reverts import edit_order, resembles_previous
+from pagepulse.runtime import scratch_tables
 from pagepulse.settings import DEFAULTS, Thresholds
 from pagepulse.sources.file_store import FileStore
 from pagepulse.streaming.runner import Batch, Progress, lot_of, start_folding
@@ -87,23 +88,27 @@ def _relinked(batch: Batch) -> DataFrame:
         {"source": F.lit("batch"), "stored_prev_diff": F.lit(None).cast("long")}
     )
     if batch.number:
-        latest = batch.keep(batch.earlier_for(_LATEST, batch.rows.select(*_TITLE)))
-        stored = batch.keep(_neighbours_of_late_edits(batch, latest))
+        # Each lookup builds on the one before, and nested caches would be slow to plan.
+        note = batch.caches.enter_context(scratch_tables(batch.store.spark))
+        latest = note(batch.earlier_for(_LATEST, batch.rows.select(*_TITLE)))
+        stored = _neighbours_of_late_edits(batch, latest, note)
         context = {
             "stored": stored.withColumnRenamed("prev_diff", "stored_prev_diff"),
             "lead-in": _lead_ins(batch, stored, latest),
         }
-        timeline = union_all([timeline, batch.keep(union_labelled(context, "source"))])
+        timeline = union_all([timeline, note(union_labelled(context, "source"))])
     previous = {"prev_diff": "size_diff", "prev_source": "source"}
     moved = (F.col("prev_source") == "batch") & ~F.expr("prev_diff <=> stored_prev_diff")
     linked = with_previous(timeline, ["title"], edit_order(timeline), previous)
     return linked.where((F.col("source") == "batch") | moved)
 
 
-def _neighbours_of_late_edits(batch: Batch, latest: DataFrame) -> DataFrame:
+def _neighbours_of_late_edits(
+    batch: Batch, latest: DataFrame, note: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The stored edits around the new ones, for the titles whose new edits are not all later."""
     starts = batch.rows.groupBy(*_TITLE).agg(F.min(F.struct(*_ORDER)).alias("first"))
-    late = batch.keep(
+    late = note(
         join_lookup(starts, latest, _TITLE)
         .where(F.col("first") < F.struct(*_ORDER))
         .select(*_TITLE, F.col("first.event_time").alias("since"))
@@ -122,9 +127,9 @@ def _neighbours_of_late_edits(batch: Batch, latest: DataFrame) -> DataFrame:
         .agg(F.max(F.col("source") == "batch").alias("touched"))
     )
     adjacent = Window.partitionBy(*_TITLE).orderBy("minute").rowsBetween(-1, 1)
-    near = batch.keep(minutes.withColumn("near", F.max("touched").over(adjacent)).where("near"))
+    near = note(minutes.withColumn("near", F.max("touched").over(adjacent)).where("near"))
     near_days = [day for (day,) in near.select("day").distinct().collect()]
-    return batch.earlier_for(_EDITS, near.select(*_TITLE, "minute"), near_days)
+    return note(batch.earlier_for(_EDITS, near.select(*_TITLE, "minute"), near_days))
 
 
 def _lead_ins(batch: Batch, stored: DataFrame, latest: DataFrame) -> DataFrame:

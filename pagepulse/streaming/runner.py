@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pagepulse.sources.filesystem import FileSystem
 from pagepulse.tables import Table
 
 _LOTS = 1024
+_MAX_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Batch:
         spans: For each UTC day of the rows, in order, the period from its first to its last row.
         number: The batch's place in the stream, from 0.
         store: Where earlier batches left their rows.
-        caches: What has been cached for this batch.
+        caches: What has been cached or set aside for this batch, to be freed after it.
     """
 
     rows: DataFrame
@@ -88,7 +89,7 @@ class Batch:
             return table.empty(keys.sparkSession)
         keys = self.keep(keys.distinct())
         values = sorted(value for (value,) in keys.select(table.sort_column).distinct().collect())
-        touched = _within(table.sort_column, _runs(values))
+        touched = _among(table.sort_column, values)
 
         def select(rows: DataFrame) -> DataFrame:
             return join_lookup(rows.where(touched), keys, keys.columns, "left_semi")
@@ -158,15 +159,12 @@ def _daily_spans(rows: DataFrame) -> list[Period]:
     return [Period.of_micros(first, last) for _, first, last in sorted(days.collect())]
 
 
-def _runs(values: Sequence[int]) -> list[list[int]]:
-    """Ascending whole numbers, in runs without a gap."""
-    runs = groupby(enumerate(values), key=lambda entry: entry[1] - entry[0])
-    return [[value for _, value in run] for _, run in runs]
-
-
-def _within(column: str, runs: Sequence[Sequence[int]]) -> str:
-    """A predicate that scans can push down. It is nested evenly, to stay shallow."""
-    if len(runs) < 2:
-        return f"`{column}` >= {runs[0][0]} AND `{column}` <= {runs[0][-1]}" if runs else "false"
-    half = len(runs) // 2
-    return f"({_within(column, runs[:half])}) OR ({_within(column, runs[half:])})"
+def _among(column: str, values: Sequence[int]) -> str:
+    """A predicate for ascending whole numbers, with ranges by which scans skip the widest gaps."""
+    if not values:
+        return "false"
+    widest = sorted(pairwise(values), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([values[0], *(end for gap in widest for end in gap), values[-1]])
+    spans = zip(ends[::2], ends[1::2], strict=True)
+    ranges = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in spans)
+    return f"({ranges}) AND `{column}` IN ({', '.join(map(str, values))})"
