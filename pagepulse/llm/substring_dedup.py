@@ -10,9 +10,9 @@ and the longest symbol formed there becomes its anchor. Spark counts the anchors
 corpus, and the windows around the shared ones are verified word for word.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ from pagepulse.runtime import materialize, scratch_tables
 
 # A step on runs costs each window a symbol at both ends, so several steps on pairs follow each.
 _STEPS_PER_CYCLE = 6
+# Each step makes symbols a third longer. Steps end when they average this share of a window, as
+# longer ones would each lie within too few windows to be worth an anchor.
+_SYMBOL_SHARE = 0.2
 
 
 def dedup_word_windows(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -52,9 +55,11 @@ def dedup_word_windows(docs: DataFrame, width: int = 13) -> DataFrame:
         anchors = partial(_anchors, width=width)
         suspects = suspect_segments(documents, width, anchors, _spans_ids(), store)
         cut_out = _with_contents(words(text), F.col("suspects"), width)
-        segments = documents.join(suspects, KEY).select(*KEY, F.inline(cut_out))
-        originals = _originals(store(_earliest(segments).distinct()), width, store)
-        spans = materialize(repeated_spans(suspects, originals, width))
+        # A table in between frees the shuffle of the texts before that of the segments begins.
+        with scratch_tables(docs.sparkSession) as briefly:
+            segments = briefly(documents.join(suspects, KEY).select(*KEY, F.inline(cut_out)))
+            earliest = store(_earliest(segments).distinct())
+        spans = materialize(repeated_spans(suspects, _originals(earliest, width, store), width))
 
     def remaining(spaced: Column) -> Column:
         return outside_spans(F.col("spans"), F.size(spaced), partial(_joined, spaced, glue=""))
@@ -80,7 +85,7 @@ def window_anchors(names: np.ndarray, width: int) -> np.ndarray:
     symbols, bounds = names, np.arange(len(names) + 1)
     best = _merits(symbols, bounds)[windows + width // 2]
     alive, first, last = windows, windows, windows + width - 1
-    for step in count():
+    for step in range(1 + max(round(math.log(width * _SYMBOL_SHARE, 4 / 3)), 0)):
         if not len(alive):
             break
         if step % _STEPS_PER_CYCLE == 0:
