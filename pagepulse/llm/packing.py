@@ -74,6 +74,10 @@ def cut_documents(
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             yield _cut_pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
+            pa.default_memory_pool().release_unused()
+        # The worker lives on after the task, and Arrow would keep its freed memory all that time.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = keyed(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(tokenise, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
