@@ -11,9 +11,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _BLOCK_DIMENSIONS = 32
-_MAX_CODEWORDS = 128
+_MAX_CODEWORDS = 512
 _DIRECTIONS_PER_VECTOR = 64
-_FILTERS_PER_TRIAL = 3
+_FILTERS_PER_TRIAL = 1.5
 _CALIBRATION_PAIRS = 4000
 
 
