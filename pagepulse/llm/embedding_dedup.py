@@ -155,22 +155,7 @@ def _with_balls(members: DataFrame, points: DataFrame, min_cosine: float) -> Dat
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Tiles in which all points of a filter meet, except those of its largest ball each other."""
     passes = members.withColumn("filter", F.explode("filters"))
-    balls = passes.groupBy(*_BUCKET, "ball").count()
-    layouts = balls.groupBy(*_BUCKET).agg(
-        F.max(F.struct("count", "ball"))["ball"].alias("core"),
-        F.ceil(F.max("count") / block_rows).alias("core_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("other_blocks"),
-    )
-    core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")
-    in_core, spread = F.col("ball") == F.col("core"), F.xxhash64("point")
-    return into_tiles(
-        join_lookup(passes, layouts.where(other_blocks > 0), _BUCKET),
-        _BUCKET,
-        F.when(in_core, other_blocks + F.pmod(spread, core_blocks)).otherwise(
-            F.pmod(spread, other_blocks)
-        ),
-        F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks),
-    )
+    return into_tiles(passes, _BUCKET, "ball", "point", block_rows)
 
 
 def _outside_links(members: DataFrame, found: DataFrame) -> DataFrame:

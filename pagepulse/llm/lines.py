@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm.documents import KEY, keyed, let
 from pagepulse.llm.hamming import BITS, bit_distance, block_masks, buckets
-from pagepulse.operators.graph import connected_components
+from pagepulse.llm.skew import merge_groups
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize, scratch_tables
 
@@ -59,15 +59,14 @@ def dedup_lines(
         members = store(_bucket_members(distinct, max_distance, bucket_rows, store))
         spelled = store(_spell_out(lines.join(members, "line", "semi"), documents))
 
-        def components(pairs: DataFrame) -> DataFrame:
+        def links(pairs: DataFrame) -> DataFrame:
             close = pairs.where(_fingerprints_close(max_distance))
             close = close.select("line", "other_line", "group", "other_group").distinct()
-            links = _similar(close, spelled, min_similarity)
-            return connected_components(links.select("group", "other_group").toDF("a", "b"))
+            return _similar(close, spelled, min_similarity).select("group", "other_group")
 
         members = members.withColumn("group", F.col("line"))
-        members = store(_regroup(members, components(_neighbours(members))))
-        members = _regroup(members, components(_pairs_across_groups(members)))
+        members = store(merge_groups(members, links(_neighbours(members))))
+        members = merge_groups(members, links(_pairs_across_groups(members)))
         groups = store(members.select("line", "group").where("line != group").distinct())
         grouped = lines.join(groups, "line", "left").select(
             *_PLACE, F.coalesce("group", "line").alias("group")
@@ -213,11 +212,6 @@ def _distance_bound(first: Column, second: Column) -> Column:
     return let(F.array(F.split(first, " "), F.split(second, " ")), walk)
 
 
-def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
-    joined = members.join(components, F.col("group") == F.col("node"), "left")
-    return joined.withColumn("group", F.coalesce("component", "group")).select(*members.columns)
-
-
 def _later_occurrences(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per document, the numbers of the lines that are not the earliest of their ``group``."""
     place = F.struct(*_PLACE)

@@ -5,11 +5,15 @@ any reference fingerprint do. Each fingerprint's distances to many such pivots a
 pair is discarded once any two of its coordinates are too far apart, and the survivors are verified.
 
 Pivots prune pairs but do not divide the work, so the table is sharded by blocks of bits in which
-close fingerprints must agree. Equal fingerprints are merged beforehand, crowded shards are cut
-into tiles, and a tile returns a spanning forest instead of its pairs.
+close fingerprints must agree. Equal fingerprints are merged beforehand, and a task returns a
+spanning forest instead of its pairs.
+
+A crowded shard is first searched in separate blocks, which takes linear time and connects nearly
+all of a family of near copies. Its blocks are then paired in tiles, but its largest group does not
+meet itself again. Only pairs that are already connected are skipped, so the groups stay exact.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice, repeat
 
@@ -22,13 +26,13 @@ from pyspark.sql import functions as F
 from pagepulse.llm.arrays import join_trees, portions, ranges, whole_groups
 from pagepulse.llm.documents import KEY, keyed
 from pagepulse.llm.hamming import BITS, block_masks, buckets
-from pagepulse.llm.skew import TILE, into_tiles
-from pagepulse.operators.graph import connected_components
+from pagepulse.llm.skew import TILE, into_tiles, merge_groups, side_by_side
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize, scratch_tables
 
+_BLOCK = ["shard", "block"]
 _SHINGLE_SEED = 42
-_PAIRS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def group_near_duplicates(
@@ -70,12 +74,8 @@ def group_near_duplicates(
             .agg(F.count("*").alias("n_rows"))
         )
         distinct = store(printed.select("fingerprint").distinct())
-        components = connected_components(_links(distinct, max_distance, pivots, block_rows))
-        grouped = store(
-            printed.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-                *printed.columns, F.coalesce("component", "fingerprint").alias("group")
-            )
-        )
+        groups = _linked_groups(distinct, max_distance, pivots, block_rows, store)
+        grouped = store(printed.join(groups, "fingerprint"))
         firsts = grouped.groupBy("group").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
         labelled = materialize(join_lookup(grouped, firsts, ["group"]).drop("doc_id", "group"))
     is_first = (F.col("rank") == F.col("first.rank")) & (F.col("variant") == F.col("first.variant"))
@@ -112,42 +112,61 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
 
-def _links(distinct: DataFrame, max_distance: int, pivots: int, block_rows: int) -> DataFrame:
-    """Edges that connect exactly the fingerprints that links connect."""
-    masks = block_masks(distinct.count(), max_distance)
-    members = distinct.withColumn("shard", F.explode(buckets(F.col("fingerprint"), masks)))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sized = join_lookup(members, sizes.where(F.col("blocks") > 1), ["shard"], "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = into_tiles(sized, ["shard"], F.pmod(F.xxhash64("fingerprint"), blocks), blocks)
+def _linked_groups(
+    distinct: DataFrame,
+    max_distance: int,
+    pivots: int,
+    block_rows: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each fingerprint with its ``group``: the lowest one that links connect it with."""
     references = np.random.default_rng(0).integers(2**BITS, size=pivots, dtype=np.uint64)
-    search = partial(_spanning_links, pivots=references, max_distance=max_distance)
-    return tiles.mapInArrow(search, "a long, b long")
+
+    def links(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+        search = partial(_spanning_links, keys=keys, pivots=references, max_distance=max_distance)
+        return tiles.mapInArrow(search, "a long, b long")
+
+    shard = F.explode(buckets(F.col("fingerprint"), block_masks(distinct.count(), max_distance)))
+    groups = distinct.withColumn("group", F.col("fingerprint"))
+    members = groups.withColumn("shard", shard)
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = store(sizes.where(F.col("blocks") > 1))
+
+    # Each shard deals its blocks differently, so that what they connect overlaps.
+    block = F.pmod(F.xxhash64("shard", "fingerprint"), F.coalesce("blocks", F.lit(1)))
+    blocks = members.join(crowded, "shard", "left").select(*members.columns, block.alias("block"))
+    groups = store(merge_groups(groups, links(side_by_side(blocks, _BLOCK), _BLOCK)))
+
+    unfinished = join_lookup(groups.withColumn("shard", shard), crowded.select("shard"), ["shard"])
+    tiles = into_tiles(unfinished, ["shard"], "group", "fingerprint", block_rows)
+    return merge_groups(groups, links(tiles, ["shard", *TILE]))
 
 
 def _spanning_links(
-    batches: Iterable[pa.RecordBatch], pivots: np.ndarray, max_distance: int
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], pivots: np.ndarray, max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, ["shard", *TILE]):
-        signed = rows["fingerprint"].to_numpy()
-        prints = signed.view(np.uint64)
+    """Edges between groups that connect just what the links among rows of equal ``keys`` do."""
+    for rows, bounds in whole_groups(batches, keys):
+        prints, groups = rows["fingerprint"].to_numpy().view(np.uint64), rows["group"].to_numpy()
         tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         table = np.bitwise_count(pivots[:, None] ^ prints).astype(np.int8)
-        roots = np.arange(len(prints))
-        for left, right in surviving_pairs(table, tile, max_distance):
+        _, heads, numbers = np.unique(groups, return_index=True, return_inverse=True)
+        roots = heads[numbers]
+        for left, right in surviving_pairs(table, tile, max_distance, roots):
             linked = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-            roots = join_trees(roots, left[linked], right[linked])
-        joined = np.flatnonzero(roots != np.arange(len(prints)))
-        yield pa.record_batch({"a": signed[joined], "b": signed[roots[joined]]})
+            roots[:] = join_trees(roots, left[linked], right[linked])
+        joined = heads[roots[heads] != heads]
+        yield pa.record_batch({"a": groups[joined], "b": groups[roots[joined]]})
 
 
 def surviving_pairs(
-    table: np.ndarray, tile: np.ndarray, max_distance: int
+    table: np.ndarray, tile: np.ndarray, max_distance: int, roots: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of a tile whose distances to no pivot differ by more than ``max_distance``.
 
     ``table`` has a row per pivot and a column per fingerprint. Sorting by the first pivot rules
-    out pairs without forming them, and each further pivot thins out what is left.
+    out pairs without forming them, and each further pivot thins out what is left. Pairs with equal
+    ``roots`` are left out too, and the caller may update those between two portions.
     """
     position = tile * 2 * (BITS + 1) + table[0]
     order = position.argsort()
@@ -157,6 +176,9 @@ def surviving_pairs(
     for start, end in portions(partners, _PAIRS_AT_ONCE):
         left = np.repeat(order[start:end], partners[start:end])
         right = order[ranges(following[start:end], partners[start:end])]
+        if roots is not None:
+            apart = roots[left] != roots[right]
+            left, right = left[apart], right[apart]
         for distances in table[1:]:
             possible = np.abs(distances[left] - distances[right]) <= max_distance
             left, right = left[possible], right[possible]

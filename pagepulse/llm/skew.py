@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The two blocks of a group whose rows meet in a tile.
+from pagepulse.operators.graph import connected_components
+from pagepulse.operators.joins import join_lookup
+
+# The two blocks of a bucket whose rows meet in a tile.
 TILE = ["low_block", "high_block"]
 
 
@@ -32,23 +35,50 @@ def with_total_before(
     )
 
 
-def into_tiles(rows: DataFrame, group: Sequence[str], block: Column, partners: Column) -> DataFrame:
-    """Deal groups out as tiles of two blocks each, sorted by ``group`` and ``TILE``.
+def side_by_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of equal ``keys`` into one task, next to each other."""
+    return rows.repartition(shuffle_width(rows), *keys).sortWithinPartitions(*keys)
+
 
-    A row of ``block`` is copied into the tile that it shares with each of the blocks below
-    ``partners``. Its ``side`` is -1 in the low block, 1 in the high one and 0 if they are one.
+def into_tiles(
+    rows: DataFrame, bucket: Sequence[str], group: str, name: str, block_rows: int
+) -> DataFrame:
+    """Deal buckets out as tiles of two blocks each, sorted by ``bucket`` and ``TILE``.
+
+    All rows of a bucket meet, except that the blocks of its largest ``group`` are not paired with
+    each other. A hash of its ``name`` gives a row its block of about ``block_rows``. Its ``side``
+    is -1 in a tile's low block, 1 in the high one and 0 if they are one.
     """
-    own, other = F.col("_own"), F.col("_other")
-    copies = rows.withColumn("_own", block).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), partners - 1))
+    sizes = rows.groupBy(*bucket, group).count()
+    layouts = sizes.groupBy(*bucket).agg(
+        F.max(F.struct("count", group))[group].alias("core"),
+        F.ceil(F.max("count") / block_rows).alias("core_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("other_blocks"),
     )
+    core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")
+    in_core, spread = F.col(group) == F.col("core"), F.xxhash64(name)
+    block = F.when(in_core, other_blocks + F.pmod(spread, core_blocks))
+    partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
+    copies = (
+        join_lookup(rows, layouts.where(other_blocks > 0), bucket)
+        .withColumn("_own", block.otherwise(F.pmod(spread, other_blocks)))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    )
+    own, other = F.col("_own"), F.col("_other")
     tiles = copies.select(
         *rows.columns,
         F.least(own, other).alias("low_block"),
         F.greatest(own, other).alias("high_block"),
         F.signum(own - other).cast("byte").alias("side"),
     )
-    return tiles.repartition(shuffle_width(rows), *group, *TILE).sortWithinPartitions(*group, *TILE)
+    return side_by_side(tiles, [*bucket, *TILE])
+
+
+def merge_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rename each row's ``group`` after the lowest one that pairs of ``links`` connect it with."""
+    components = connected_components(links.toDF("a", "b"))
+    joined = rows.join(components, F.col("group") == F.col("node"), "left")
+    return joined.withColumn("group", F.coalesce("component", "group")).select(*rows.columns)
 
 
 def _sum_before(amount: Column, window: WindowSpec) -> Column:

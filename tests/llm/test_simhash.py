@@ -55,6 +55,20 @@ def test_chains_of_edits_are_followed_through_crowded_shards(spark, as_if_large)
     assert bag(groups, "doc_id", "component_id") == bag(expected)
 
 
+def test_a_family_of_near_copies_keeps_its_fringe_and_its_strays(spark, as_if_large):
+    rng, texts = random.Random(9), []
+    for copy in range(400):
+        words = prose("template", 120).split()
+        for edit in range(1 + copy % 3):
+            words[rng.randrange(len(words))] = f"edit{copy}x{edit}"
+        texts.append(" ".join(words))
+    expected = [(doc_id, first) for doc_id, _, first in expected_groups(numbered(texts))]
+    sizes = bag([first] for _, first in expected).values()
+    assert max(sizes) > 100 and len(sizes) > 50
+    groups = group_near_duplicates(frame_of(spark, numbered(texts)), block_rows=10)
+    assert bag(groups, "doc_id", "component_id") == bag(expected)
+
+
 def test_pivots_discard_nearly_all_far_pairs_and_no_close_one():
     rng = np.random.default_rng(5)
     prints, pivots = (rng.integers(2**64, size=size, dtype=np.uint64) for size in (500, 32))
