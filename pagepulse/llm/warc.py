@@ -9,6 +9,8 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pagepulse.sources.filesystem import FileSystem
 
 RECORD = ["warc_header", "http_header", "payload"]
 
+_RECORD_START = b"WARC/1."
 _RECORD_END = b"\r\n\r\n"
 _BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -49,12 +52,17 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files at ``path``, each with its ``file`` and ``record_no``.
 
-    Files may be plain or gzipped, and each must fit into a task's memory as it is stored. A file
-    that is cut short or is no WARC fails the job with its name.
+    A file named ``*.gz`` is streamed, so it may be of any size. Any other must fit into a task's
+    memory as it is stored. A file that is cut short or is no WARC fails the job with its name.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _READ_COLUMNS.items())
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content").mapInArrow(_parse_files, schema)
+    file = F.col("_metadata.file_path").alias("file")
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.format("binaryFile").load(path).where(~gzipped).select(file, "content")
+    # Spark never splits a gzipped file, so one task gets all its pieces, in order.
+    pieces = spark.read.text(path, lineSep=_RECORD_START.decode()).where(gzipped)
+    streamed = pieces.select(file, F.col("value").cast("binary"))
+    return whole.union(streamed).mapInArrow(_parse_files, schema)
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -88,22 +96,46 @@ def _gzip_line(record: bytes, level: int) -> bytes:
     return member[:-1]
 
 
+class _Rejoined(io.RawIOBase):
+    """A file from its pieces between each ``_RECORD_START``, which payloads may hold as well."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = self._current.readinto(buffer)
+        if size or (piece := next(self._pieces, None)) is None:
+            return size
+        self._current = io.BytesIO(_RECORD_START + piece)
+        return self._current.readinto(buffer)
+
+
+def _open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    pieces = (
+        (file, content.as_py())
+        for batch in batches
+        for file, content in zip(batch["file"].to_pylist(), batch["content"], strict=True)
+    )
+    for file, own in groupby(pieces, itemgetter(0)):
+        stored = io.BufferedReader(_Rejoined(map(itemgetter(1), own)))
+        yield file, gzip.open(stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
+
+
 def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            data = content.as_py()
-            stored = io.BytesIO(data)
-            stream = gzip.open(stored) if data.startswith(_GZIP_MAGIC) else stored
-            try:
-                for number, record in enumerate(_parse_records(stream)):
-                    rows.append((path, number, *record))
-                    size += sum(map(len, record))
-                    if size >= _BYTES_PER_BATCH:
-                        yield pa.record_batch(list(zip(*rows, strict=True)), list(_READ_COLUMNS))
-                        rows, size = [], 0
-            except (ValueError, EOFError, OSError, zlib.error) as error:
-                raise ValueError(f"{path} is no complete WARC file: {error}") from error
+    for file, stream in _open_files(batches):
+        try:
+            for number, record in enumerate(_parse_records(stream)):
+                rows.append((file, number, *record))
+                size += sum(map(len, record))
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), list(_READ_COLUMNS))
+                    rows, size = [], 0
+        except (ValueError, EOFError, OSError, zlib.error) as error:
+            raise ValueError(f"{file} is no complete WARC file: {error}") from error
     if rows:
         yield pa.record_batch(list(zip(*rows, strict=True)), list(_READ_COLUMNS))
 
