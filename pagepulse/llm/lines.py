@@ -1,13 +1,17 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its lower-case runs of letters and digits, joined by single spaces. Two
-lines are linked if the SimHashes of their distinct words differ in few bits and the normalised
-lines are within a small edit distance. Of each connected group, only the earliest occurrence stays.
+lines are linked if they are within a small edit distance. Of each connected group, only the
+earliest occurrence stays.
 
-Links are sought among distinct lines, within buckets of equal fingerprint blocks. To spare a large
-family of variants its pairs, neighbours in fingerprint order are verified first, which connects
-most of it. Only pairs that could still join two groups are verified after that, so the groups are
-exactly those of all links. Only built-in functions are used.
+Links are sought among distinct lines, within buckets. Very short lines meet under what is left of
+them after deletions, which finds every link. Longer ones meet if they agree in a band of MinHashes
+of their n-grams. That finds nearly every link, but can miss one whose edits are spread so densely
+that few n-grams survive. Every link is verified, so none is false.
+
+To spare a large family of variants its pairs, neighbours in fingerprint order are verified first,
+which connects most of it. Only pairs that could still join two groups are verified after that,
+which changes no group. Only built-in functions are used.
 """
 
 from collections.abc import Callable
@@ -16,8 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagepulse.functions.frames import union_all
 from pagepulse.llm.documents import KEY, keyed, let
-from pagepulse.llm.hamming import BITS, bit_distance, block_masks, buckets
 from pagepulse.llm.skew import merge_groups
 from pagepulse.operators.joins import join_lookup
 from pagepulse.runtime import materialize, scratch_tables
@@ -26,14 +30,24 @@ from pagepulse.runtime import materialize, scratch_tables
 _LETTERS_AND_DIGITS = r"[\p{LD}[\p{N}\p{M}]]+"
 _PLACE = [*KEY, "line_no"]
 
-# Two counters of set bits share one 64-bit sum; these are the lowest bit of each, and a high one.
-_LANE = BITS // 2
-_LANE_ONES = 1 << _LANE | 1
-_CARRY_BIT = _LANE - 2
+# Longer lines have too many ways to lose characters for a bucket each.
+_SHORT_LINE = 14
+# The bytes in an n-gram, by the line length from which they apply. Unrelated long lines would share
+# most of their short n-grams.
+_WIDTHS = {0: 2, 25: 3, 49: 4, 97: 5, 193: 6, 769: 8}
+
+_HASHES = 48
+_DRAWS = 4 * _HASHES
+# A band starts at each MinHash. With these offsets, two bands have at most one in common.
+_BAND = (0, 1, 3, 7)
+_BANDS_PER_SHUFFLE = 16
+# A fingerprint holds four bits of each MinHash.
+_HASHES_PER_LONG = 16
+_LOWEST_BITS = 0x1111111111111111
 
 
 def dedup_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, bucket_rows: int = 4096
+    docs: DataFrame, max_distance: int = 32, min_similarity: float = 0.8, bucket_rows: int = 4096
 ) -> DataFrame:
     """Remove every line that is not the earliest of its group, by document and then by position.
 
@@ -44,7 +58,7 @@ def dedup_lines(
 
     Args:
         docs: The documents.
-        max_distance: The most bits in which the fingerprints of linked lines differ.
+        max_distance: Lines whose fingerprints differ in more of the 48 MinHashes are not verified.
         min_similarity: The least value of 1 - edit distance / length of the longer line.
         bucket_rows: Larger buckets are divided among tasks. It changes no result.
 
@@ -54,13 +68,17 @@ def dedup_lines(
     """
     documents = keyed(docs)
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_fingerprinted_lines(documents))
-        distinct = store(lines.select("line", "fingerprint").distinct())
-        members = store(_bucket_members(distinct, max_distance, bucket_rows, store))
-        spelled = store(_spell_out(lines.join(members, "line", "semi"), documents))
+        normalised = _normalised_lines(documents)
+        lines = store(normalised.drop("content"))
+        distinct = normalised.select("line", "content").dropDuplicates(["line"])
+        sketches = store(_sketches(distinct, min_similarity))
+        is_close = _may_link(max_distance, min_similarity)
+        members = _bucket_members(sketches, is_close, min_similarity, bucket_rows, store)
+        wanted = lines.join(members.select("line").distinct(), "line", "semi")
+        spelled = store(_spell_out(wanted, documents))
 
         def links(pairs: DataFrame) -> DataFrame:
-            close = pairs.where(_fingerprints_close(max_distance))
+            close = pairs.where(is_close & (F.col("group") != F.col("other_group")))
             close = close.select("line", "other_line", "group", "other_group").distinct()
             return _similar(close, spelled, min_similarity).select("group", "other_group")
 
@@ -83,58 +101,149 @@ def dedup_lines(
     )
 
 
-def _normalised_words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_LETTERS_AND_DIGITS), 0)
+def _normalised(line: Column) -> Column:
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_LETTERS_AND_DIGITS), 0), " ")
+
+
+def _normalised_lines(documents: DataFrame) -> DataFrame:
+    """The place, normalised ``content`` and its hash (``line``) of every line that has a word."""
+    return (
+        documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+        .where(F.col("raw").rlike(_LETTERS_AND_DIGITS))
+        .select(*_PLACE, _normalised(F.col("raw")).alias("content"))
+        .withColumn("line", F.xxhash64("content"))
+    )
+
+
+def _allowed_edits(longer: Column, min_similarity: float) -> Column:
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def _sketches(distinct: DataFrame, min_similarity: float) -> DataFrame:
+    """The MinHashes of each line, and the content of a ``short`` one.
+
+    A line has a row for its own ``width`` of n-grams, and for that of any shorter line that it
+    could be linked with. The n-grams' hashes are dealt into bins from the lowest up, and the first
+    in each bin is a MinHash. If they are few, they are hashed anew and dealt again. A bin that
+    still stays empty takes the lowest of all.
+    """
+    length, width = F.col("length"), F.col("width")
+    shortest = length - _allowed_edits(length, min_similarity)
+
+    def step(size: Column) -> Column:
+        return sum((size >= start).cast("int") for start in _WIDTHS) - 1
+
+    def hashed(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - width + 1)
+        return F.transform(starts, lambda at: F.hash(F.substring(text, at, width)))
+
+    def rehashed(turn: Column) -> Column:
+        return F.transform("hashes", lambda value: F.hash(value, turn))
+
+    def firsts(bins: Column) -> Column:
+        def first_in(number: Column) -> Column:
+            at = F.greatest(F.array_position(bins, number).cast("int"), F.lit(1))
+            # The lowest four bits follow from the bin, so they tell no lines apart.
+            return F.shiftright(F.element_at("draws", at), 4).bitwiseAND(0xFFFF)
 
+        return F.transform(F.sequence(F.lit(0), F.lit(_HASHES - 1)), first_in)
 
-def _fingerprinted_lines(documents: DataFrame) -> DataFrame:
-    """The place, hash (``line``) and ``fingerprint`` of every line that has a word."""
-    words = F.col("words")
-    hashes = (
-        documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-        .select(*_PLACE, _normalised_words(F.col("content")).alias("words"))
-        .select(*_PLACE, F.xxhash64(words).alias("line"), words)
-        .select(*_PLACE, "line", F.explode(F.array_distinct(words)).alias("word"))
-        .select(*_PLACE, "line", F.xxhash64("word").alias("hash"))
+    padding = F.repeat(F.lit(" "), width - 1)
+    # Unlike text, bytes are sliced without walking them from their start.
+    hashes = let(F.concat(padding, "content", padding).cast("binary"), hashed)
+    turns = F.sequence(F.lit(1), (_DRAWS / F.size("hashes")).cast("int"))
+    enough = F.when(F.size("hashes") >= _DRAWS, F.col("hashes")).otherwise(
+        F.concat("hashes", F.flatten(F.transform(turns, rehashed)))
     )
-    # Adding this carries a counter into its high bit exactly if it exceeds half the words.
-    bias = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
-    sums = (
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_LANE_ONES)).alias(f"set{bit}")
-        for bit in range(_LANE)
+    bins = F.transform("draws", lambda value: F.pmod(value, F.lit(_HASHES)))
+    minima = (f"get(minima, {n}) AS min{n}" for n in range(_HASHES))
+    return (
+        distinct.withColumn("length", F.length("content"))
+        .withColumn("step", F.explode(F.sequence(step(shortest), step(length))))
+        .withColumn("width", F.lit(list(_WIDTHS.values()))[F.col("step")])
+        .withColumn("short", F.when(length <= _SHORT_LINE, F.col("content")))
+        .withColumn("hashes", F.sort_array(F.array_distinct(hashes)))
+        .withColumn("draws", F.slice(enough, 1, _DRAWS))
+        .withColumn("minima", let(bins, firsts))
+        .selectExpr("line", "width", "length", "short", *minima)
+    )
+
+
+def _fingerprint() -> Column:
+    packed = (
+        " | ".join(f"shiftleft(min{first + n} & 15L, {4 * n})" for n in range(_HASHES_PER_LONG))
+        for first in range(0, _HASHES, _HASHES_PER_LONG)
     )
-    counted = hashes.groupBy(*_PLACE, "line").agg(bias.alias("bias"), *sums)
+    return F.struct(*map(F.expr, packed)).alias("fingerprint")
+
+
+def _band_buckets(sketches: DataFrame, bands: range) -> DataFrame:
+    hashes = (", ".join(f"min{(band + offset) % _HASHES}" for offset in _BAND) for band in bands)
+    buckets = (F.expr(f"xxhash64({band}, width, {of})") for band, of in zip(bands, hashes))
+    return sketches.select("line", "width", F.explode(F.array(*buckets)).alias("bucket"))
+
+
+def _deletion_buckets(sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """Short lines by what their allowed deletions leave. Their blank fingerprints bar no pair."""
 
-    def majorities(bit: int) -> Column:
-        carries = F.shiftright(F.col(f"set{bit}") + F.col("bias"), _CARRY_BIT)
-        return F.shiftleft(carries.bitwiseAND(_LANE_ONES), bit)
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
 
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), map(majorities, range(_LANE)))
-    return counted.select(*_PLACE, "line", fingerprint.alias("fingerprint"))
+    remains = F.aggregate(
+        F.array_repeat(F.lit(0), _allowed_edits(F.col("length"), min_similarity)),
+        F.array("short").cast("array<string>"),
+        lambda texts, _: F.array_distinct(F.flatten(F.transform(texts, shortened))),
+    )
+    blank = F.struct(*[F.lit(0).cast("long")] * (_HASHES // _HASHES_PER_LONG))
+    return (
+        sketches.where("short IS NOT NULL")
+        .select("line", "length", F.explode(remains).alias("rest"))
+        .select("line", "length", blank.alias("fingerprint"), F.xxhash64("rest").alias("bucket"))
+    )
 
 
 def _bucket_members(
-    distinct: DataFrame,
-    max_distance: int,
+    sketches: DataFrame,
+    is_close: Column,
+    min_similarity: float,
     bucket_rows: int,
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Lines by ``bucket`` and ``part`` of it, without those that plainly have no partner there."""
-    masks = block_masks(distinct.count(), max_distance)
-    members = distinct.withColumn("bucket", F.explode(buckets(F.col("fingerprint"), masks)))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("parts"))
+    # Sizes only decide how the work is divided, so an estimate from some of the lines will do.
+    stride = max(1, bucket_rows // 64)
+    some = sketches.where(F.pmod("line", F.lit(stride)) == 0)
+    sizes = (
+        union_all([_band_buckets(some, range(_HASHES)), _deletion_buckets(some, min_similarity)])
+        .groupBy("bucket")
+        .agg(F.ceil(F.count("*") * stride / bucket_rows).alias("parts"))
+    )
     crowded = store(sizes.where(F.col("parts") > 1))
-    ordinary = members.join(crowded, "bucket", "anti")
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("bucket", "line"), "parts")
+        return rows.join(crowded, "bucket", "left").select(*rows.columns, part.alias("part"))
+
+    def not_alone(rows: DataFrame) -> DataFrame:
+        size = F.count("*").over(Window.partitionBy("bucket", "part"))
+        return in_parts(rows).withColumn("n", size).where("n > 1 OR part IS NOT NULL").drop("n")
+
+    banded = [
+        store(not_alone(_band_buckets(sketches, range(first, first + _BANDS_PER_SHUFFLE))))
+        for first in range(0, _HASHES, _BANDS_PER_SHUFFLE)
+    ]
+    prints = sketches.select("line", "width", "length", _fingerprint())
+    members = union_all(banded).join(prints, ["line", "width"]).drop("width")
+    members = store(members.unionByName(not_alone(_deletion_buckets(sketches, min_similarity))))
+    ordinary = members.where("part IS NULL")
     is_partner = (
         (F.col("bucket") == F.col("other_bucket"))
-        & _fingerprints_close(max_distance)
         & (F.col("line") != F.col("other_line"))
+        & is_close
     )
     partnered = ordinary.join(_as_other(ordinary), is_partner, "semi")
-    divided = members.join(crowded, "bucket").withColumn(
-        "part", F.pmod(F.xxhash64("bucket", "line"), "parts")
-    )
-    return partnered.withColumn("part", F.lit(0)).unionByName(divided.drop("parts"))
+    return store(partnered.unionByName(members.where("part IS NOT NULL")))
 
 
 def _spell_out(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -154,15 +263,13 @@ def _spell_out(lines: DataFrame, documents: DataFrame) -> DataFrame:
     found = documents.join(wanted, KEY).select(
         F.inline(let(F.split("text", "\n"), picked)).alias("line", "raw")
     )
-    return found.select(
-        "line", F.array_join(_normalised_words(F.col("raw")), " ").alias("content")
-    ).distinct()
+    return found.select("line", _normalised(F.col("raw")).alias("content")).distinct()
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
     """Each member with the one before it in fingerprint order."""
     order = Window.partitionBy("bucket", "part").orderBy("fingerprint", "line")
-    names = ("line", "fingerprint", "group")
+    names = ("line", "length", "fingerprint", "group")
     return members.withColumns({f"other_{name}": F.lag(name).over(order) for name in names})
 
 
@@ -180,7 +287,7 @@ def _similar(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> Dat
     """The pairs within the edit distance; the exact one is needed only where a bound fails."""
     first, second = F.col("content"), F.col("other_content")
     longer = F.greatest(F.length(first), F.length(second))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
     within = F.call_function("levenshtein", first, second, allowed) >= 0
     return (
         pairs.join(spelled, "line")
@@ -233,8 +340,17 @@ def _without_lines(text: Column, removed: Column) -> Column:
     return let(F.split(text, "\n"), remaining)
 
 
-def _fingerprints_close(max_distance: int) -> Column:
-    return bit_distance(F.col("fingerprint"), F.col("other_fingerprint")) <= max_distance
+def _may_link(max_distance: int, min_similarity: float) -> Column:
+    """Whether the lengths and fingerprints of a pair are close enough to verify it."""
+
+    def differing(field: str) -> Column:
+        bits = F.col("fingerprint")[field].bitwiseXOR(F.col("other_fingerprint")[field])
+        folded = reduce(lambda so_far, by: so_far.bitwiseOR(F.shiftright(so_far, by)), (2, 1), bits)
+        return F.bit_count(folded.bitwiseAND(_LOWEST_BITS))
+
+    distance = sum(differing(f"col{n + 1}") for n in range(_HASHES // _HASHES_PER_LONG))
+    allowed = _allowed_edits(F.greatest("length", "other_length"), min_similarity)
+    return (F.abs(F.col("length") - F.col("other_length")) <= allowed) & (distance <= max_distance)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

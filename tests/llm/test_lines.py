@@ -4,7 +4,6 @@ import random
 
 import pytest
 import regex
-import xxhash
 
 from pagepulse.llm import queries
 from pagepulse.llm.lines import dedup_lines
@@ -24,30 +23,33 @@ def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def fingerprint(line):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split(" "))]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for down, letter in enumerate(first, 1):
-        above, row = row, [down]
-        for at, other in enumerate(second):
-            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != other)))
-    return row[-1]
-
-
-def expected_texts(rows, max_distance=3):
+    """Myers' algorithm: a column of the table is held as the bits where it rises and falls."""
+    places, full = {}, (1 << len(first)) - 1
+    for at, letter in enumerate(first):
+        places[letter] = places.get(letter, 0) | 1 << at
+    rises, falls = full, 0
+    for letter in second:
+        equal = places.get(letter, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        more, less = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (less | ~(level | more)) & full, more & level & full
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def expected_texts(rows):
+    """What stays by edit similarity alone."""
     documents = in_id_order(rows)
     lines = filter(None, (normalised(line) for _, text in documents for line in text.split("\n")))
-    prints = {line: fingerprint(line) for line in lines}
+    trigrams = {line: {line[at : at + 3] for at in range(len(line) - 2)} for line in lines}
 
     def linked(a, b):
-        close = (prints[a] ^ prints[b]).bit_count() <= max_distance
-        return close and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        allowed = max(len(a), len(b)) // 5
+        # An edit changes the length by one and spoils three trigrams at most.
+        possible = abs(len(a) - len(b)) <= allowed and len(trigrams[a] - trigrams[b]) <= 3 * allowed
+        return possible and edit_distance(a, b) <= allowed
 
-    groups, seen, remaining = first_of_group(prints, linked), set(), {}
+    groups, seen, remaining = first_of_group(trigrams, linked), set(), {}
     for document in documents:
         remaining[document] = []
         for line in document[1].split("\n"):
@@ -86,8 +88,21 @@ def test_families_of_variants_are_grouped_as_by_all_their_pairs(spark, as_if_lar
             lines.append(" ".join(words if rng.random() < 0.8 else sorted(words)))
     rng.shuffle(lines)
     rows = numbered("\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3))
-    result = dedup_lines(frame_of(spark, rows), max_distance=7, bucket_rows=bucket_rows)
-    assert bag(result, "doc_id", "text") == expected_texts(rows, 7) != expected_texts(rows, 0)
+    result = dedup_lines(frame_of(spark, rows), bucket_rows=bucket_rows)
+    assert bag(result, "doc_id", "text") == expected_texts(rows)
+    assert sum(len(row.removed_lines) for row in result.collect()) > len(lines) - len(set(lines))
+
+
+def test_the_defaults_remove_edited_copies_of_short_and_long_lines(spark):
+    # The typos and changed words are made up for the test.
+    pairs = [("login", "logon"), ("contact us", "cantact as"), ("read more", "reed mor e")]
+    for length in (8, 12, 20, 35, 56, 104, 300):
+        words = prose(length, length).split()
+        words[length // 2] = "other"
+        pairs.append((prose(length, length), " ".join(words)))
+    rows = numbered(map("\n".join, zip(*pairs)))
+    remaining = bag(dedup_lines(frame_of(spark, rows)), "doc_id", "text")
+    assert remaining == expected_texts(rows) == bag([rows[0][:2], (1, "")])
 
 
 def test_further_columns_pass_through(spark):
