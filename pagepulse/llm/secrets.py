@@ -26,7 +26,7 @@ class SecretKind:
         pattern: A Java regular expression whose match ends where the candidate does.
         group: The group that holds the candidate, or 0 for the whole match.
         min_length: Shorter candidates are dropped, after they have used up their text.
-        always: Whether it is reported whatever its verdict; otherwise only if it is ``live``.
+        always: Whether it is reported even as an ``example`` or a ``placeholder``.
     """
 
     name: str
@@ -109,8 +109,9 @@ def scan_secrets(
         )
         span = F.struct("start", "end", "kind", "verdict", "n_owners", "n_repositories")
         ordered = F.sort_array(F.collect_list(F.struct("start", "kind_no", span.alias("span"))))
+        harmless = F.col("verdict").isin("example", "placeholder")
         found = materialize(
-            judged.where(_of_kind([kind.always for kind in kinds]) | (F.col("verdict") == "live"))
+            judged.where(_of_kind([kind.always for kind in kinds]) | ~harmless)
             .groupBy(*KEY)
             .agg(ordered["span"].alias("spans"))
         )
