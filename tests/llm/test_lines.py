@@ -1,9 +1,12 @@
 """Line deduplication against comparing every pair of lines."""
 
 import random
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 import regex
+from pyspark.sql import DataFrameWriter
 
 from pagepulse.llm import queries
 from pagepulse.llm.lines import dedup_lines
@@ -15,8 +18,10 @@ from tests.llm.corpora import (
     numbered,
     odd_documents,
     prose,
+    table_of,
 )
 from tests.llm.graphs import first_of_group
+from tests.support import session_settings
 
 
 def normalised(line):
@@ -105,6 +110,31 @@ def test_the_defaults_remove_edited_copies_of_short_and_long_lines(spark):
     assert remaining == expected_texts(rows) == bag([rows[0][:2], (1, "")])
 
 
+def test_no_step_shuffles_much_more_than_a_pass_may(spark, monkeypatch):
+    # The lines and their edited copies are made up for the test.
+    texts = [prose(number, 30) for number in range(4000)]
+    rows = numbered([*texts, *(f"{text} too" for text in texts[:100])])
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+    keeping = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def measuring(writer, path):
+        before = files()
+        with session_settings(spark, keeping):
+            write(writer, path)
+        with suppress(FileNotFoundError):
+            shuffled.append(sum(file.stat().st_size for file in files() - before))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    result = dedup_lines(spark.createDataFrame(table_of(rows)), pass_bytes=1_000_000)
+    assert 500_000 < max(shuffled) < 1_500_000
+    assert bag(result, "doc_id", "text") == bag(enumerate(texts + [""] * 100))
+
+
 def test_further_columns_pass_through(spark):
     docs = frame_of(spark, odd_documents())
     assert_passed_through(dedup_lines(docs), docs)
