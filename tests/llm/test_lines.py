@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import DataFrameWriter
 
 from pagepulse.llm import queries
-from pagepulse.llm.lines import dedup_lines
+from pagepulse.llm.lines import _similar, dedup_lines
 from tests.llm.corpora import (
     assert_passed_through,
     bag,
@@ -135,6 +135,21 @@ def test_no_step_shuffles_much_more_than_a_pass_may(spark, monkeypatch):
     assert bag(result, "doc_id", "text") == bag(enumerate(texts + [""] * 100))
 
 
+def test_short_lines_that_only_look_alike_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    # The same words in many orders are made up for the test.
+    rng, words = random.Random(3), prose("jumble", 10).split()
+    rows = numbered(" ".join(rng.sample(words, len(words))) for _ in range(300))
+    looked_up = []
+
+    def counting(pairs, *arguments):
+        looked_up.append(pairs.count())
+        return _similar(pairs, *arguments)
+
+    monkeypatch.setattr("pagepulse.llm.lines._similar", counting)
+    assert bag(dedup_lines(frame_of(spark, rows)), "doc_id", "text") == expected_texts(rows)
+    assert 0 < sum(looked_up) < 20 * len(rows)
+
+
 def test_further_columns_pass_through(spark):
     docs = frame_of(spark, odd_documents())
     assert_passed_through(dedup_lines(docs), docs)
