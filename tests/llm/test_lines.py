@@ -3,6 +3,7 @@
 import random
 from contextlib import suppress
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 import regex
@@ -150,6 +151,25 @@ def test_short_lines_that_only_look_alike_are_not_shuffled_pair_by_pair(spark, m
     assert 0 < sum(looked_up) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("bucket_rows", [4096, 16])
+def test_lines_around_a_common_passage_are_not_listed_pair_by_pair(spark, monkeypatch, bucket_rows):
+    # The passage and the letters before it are made up for the test. Some lines link by chance.
+    rng, passage = random.Random(11), prose("passage", 30)
+    starts = ("".join(rng.choices(ascii_lowercase, k=55 + number % 4)) for number in range(160))
+    rows = numbered(f"{start} {passage}" for start in starts)
+    looked_up = []
+
+    def counting(pairs, *arguments):
+        looked_up.append(pairs.count())
+        return _similar(pairs, *arguments)
+
+    monkeypatch.setattr("pagepulse.llm.lines._similar", counting)
+    remaining = bag(dedup_lines(frame_of(spark, rows), bucket_rows=bucket_rows), "doc_id", "text")
+    assert remaining == expected_texts(rows)
+    assert 20 < sum(text == "" for _, text in remaining) < 140
+    assert 0 < sum(looked_up) < 20 * len(rows)
+
+
 def test_further_columns_pass_through(spark):
     docs = frame_of(spark, odd_documents())
     assert_passed_through(dedup_lines(docs), docs)
