@@ -8,9 +8,10 @@ from string import ascii_lowercase
 import pytest
 import regex
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from pagepulse.llm import queries
-from pagepulse.llm.lines import _similar, dedup_lines
+from pagepulse.llm.lines import _letter_counts, _letters_suffice, _similar, dedup_lines
 from tests.llm.corpora import (
     assert_passed_through,
     bag,
@@ -170,6 +171,48 @@ def test_lines_around_a_common_passage_are_not_listed_pair_by_pair(spark, monkey
     assert 0 < sum(looked_up) < 20 * len(rows)
 
 
+def similar_pairs(spark, pairs):
+    """The numbers of the pairs of normalised lines that are verified as links."""
+    spelled = list(enumerate(line for pair in pairs for line in pair))
+    ends = spark.range(len(pairs)).selectExpr("2 * id AS line", "2 * id + 1 AS other_line")
+    links = _similar(ends, spark.createDataFrame(spelled, "line long, content string"), 0.8)
+    return {row.line // 2 for row in links.collect()}
+
+
+def test_the_shortcuts_to_the_edit_distance_change_no_verdict(spark):
+    # The lines and their edited copies are made up for the test.
+    rng, pairs = random.Random(5), [("a" * 200, "a" * size) for size in (1, 159, 160, 250, 251)]
+    for number in range(600):
+        line = prose(number, rng.choice((1, 2, 10, 60, 120)))
+        start, size = rng.randrange(len(line)), rng.randrange(len(line) // 3 + 1)
+        changed = "".join(rng.choices("wé語𝔞xa", k=rng.randrange(size + 2)))
+        pairs.append((line, " ".join((line[:start] + changed + line[start + size :]).split())))
+    close = {n for n, (a, b) in enumerate(pairs) if edit_distance(a, b) <= max(len(a), len(b)) // 5}
+    assert similar_pairs(spark, pairs) == close
+
+    rows = [(number, *pair, *map(len, pair)) for number, pair in enumerate(pairs)]
+    given = spark.createDataFrame(rows, "n int, a string, b string, length int, other_length int")
+    counts = {"letters": _letter_counts(F.col("a")), "other_letters": _letter_counts(F.col("b"))}
+    hopeful = {row.n for row in given.withColumns(counts).where(_letters_suffice(0.8)).collect()}
+    assert close <= hopeful and 100 < len(close) <= len(hopeful) < len(pairs) - 50
+
+
+def test_the_edit_distance_is_not_computed_over_what_two_lines_start_and_end_with(
+    spark, monkeypatch
+):
+    # The line without spaces and its typos are made up for the test.
+    line, call = prose("unbroken", 400).replace(" ", ""), F.call_function
+    rows = numbered([line, f"{line[:500]}x{line[501:1000]}x{line[1001:]}"])
+
+    def guarded(name, first, *others):
+        if name == "levenshtein":
+            first = F.when(F.length(first) > 501, F.raise_error("too long")).otherwise(first)
+        return call(name, first, *others)
+
+    monkeypatch.setattr(F, "call_function", guarded)
+    assert bag(dedup_lines(frame_of(spark, rows)), "doc_id", "text") == bag([(0, line), (1, "")])
+
+
 def test_further_columns_pass_through(spark):
     docs = frame_of(spark, odd_documents())
     assert_passed_through(dedup_lines(docs), docs)
