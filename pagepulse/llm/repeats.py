op9_substring_dedup: gather each anchor once instead of counting and joining

Symptom: Removing repeated passages shuffled ten times its input, 5059 MB for 0.51 GB of documents.
Evidence: Finding shared anchors took a count and a join over all segments (1276 MB). Verifying them moved the passages by content, by anchor and by content again (1835 MB), and then the ends of every suspect and original run (430 MB).
Fix: Both steps are now window functions over one shuffle by anchor, and only merged repeats go on. Crowded anchors, a list of bounded size, are still dealt out by content. Nothing is broadcast, and passages are still compared word for word. The byte-level dedup shares the first step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 939 -> 814 s, shuffle 5.56 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.99 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 6882 -> 5508 s, shuffle 76.73 -> 42.98 GB, spill 1.06 -> 0.00 GB, read 43.06 -> 43.42 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1174 -> 470 MB; with hot keys, at 0.6 GB of input CPU 453 -> 577 s, shuffle 1.36 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 138 MB.

@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagepulse.llm.arrays import by_bytes, ranges, run_bounds
 from pagepulse.llm.documents import KEY
+from pagepulse.llm.skew import is_crowded
 from pagepulse.runtime import scratch_tables
 
 # Consecutive windows of one document.
@@ -46,12 +47,13 @@ def suspect_segments(
     documents: DataFrame,
     width: int,
     find_anchors: Callable[[pa.Array], Anchors],
-    is_shared: Column,
+    is_shared: Callable[[WindowSpec], Column],
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Store, per document that has any, its ``suspects``: ``anchor``, ``start`` and ``windows``.
 
-    They are the segments of each anchor for which the aggregate ``is_shared`` holds.
+    They are the segments for which ``is_shared`` holds over all those of their anchor. Crowded
+    anchors are suspect without that test, so their segments are never gathered in one task.
     """
 
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,9 +64,13 @@ def suspect_segments(
     texts = documents.select(*KEY, F.col("text").cast("binary"))
     with scratch_tables(documents.sparkSession) as briefly:
         segments = briefly(texts.mapInArrow(segment, _SEGMENTS)).select(*KEY, F.inline("segments"))
-        shared = briefly(segments.groupBy("anchor").agg(is_shared.alias("shared")).where("shared"))
+        crowded = is_crowded(segments, "anchor")
         return store(
-            segments.join(shared, "anchor", "semi")
+            segments.where(~crowded)
+            .withColumn("shared", is_shared(Window.partitionBy("anchor")))
+            .where("shared")
+            .drop("shared")
+            .union(segments.where(crowded))
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("suspects"))
         )

@@ -11,12 +11,31 @@ from pagepulse.operators.joins import join_lookup
 # The two blocks of a bucket whose rows meet in a tile.
 TILE = ["low_block", "high_block"]
 
+_LOTS_PER_PARTITION = 16
+_MAX_LOTS = 65_536
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key``, which is never null, has too many ``rows`` to gather in one task.
+
+    Rows are counted by lots of keys, which shuffles little, and then by key in the large lots only.
+    A key is crowded if it holds more than two average lots. So however large the input, fewer than
+    ``_MAX_LOTS`` keys are. ``rows`` is scanned up to twice.
+    """
+    lots = min(_LOTS_PER_PARTITION * shuffle_width(rows), _MAX_LOTS)
+    lot = F.pmod(F.hash(key), F.lit(lots))
+    sizes = dict(rows.groupBy(lot).count().collect())
+    limit = 2 * sum(sizes.values()) / lots
+    candidates = rows.where(lot.isin([number for number, size in sizes.items() if size > limit]))
+    crowded = candidates.groupBy(key).count().where(F.col("count") > limit)
+    return F.col(key).isin([row[key] for row in crowded.collect()])
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], amount: Column
 ) -> DataFrame:

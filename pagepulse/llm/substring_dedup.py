@@ -11,12 +11,11 @@ corpus, and the windows around the shared ones are verified word for word.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagepulse.llm.arrays import flat_bytes, mixed, sliding
@@ -28,6 +27,7 @@ from pagepulse.llm.repeats import (
     repeated_spans,
     suspect_segments,
 )
+from pagepulse.llm.skew import is_crowded, shuffle_width
 from pagepulse.runtime import materialize, scratch_tables
 
 # A step on runs costs each window a symbol at both ends, so several steps on pairs follow each.
@@ -53,13 +53,17 @@ def dedup_word_windows(docs: DataFrame, width: int = 13) -> DataFrame:
     text = F.col("text")
     with scratch_tables(docs.sparkSession) as store:
         anchors = partial(_anchors, width=width)
-        suspects = suspect_segments(documents, width, anchors, _spans_ids(), store)
+        suspects = suspect_segments(documents, width, anchors, _spans_ids, store)
         cut_out = _with_contents(words(text), F.col("suspects"), width)
         # A table in between frees the shuffle of the texts before that of the segments begins.
-        with scratch_tables(docs.sparkSession) as briefly:
-            segments = briefly(documents.join(suspects, KEY).select(*KEY, F.inline(cut_out)))
-            earliest = store(_earliest(segments).distinct())
-        spans = materialize(repeated_spans(suspects, _originals(earliest, width, store), width))
+        segments = store(documents.join(suspects, KEY).select(*KEY, F.inline(cut_out)))
+        runs = suspects.select(*KEY, F.inline("suspects"))
+        crowded = is_crowded(runs, "anchor")
+        repeats = _repeats(segments.where(~crowded), width)
+        # Tasks drop the copies of a crowded anchor, so its windows repeat unless they survive that.
+        originals = _originals(segments.where(crowded), width)
+        still_suspect = _merged(repeats.union(runs.where(crowded).select(WINDOW_RUN)))
+        spans = materialize(repeated_spans(still_suspect, originals, width))
 
     def remaining(spaced: Column) -> Column:
         return outside_spans(F.col("spans"), F.size(spaced), partial(_joined, spaced, glue=""))
@@ -149,32 +153,62 @@ def _anchors(texts: pa.Array, width: int) -> Anchors:
     return Anchors(window_anchors(names, width), starts.searchsorted(offsets))
 
 
-def _originals(
-    segments: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The runs of windows that no smaller id holds. Only rivals for an anchor can share any."""
-    contested = store(segments.groupBy("anchor").agg(_spans_ids().alias("rivals")).where("rivals"))
+def _repeats(segments: DataFrame, width: int) -> DataFrame:
+    """The runs of windows that a smaller id holds too, found in one shuffle by anchor.
+
+    A segment that a smaller id holds whole is a repeat as it is. The others are compared window by
+    window, but only where several ids rival for their anchor.
+    """
+    same_content = Window.partitionBy("anchor", "content")
+    rivals = _spans_ids(Window.partitionBy("anchor"), "owner")
+    settled = F.array(F.struct("start", "windows", F.lit(None).cast("string").alias("content")))
+    runs = F.when(F.col("contested"), _single_windows(width)).otherwise(settled)
+    # A task sorts its share twice, as segments and as windows, so it gets half the usual share.
+    return (
+        segments.repartition(2 * shuffle_width(segments), "anchor")
+        .withColumn("owner", F.min("rank").over(same_content))
+        .withColumn("contested", rivals & (F.col("rank") == F.col("owner")))
+        .select(*KEY, "anchor", "owner", "contested", F.inline(runs))
+        .withColumn("window_owner", F.when(F.col("contested"), F.min("rank").over(same_content)))
+        .where(F.col("rank") > F.coalesce("window_owner", "owner"))
+        .select(WINDOW_RUN)
+    )
+
+
+def _originals(segments: DataFrame, width: int) -> DataFrame:
+    """The windows that no smaller id holds. Dealing by content spreads out a crowded anchor."""
+    windows = _earliest(segments).distinct().select(*KEY, F.inline(_single_windows(width)))
+    return _earliest(windows).select(WINDOW_RUN)
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Per document, its disjoint runs as ``suspects``, with those that touch joined into one."""
+    bounds = runs.groupBy(*KEY).agg(
+        F.collect_set("start").alias("starts"),
+        F.collect_set(F.col("start") + F.col("windows")).alias("ends"),
+    )
+    merged = F.zip_with(
+        F.sort_array(F.array_except("starts", "ends")),
+        F.sort_array(F.array_except("ends", "starts")),
+        lambda start, end: F.struct(start.alias("start"), (end - start).alias("windows")),
+    )
+    return bounds.select(*KEY, merged.alias("suspects"))
+
+
+def _single_windows(width: int) -> Column:
+    """A segment as runs of one window each, with their ``content``."""
     shifts = F.transform(
         F.sequence(F.lit(0), F.col("windows") - 1),
         lambda shift: F.struct(shift.alias("start"), F.lit(1).alias("windows")),
     )
-    single = F.explode(_with_contents(F.split("content", " "), shifts, width)).alias("single")
-    windows = (
-        segments.join(contested, "anchor", "semi")
-        .select(*KEY, "start", single)
-        .select(
-            *KEY,
-            (F.col("start") + F.col("single.start")).alias("start"),
-            "single.windows",
-            "single.content",
-        )
+    return F.transform(
+        _with_contents(F.split("content", " "), shifts, width),
+        lambda window: window.withField("start", F.col("start") + window["start"]),
     )
-    uncontested = segments.join(contested, "anchor", "anti")
-    return uncontested.select(WINDOW_RUN).union(_earliest(windows).select(WINDOW_RUN))
 
 
-def _spans_ids() -> Column:
-    return F.min("rank") < F.max("rank")
+def _spans_ids(peers: WindowSpec, ids: str = "rank") -> Column:
+    return F.min(ids).over(peers) < F.max(ids).over(peers)
 
 
 def _earliest(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import union_all
@@ -60,7 +60,7 @@ def dedup_byte_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <
     documents = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession) as store:
         anchors = partial(_minimizers, width=width)
-        suspects = suspect_segments(documents, width, anchors, F.count("*") > 1, store)
+        suspects = suspect_segments(documents, width, anchors, _occurs_twice, store)
         segments = store(_earliest(_cut_out(documents.join(suspects, KEY), width)))
         sizes = segments.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes"))
         crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor"))
@@ -97,6 +97,10 @@ def _minimizers(texts: pa.Array, width: int) -> Anchors:
     return Anchors(smallest, offsets, recurs=hashes[width - stretch :] == smallest)
 
 
+def _occurs_twice(peers: WindowSpec) -> Column:
+    return F.count("*").over(peers) > 1
+
+
 def _cut_out(documents: DataFrame, width: int) -> DataFrame:
     """One row per suspect segment, with its bytes as ``content``."""
 

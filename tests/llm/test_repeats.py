@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 from itertools import compress, groupby
 from os.path import commonprefix
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagepulse.llm import queries
 from pagepulse.llm.arrays import mixed
@@ -23,6 +25,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
+from tests.support import plan_of, session_settings
 
 
 def kept_bytes(rows, width):
@@ -140,6 +143,33 @@ def test_overlapping_and_periodic_words(spark, as_if_large, width):
     assert {row.doc_id: words_of(row.kept_text) for row in result} == expected
 
 
+def test_a_very_common_passage_among_null_and_repeated_rows(spark):
+    def text(seed):
+        return f"{prose(seed, 15)} {prose('notice', 20)} {prose(seed % 50 + 1000, 30)}"
+
+    rows = numbered(map(text, range(200)))
+    rows += [*rows[:60], (0, text(200), None), (None, text(7), None), (None, text(201), None)]
+    rows += [(None, None, None), (300, None, None), (301, "", None)]
+    result = dedup_word_windows(frame_of(spark, rows)).collect()
+    expected = ((n, *compress(words, stays)) for n, words, stays in kept_words(rows, 13))
+    assert bag((row.doc_id, *words_of(row.kept_text)) for row in result) == bag(expected)
+
+
+def test_fewer_rows_than_words_are_shuffled_when_every_text_has_a_copy(spark, monkeypatch):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        writer._df.collect()
+        shuffled.extend(re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    docs = frame_of(spark, numbered(prose(number // 2, 500) for number in range(80)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        dedup_word_windows(docs)
+    assert 0 < sum(map(float, shuffled)) < 80 * 500
+
+
 def test_words_repeat_across_ids_only_and_what_stays_keeps_its_spacing(spark):
     passage = prose("passage", 13)
     rows = [

@@ -1,11 +1,12 @@
-"""Which rows of a crowded bucket meet in tiles, and what that costs."""
+"""Which keys are crowded, which rows of a crowded bucket meet in tiles, and what that costs."""
 
 from collections import Counter, defaultdict
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from pagepulse.llm.skew import into_tiles
+from pagepulse.llm.skew import into_tiles, is_crowded
+from tests.llm.corpora import bag
 
 
 def tiles_of(spark, rows, outsiders, block_rows):
@@ -29,3 +30,10 @@ def test_the_largest_group_is_not_copied_for_its_own_sake(spark):
     tiles = tiles_of(spark, 50_000, outsiders=100, block_rows=100)
     sizes = [row["count"] for row in tiles.groupBy("low_block", "high_block").count().collect()]
     assert sum(sizes) < 2 * 50_000 and max(sizes) < 300
+
+
+def test_a_crowded_key_is_set_apart_without_the_other_keys_of_its_lot(spark):
+    rows = spark.range(5000).select(F.greatest("id", F.lit(999)).alias("key"))
+    crowded = is_crowded(rows, "key")
+    assert bag(rows.where(crowded)) == {(999,): 1000}
+    assert bag(rows.where(~crowded)) == bag((key,) for key in range(1000, 5000))
