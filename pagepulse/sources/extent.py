@@ -22,11 +22,13 @@ class Extent(NamedTuple):
         days: Their UTC days.
         offsets: A predicate that covers all their log positions.
         gathered: Whether they are partitioned by day already, and can be written as they are.
+        most_rows: A number that their count does not exceed, if one is known.
     """
 
     days: list[date]
     offsets: Column
     gathered: bool = False
+    most_rows: int | None = None
 
 
 def extent_of(rows: DataFrame, table: Table, gathered: bool = False) -> Extent:
@@ -39,14 +41,18 @@ def extent_of(rows: DataFrame, table: Table, gathered: bool = False) -> Extent:
     summaries = rows.groupBy(
         F.pmod(partition, F.lit(_MAX_OFFSET_RANGES)).alias("lane"),
         utc_day(table.time_column).alias("day"),
-    ).agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in table.key))
+    ).agg(
+        F.count("*").alias("rows"),
+        *(F.array(F.min(name), F.max(name)).alias(name) for name in table.key),
+    )
 
-    days, lanes = set(), defaultdict(list)
+    days, lanes, total = set(), defaultdict(list), 0
     for summary in summaries.collect():
         days.add(summary.day)
         lanes[summary.lane].append(summary)
+        total += summary.rows
     covered = (_spanned(partition, lane) & _spanned(offset, lane) for lane in lanes.values())
-    return Extent(sorted(days), reduce(operator.or_, covered, F.lit(False)), gathered)
+    return Extent(sorted(days), reduce(operator.or_, covered, F.lit(False)), gathered, total)
 
 
 def _spanned(column: str, summaries: list[Row]) -> Column:

@@ -173,7 +173,11 @@ class FileStore:
         stored = self._scan(table, self._folders(table, generations)).where(extent.offsets)
         # Counting tells Spark how few the copies are, so it need not shuffle the rows for them.
         with cached(stored.select(key).join(rows, key, "left_semi")) as copies:
-            missing = rows.join(copies, key, "left_anti") if copies.count() else rows
+            held = copies.distinct().count()
+            if held == extent.most_rows:
+                # A replay: the join would shuffle all the rows again only to drop them.
+                return
+            missing = rows.join(copies, key, "left_anti") if held else rows
             self._add(table, missing, generations, gathered)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

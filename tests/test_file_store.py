@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagepulse import Period
@@ -218,6 +219,21 @@ def test_inserting_skips_stored_positions_but_not_equal_offsets_elsewhere(spark,
     assert values_of(store.read(EVENTS_BASE), "partition") == list(range(200))
 
 
+def test_inserting_rows_that_are_all_stored_starts_no_write(spark, store, monkeypatch):
+    store.append(EVENTS_BASE, on_days(spark, 0, 0, 1))
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda _, path: writes.append(path))
+    store.insert_missing(EVENTS_BASE, on_days(spark, 0, 0, 1))
+    assert not writes
+
+
+def test_a_position_that_is_stored_twice_does_not_hide_a_missing_row(spark, store):
+    store.append(EVENTS_BASE, events(spark, [{"id": 1}] * 2))
+    store.insert_missing(EVENTS_BASE, events(spark, []))
+    store.insert_missing(EVENTS_BASE, events(spark, [{"id": 1}, {"id": 2}]))
+    assert rows_of(store.read(EVENTS_BASE), "id", "title") == [(1, None), (1, None), (2, None)]
+
+
 def test_reading_one_day_opens_only_that_days_files(spark, store):
     store.replace(EVENTS_BASE, on_days(spark, 0, 1, 1.5, 2))
     one_day = store.read(EVENTS_BASE, Period.of_days(at(days=1).date()))
