@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, utc_day
 from pagepulse.functions.frames import checksum, require_columns
-from pagepulse.operators.activity import trending_pages, user_activity, wiki_counts
+from pagepulse.operators.activity import event_tallies, trending_pages, user_activity, wiki_counts
 from pagepulse.operators.clustering import cluster_by_size
-from pagepulse.operators.edits import anomalous_edits, oversized_edits
+from pagepulse.operators.edits import anomalous_edits, outlying_edits, oversized_edits
 from pagepulse.operators.reverts import revert_candidates
 from pagepulse.operators.users import mean_edit_sizes
 from pagepulse.operators.wars import TITLE_WINDOW, edit_wars
-from pagepulse.runtime import concurrently
+from pagepulse.runtime import concurrently, scratch_tables
 from pagepulse.settings import ALL_TIME, DEFAULTS, Period, Thresholds
 from pagepulse.sources.store import Store, TableSource
 from pagepulse.tables import EVENTS_BASE, EVENTS_EDIT, POSITION, Table, last_write
@@ -74,26 +74,37 @@ def run_analytics(
     """Analyse the events of ``period`` and replace the stored ``results``.
 
     Only the period's rows count, also for statistics and previous edits. The events are not
-    cached: each analysis scans just the few columns it needs. With ``keep_earlier`` the results
-    are written over the stored ones by key, so that what earlier runs found stays.
+    cached, and each scan reads just the columns it needs. The counts per wiki and user share a
+    scan, as do the suspicious and anomalous edits. With ``keep_earlier`` the results are written
+    over the stored ones by key, so that what earlier runs found stays.
 
     ``edit_table`` may be ``EDITS_WITHOUT_IDS``. Results that list edits then carry stand-in
     positions with a negative ``partition``, so that a keyed store keeps equal edits apart.
     """
     events = require_columns(source.read(EVENTS_BASE, period), *EVENTS_BASE.columns)
     edits = require_columns(source.read(edit_table, period), *edit_table.columns)
-    analyses: dict[Table, Callable[[], DataFrame]] = {
-        WIKI_COUNTS: lambda: wiki_counts(events),
-        USER_ACTIVITY: lambda: user_activity(events),
-        SUSPICIOUS_EDITS: lambda: _positioned(oversized_edits(edits, thresholds)),
-        ANOMALIES: lambda: _positioned(anomalous_edits(edits, thresholds)),
-        TRENDING: lambda: trending_pages(events, thresholds),
-        EDIT_WARS: lambda: edit_wars(events, thresholds),
-        REVERTS: lambda: _positioned(revert_candidates(edits, thresholds)),
-        USER_CLUSTERS: lambda: cluster_by_size(mean_edit_sizes(edits), thresholds.user_clusters),
-    }
     write = store.upsert if keep_earlier else store.replace
-    concurrently(store.spark, lambda table: write(table, analyses[table]()), results)
+    with scratch_tables(store.spark) as keep:
+        per_wiki, per_user, weight = events, events, None
+        if WIKI_COUNTS in results and USER_ACTIVITY in results:
+            tallies, weight = keep(event_tallies(events)), "tally"
+            per_wiki, per_user = tallies.where("by_wiki"), tallies.where("NOT by_wiki")
+        outliers, score = edits, None
+        if SUSPICIOUS_EDITS in results and ANOMALIES in results:
+            outliers, score = keep(outlying_edits(edits, thresholds)), F.col("z_score")
+        unscored = outliers.drop("z_score")
+        clusters = thresholds.user_clusters
+        analyses: dict[Table, Callable[[], DataFrame]] = {
+            WIKI_COUNTS: lambda: wiki_counts(per_wiki, weight),
+            USER_ACTIVITY: lambda: user_activity(per_user, weight),
+            SUSPICIOUS_EDITS: lambda: _positioned(oversized_edits(unscored, thresholds)),
+            ANOMALIES: lambda: _positioned(anomalous_edits(outliers, thresholds, score)),
+            TRENDING: lambda: trending_pages(events, thresholds),
+            EDIT_WARS: lambda: edit_wars(events, thresholds),
+            REVERTS: lambda: _positioned(revert_candidates(edits, thresholds)),
+            USER_CLUSTERS: lambda: cluster_by_size(mean_edit_sizes(edits), clusters),
+        }
+        concurrently(store.spark, lambda table: write(table, analyses[table]()), results)
 
 
 def last_full_days(source: TableSource, days: int = 7) -> Period | None:

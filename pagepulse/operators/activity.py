@@ -16,9 +16,17 @@ from pagepulse.settings import DEFAULTS, Thresholds
 _SCORE_DIGITS = 12
 
 
-def wiki_counts(events: DataFrame) -> DataFrame:
-    """Events of every type per wiki, bots included."""
-    return events.groupBy("wiki").agg(F.count("*").alias("event_count"))
+def event_tallies(events: DataFrame) -> DataFrame:
+    """The ``tally`` of events per wiki where ``by_wiki``, else per user and bot flag; one scan."""
+    groups = require_columns(events, "user", "bot").groupingSets(
+        [["wiki"], ["user", "bot"]], "wiki", "user", "bot"
+    )
+    return groups.agg(F.count("*").alias("tally"), (F.grouping("wiki") == 0).alias("by_wiki"))
+
+
+def wiki_counts(events: DataFrame, weight: str | None = None) -> DataFrame:
+    """Events of every type per wiki, bots included. A row counts ``weight`` times, if given."""
+    return events.groupBy("wiki").agg(_number_of_events(weight).alias("event_count"))
 
 
 def human_events(events: DataFrame) -> DataFrame:
@@ -31,10 +39,11 @@ def human_edits(events: DataFrame) -> DataFrame:
     return human_events(events).where(F.col("type") == "edit")
 
 
-def user_activity(events: DataFrame) -> DataFrame:
-    """Each user's number of events that are not automated."""
+def user_activity(events: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each user's number of events that are not automated; ``weight`` as in ``wiki_counts``."""
     require_columns(events, "user", "bot")
-    return human_events(events).groupBy("user").agg(F.count("*").alias("activity_count"))
+    number = _number_of_events(weight)
+    return human_events(events).groupBy("user").agg(number.alias("activity_count"))
 
 
 def window_counts(
@@ -166,3 +175,7 @@ def _against_baseline(
     mean = F.try_divide(total.cast("double"), size)
     variance = F.try_divide((squares * size - total * total).cast("double"), size * (size - 1))
     return mean, z_score(count, mean, F.sqrt(variance))
+
+
+def _number_of_events(weight: str | None) -> Column:
+    return F.count("*") if weight is None else F.sum(weight)

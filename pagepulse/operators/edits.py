@@ -21,7 +21,7 @@ def with_edit_size(edits: DataFrame) -> DataFrame:
 def oversized_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """The edits that add or remove very many bytes, with all their columns and ``size_diff``."""
     require_columns(edits, *EDIT_LABELS)
-    return with_edit_size(edits).where(F.col("size_diff") > thresholds.suspicious_bytes)
+    return with_edit_size(edits).where(_is_oversized(thresholds))
 
 
 def suspicious_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -48,10 +48,22 @@ def size_score(history: DataFrame) -> Column:
     return z_score(edit_size(), baseline["mean"], baseline["std"])
 
 
-def anomalous_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """The edits far larger than the mean of all edits, with a ``z_score``. None is shuffled."""
-    scored = require_columns(edits, *EDIT_LABELS).withColumn("z_score", size_score(edits))
-    return scored.where(F.col("z_score") > thresholds.anomaly_z)
+def anomalous_edits(
+    edits: DataFrame, thresholds: Thresholds = DEFAULTS, score: Column | None = None
+) -> DataFrame:
+    """The edits far larger than the mean of all edits, with a ``z_score``. None is shuffled.
+
+    Pass their ``score`` if ``edits`` are only some of the edits to judge them by.
+    """
+    require_columns(edits, *EDIT_LABELS)
+    scored = edits.withColumn("z_score", size_score(edits) if score is None else score)
+    return scored.where(_is_anomalous(thresholds))
+
+
+def outlying_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """The edits that are oversized or anomalous, with their ``z_score`` among all edits."""
+    scored = edits.withColumn("z_score", size_score(edits))
+    return scored.where(_is_oversized(thresholds) | _is_anomalous(thresholds))
 
 
 def size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -76,3 +88,11 @@ def wiki_size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) ->
         z_score(F.col("size_diff"), F.col("mean"), F.col("std")).alias("z_score"),
     )
     return scored.where(F.col("z_score") > thresholds.anomaly_z)
+
+
+def _is_oversized(thresholds: Thresholds) -> Column:
+    return edit_size() > thresholds.suspicious_bytes
+
+
+def _is_anomalous(thresholds: Thresholds) -> Column:
+    return F.col("z_score") > thresholds.anomaly_z
