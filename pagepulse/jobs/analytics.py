@@ -2,14 +2,21 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pagepulse.functions.clock import DAY, utc_day
 from pagepulse.functions.frames import checksum, require_columns
-from pagepulse.operators.activity import event_tallies, trending_pages, user_activity, wiki_counts
+from pagepulse.operators.activity import trending_pages, user_activity, wiki_counts
 from pagepulse.operators.clustering import cluster_by_size
-from pagepulse.operators.edits import anomalous_edits, outlying_edits, oversized_edits
+from pagepulse.operators.edits import (
+    anomalous_edits,
+    is_outlying,
+    oversized_edits,
+    size_baseline,
+    size_score,
+)
+from pagepulse.operators.ordered import probe_share
 from pagepulse.operators.reverts import revert_candidates
 from pagepulse.operators.users import mean_edit_sizes
 from pagepulse.operators.wars import TITLE_WINDOW, edit_wars
@@ -74,9 +81,9 @@ def run_analytics(
     """Analyse the events of ``period`` and replace the stored ``results``.
 
     Only the period's rows count, also for statistics and previous edits. The events are not
-    cached, and each scan reads just the columns it needs. The counts per wiki and user share a
-    scan, as do the suspicious and anomalous edits. With ``keep_earlier`` the results are written
-    over the stored ones by key, so that what earlier runs found stays.
+    cached: each scan reads just the columns it needs, and the three results that list edits share
+    one where they can. With ``keep_earlier`` the results are written over the stored ones by key,
+    so that what earlier runs found stays.
 
     ``edit_table`` may be ``EDITS_WITHOUT_IDS``. Results that list edits then carry stand-in
     positions with a negative ``partition``, so that a keyed store keeps equal edits apart.
@@ -85,24 +92,22 @@ def run_analytics(
     edits = require_columns(source.read(edit_table, period), *edit_table.columns)
     write = store.upsert if keep_earlier else store.replace
     with scratch_tables(store.spark) as keep:
-        per_wiki, per_user, weight = events, events, None
-        if WIKI_COUNTS in results and USER_ACTIVITY in results:
-            tallies, weight = keep(event_tallies(events)), "tally"
-            per_wiki, per_user = tallies.where("by_wiki"), tallies.where("NOT by_wiki")
-        outliers, score = edits, None
-        if SUSPICIOUS_EDITS in results and ANOMALIES in results:
-            outliers, score = keep(outlying_edits(edits, thresholds)), F.col("z_score")
-        unscored = outliers.drop("z_score")
-        clusters = thresholds.user_clusters
+        outliers, baseline, probes = edits, None, None
+        if all(table in results for table in (SUSPICIOUS_EDITS, ANOMALIES, REVERTS)):
+            baseline = size_baseline(edits)
+            picked = keep(_outliers_and_probes(edits, thresholds, baseline))
+            outliers, probes = picked.drop("is_probe"), picked.where("is_probe")
         analyses: dict[Table, Callable[[], DataFrame]] = {
-            WIKI_COUNTS: lambda: wiki_counts(per_wiki, weight),
-            USER_ACTIVITY: lambda: user_activity(per_user, weight),
-            SUSPICIOUS_EDITS: lambda: _positioned(oversized_edits(unscored, thresholds)),
-            ANOMALIES: lambda: _positioned(anomalous_edits(outliers, thresholds, score)),
+            WIKI_COUNTS: lambda: wiki_counts(events),
+            USER_ACTIVITY: lambda: user_activity(events),
+            SUSPICIOUS_EDITS: lambda: _positioned(oversized_edits(outliers, thresholds)),
+            ANOMALIES: lambda: _positioned(anomalous_edits(outliers, thresholds, baseline)),
             TRENDING: lambda: trending_pages(events, thresholds),
             EDIT_WARS: lambda: edit_wars(events, thresholds),
-            REVERTS: lambda: _positioned(revert_candidates(edits, thresholds)),
-            USER_CLUSTERS: lambda: cluster_by_size(mean_edit_sizes(edits), clusters),
+            REVERTS: lambda: _positioned(revert_candidates(edits, thresholds, probes=probes)),
+            USER_CLUSTERS: lambda: cluster_by_size(
+                mean_edit_sizes(edits), thresholds.user_clusters
+            ),
         }
         concurrently(store.spark, lambda table: write(table, analyses[table]()), results)
 
@@ -113,6 +118,16 @@ def last_full_days(source: TableSource, days: int = 7) -> Period | None:
     return None if today is None else Period.of_days(today - days * DAY, days)
 
 
+def _outliers_and_probes(edits: DataFrame, thresholds: Thresholds, baseline: Row) -> DataFrame:
+    """All oversized or anomalous edits, and as ``is_probe`` those by which hot titles are sliced.
+
+    The probes decide only how the search for reverts is shared out, never what it finds.
+    """
+    is_probe = F.rand(seed=0) < probe_share(edits.sparkSession, baseline.row_count)
+    is_outlier = is_outlying(size_score(edits, baseline), thresholds)
+    return edits.withColumn("is_probe", is_probe).where(is_outlier | F.col("is_probe"))
+
+
 def _positioned(found: DataFrame) -> DataFrame:
     """Where edits lack a position, make one from their content and their number among equals."""
     if "id" in found.columns:

@@ -1,6 +1,6 @@
 """Edits that stand out by their size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pagepulse.functions.frames import require_columns
@@ -29,8 +29,11 @@ def suspicious_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
     return oversized_edits(edits, thresholds).select(*EDIT_LABELS, "size_diff")
 
 
-def size_stats(edits: DataFrame, *by: Column | str) -> DataFrame:
-    """Number, ``mean`` and sample deviation ``std`` of the known edit sizes, overall or ``by``."""
+def size_stats(edits: DataFrame, *by: Column | str, **extra: Column) -> DataFrame:
+    """Number, ``mean`` and sample deviation ``std`` of the known edit sizes, overall or ``by``.
+
+    Any ``extra`` aggregates are computed in the same pass.
+    """
     return (
         with_edit_size(edits)
         .groupBy(*by)
@@ -38,32 +41,42 @@ def size_stats(edits: DataFrame, *by: Column | str) -> DataFrame:
             F.count("size_diff").alias("sized_edits"),
             F.avg("size_diff").alias("mean"),
             F.stddev_samp("size_diff").alias("std"),
+            *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
 
 
-def size_score(history: DataFrame) -> Column:
-    """The z-score of a row's edit size against all of ``history``, as a one-row subquery."""
-    baseline = size_stats(history).select(F.struct("mean", "std")).scalar()
-    return z_score(edit_size(), baseline["mean"], baseline["std"])
+def size_baseline(edits: DataFrame) -> Row:
+    """Collect the overall ``size_stats`` and the ``row_count``, which includes unsized edits."""
+    return size_stats(edits, row_count=F.count("*")).first()
+
+
+def size_score(history: DataFrame, baseline: Row | None = None) -> Column:
+    """The z-score of a row's edit size against all of ``history``, as a one-row subquery.
+
+    A known ``size_baseline`` takes the place of that subquery.
+    """
+    if baseline is None:
+        stats = size_stats(history).select(F.struct("mean", "std")).scalar()
+    else:
+        stats = {name: F.lit(baseline[name]).cast("double") for name in ("mean", "std")}
+    return z_score(edit_size(), stats["mean"], stats["std"])
 
 
 def anomalous_edits(
-    edits: DataFrame, thresholds: Thresholds = DEFAULTS, score: Column | None = None
+    edits: DataFrame, thresholds: Thresholds = DEFAULTS, baseline: Row | None = None
 ) -> DataFrame:
     """The edits far larger than the mean of all edits, with a ``z_score``. None is shuffled.
 
-    Pass their ``score`` if ``edits`` are only some of the edits to judge them by.
+    Pass the ``size_baseline`` of all edits if ``edits`` are only some of them.
     """
-    require_columns(edits, *EDIT_LABELS)
-    scored = edits.withColumn("z_score", size_score(edits) if score is None else score)
-    return scored.where(_is_anomalous(thresholds))
+    scored = require_columns(edits, *EDIT_LABELS).withColumn("z_score", size_score(edits, baseline))
+    return scored.where(_is_anomalous(F.col("z_score"), thresholds))
 
 
-def outlying_edits(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """The edits that are oversized or anomalous, with their ``z_score`` among all edits."""
-    scored = edits.withColumn("z_score", size_score(edits))
-    return scored.where(_is_oversized(thresholds) | _is_anomalous(thresholds))
+def is_outlying(score: Column, thresholds: Thresholds) -> Column:
+    """Whether ``oversized_edits`` or ``anomalous_edits`` keeps an edit with this ``size_score``."""
+    return _is_oversized(thresholds) | _is_anomalous(score, thresholds)
 
 
 def size_anomalies(edits: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -94,5 +107,5 @@ def _is_oversized(thresholds: Thresholds) -> Column:
     return edit_size() > thresholds.suspicious_bytes
 
 
-def _is_anomalous(thresholds: Thresholds) -> Column:
-    return F.col("z_score") > thresholds.anomaly_z
+def _is_anomalous(score: Column, thresholds: Thresholds) -> Column:
+    return score > thresholds.anomaly_z

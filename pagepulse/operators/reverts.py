@@ -29,7 +29,9 @@ def edit_order(edits: DataFrame) -> list[Column]:
     return [F.unix_micros("event_time"), *position]
 
 
-def with_previous_size(sized: DataFrame, page_key: Sequence[str] = ("title",)) -> DataFrame:
+def with_previous_size(
+    sized: DataFrame, page_key: Sequence[str] = ("title",), probes: DataFrame | None = None
+) -> DataFrame:
     """Add ``prev_diff``: the ``size_diff`` of the page's edit just before, even if that is null.
 
     Without an ``id``, the edits of one instant go by revision, size, wiki and user, nulls last.
@@ -39,7 +41,7 @@ def with_previous_size(sized: DataFrame, page_key: Sequence[str] = ("title",)) -
         revision = F.col("revision_new")
         order += [revision.isNull().cast("int"), F.coalesce(revision, F.lit(0))]
         ties = [F.asc_nulls_last(name) for name in ("size_diff", "wiki", "user")]
-    return with_previous(sized, page_key, order, {"prev_diff": "size_diff"}, ties)
+    return with_previous(sized, page_key, order, {"prev_diff": "size_diff"}, ties, probes)
 
 
 def resembles_previous(thresholds: Thresholds, previous: str = "prev_diff") -> Column:
@@ -49,14 +51,17 @@ def resembles_previous(thresholds: Thresholds, previous: str = "prev_diff") -> C
 
 
 def revert_candidates(
-    edits: DataFrame, thresholds: Thresholds = DEFAULTS, page_key: Sequence[str] = ("title",)
+    edits: DataFrame,
+    thresholds: Thresholds = DEFAULTS,
+    page_key: Sequence[str] = ("title",),
+    probes: DataFrame | None = None,
 ) -> DataFrame:
     """The edits whose size nearly equals that of their page's previous edit.
 
     The direction of either change is ignored, so these are only candidates; see
-    ``confirmed_reverts`` for the strict test.
+    ``confirmed_reverts`` for the strict test. ``probes`` are as in ``ordered.slice_hot_keys``.
     """
-    linked = with_previous_size(with_edit_size(edits), page_key)
+    linked = with_previous_size(with_edit_size(edits), page_key, probes)
     return linked.where(resembles_previous(thresholds))
 
 
